@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from tessera.operators.ranking import top_k
 from tessera.sources.tables import read_table
 
-LOGIN = F.col("actor.login")
+
+
+def _login():
+    return F.col("actor.login")
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +36,7 @@ def actor_structs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def login_counts(df: DataFrame) -> DataFrame:
-    return df.groupBy(LOGIN.alias("login")).count()
+    return df.groupBy(_login().alias("login")).count()
 
 
 def login_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +73,13 @@ def distinct_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact number of distinct logins; a null login counts as one value."""
     df = events(spark, data_dir)
     return df.agg(
-        (F.count_distinct(LOGIN) + F.max(F.when(LOGIN.isNull(), 1).otherwise(0))).cast("bigint").alias("logins")
+        (F.count_distinct(_login()) + F.max(F.when(_login().isNull(), 1).otherwise(0))).cast("bigint").alias("logins")
     )
 
 
 def approx_distinct_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null logins (1% relative error)."""
-    return events(spark, data_dir).agg(F.approx_count_distinct(LOGIN, rsd=0.01).cast("bigint").alias("estimate"))
+    return events(spark, data_dir).agg(F.approx_count_distinct(_login(), rsd=0.01).cast("bigint").alias("estimate"))
 
 
 def create_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +96,7 @@ def one_event_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     firsts = df.groupBy("type").agg(F.min("id").alias("id"))
     kept = df.join(firsts, [df["type"].eqNullSafe(firsts["type"]), df["id"] == firsts["id"]], "left_semi")
     return kept.groupBy("type").agg(
-        F.min(F.struct("id", "created_at", LOGIN.alias("login"))).alias("e")
+        F.min(F.struct("id", "created_at", _login().alias("login"))).alias("e")
     ).select("type", "e.id", "e.created_at", "e.login")
 
 
@@ -141,3 +144,67 @@ def org_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("actor_id").alias("actors"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating each query's result over the table
+# of the same name; the tests compare the Spark jobs with it.
+
+ACTOR_LOGINS_SQL = "SELECT id, actor.login AS login FROM activity_events"
+
+ACTOR_STRUCTS_SQL = "SELECT actor FROM activity_events"
+
+LOGIN_EVENT_COUNTS_SQL = """
+SELECT actor.login AS login, count(*) AS count FROM activity_events GROUP BY actor.login
+"""
+
+ACTIVITY_TOP_CONTRIBUTORS_SQL = """
+SELECT actor.login AS login, count(*) AS count FROM activity_events
+GROUP BY actor.login ORDER BY count DESC, login ASC NULLS FIRST LIMIT 20
+"""
+
+TOP_CONTRIBUTORS_ENTRY_COUNT_SQL = """
+SELECT actor.login AS login, count(*) AS entryCount FROM activity_events
+GROUP BY actor.login ORDER BY entryCount DESC, login ASC NULLS FIRST LIMIT 20
+"""
+
+DISTINCT_LOGINS_SQL = """
+SELECT count(*) AS logins FROM (SELECT DISTINCT actor.login FROM activity_events)
+"""
+
+CREATE_EVENT_COUNT_SQL = """
+SELECT count(*) AS events FROM activity_events WHERE type = 'CreateEvent'
+"""
+
+ONE_EVENT_PER_TYPE_SQL = """
+SELECT type, id, created_at, login FROM (
+  SELECT type, id, created_at, actor.login AS login,
+         row_number() OVER (PARTITION BY type ORDER BY id) AS rn
+  FROM activity_events) WHERE rn = 1
+"""
+
+EVENT_TYPE_COUNTS_SQL = """
+SELECT type, count(*) AS events, count(DISTINCT id) AS distinct_events
+FROM activity_events GROUP BY type
+"""
+
+DAILY_TYPE_COUNTS_SQL = """
+SELECT substr(created_at, 1, 10) AS day, type, count(DISTINCT id) AS events
+FROM activity_events GROUP BY 1, 2
+"""
+
+TOP_REPOS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY events DESC, repo_id) AS INTEGER) AS rank, repo_id, name, events
+FROM (SELECT repo.id AS repo_id, arg_max(repo.name, id) AS name, count(DISTINCT id) AS events
+      FROM activity_events GROUP BY repo.id)
+ORDER BY events DESC, repo_id LIMIT 10
+"""
+
+ORG_EVENT_COUNTS_SQL = """
+SELECT org.id AS org_id, arg_max(org.login, id) AS login, count(DISTINCT id) AS events,
+       count(DISTINCT actor.id) AS actors
+FROM activity_events WHERE org IS NOT NULL GROUP BY org.id
+"""
+
+ACTIVITY_STREAM_LOGIN_COUNTS_SQL = """
+SELECT actor.login AS login, count(DISTINCT id) AS events FROM activity_events GROUP BY actor.login
+"""

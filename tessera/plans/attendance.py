@@ -57,3 +57,52 @@ def attendance_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared and first-only item counts for every ordered pair in a cohort."""
     return sets.pair_overlap(attendance(spark, data_dir), "cohort_id", "user_id", "item")
+
+
+# Reference SQL (DuckDB dialect) stating each query's result for users 1 and
+# 2; the tests compare the Spark jobs with it.
+
+ATTENDANCE_UNION_ALL_SQL = "SELECT item FROM attendance WHERE user_id IN (1, 2)"
+
+ATTENDANCE_UNION_DISTINCT_SQL = "SELECT DISTINCT item FROM attendance WHERE user_id IN (1, 2)"
+
+ATTENDANCE_INTERSECT_SQL = """
+SELECT DISTINCT a.item FROM attendance a
+WHERE a.user_id = 1 AND EXISTS (SELECT 1 FROM attendance b WHERE b.user_id = 2 AND b.item IS NOT DISTINCT FROM a.item)
+"""
+
+ATTENDANCE_SUBTRACT_SQL = """
+SELECT a.item FROM attendance a
+WHERE a.user_id = 1 AND NOT EXISTS (SELECT 1 FROM attendance b WHERE b.user_id = 2 AND b.item IS NOT DISTINCT FROM a.item)
+"""
+
+ATTENDANCE_EXCLUSIVE_SQL = """
+SELECT a.user_id, a.item FROM attendance a
+WHERE a.user_id IN (1, 2) AND NOT EXISTS (
+  SELECT 1 FROM attendance b WHERE b.user_id = 3 - a.user_id AND b.item IS NOT DISTINCT FROM a.item)
+"""
+
+ATTENDANCE_RECOMMENDATIONS_SQL = """
+WITH held AS (SELECT DISTINCT cohort_id, user_id, item FROM attendance WHERE item IS NOT NULL),
+members AS (SELECT DISTINCT cohort_id, user_id FROM attendance),
+sizes AS (SELECT cohort_id, count(*) AS n FROM members GROUP BY cohort_id),
+holders AS (SELECT cohort_id, item, count(*) AS k FROM held GROUP BY cohort_id, item)
+SELECT m.cohort_id, m.user_id, h.item
+FROM members m JOIN sizes s USING (cohort_id) JOIN holders h USING (cohort_id)
+WHERE s.n >= 2 AND h.k = s.n - 1
+  AND NOT EXISTS (SELECT 1 FROM held x WHERE x.cohort_id = m.cohort_id AND x.user_id = m.user_id AND x.item = h.item)
+"""
+
+COHORT_PAIR_OVERLAP_SQL = """
+WITH held AS (SELECT DISTINCT cohort_id, user_id, item FROM attendance WHERE item IS NOT NULL),
+members AS (SELECT DISTINCT cohort_id, user_id FROM attendance),
+own AS (SELECT cohort_id, user_id, count(*) AS n FROM held GROUP BY cohort_id, user_id),
+shared AS (SELECT a.cohort_id, a.user_id AS user_a, b.user_id AS user_b, count(*) AS shared
+           FROM held a JOIN held b ON a.cohort_id = b.cohort_id AND a.item = b.item AND a.user_id <> b.user_id
+           GROUP BY 1, 2, 3)
+SELECT a.cohort_id, a.user_id AS user_a, b.user_id AS user_b,
+       coalesce(s.shared, 0) AS shared, coalesce(o.n, 0) - coalesce(s.shared, 0) AS only_a
+FROM members a JOIN members b ON a.cohort_id = b.cohort_id AND a.user_id <> b.user_id
+LEFT JOIN shared s ON s.cohort_id = a.cohort_id AND s.user_a = a.user_id AND s.user_b = b.user_id
+LEFT JOIN own o ON o.cohort_id = a.cohort_id AND o.user_id = a.user_id
+"""

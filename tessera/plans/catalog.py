@@ -74,3 +74,25 @@ def catalog_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("price").alias("max_price"),
         F.avg("price").alias("avg_price"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating each query's result; the tests
+# compare the Spark jobs with it.
+
+CATALOG_MIN_PRICE_BY_CATEGORY_SQL = "SELECT category, min(price) AS min_price FROM catalog GROUP BY category"
+
+CATALOG_MIN_PRICE_TYPED_SQL = "SELECT category AS value, min(price) AS min_price FROM catalog GROUP BY category"
+
+CATALOG_DISCOUNT_PRICES_SQL = "SELECT title, artist, category, price * 0.9 AS price FROM catalog"
+
+CATALOG_PRICE_TIMES_TEXT_SQL = "SELECT title, artist, category, CAST(NULL AS DOUBLE) AS priced FROM catalog"
+
+CATALOG_TYPED_SQL = "SELECT title, artist, category, price FROM catalog"
+
+CATALOG_POP_FILTER_SQL = "SELECT artist, category, price, title FROM catalog WHERE category = 'Pop'"
+
+CATALOG_PRICE_STATS_SQL = """
+SELECT category, count(*) AS items, count(price) AS priced, min(price) AS min_price,
+       max(price) AS max_price, avg(price) AS avg_price
+FROM catalog GROUP BY category
+"""

@@ -136,3 +136,59 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return committed.join(lag, ["group_name", "topic_name", "partition"], "left").select(
         "group_name", "topic_name", "partition", "committed_offset", F.coalesce("lag", F.lit(0)).cast("bigint").alias("lag")
     )
+
+
+# Reference SQL (DuckDB dialect) stating each query's result; the tests
+# compare the Spark jobs with it.
+
+CURRENT_RANGES_SQL = """
+WITH latest AS (SELECT group_name, topic_name, max(saved_at) AS saved_at FROM offset_log GROUP BY 1, 2),
+cur AS (SELECT o.* FROM offset_log o JOIN latest l USING (group_name, topic_name, saved_at))
+SELECT group_name, topic_name, r.partition AS "partition", r.from_offset AS from_offset, r.until_offset AS until_offset
+FROM (SELECT group_name, topic_name, unnest(ranges) AS r FROM cur)
+"""
+
+RESUME_POINTS_SQL = f"""
+SELECT group_name, topic_name, "partition", min(from_offset) AS resume_offset
+FROM ({CURRENT_RANGES_SQL}) GROUP BY 1, 2, 3
+"""
+
+OFFSETS_FOR_GROUP_SQL = f"""
+SELECT DISTINCT topic_name, "partition", from_offset, until_offset
+FROM ({CURRENT_RANGES_SQL}) WHERE group_name = 'carga-votos'
+"""
+
+REPLAY_FROM_RESUME_SQL = f"""
+WITH resume AS (SELECT topic_name AS topic, "partition", resume_offset FROM ({RESUME_POINTS_SQL}) WHERE group_name = 'carga-votos'),
+topics AS (SELECT DISTINCT topic_name AS topic FROM offset_log WHERE group_name = 'carga-votos')
+SELECT DISTINCT m.topic, m.partition, m.offset, m.msg_key, m.value, m.produced_at
+FROM vote_messages m JOIN topics t USING (topic)
+LEFT JOIN resume r ON r.topic = m.topic AND r.partition = m.partition
+WHERE r.resume_offset IS NULL OR m.offset >= r.resume_offset
+"""
+
+OFFSET_RANGES_IN_TOPIC_SQL = """
+SELECT topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset, count(DISTINCT "offset") AS messages
+FROM vote_messages GROUP BY topic, "partition"
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(DISTINCT "offset") AS distinct_offsets,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing_offsets
+FROM vote_messages GROUP BY topic, "partition"
+"""
+
+REDELIVERED_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", count(*) AS deliveries FROM vote_messages
+GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH committed AS (SELECT group_name, topic_name, "partition", max(until_offset) AS committed_offset
+                   FROM ({CURRENT_RANGES_SQL}) GROUP BY 1, 2, 3),
+positions AS (SELECT DISTINCT topic, "partition", "offset" FROM vote_messages)
+SELECT c.group_name, c.topic_name, c.partition, c.committed_offset,
+       (SELECT count(*) FROM positions p WHERE p.topic = c.topic_name AND p.partition = c.partition
+          AND p.offset >= c.committed_offset) AS lag
+FROM committed c
+"""

@@ -40,14 +40,13 @@ def pageviews_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return pageviews(spark, data_dir)
 
 
-SORT_ORDER = [
-    F.asc_nulls_first("viewCount"),
-    F.asc_nulls_first("domain"),
-    F.asc_nulls_first("pageName"),
-    F.asc_nulls_first("size"),
-    F.asc_nulls_first("file_name"),
-    F.asc_nulls_first("line_no"),
-]
+SORT_COLUMNS = ["viewCount", "domain", "pageName", "size", "file_name", "line_no"]
+
+
+def sort_order() -> list:
+    """Ascending view count, nulls first, then every other column: a total
+    order, since (file_name, line_no) identifies a line."""
+    return [F.asc_nulls_first(c) for c in SORT_COLUMNS]
 
 POSITIONED_COLUMNS = ["position", "file_name", "line_no", *PARSED_COLUMNS]
 
@@ -55,14 +54,14 @@ POSITIONED_COLUMNS = ["position", "file_name", "line_no", *PARSED_COLUMNS]
 def pageviews_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows with their 1-based place in ascending view count (nulls
     first), ties broken by the remaining columns."""
-    return with_position(pageviews(spark, data_dir), SORT_ORDER).select(*POSITIONED_COLUMNS)
+    return with_position(pageviews(spark, data_dir), sort_order()).select(*POSITIONED_COLUMNS)
 
 
 def en_prefix_pages_sorted(spark: SparkSession, data_dir: str, prefix: str = "en") -> DataFrame:
     """Rows whose domain starts with ``prefix``, positioned as in
     ``pageviews_sorted``; the filter runs before the sort."""
     rows = pageviews(spark, data_dir).where(F.col("domain").startswith(prefix))
-    return with_position(rows, SORT_ORDER).select(*POSITIONED_COLUMNS)
+    return with_position(rows, sort_order()).select(*POSITIONED_COLUMNS)
 
 
 def en_pages_over_500_views(spark: SparkSession, data_dir: str, domain: str = "en", views: int = 500) -> DataFrame:
@@ -74,11 +73,12 @@ def en_pages_over_500_views(spark: SparkSession, data_dir: str, domain: str = "e
     )
 
 
-TOP_ORDER = [F.desc_nulls_last("viewCount"), F.asc_nulls_first("pageName"), F.asc_nulls_first("size")]
+def top_order() -> list:
+    return [F.desc_nulls_last("viewCount"), F.asc_nulls_first("pageName"), F.asc_nulls_first("size")]
 
 
 def _ranked(rows: DataFrame, k: int) -> DataFrame:
-    best = top_k(rows.select(*PARSED_COLUMNS), TOP_ORDER, k, rank_col="rank")
+    best = top_k(rows.select(*PARSED_COLUMNS), top_order(), k, rank_col="rank")
     return best.select(F.col("rank").cast("int"), *PARSED_COLUMNS)
 
 
@@ -153,3 +153,83 @@ def approx_view_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
         "domain", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p95")
     )
 
+
+
+# Reference SQL (DuckDB dialect) stating each query's result; the tests
+# compare the Spark jobs with it. PAGEVIEWS_PARSED_SQL is the shared parse.
+
+PAGEVIEWS_PARSED_SQL = r"""
+WITH split_lines AS (
+  SELECT file_name, line_no,
+         regexp_split_to_array(regexp_replace(value, '[ \t\n\v\f\r]+$', ''), '[ \t\n\v\f\r]+') AS f
+  FROM pageview_lines)
+SELECT file_name, line_no, f[1] AS domain, f[2] AS pageName,
+       CASE WHEN regexp_full_match(f[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            THEN TRY_CAST(TRY_CAST(f[3] AS DECIMAL(38,0)) AS INTEGER) END AS viewCount,
+       CASE WHEN regexp_full_match(f[4], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            THEN TRY_CAST(TRY_CAST(f[4] AS DECIMAL(38,0)) AS BIGINT) END AS size
+FROM split_lines
+"""
+
+PAGEVIEWS_PARSE_SQL = PAGEVIEWS_PARSED_SQL
+
+PAGEVIEWS_SORTED_SQL = f"""
+SELECT row_number() OVER (ORDER BY viewCount ASC NULLS FIRST, domain ASC NULLS FIRST,
+         pageName ASC NULLS FIRST, size ASC NULLS FIRST, file_name, line_no) AS position,
+       file_name, line_no, domain, pageName, viewCount, size
+FROM ({PAGEVIEWS_PARSED_SQL})
+"""
+
+EN_PREFIX_PAGES_SORTED_SQL = f"""
+SELECT row_number() OVER (ORDER BY viewCount ASC NULLS FIRST, domain ASC NULLS FIRST,
+         pageName ASC NULLS FIRST, size ASC NULLS FIRST, file_name, line_no) AS position,
+       file_name, line_no, domain, pageName, viewCount, size
+FROM ({PAGEVIEWS_PARSED_SQL}) WHERE starts_with(domain, 'en')
+"""
+
+EN_PAGES_OVER_500_VIEWS_SQL = f"""
+SELECT * FROM ({PAGEVIEWS_PARSED_SQL}) WHERE domain = 'en' AND viewCount > 500
+"""
+
+PAGEVIEW_TOP_PAGES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY viewCount DESC NULLS LAST, pageName ASC NULLS FIRST, size ASC NULLS FIRST) AS INTEGER) AS rank,
+       domain, pageName, viewCount, size
+FROM ({PAGEVIEWS_PARSED_SQL}) WHERE domain = 'en'
+ORDER BY viewCount DESC NULLS LAST, pageName ASC NULLS FIRST, size ASC NULLS FIRST LIMIT 5
+"""
+
+PAGEVIEW_TOP_ARTICLES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY viewCount DESC NULLS LAST, pageName ASC NULLS FIRST, size ASC NULLS FIRST) AS INTEGER) AS rank,
+       domain, pageName, viewCount, size
+FROM ({PAGEVIEWS_PARSED_SQL}) WHERE domain = 'en' AND pageName IS NOT NULL AND NOT contains(pageName, ':')
+ORDER BY viewCount DESC NULLS LAST, pageName ASC NULLS FIRST, size ASC NULLS FIRST LIMIT 5
+"""
+
+EVEN_VIEWS_SQUARE_SUM_SQL = f"""
+SELECT CAST(coalesce(sum(CAST(viewCount AS HUGEINT) * viewCount) FILTER (WHERE viewCount % 2 = 0), 0) AS DECIMAL(38,0)) AS total
+FROM ({PAGEVIEWS_PARSED_SQL})
+"""
+
+VIEWS_BY_DOMAIN_SQL = f"""
+SELECT domain, count(*) AS lines, CAST(coalesce(sum(viewCount), 0) AS BIGINT) AS views,
+       CAST(coalesce(sum(size), 0) AS DECIMAL(38,0)) AS total_size
+FROM ({PAGEVIEWS_PARSED_SQL}) GROUP BY domain
+"""
+
+PAGEVIEW_STREAM_DOMAIN_TOTALS_SQL = VIEWS_BY_DOMAIN_SQL
+
+TOP_PAGES_PER_DOMAIN_SQL = f"""
+SELECT domain, CAST(rank AS INTEGER) AS rank, pageName, views FROM (
+  SELECT domain, pageName, views, row_number() OVER (PARTITION BY domain ORDER BY views DESC, pageName) AS rank
+  FROM (SELECT domain, pageName, CAST(sum(viewCount) AS BIGINT) AS views
+        FROM ({PAGEVIEWS_PARSED_SQL})
+        WHERE domain IS NOT NULL AND pageName IS NOT NULL AND viewCount IS NOT NULL
+        GROUP BY domain, pageName))
+WHERE rank <= 3
+"""
+
+NAMESPACE_COUNTS_SQL = f"""
+SELECT CASE WHEN contains(pageName, ':') THEN split_part(pageName, ':', 1) ELSE '' END AS namespace,
+       count(*) AS lines, CAST(coalesce(sum(viewCount), 0) AS BIGINT) AS views
+FROM ({PAGEVIEWS_PARSED_SQL}) WHERE pageName IS NOT NULL GROUP BY 1
+"""

@@ -109,3 +109,67 @@ def people_rejected_lines(spark: SparkSession, data_dir: str, quarantine: str |
     target = quarantine or scratch_path(spark, "people-quarantine")
     classify_people_lines(read_table(spark, data_dir, "people_lines")).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+# Reference SQL (DuckDB dialect) stating each query's result; the tests
+# compare the Spark jobs with it. PEOPLE_PARSED_SQL is the shared read.
+
+PEOPLE_ELEMENTS_SQL = r"""
+WITH docs AS (
+  SELECT file_name, line_no, CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS j
+  FROM people_lines WHERE regexp_matches(value, '[^ \t\n\v\f\r]'))
+SELECT file_name, line_no, unnest(
+  CASE WHEN json_type(j) = 'OBJECT' THEN [j]
+       WHEN json_type(j) = 'ARRAY'
+            AND coalesce(list_bool_and(list_transform(json_extract(j, '$[*]'), lambda x: json_type(x) = 'OBJECT')), true)
+       THEN json_extract(j, '$[*]')
+       ELSE [CAST(NULL AS JSON)] END) AS e
+FROM docs
+"""
+
+PEOPLE_PARSED_SQL = f"""
+SELECT file_name, line_no, e->>'$.name' AS name, e->>'$.gender' AS gender,
+       CASE WHEN json_type(e, '$.age') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(e->>'$.age' AS INTEGER) END AS age,
+       e->>'$.address.city' AS city, e->>'$.address.state' AS state,
+       e->>'$.address.street' AS street, e->>'$.address.zip' AS zip
+FROM ({PEOPLE_ELEMENTS_SQL})
+"""
+
+PEOPLE_DECLARED_READ_SQL = f"SELECT file_name, line_no, name, gender, age FROM ({PEOPLE_PARSED_SQL})"
+
+PEOPLE_ADDRESS_READ_SQL = PEOPLE_PARSED_SQL
+
+PEOPLE_OVER_25_SQL = f"SELECT name, gender, age FROM ({PEOPLE_PARSED_SQL}) WHERE age > 25"
+
+PEOPLE_AGED_26_TO_49_SQL = f"SELECT name, gender, age FROM ({PEOPLE_PARSED_SQL}) WHERE age > 25 AND age < 50"
+
+PEOPLE_FEMALE_SQL = f"SELECT name, gender, age FROM ({PEOPLE_PARSED_SQL}) WHERE gender = 'F'"
+
+PEOPLE_COUNT_BY_GENDER_SQL = f"SELECT gender, count(*) AS count FROM ({PEOPLE_PARSED_SQL}) GROUP BY gender"
+
+PEOPLE_COUNT_BY_STATE_SQL = f"SELECT state, count(*) AS count FROM ({PEOPLE_PARSED_SQL}) GROUP BY state"
+
+PEOPLE_OLDEST_FEMALE_SQL = f"""
+WITH p AS ({PEOPLE_PARSED_SQL})
+SELECT name, age FROM p WHERE gender = 'F' AND age = (SELECT max(age) FROM p WHERE gender = 'F')
+"""
+
+PEOPLE_REJECTED_LINES_SQL = r"""
+WITH docs AS (
+  SELECT file_name, line_no, CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS j
+  FROM people_lines WHERE regexp_matches(value, '[^ \t\n\v\f\r]')),
+shaped AS (
+  SELECT file_name, line_no,
+    CASE WHEN json_type(j) = 'OBJECT' THEN [j]
+         WHEN json_type(j) = 'ARRAY'
+              AND coalesce(list_bool_and(list_transform(json_extract(j, '$[*]'), lambda x: json_type(x) = 'OBJECT')), true)
+         THEN json_extract(j, '$[*]') END AS es
+  FROM docs)
+SELECT file_name, line_no,
+  CASE WHEN es IS NULL THEN 'malformed'
+       WHEN NOT coalesce(list_bool_and(list_transform(es, lambda x:
+              json_type(x, '$.age') IS NULL OR json_type(x, '$.age') = 'NULL'
+              OR (json_type(x, '$.age') IN ('UBIGINT', 'BIGINT') AND TRY_CAST(x->>'$.age' AS INTEGER) IS NOT NULL))), true)
+       THEN 'bad_age' END AS reason
+FROM shaped WHERE reason IS NOT NULL
+"""

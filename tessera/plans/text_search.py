@@ -79,3 +79,32 @@ def file_matches(df: DataFrame, word: str = WORD) -> DataFrame:
 
 def diamond_lines_per_file(spark: SparkSession, data_dir: str, word: str = WORD) -> DataFrame:
     return file_matches(lines(spark, data_dir), word)
+
+
+# Reference SQL (DuckDB dialect) stating each query's result; the tests
+# compare the Spark jobs with it.
+
+TEXT_LINE_TOTAL_SQL = "SELECT count(*) AS lines FROM text_lines"
+
+DIAMOND_LINE_COUNT_SQL = "SELECT count(*) AS lines FROM text_lines WHERE contains(value, 'diamond')"
+
+LINES_WITHOUT_DIAMOND_SQL = "SELECT count(*) AS lines FROM text_lines WHERE NOT contains(value, 'diamond')"
+
+GLOB_DATA_DIAMOND_COUNT_SQL = """
+SELECT count(*) AS lines FROM text_lines WHERE ends_with(file_name, '.data') AND contains(value, 'diamond')
+"""
+
+LINE_COUNTS_PER_FILE_SQL = "SELECT file_name, count(*) AS lines FROM text_lines GROUP BY file_name"
+
+WORD_COUNTS_SQL = r"""
+SELECT word, count(*) AS occurrences FROM (
+  SELECT unnest(regexp_split_to_array(value, '[ \t\n\v\f\r]+')) AS word FROM text_lines)
+WHERE word <> '' GROUP BY word
+"""
+
+DIAMOND_LINES_PER_FILE_SQL = """
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE contains(value, 'diamond')) AS matching
+FROM text_lines GROUP BY file_name
+"""
+
+STREAMING_LINE_SEARCH_SQL = DIAMOND_LINES_PER_FILE_SQL

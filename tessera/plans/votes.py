@@ -237,3 +237,118 @@ def vote_message_validation(spark: SparkSession, data_dir: str, quarantine: str
 def quarantined_messages(spark: SparkSession, checked_path: str) -> DataFrame:
     """Messages held back by ``vote_message_validation``: every status but ok."""
     return spark.read.parquet(checked_path).where(F.col("status") != "ok")
+
+
+# Reference SQL (DuckDB dialect) stating each query's result; the tests
+# compare the Spark jobs with it.
+
+PARTY_LOOKUP_SQL = """
+SELECT sigla, partido FROM (
+  SELECT sigla, partido, row_number() OVER (PARTITION BY sigla ORDER BY updated_at DESC, partido DESC) AS rn
+  FROM parties) WHERE rn = 1
+"""
+
+DOCUMENT_VOTES_SQL = """
+WITH docs AS (
+  SELECT file_name, modified_at,
+         CASE WHEN json_type(CAST(content AS JSON)) = 'OBJECT' THEN [CAST(content AS JSON)]
+              ELSE json_extract(CAST(content AS JSON), '$[*]') END AS es
+  FROM vote_documents),
+items AS (SELECT file_name, modified_at, unnest(es) AS e, generate_subscripts(es, 1) - 1 AS position FROM docs)
+SELECT file_name, modified_at, CAST(position AS INTEGER) AS position, e->>'$.cpf' AS cpf, e->>'$.genero' AS genero,
+       CAST(e->>'$.idade' AS INTEGER) AS idade, e->>'$.sigla' AS sigla
+FROM items
+"""
+
+VOTE_DOCUMENTS_PARSE_SQL = f"SELECT file_name, position, cpf, genero, idade, sigla FROM ({DOCUMENT_VOTES_SQL})"
+
+VOTES_BATCH_SQL = f"""
+WITH v AS ({DOCUMENT_VOTES_SQL}),
+names AS ({PARTY_LOOKUP_SQL}),
+last_vote AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY cpf ORDER BY modified_at DESC, file_name DESC, position DESC) AS rn FROM v)
+  WHERE rn = 1)
+SELECT l.cpf, l.genero, coalesce(l.idade, 0) AS idade, n.partido
+FROM last_vote l JOIN names n ON n.sigla = l.sigla
+UNION ALL
+SELECT cpf, genero, idade, partido FROM voters o WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.cpf = o.cpf)
+"""
+
+PARTY_TALLY_SQL = f"SELECT partido, count(*) AS voters FROM ({VOTES_BATCH_SQL}) GROUP BY partido"
+
+VOTER_CHANGES_SQL = f"""
+SELECT a.cpf, CASE WHEN b.cpf IS NULL THEN 'insert' ELSE 'update' END AS change, a.genero, a.idade, a.partido
+FROM ({VOTES_BATCH_SQL}) a LEFT JOIN voters b ON a.cpf = b.cpf
+WHERE b.cpf IS NULL OR a.genero IS DISTINCT FROM b.genero OR a.idade IS DISTINCT FROM b.idade
+   OR a.partido IS DISTINCT FROM b.partido
+"""
+
+MESSAGE_VOTES_SQL = r"""
+WITH msgs AS (
+  SELECT DISTINCT "partition", "offset", value FROM vote_messages
+  WHERE topic = 'votos' AND value IS NOT NULL AND regexp_matches(value, '[^ \t\n\v\f\r]')),
+docs AS (
+  SELECT "partition", "offset",
+         CASE WHEN json_type(CAST(value AS JSON)) = 'OBJECT' THEN [CAST(value AS JSON)]
+              ELSE json_extract(CAST(value AS JSON), '$[*]') END AS es
+  FROM msgs),
+items AS (SELECT "partition", "offset", unnest(es) AS e, generate_subscripts(es, 1) - 1 AS position FROM docs)
+SELECT "partition", "offset", position, e->>'$.cpf' AS cpf, e->>'$.genero' AS genero,
+       CAST(e->>'$.idade' AS INTEGER) AS idade, e->>'$.sigla' AS sigla
+FROM items
+"""
+
+VOTES_STREAM_SQL = f"""
+WITH v AS ({MESSAGE_VOTES_SQL}),
+names AS ({PARTY_LOOKUP_SQL}),
+last_vote AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY cpf ORDER BY "offset" DESC, position DESC) AS rn FROM v) WHERE rn = 1)
+SELECT l.cpf, l.genero, coalesce(l.idade, 0) AS idade, n.partido
+FROM last_vote l JOIN names n ON n.sigla = l.sigla
+UNION ALL
+SELECT cpf, genero, idade, partido FROM voters o WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.cpf = o.cpf)
+"""
+
+HOT_VOTERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY votes DESC, cpf) AS INTEGER) AS rank, cpf, votes FROM (
+  SELECT cpf, count(*) AS votes FROM ({MESSAGE_VOTES_SQL}) WHERE cpf IS NOT NULL GROUP BY cpf)
+ORDER BY votes DESC, cpf LIMIT 10
+"""
+
+VOTES_PER_HOUR_SQL = r"""
+WITH msgs AS (SELECT DISTINCT "partition", "offset", value, produced_at FROM vote_messages WHERE topic = 'votos')
+SELECT to_timestamp(floor(epoch(produced_at) / 3600) * 3600) AS window_start, count(*) AS messages,
+       CAST(sum(CASE WHEN value IS NULL OR NOT regexp_matches(value, '[^ \t\n\v\f\r]') THEN 0
+                     WHEN json_type(CAST(value AS JSON)) = 'ARRAY' THEN json_array_length(CAST(value AS JSON))
+                     ELSE 1 END) AS BIGINT) AS votes
+FROM msgs GROUP BY 1
+"""
+
+VOTE_MESSAGE_VALIDATION_SQL = r"""
+WITH msgs AS (SELECT DISTINCT topic, "partition", "offset", value FROM vote_messages),
+docs AS (
+  SELECT topic, "partition", "offset", value,
+         CASE WHEN value IS NULL OR NOT regexp_matches(value, '[^ \t\n\v\f\r]') THEN 'empty' END AS empty_status,
+         CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS j
+  FROM msgs),
+shaped AS (
+  SELECT *, CASE WHEN json_type(j) = 'OBJECT' THEN [j]
+                 WHEN json_type(j) = 'ARRAY'
+                      AND coalesce(list_bool_and(list_transform(json_extract(j, '$[*]'), lambda x: json_type(x) = 'OBJECT')), true)
+                 THEN json_extract(j, '$[*]') END AS es
+  FROM docs),
+known AS (SELECT list(DISTINCT sigla) AS siglas FROM parties)
+SELECT topic, "partition", "offset",
+  CASE WHEN empty_status IS NOT NULL THEN 'empty'
+       WHEN es IS NULL THEN 'malformed'
+       WHEN NOT coalesce(list_bool_and(list_transform(es, lambda x:
+              json_type(x, '$.idade') IS NULL OR json_type(x, '$.idade') = 'NULL'
+              OR (json_type(x, '$.idade') IN ('UBIGINT', 'BIGINT') AND TRY_CAST(x->>'$.idade' AS INTEGER) IS NOT NULL))), true)
+         THEN 'bad_type'
+       WHEN NOT coalesce(list_bool_and(list_transform(es, lambda x:
+              json_type(x, '$.sigla') = 'VARCHAR' AND list_contains(siglas, x->>'$.sigla'))), true)
+         THEN 'unknown_party'
+       ELSE 'ok' END AS status,
+  CAST(CASE WHEN empty_status IS NOT NULL OR es IS NULL THEN 0 ELSE len(es) END AS INTEGER) AS votes
+FROM shaped, known
+"""

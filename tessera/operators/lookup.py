@@ -28,11 +28,15 @@ def latest_per_key(
     return df.groupBy(key).agg(best["_v"].alias(value))
 
 
+def fits_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when the frame has at most ``limit`` rows (reads at most limit+1)."""
+    return dim.limit(limit + 1).count() <= limit
+
+
 def bounded_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast when the frame has at most ``limit`` rows; otherwise
     return it unchanged so the planner shuffles both sides."""
-    small = dim.limit(limit + 1).count() <= limit
-    return F.broadcast(dim) if small else dim
+    return F.broadcast(dim) if fits_broadcast(dim, limit) else dim
 
 
 def strict_lookup(
@@ -42,12 +46,18 @@ def strict_lookup(
     value: str,
     missing_message: str = "lookup failed: unknown or null key",
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    dim_is_small: bool | None = None,
 ) -> DataFrame:
     """Left-join ``dim[value]`` onto ``facts`` by ``key`` and raise a job
     error for any row whose key is null or absent from ``dim``. ``dim`` must
-    hold one row per key (see ``latest_per_key``)."""
+    hold one row per key (see ``latest_per_key``). ``dim_is_small`` skips the
+    size check when the caller has already made it."""
     marked = dim.select(F.col(key).alias("_dim_key"), F.col(value).alias("_dim_value"), F.lit(True).alias("_found"))
-    joined = facts.join(bounded_broadcast(marked, broadcast_limit), facts[key] == F.col("_dim_key"), "left")
+    if dim_is_small is None:
+        side = bounded_broadcast(marked, broadcast_limit)
+    else:
+        side = F.broadcast(marked) if dim_is_small else marked
+    joined = facts.join(side, facts[key] == F.col("_dim_key"), "left")
     checked: Column = F.when(
         F.col("_found").isNull(),
         F.raise_error(F.concat(F.lit(missing_message + ": "), F.coalesce(facts[key], F.lit("null")))),

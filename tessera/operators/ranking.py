@@ -2,10 +2,9 @@
 
 * ``top_k`` sorts and limits in one ``TakeOrderedAndProject``: each task keeps
   its own k best rows and only those reach the final merge.
-* ``top_k_per_group`` ranks within groups in two windowed steps. Rows are
-  first spread by (group, salt) so a group holding a third of all rows is
-  ranked by many tasks; each keeps its k best, and the final per-group ranking
-  sees at most ``k * salts`` rows per group.
+* ``top_k_per_group`` ranks within groups; the rank filter becomes a partial
+  per-group limit in every map task, so only k rows per group and task are
+  shuffled, however large one group is.
 * ``with_position`` numbers a total order without moving the data to one
   task: a range-partitioned sort is written to the checkpoint directory, each
   partition is counted, and every row adds the count of the partitions before
@@ -37,25 +36,15 @@ def top_k_per_group(
     order: Sequence[Column],
     k: int,
     rank_col: str = "rank",
-    salt_on: Sequence[str] = (),
-    salts: int = 64,
 ) -> DataFrame:
     """The ``k`` best rows of every group, numbered 1..k in ``rank_col``.
 
-    ``salt_on`` names columns whose hash spreads one group over ``salts``
-    tasks in a first ranking pass; leave it empty when groups are small."""
-    ranked = df
-    if salt_on:
-        salt = F.pmod(F.xxhash64(*salt_on), F.lit(salts))
-        first = Window.partitionBy(*group, salt).orderBy(*order)
-        ranked = (
-            ranked.withColumn("_salt", salt)
-            .withColumn("_local_rank", F.row_number().over(first))
-            .where(F.col("_local_rank") <= k)
-            .drop("_salt", "_local_rank")
-        )
+    A ``row_number() <= k`` filter lets Spark insert a partial group limit
+    before the shuffle: every map task sends at most k rows per group, so a
+    group holding a third of the input is reduced where it is read and the
+    final ranking sees at most ``k`` rows per group per task."""
     final = Window.partitionBy(*group).orderBy(*order)
-    return ranked.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
+    return df.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
 
 
 def with_position(

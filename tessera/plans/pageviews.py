@@ -123,15 +123,13 @@ def views_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_pages_per_domain(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The k pages with most views (summed over lines) in each domain. Lines
-    are summed per page with partial aggregation; the ranking pass is salted
-    by page so one large domain is ranked by many tasks."""
+    are summed per page with partial aggregation; the ranking keeps k pages
+    per domain inside each task before the per-domain shuffle."""
     rows = pageviews(spark, data_dir).where(
         F.col("domain").isNotNull() & F.col("pageName").isNotNull() & F.col("viewCount").isNotNull()
     )
     per_page = rows.groupBy("domain", "pageName").agg(F.sum(F.col("viewCount").cast("bigint")).alias("views"))
-    ranked = top_k_per_group(
-        per_page, ["domain"], [F.desc("views"), F.asc("pageName")], k, salt_on=["pageName"]
-    )
+    ranked = top_k_per_group(per_page, ["domain"], [F.desc("views"), F.asc("pageName")], k)
     return ranked.select("domain", F.col("rank").cast("int"), "pageName", "views")
 
 

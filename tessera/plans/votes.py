@@ -69,11 +69,13 @@ def vote_documents_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("file_name", "position", "cpf", "genero", "idade", "sigla")
 
 
-def enrich_votes(votes: DataFrame, names: DataFrame) -> DataFrame:
+def enrich_votes(votes: DataFrame, names: DataFrame, names_are_small: bool | None = None) -> DataFrame:
     """Attach partido by exact sigla from ``names`` (one row per sigla, see
     ``party_names``), failing on a null or unknown code, and default a
     missing idade to 0."""
-    named = strict_lookup(votes, names, "sigla", "partido", "unknown or null party code")
+    named = strict_lookup(
+        votes, names, "sigla", "partido", "unknown or null party code", dim_is_small=names_are_small
+    )
     return named.withColumn("idade", F.coalesce("idade", F.lit(0)))
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tessera.operators.lookup import fits_broadcast
 from tessera.plans import pageviews as pv
 from tessera.plans import text_search, votes
 from tessera.session import scratch_path
@@ -160,17 +161,17 @@ def run_votes_stream(
     except AnalysisException:
         votes.party_names(parties).write.mode("errorifexists").parquet(snapshot_path)
         snapshot = spark.read.parquet(snapshot_path)
+    snapshot_is_small = fits_broadcast(snapshot)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             distinct = votes.deduplicated(batch)
-            enriched = votes.enrich_votes(votes.message_votes(distinct, strict=True), snapshot)
+            enriched = votes.enrich_votes(votes.message_votes(distinct, strict=True), snapshot, snapshot_is_small)
             voters_table.upsert(enriched, _stream_order(1), f"batch-{batch_id}")
             if fail_after_write is not None and batch_id == fail_after_write:
                 raise RuntimeError(f"stopping after batch {batch_id} for a recovery check")
-            if not batch.isEmpty():
-                job.offsets.save(group, topic, batch_ranges(distinct), batch_id)
+            job.offsets.save(group, topic, batch_ranges(distinct), batch_id)
         finally:
             batch.unpersist()
 

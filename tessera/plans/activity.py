@@ -70,11 +70,11 @@ def top_contributors_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_logins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact number of distinct logins; a null login counts as one value."""
-    df = events(spark, data_dir)
-    return df.agg(
-        (F.count_distinct(_login()) + F.max(F.when(_login().isNull(), 1).otherwise(0))).cast("bigint").alias("logins")
-    )
+    """Exact number of distinct logins; a null login counts as one value.
+    The distinct step is a grouping with partial aggregation, so the final
+    count reads one row per login."""
+    logins = events(spark, data_dir).select(_login().alias("login")).distinct()
+    return logins.agg(F.count(F.lit(1)).alias("logins"))
 
 
 def approx_distinct_logins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,17 +132,22 @@ def top_repos(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def org_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per organization id: its login on the event with the largest id,
-    distinct events and distinct actors."""
+    distinct events and distinct actors. Events are reduced to one row per
+    (org, actor, id), then to one row per (org, actor), then per org, so no
+    step duplicates rows for the two distinct counts."""
     per_event = (
         events(spark, data_dir)
         .where(F.col("org").isNotNull())
-        .groupBy(F.col("org.id").alias("org_id"), F.col("id"))
-        .agg(F.max(F.col("org.login")).alias("login"), F.max(F.col("actor.id")).alias("actor_id"))
+        .groupBy(F.col("org.id").alias("org_id"), F.col("actor.id").alias("actor_id"), F.col("id"))
+        .agg(F.max(F.col("org.login")).alias("login"))
     )
-    return per_event.groupBy("org_id").agg(
-        F.max(F.struct("id", "login"))["login"].alias("login"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("actor_id").alias("actors"),
+    per_actor = per_event.groupBy("org_id", "actor_id").agg(
+        F.count(F.lit(1)).alias("events"), F.max(F.struct("id", "login")).alias("latest")
+    )
+    return per_actor.groupBy("org_id").agg(
+        F.max("latest")["login"].alias("login"),
+        F.sum("events").cast("bigint").alias("events"),
+        F.count("actor_id").alias("actors"),
     )
 
 

@@ -28,7 +28,9 @@ def parse_people(lines: DataFrame, schema: T.StructType = PERSON_SCHEMA) -> Data
     """One row per person in each non-blank line: an object is one person,
     an array one per element, text that is not JSON one all-null row. Fields
     that do not fit their declared type are null; others are kept."""
-    records = parse_records("value", schema, strict=False)
+    # Partial results can fill leading fields of a truncated nested record,
+    # so validity is decided by a strict parse first.
+    records = F.when(as_variant("value").isNotNull(), parse_records("value", schema, strict=False))
     none = F.array(F.lit(None).cast(schema))
     return (
         lines.where(~is_blank("value"))

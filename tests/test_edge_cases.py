@@ -143,3 +143,13 @@ def test_message_classification(spark):
         6: ("malformed", 0),
         7: ("malformed", 0),
     }
+
+
+def test_truncated_nested_line_is_all_null(spark):
+    from tessera.functions.json import PERSON_WITH_ADDRESS_SCHEMA
+
+    # A made-up person line cut off inside the nested address.
+    raw = ['{"name": "Ulo", "gender": "F", "age": 34, "address": {"city": ', '{"name": "Ana", "address": {"zip": "01234"}}']
+    rows = parse_people(lines(spark, raw), PERSON_WITH_ADDRESS_SCHEMA).orderBy("line_no").collect()
+    assert (rows[0].name, rows[0].age, rows[0].address) == (None, None, None)
+    assert (rows[1].name, rows[1].address.zip) == ("Ana", "01234")

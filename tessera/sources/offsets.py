@@ -25,6 +25,9 @@ class OffsetStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        # The folder of the last save this process wrote, per (group, topic):
+        # later saves in the same run read only that folder.
+        self._last_save: dict[tuple[str, str], str] = {}
 
     def log(self) -> DataFrame | None:
         """Every save, in the offset-log layout; None before the first save."""
@@ -46,7 +49,11 @@ class OffsetStore:
         """Save the ranges of one batch (rows of RANGE_FIELDS), carrying over
         the earlier range of every partition the batch did not touch."""
         batch = ranges.select(*RANGE_FIELDS)
-        previous = self.current(group, topic)
+        last = self._last_save.get((group, topic))
+        if last is not None:
+            previous = self.spark.read.parquet(last).select(F.inline("ranges"))
+        else:
+            previous = self.current(group, topic)
         if previous is not None:
             batch = batch.unionByName(previous.join(batch.select("partition"), "partition", "left_anti"))
         row = batch.agg(F.array_sort(F.collect_list(F.struct(*RANGE_FIELDS))).alias("ranges")).select(
@@ -58,6 +65,7 @@ class OffsetStore:
         )
         target = f"{self.path}/saves/save={seq}-{uuid.uuid4().hex[:8]}"
         row.write.mode("errorifexists").parquet(target)
+        self._last_save[(group, topic)] = target
         return target
 
     def starting_offsets(self, group: str, topic: str) -> str | None:

@@ -1,5 +1,14 @@
-"""Command line: ``python -m tessera.cli line-counts PATH [PATH ...]`` prints
-the line count of each path (a file, folder or glob), one per line."""
+"""Command line entry points.
+
+    python -m tessera.cli line-counts PATH [PATH ...]
+    python -m tessera.cli votes-batch --documents DIR --parties TABLE --voters-table DIR [--seed-voters TABLE]
+    python -m tessera.cli votes-stream --parties TABLE --state DIR (--kafka SERVERS | --files DIR)
+                                       [--topic votos] [--group carga-votos] [--seed-voters TABLE]
+                                       [--trigger-seconds 5] [--max-per-trigger N]
+
+Tables are Parquet paths. The session comes from ``spark-submit`` or the
+environment; stateful commands need ``spark.checkpoint.dir`` on a cluster.
+"""
 
 from __future__ import annotations
 
@@ -8,19 +17,66 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tessera.sources.files import line_counts_for_files
+from tessera.plans import votes
+from tessera.sources.files import line_counts_for_files, whole_text_files
+from tessera.streaming.jobs import run_votes_stream
+from tessera.streaming.sources import message_stream
 
+MESSAGE_FILE_SCHEMA = "topic string, partition int, offset long, msg_key string, value string, produced_at timestamp"
 
-def main(argv: list[str] | None = None) -> int:
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tessera")
     sub = parser.add_subparsers(dest="command", required=True)
     counts = sub.add_parser("line-counts", help="count the lines of each path")
     counts.add_argument("paths", nargs="+")
-    args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("tessera-line-counts").getOrCreate()
-    rows = line_counts_for_files(spark, args.paths).orderBy("argument").collect()
-    for r in rows:
-        print(f"{r['path']}\t{r['lines']}")
+
+    batch = sub.add_parser("votes-batch", help="load vote files into the voters table")
+    batch.add_argument("--documents", required=True, help="folder or glob of JSON vote files")
+    batch.add_argument("--parties", required=True)
+    batch.add_argument("--voters-table", required=True, help="keyed voters table folder")
+    batch.add_argument("--seed-voters", help="existing voters to start the table from")
+
+    stream = sub.add_parser("votes-stream", help="consume a vote topic into the voters table")
+    stream.add_argument("--parties", required=True)
+    stream.add_argument("--state", required=True, help="folder for the table, offsets and checkpoint")
+    source = stream.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", help="bootstrap servers")
+    source.add_argument("--files", help="folder of Parquet message files")
+    stream.add_argument("--topic", default="votos")
+    stream.add_argument("--group", default="carga-votos")
+    stream.add_argument("--seed-voters")
+    stream.add_argument("--trigger-seconds", type=float)
+    stream.add_argument("--max-per-trigger", type=int)
+    return parser
+
+
+def main(argv: list[str] | None = None) -> int:
+    args = _parser().parse_args(argv)
+    spark = SparkSession.builder.appName(f"tessera-{args.command}").getOrCreate()
+    if args.command == "line-counts":
+        for r in line_counts_for_files(spark, args.paths).orderBy("argument").collect():
+            print(f"{r['path']}\t{r['lines']}")
+        return 0
+    parties = spark.read.parquet(args.parties)
+    seed = spark.read.parquet(args.seed_voters) if args.seed_voters else None
+    if args.command == "votes-batch":
+        table = votes.voters_table(spark, args.voters_table)
+        if seed is not None and not table.exists():
+            votes.seed_voters(table, seed, votes.DOCUMENT_ORDER)
+        votes.load_vote_documents(table, whole_text_files(spark, args.documents), parties)
+        return 0
+    if args.kafka:
+        msgs = message_stream(spark, args.topic, args.kafka, max_per_trigger=args.max_per_trigger)
+    else:
+        msgs = message_stream(
+            spark, args.topic, args.files, format="parquet", schema=MESSAGE_FILE_SCHEMA, max_per_trigger=args.max_per_trigger
+        )
+    job = run_votes_stream(
+        spark, msgs, parties, seed, args.state, group=args.group, topic=args.topic, trigger_seconds=args.trigger_seconds
+    )
+    if job.query is not None and args.trigger_seconds is not None:
+        job.query.awaitTermination()
     return 0
 
 

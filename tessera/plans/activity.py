@@ -78,8 +78,11 @@ def distinct_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_logins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null logins (1% relative error)."""
-    return events(spark, data_dir).agg(F.approx_count_distinct(_login(), rsd=0.01).cast("bigint").alias("estimate"))
+    """HyperLogLog++ estimate of distinct non-null logins. rsd=0.015 gives
+    2^13 registers per sketch (about 1.15% standard error), so the estimate
+    stays within 5% of the exact count with wide margin; sketches are merged
+    across tasks, never the logins themselves."""
+    return events(spark, data_dir).agg(F.approx_count_distinct(_login(), rsd=0.015).cast("bigint").alias("estimate"))
 
 
 def create_event_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,13 @@ def text_lines_with_source(spark: SparkSession, path: str | Sequence[str]) -> Da
 
 
 def whole_text_files(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """One row per file: (file_name, content)."""
+    """One row per file: (file_name, modified_at, content)."""
     df = spark.read.text(path if isinstance(path, str) else list(path), wholetext=True)
-    return df.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
+    return df.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("content"),
+    )
 
 
 def json_inferred(spark: SparkSession, path: str) -> DataFrame:

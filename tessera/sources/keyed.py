@@ -32,6 +32,7 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.values = list(values)
+        self.query = None
 
     @property
     def changes_path(self) -> str:

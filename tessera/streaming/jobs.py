@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -38,6 +39,17 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return file_stream(spark, table_stream_glob(data_dir, name), schema, max_files_per_trigger)
 
 
+def start(writer: DataStreamWriter, trigger_seconds: float | None) -> StreamingQuery:
+    """Start a stream. Without ``trigger_seconds`` it consumes everything
+    available now and returns once done; with it, it runs a micro-batch every
+    ``trigger_seconds`` and returns the running query."""
+    if trigger_seconds is None:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
+
+
 def run_keyed_aggregation(
     spark: SparkSession,
     updates: DataFrame,
@@ -46,23 +58,19 @@ def run_keyed_aggregation(
     table_path: str | None = None,
     checkpoint: str | None = None,
     name: str = "stream",
+    trigger_seconds: float | None = None,
 ) -> KeyedTable:
-    """Run a streaming aggregation over all available input and keep its
-    results in a keyed table; pass the same paths again to resume."""
+    """Run a streaming aggregation and keep its results in a keyed table;
+    pass the same paths again to resume. The running query, if any, is the
+    table's ``query`` attribute."""
     table = KeyedTable(spark, table_path or scratch_path(spark, f"{name}-table"), keys, values)
     checkpoint = checkpoint or scratch_path(spark, f"{name}-checkpoint")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, F.lit(batch_id).cast("bigint"), f"batch-{batch_id}")
 
-    query = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    table.query = start(writer, trigger_seconds)
     return table
 
 
@@ -123,6 +131,7 @@ class VoteStream:
     checkpoint: str
     group: str
     topic: str
+    query: StreamingQuery | None = None
 
 
 def _stream_order(rank: int, with_position: bool = True) -> F.Column:
@@ -142,13 +151,15 @@ def run_votes_stream(
     group: str = "carga-votos",
     topic: str = "votos",
     fail_after_write: int | None = None,
+    trigger_seconds: float | None = None,
 ) -> VoteStream:
     """Consume ``msgs`` (a message stream) to the end of the available input.
 
     ``path`` holds the voters table, the offset store and the checkpoint; run
     again with the same path to resume. ``voters`` seeds the table on the
     first run. ``fail_after_write`` raises after the given batch id has been
-    written, to exercise recovery."""
+    written, to exercise recovery. ``trigger_seconds`` runs it continuously
+    (see ``start``)."""
     voters_table = votes.voters_table(spark, f"{path}/voters")
     job = VoteStream(voters_table, OffsetStore(spark, f"{path}/offsets"), f"{path}/checkpoint", group, topic)
     if voters is not None and not voters_table.exists():
@@ -175,13 +186,8 @@ def run_votes_stream(
         finally:
             batch.unpersist()
 
-    query = (
-        msgs.writeStream.option("checkpointLocation", job.checkpoint)
-        .foreachBatch(process)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = msgs.writeStream.option("checkpointLocation", job.checkpoint).foreachBatch(process)
+    job.query = start(writer, trigger_seconds)
     return job
 
 

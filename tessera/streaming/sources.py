@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 
 def file_stream(
-    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, schema: T.StructType | str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -30,7 +30,7 @@ def message_stream(
     topic: str,
     path_or_servers: str,
     format: str = "kafka",
-    schema: T.StructType | None = None,
+    schema: T.StructType | str | None = None,
     max_per_trigger: int | None = None,
     starting_offsets: str = "earliest",
     options: dict[str, str] | None = None,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.ranking import top_k
+from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.sources.tables import read_table
 
 
@@ -154,6 +154,24 @@ def org_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+def org_top_contributors(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The k logins with most distinct events in each organization, ties by
+    login (nulls first). Events are counted per (org, login, id) and then per
+    (org, login) with partial aggregation, and the per-org ranking keeps k
+    rows per org inside each task before the shuffle, so an organization
+    holding a third of all events is ranked by many tasks."""
+    per_event = (
+        events(spark, data_dir)
+        .where(F.col("org").isNotNull())
+        .select(F.col("org.id").alias("org_id"), _login().alias("login"), "id")
+        .distinct()
+    )
+    per_login = per_event.groupBy("org_id", "login").agg(F.count(F.lit(1)).alias("events"))
+    ranked = top_k_per_group(per_login, ["org_id"], [F.desc("events"), F.asc_nulls_first("login")], k)
+    return ranked.select("org_id", F.col("rank").cast("int"), "login", "events")
+
+
 # Reference SQL (DuckDB dialect) stating each query's result over the table
 # of the same name; the tests compare the Spark jobs with it.
 
@@ -216,3 +234,12 @@ FROM activity_events WHERE org IS NOT NULL GROUP BY org.id
 ACTIVITY_STREAM_LOGIN_COUNTS_SQL = """
 SELECT actor.login AS login, count(DISTINCT id) AS events FROM activity_events GROUP BY actor.login
 """
+
+ORG_TOP_CONTRIBUTORS_SQL = """
+SELECT org_id, CAST(rank AS INTEGER) AS rank, login, events FROM (
+  SELECT org_id, login, events,
+         row_number() OVER (PARTITION BY org_id ORDER BY events DESC, login ASC NULLS FIRST) AS rank
+  FROM (SELECT org.id AS org_id, actor.login AS login, count(DISTINCT id) AS events
+        FROM activity_events WHERE org IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 3
+"""

@@ -354,3 +354,25 @@ SELECT topic, "partition", "offset",
   CAST(CASE WHEN empty_status IS NOT NULL OR es IS NULL THEN 0 ELSE len(es) END AS INTEGER) AS votes
 FROM shaped, known
 """
+
+VOTES_STREAM_QUARANTINED_SQL = f"""
+WITH checked AS ({VOTE_MESSAGE_VALIDATION_SQL}),
+ok AS (SELECT DISTINCT m."partition", m."offset", m.value FROM vote_messages m
+       JOIN checked c ON c.topic = m.topic AND c."partition" = m."partition" AND c."offset" = m."offset"
+       WHERE m.topic = 'votos-legado' AND c.status = 'ok'),
+docs AS (
+  SELECT "partition", "offset",
+         CASE WHEN json_type(CAST(value AS JSON)) = 'OBJECT' THEN [CAST(value AS JSON)]
+              ELSE json_extract(CAST(value AS JSON), '$[*]') END AS es
+  FROM ok),
+items AS (SELECT "partition", "offset", unnest(es) AS e, generate_subscripts(es, 1) - 1 AS position FROM docs),
+v AS (SELECT "offset", position, e->>'$.cpf' AS cpf, e->>'$.genero' AS genero,
+             CAST(e->>'$.idade' AS INTEGER) AS idade, e->>'$.sigla' AS sigla FROM items),
+names AS ({PARTY_LOOKUP_SQL}),
+last_vote AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY cpf ORDER BY "offset" DESC, position DESC) AS rn FROM v) WHERE rn = 1)
+SELECT l.cpf, l.genero, coalesce(l.idade, 0) AS idade, n.partido
+FROM last_vote l JOIN names n ON n.sigla = l.sigla
+UNION ALL
+SELECT cpf, genero, idade, partido FROM voters o WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.cpf = o.cpf)
+"""

@@ -10,6 +10,7 @@ from tessera.streaming.jobs import (
     votes_per_hour,
     votes_stream,
     votes_stream_offsets,
+    votes_stream_quarantined,
 )
 
 __all__ = [
@@ -19,4 +20,5 @@ __all__ = [
     "votes_per_hour",
     "votes_stream",
     "votes_stream_offsets",
+    "votes_stream_quarantined",
 ]

@@ -17,6 +17,7 @@ by (offset, position in message), then the batch's offset ranges are saved.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -152,6 +153,7 @@ def run_votes_stream(
     topic: str = "votos",
     fail_after_write: int | None = None,
     trigger_seconds: float | None = None,
+    quarantine: bool = False,
 ) -> VoteStream:
     """Consume ``msgs`` (a message stream) to the end of the available input.
 
@@ -159,7 +161,10 @@ def run_votes_stream(
     again with the same path to resume. ``voters`` seeds the table on the
     first run. ``fail_after_write`` raises after the given batch id has been
     written, to exercise recovery. ``trigger_seconds`` runs it continuously
-    (see ``start``)."""
+    (see ``start``). With ``quarantine``, messages that fail validation
+    (empty, malformed, bad_type, unknown_party) are written to
+    ``<path>/quarantine`` with their status and the rest are loaded, instead
+    of the first bad message stopping the stream."""
     voters_table = votes.voters_table(spark, f"{path}/voters")
     job = VoteStream(voters_table, OffsetStore(spark, f"{path}/offsets"), f"{path}/checkpoint", group, topic)
     if voters is not None and not voters_table.exists():
@@ -176,14 +181,23 @@ def run_votes_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        checked = None
         try:
             distinct = votes.deduplicated(batch)
-            enriched = votes.enrich_votes(votes.message_votes(distinct, strict=True), snapshot, snapshot_is_small)
+            loadable = distinct
+            if quarantine:
+                checked = votes.classify_messages(distinct, snapshot).persist()
+                held = checked.where(F.col("status") != "ok")
+                held.write.mode("errorifexists").parquet(f"{path}/quarantine/batch={batch_id}-{uuid.uuid4().hex[:8]}")
+                loadable = checked.where(F.col("status") == "ok")
+            enriched = votes.enrich_votes(votes.message_votes(loadable, strict=True), snapshot, snapshot_is_small)
             voters_table.upsert(enriched, _stream_order(1), f"batch-{batch_id}")
             if fail_after_write is not None and batch_id == fail_after_write:
                 raise RuntimeError(f"stopping after batch {batch_id} for a recovery check")
             job.offsets.save(group, topic, batch_ranges(distinct), batch_id)
         finally:
+            if checked is not None:
+                checked.unpersist()
             batch.unpersist()
 
     writer = msgs.writeStream.option("checkpointLocation", job.checkpoint).foreachBatch(process)
@@ -191,7 +205,7 @@ def run_votes_stream(
     return job
 
 
-def _votes_stream_job(spark: SparkSession, data_dir: str, topic: str = "votos") -> VoteStream:
+def _votes_stream_job(spark: SparkSession, data_dir: str, topic: str = "votos", quarantine: bool = False) -> VoteStream:
     schema = read_table(spark, data_dir, "vote_messages").schema
     msgs = message_stream(spark, topic, table_stream_glob(data_dir, "vote_messages"), format="parquet", schema=schema)
     return run_votes_stream(
@@ -201,6 +215,7 @@ def _votes_stream_job(spark: SparkSession, data_dir: str, topic: str = "votos")
         read_table(spark, data_dir, "voters"),
         scratch_path(spark, "votes-stream"),
         topic=topic,
+        quarantine=quarantine,
     )
 
 
@@ -213,3 +228,11 @@ def votes_stream_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved position per partition once topic votos is consumed."""
     job = _votes_stream_job(spark, data_dir)
     return job.offsets.current(job.group, job.topic).select("partition", "from_offset", "until_offset")
+
+
+def votes_stream_quarantined(spark: SparkSession, data_dir: str, topic: str = "votos-legado") -> DataFrame:
+    """The voters table after consuming a topic with dirty producers: valid
+    messages are loaded as in ``votes_stream`` and the rest are held in a
+    quarantine folder with their status, so one bad message does not stop the
+    load."""
+    return _votes_stream_job(spark, data_dir, topic, quarantine=True).table.read()

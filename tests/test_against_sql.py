@@ -23,6 +23,7 @@ CASES = [
     (activity.daily_type_counts, activity.DAILY_TYPE_COUNTS_SQL),
     (activity.top_repos, activity.TOP_REPOS_SQL),
     (activity.org_event_counts, activity.ORG_EVENT_COUNTS_SQL),
+    (activity.org_top_contributors, activity.ORG_TOP_CONTRIBUTORS_SQL),
     (streaming.activity_stream_login_counts, activity.ACTIVITY_STREAM_LOGIN_COUNTS_SQL),
     (catalog.catalog_min_price_by_category, catalog.CATALOG_MIN_PRICE_BY_CATEGORY_SQL),
     (catalog.catalog_min_price_typed, catalog.CATALOG_MIN_PRICE_TYPED_SQL),
@@ -81,6 +82,7 @@ CASES = [
     (votes.hot_voters, votes.HOT_VOTERS_SQL),
     (votes.vote_message_validation, votes.VOTE_MESSAGE_VALIDATION_SQL),
     (streaming.votes_stream, votes.VOTES_STREAM_SQL),
+    (streaming.votes_stream_quarantined, votes.VOTES_STREAM_QUARANTINED_SQL),
     (streaming.votes_per_hour, votes.VOTES_PER_HOUR_SQL),
 ]
 

@@ -128,3 +128,19 @@ def test_stream_fails_on_unknown_party(spark, scratch):
     write_batch(spark, src, "b1", [("votos", 0, 1, None, '{"cpf": "1", "sigla": "NOPE"}')])
     with pytest.raises(Exception):
         run_votes_stream(spark, stream_of(spark, src), parties(spark), None, f"{scratch}/state")
+
+
+def test_stream_with_quarantine_loads_good_and_holds_bad(spark, scratch):
+    src, state = f"{scratch}/in", f"{scratch}/state"
+    # Made-up messages: one good, one unknown party, one truncated, one text age.
+    write_batch(spark, src, "b1", [
+        ("votos", 0, 1, None, '{"cpf": "00000000001", "idade": 50, "sigla": "P1"}'),
+        ("votos", 0, 2, None, '{"cpf": "00000000002", "sigla": "XYZ"}'),
+        ("votos", 0, 3, None, '{"cpf": "00000000003", "sigla": "P1"'),
+        ("votos", 1, 4, None, '{"cpf": "00000000004", "idade": "40", "sigla": "P1"}'),
+    ])
+    job = run_votes_stream(spark, stream_of(spark, src), parties(spark), None, state, quarantine=True)
+    assert table_rows(job.table) == [("00000000001", None, 50, "One")]
+    held = sorted((r.offset, r.status) for r in spark.read.parquet(f"{state}/quarantine").collect())
+    assert held == [(2, "unknown_party"), (3, "malformed"), (4, "bad_type")]
+    assert sorted(tuple(r) for r in job.offsets.current("carga-votos", "votos").collect()) == [(0, 1, 4), (1, 4, 5)]

@@ -10,12 +10,23 @@ row with the greatest ordering value. Consequences:
 * resolution is an aggregation by key with map-side partial aggregation, so a
   key updated millions of times is reduced inside each task before the
   shuffle;
+* ``compact`` writes the resolved table as a new base; later reads take the
+  newest base plus only the change sets written after it (a partition filter
+  on the change-set sequence), so reads stay cheap on long-running streams.
 
-Layout: ``<path>/changes/set=<label>-<unique>/part-*.parquet``.
+Layout::
+
+    <path>/changes/seq=<n>/label=<label>-<unique>/part-*.parquet
+    <path>/bases/seq=<n>/part-*.parquet        resolved table up to seq n
+    <path>/manifest/seq=<n>/part-*.parquet     one row per finished base
+
+Sequence numbers are microsecond timestamps taken when a write starts.
+Compaction assumes no writer runs at the same time.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -26,6 +37,10 @@ from pyspark.sql.utils import AnalysisException
 ORDER = "_order"
 
 
+def _now_seq() -> int:
+    return time.time_ns() // 1000
+
+
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]):
         self.spark = spark
@@ -38,27 +53,65 @@ class KeyedTable:
     def changes_path(self) -> str:
         return f"{self.path}/changes"
 
+    def _read_or_none(self, path: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException:
+            return None
+
+    def exists(self) -> bool:
+        """True once a change set has been written."""
+        return self._read_or_none(self.changes_path) is not None
+
     def upsert(self, rows: DataFrame, order: Column, label: str) -> str:
         """Append ``rows`` (keys and values) as one change set ordered by
         ``order``; rows of one key are reduced to their latest first. Returns
         the folder written."""
-        target = f"{self.changes_path}/set={label}-{uuid.uuid4().hex[:8]}"
+        target = f"{self.changes_path}/seq={_now_seq()}/label={label}-{uuid.uuid4().hex[:8]}"
         latest = _latest(rows.select(*self.keys, *self.values, order.alias(ORDER)), self.keys, self.values)
         latest.write.mode("errorifexists").parquet(target)
         return target
 
-    def exists(self) -> bool:
-        """True once a change set has been written."""
-        try:
-            self.spark.read.parquet(self.changes_path).schema
-            return True
-        except AnalysisException:
-            return False
+    def _base_seq(self) -> int | None:
+        manifest = self._read_or_none(f"{self.path}/manifest")
+        if manifest is None:
+            return None
+        return manifest.agg(F.max("seq")).first()[0]
+
+    def _stored(self) -> DataFrame:
+        """Rows of the newest base plus every later change set, unresolved."""
+        columns = [*self.keys, *self.values, ORDER]
+        changes = self.spark.read.parquet(self.changes_path)
+        base_seq = self._base_seq()
+        if base_seq is None:
+            return changes.select(*columns)
+        base = self.spark.read.parquet(f"{self.path}/bases/seq={base_seq}").select(*columns)
+        return base.unionByName(changes.where(F.col("seq") > F.lit(base_seq)).select(*columns))
 
     def read(self) -> DataFrame:
         """The current table: one row per key."""
-        stored = self.spark.read.parquet(self.changes_path).select(*self.keys, *self.values, ORDER)
-        return _latest(stored, self.keys, self.values).select(*self.keys, *self.values)
+        return _latest(self._stored(), self.keys, self.values).select(*self.keys, *self.values)
+
+    def compact(self) -> int:
+        """Resolve everything written so far into a new base and record it;
+        returns the sequence number the base covers. Rows keep their own
+        ordering values, so later change sets still win over them."""
+        columns = [*self.keys, *self.values, ORDER]
+        changes = self.spark.read.parquet(self.changes_path)
+        upto = changes.agg(F.max("seq")).first()[0]
+        changes = changes.where(F.col("seq") <= F.lit(upto))
+        base_seq = self._base_seq()
+        if base_seq is None:
+            stored = changes.select(*columns)
+        else:
+            base = self.spark.read.parquet(f"{self.path}/bases/seq={base_seq}").select(*columns)
+            stored = base.unionByName(changes.where(F.col("seq") > F.lit(base_seq)).select(*columns))
+        resolved = _latest(stored, self.keys, self.values)
+        resolved.write.mode("errorifexists").parquet(f"{self.path}/bases/seq={upto}")
+        self.spark.createDataFrame([(upto,)], "covers long").write.mode("errorifexists").parquet(
+            f"{self.path}/manifest/seq={upto}"
+        )
+        return upto
 
 
 def _latest(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -60,15 +60,19 @@ def run_keyed_aggregation(
     checkpoint: str | None = None,
     name: str = "stream",
     trigger_seconds: float | None = None,
+    compact_every: int | None = None,
 ) -> KeyedTable:
     """Run a streaming aggregation and keep its results in a keyed table;
     pass the same paths again to resume. The running query, if any, is the
-    table's ``query`` attribute."""
+    table's ``query`` attribute. ``compact_every`` folds the change sets into
+    a new base after every that many micro-batches."""
     table = KeyedTable(spark, table_path or scratch_path(spark, f"{name}-table"), keys, values)
     checkpoint = checkpoint or scratch_path(spark, f"{name}-checkpoint")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, F.lit(batch_id).cast("bigint"), f"batch-{batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact()
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     table.query = start(writer, trigger_seconds)
@@ -154,6 +158,7 @@ def run_votes_stream(
     fail_after_write: int | None = None,
     trigger_seconds: float | None = None,
     quarantine: bool = False,
+    compact_every: int | None = None,
 ) -> VoteStream:
     """Consume ``msgs`` (a message stream) to the end of the available input.
 
@@ -164,7 +169,8 @@ def run_votes_stream(
     (see ``start``). With ``quarantine``, messages that fail validation
     (empty, malformed, bad_type, unknown_party) are written to
     ``<path>/quarantine`` with their status and the rest are loaded, instead
-    of the first bad message stopping the stream."""
+    of the first bad message stopping the stream. ``compact_every`` compacts
+    the voters table after every that many micro-batches."""
     voters_table = votes.voters_table(spark, f"{path}/voters")
     job = VoteStream(voters_table, OffsetStore(spark, f"{path}/offsets"), f"{path}/checkpoint", group, topic)
     if voters is not None and not voters_table.exists():
@@ -195,6 +201,8 @@ def run_votes_stream(
             if fail_after_write is not None and batch_id == fail_after_write:
                 raise RuntimeError(f"stopping after batch {batch_id} for a recovery check")
             job.offsets.save(group, topic, batch_ranges(distinct), batch_id)
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                voters_table.compact()
         finally:
             if checked is not None:
                 checked.unpersist()

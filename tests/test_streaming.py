@@ -30,7 +30,9 @@ def test_login_counts_drop_redelivered_events_across_batches(spark, scratch):
     spark.createDataFrame([(1, ("x",)), (2, ("x",)), (3, (None,))], schema).write.parquet(f"{src}/1")
     spark.createDataFrame([(2, ("x",)), (4, ("y",))], schema).write.parquet(f"{src}/2")
     stream = file_stream(spark, f"{src}/*", spark.read.parquet(f"{src}/1").schema, 1)
-    table = run_keyed_aggregation(spark, login_counts_stream(stream), ["login"], ["events"], table_path=f"{scratch}/t", checkpoint=f"{scratch}/ck")
+    table = run_keyed_aggregation(
+        spark, login_counts_stream(stream), ["login"], ["events"], table_path=f"{scratch}/t", checkpoint=f"{scratch}/ck", compact_every=1
+    )
     got = sorted((r.login or "", r.events) for r in table.read().collect())
     assert got == [("", 1), ("x", 2), ("y", 1)]
 

@@ -17,8 +17,8 @@ row with the greatest ordering value. Consequences:
 Layout::
 
     <path>/changes/seq=<n>/label=<label>-<unique>/part-*.parquet
-    <path>/bases/seq=<n>/part-*.parquet        resolved table up to seq n
-    <path>/manifest/seq=<n>/part-*.parquet     one row per finished base
+    <path>/bases/<n>-<unique>/part-*.parquet   resolved table up to seq n
+    <path>/manifest/entry=<n>-<unique>/part-*.parquet   one row (covers, base) per finished base
 
 Sequence numbers are microsecond timestamps taken when a write starts.
 Compaction assumes no writer runs at the same time.
@@ -72,21 +72,25 @@ class KeyedTable:
         latest.write.mode("errorifexists").parquet(target)
         return target
 
-    def _base_seq(self) -> int | None:
+    def _newest_base(self) -> tuple[int, str] | None:
+        """(covered sequence, folder) of the newest finished base: one row
+        reaches the driver."""
         manifest = self._read_or_none(f"{self.path}/manifest")
         if manifest is None:
             return None
-        return manifest.agg(F.max("seq")).first()[0]
+        row = manifest.agg(F.max(F.struct("covers", "base")).alias("m")).first()["m"]
+        return (row["covers"], row["base"]) if row is not None else None
 
     def _stored(self) -> DataFrame:
         """Rows of the newest base plus every later change set, unresolved."""
         columns = [*self.keys, *self.values, ORDER]
         changes = self.spark.read.parquet(self.changes_path)
-        base_seq = self._base_seq()
-        if base_seq is None:
+        newest = self._newest_base()
+        if newest is None:
             return changes.select(*columns)
-        base = self.spark.read.parquet(f"{self.path}/bases/seq={base_seq}").select(*columns)
-        return base.unionByName(changes.where(F.col("seq") > F.lit(base_seq)).select(*columns))
+        covers, folder = newest
+        base = self.spark.read.parquet(folder).select(*columns)
+        return base.unionByName(changes.where(F.col("seq") > F.lit(covers)).select(*columns))
 
     def read(self) -> DataFrame:
         """The current table: one row per key."""
@@ -99,17 +103,22 @@ class KeyedTable:
         columns = [*self.keys, *self.values, ORDER]
         changes = self.spark.read.parquet(self.changes_path)
         upto = changes.agg(F.max("seq")).first()[0]
+        newest = self._newest_base()
+        if upto is None or (newest is not None and upto <= newest[0]):
+            return newest[0] if newest is not None else 0
         changes = changes.where(F.col("seq") <= F.lit(upto))
-        base_seq = self._base_seq()
-        if base_seq is None:
+        if newest is None:
             stored = changes.select(*columns)
         else:
-            base = self.spark.read.parquet(f"{self.path}/bases/seq={base_seq}").select(*columns)
-            stored = base.unionByName(changes.where(F.col("seq") > F.lit(base_seq)).select(*columns))
-        resolved = _latest(stored, self.keys, self.values)
-        resolved.write.mode("errorifexists").parquet(f"{self.path}/bases/seq={upto}")
-        self.spark.createDataFrame([(upto,)], "covers long").write.mode("errorifexists").parquet(
-            f"{self.path}/manifest/seq={upto}"
+            base = self.spark.read.parquet(newest[1]).select(*columns)
+            stored = base.unionByName(changes.where(F.col("seq") > F.lit(newest[0])).select(*columns))
+        unique = f"{upto}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/bases/{unique}"
+        _latest(stored, self.keys, self.values).write.mode("errorifexists").parquet(folder)
+        # The manifest row is written last: a crash before it leaves an
+        # unused base folder and the table as it was.
+        self.spark.createDataFrame([(upto, folder)], "covers long, base string").write.mode("errorifexists").parquet(
+            f"{self.path}/manifest/entry={unique}"
         )
         return upto
 

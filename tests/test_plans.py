@@ -56,3 +56,17 @@ def test_group_top_k_limits_before_the_shuffle(spark, sf001):
 def test_no_python_evaluation(spark, sf001, query):
     p = plan(query(spark, sf001))
     assert "Python" not in p and "ArrowEval" not in p
+
+
+def test_ties_at_the_cut_do_not_depend_on_partitioning(spark, sf001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "8", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([tuple(r) for r in activity.activity_top_contributors(spark, sf001).collect()])
+            results.append([tuple(r) for r in pageviews.top_pages_per_domain(spark, sf001).orderBy("domain", "rank").collect()])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[2] == results[4]
+    assert results[1] == results[3] == results[5]

@@ -154,14 +154,14 @@ def deduplicated(msgs: DataFrame) -> DataFrame:
     return msgs.dropDuplicates(["topic", "partition", "offset"])
 
 
-def message_votes(msgs: DataFrame, strict: bool = True) -> DataFrame:
-    """Votes in message bodies with their (partition, offset, position);
-    null or blank bodies hold no vote."""
+def message_votes(msgs: DataFrame, strict: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Votes in message bodies with their (partition, offset, position) and
+    the ``keep`` columns; null or blank bodies hold no vote."""
     bodies = msgs.where(~is_blank("value"))
     votes = parse_records("value", VOTE_SCHEMA, strict=strict)
     return bodies.select(
-        "topic", "partition", "offset", F.posexplode(votes).alias("position", "v")
-    ).select("topic", "partition", "offset", F.col("position").cast("int").alias("position"), "v.*")
+        "topic", "partition", "offset", *keep, F.posexplode(votes).alias("position", "v")
+    ).select("topic", "partition", "offset", *keep, F.col("position").cast("int").alias("position"), "v.*")
 
 
 def with_vote_count(msgs: DataFrame, name: str = "votes") -> DataFrame:
@@ -376,3 +376,13 @@ FROM last_vote l JOIN names n ON n.sigla = l.sigla
 UNION ALL
 SELECT cpf, genero, idade, partido FROM voters o WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.cpf = o.cpf)
 """
+
+VOTES_BY_PARTY_AND_HOUR_SQL = f"""
+WITH v AS ({MESSAGE_VOTES_SQL}),
+t AS (SELECT DISTINCT "partition", "offset", produced_at FROM vote_messages WHERE topic = 'votos'),
+names AS ({PARTY_LOOKUP_SQL})
+SELECT to_timestamp(floor(epoch(t.produced_at) / 3600) * 3600) AS window_start, n.partido, count(*) AS votes
+FROM v JOIN t ON t."partition" = v."partition" AND t."offset" = v."offset"
+JOIN names n ON n.sigla = v.sigla
+GROUP BY 1, 2
+"""

@@ -7,6 +7,7 @@ from tessera.streaming.jobs import (
     activity_stream_login_counts,
     pageview_stream_domain_totals,
     streaming_line_search,
+    votes_by_party_and_hour,
     votes_per_hour,
     votes_stream,
     votes_stream_offsets,
@@ -17,6 +18,7 @@ __all__ = [
     "activity_stream_login_counts",
     "pageview_stream_domain_totals",
     "streaming_line_search",
+    "votes_by_party_and_hour",
     "votes_per_hour",
     "votes_stream",
     "votes_stream_offsets",

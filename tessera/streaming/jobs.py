@@ -125,6 +125,36 @@ def votes_per_hour(spark: SparkSession, data_dir: str, topic: str = "votos") ->
     return table.read()
 
 
+def party_hour_votes(msgs: DataFrame, names: DataFrame, names_are_small: bool | None = None) -> DataFrame:
+    """Running votes per (hour of producer time, party name); each message
+    position counts once and party names come from a static snapshot joined
+    to the stream (broadcast when small)."""
+    distinct = msgs.dropDuplicates(["partition", "offset"])
+    parsed = votes.message_votes(distinct, strict=True, keep=("produced_at",))
+    named = votes.enrich_votes(parsed, names, names_are_small)
+    return named.groupBy(F.window("produced_at", "1 hour").start.alias("window_start"), "partido").agg(
+        F.count(F.lit(1)).alias("votes")
+    )
+
+
+def votes_by_party_and_hour(spark: SparkSession, data_dir: str, topic: str = "votos") -> DataFrame:
+    """Votes per party and hour on a topic, read as a stream; party names are
+    pinned as a snapshot written when the job starts."""
+    snapshot_path = scratch_path(spark, "parties-snapshot")
+    votes.party_names(read_table(spark, data_dir, "parties")).write.parquet(snapshot_path)
+    names = spark.read.parquet(snapshot_path)
+    schema = read_table(spark, data_dir, "vote_messages").schema
+    msgs = message_stream(spark, topic, table_stream_glob(data_dir, "vote_messages"), format="parquet", schema=schema)
+    table = run_keyed_aggregation(
+        spark,
+        party_hour_votes(msgs, names, fits_broadcast(names)),
+        ["window_start", "partido"],
+        ["votes"],
+        name="party-hour-votes",
+    )
+    return table.read()
+
+
 # ---------------------------------------------------------------------------
 # The vote stream
 

@@ -84,6 +84,7 @@ CASES = [
     (streaming.votes_stream, votes.VOTES_STREAM_SQL),
     (streaming.votes_stream_quarantined, votes.VOTES_STREAM_QUARANTINED_SQL),
     (streaming.votes_per_hour, votes.VOTES_PER_HOUR_SQL),
+    (streaming.votes_by_party_and_hour, votes.VOTES_BY_PARTY_AND_HOUR_SQL),
 ]
 
 

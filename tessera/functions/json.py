@@ -74,9 +74,17 @@ def is_blank(text: Column | str) -> Column:
     return text.isNull() | ~text.rlike(r"\S")
 
 
+def is_single_json_value(text: Column | str) -> Column:
+    """True when the text holds exactly one JSON value and nothing after it.
+    JSON parsers stop after the first value, so the text is wrapped in
+    brackets and must form a one-element array."""
+    return F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]"))) == 1
+
+
 def as_variant(text: Column | str) -> Column:
-    """Strict JSON to VARIANT; null when the text is not valid JSON."""
-    return F.try_parse_json(_col(text))
+    """Strict JSON to VARIANT; null when the text is not one valid JSON value."""
+    text = _col(text)
+    return F.when(is_single_json_value(text), F.try_parse_json(text))
 
 
 def json_kind(variant: Column) -> Column:

@@ -15,6 +15,7 @@ from tessera.functions.json import (
     as_variant,
     integer_field_ok,
     is_blank,
+    is_single_json_value,
     parse_records,
     variant_elements,
 )
@@ -29,8 +30,9 @@ def parse_people(lines: DataFrame, schema: T.StructType = PERSON_SCHEMA) -> Data
     an array one per element, text that is not JSON one all-null row. Fields
     that do not fit their declared type are null; others are kept."""
     # Partial results can fill leading fields of a truncated nested record,
-    # so validity is decided by a strict parse first.
-    records = F.when(as_variant("value").isNotNull(), parse_records("value", schema, strict=False))
+    # and parsers ignore text after the first value, so a line must first be
+    # exactly one JSON value.
+    records = F.when(is_single_json_value("value"), parse_records("value", schema, strict=False))
     none = F.array(F.lit(None).cast(schema))
     return (
         lines.where(~is_blank("value"))

@@ -153,3 +153,12 @@ def test_truncated_nested_line_is_all_null(spark):
     rows = parse_people(lines(spark, raw), PERSON_WITH_ADDRESS_SCHEMA).orderBy("line_no").collect()
     assert (rows[0].name, rows[0].age, rows[0].address) == (None, None, None)
     assert (rows[1].name, rows[1].address.zip) == ("Ana", "01234")
+
+
+def test_text_after_a_json_value_is_not_valid(spark):
+    # Made-up lines: a record followed by junk, two records, and a clean one.
+    raw = ['{"name": "A", "age": 1} xx', '{"name": "B"}{"name": "C"}', '{"name": "D"}, {"name": "E"}', '{"name": "F", "age": 2}\n']
+    people = [(p.name, p.age) for p in parse_people(lines(spark, raw)).orderBy("line_no").collect()]
+    assert people == [(None, None), (None, None), (None, None), ("F", 2)]
+    rejected = {r.line_no: r.reason for r in classify_people_lines(lines(spark, raw)).collect()}
+    assert rejected == {0: "malformed", 1: "malformed", 2: "malformed"}

@@ -62,10 +62,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_single_json_value(text: Column | str) -> Column:
+    """True when the text holds exactly one JSON value and nothing after it.
+    JSON parsers stop after the first value, so the text is wrapped in
+    brackets and must form a one-element array."""
+    return F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]"))) == 1
+
+
 def parse_records(text: Column | str, schema: T.StructType, strict: bool) -> Column:
     """Decode text holding one object or an array of objects into
-    ``array<schema>``. Lenient mode gives null for text that is not JSON."""
-    return F.from_json(_col(text), T.ArrayType(schema), STRICT if strict else LENIENT)
+    ``array<schema>``. Lenient mode gives null for text that is not JSON;
+    strict mode fails the task on it, including text after the value."""
+    text = _col(text)
+    parsed = F.from_json(text, T.ArrayType(schema), STRICT if strict else LENIENT)
+    if not strict:
+        return parsed
+    return F.when(is_single_json_value(text) | text.isNull(), parsed).otherwise(
+        F.raise_error(F.concat(F.lit("malformed JSON: text after the value in "), F.substring(text, 1, 200)))
+    )
 
 
 def is_blank(text: Column | str) -> Column:
@@ -74,13 +88,6 @@ def is_blank(text: Column | str) -> Column:
     return text.isNull() | ~text.rlike(r"\S")
 
 
-def is_single_json_value(text: Column | str) -> Column:
-    """True when the text holds exactly one JSON value and nothing after it.
-    JSON parsers stop after the first value, so the text is wrapped in
-    brackets and must form a one-element array."""
-    return F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]"))) == 1
-
-
 def as_variant(text: Column | str) -> Column:
     """Strict JSON to VARIANT; null when the text is not one valid JSON value."""
     text = _col(text)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.json import STANDARD_JSON, STRICT, VOTE_SCHEMA
+from tessera.functions.json import STANDARD_JSON, VOTE_SCHEMA, parse_records
 
 
 def text_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -53,7 +53,7 @@ def json_strict_documents(spark: SparkSession, path: str, schema: T.StructType =
     objects; one row per object, with its file and 0-based position.
     Malformed JSON or a mistyped field fails the job."""
     docs = whole_text_files(spark, path)
-    parsed = F.from_json("content", T.ArrayType(schema), STRICT)
+    parsed = parse_records("content", schema, strict=True)
     return docs.select("file_name", F.posexplode(parsed).alias("position", "r")).select(
         "file_name", F.col("position").cast("int").alias("position"), "r.*"
     )

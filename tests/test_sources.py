@@ -87,3 +87,9 @@ def test_line_counts_for_files_keeps_every_argument(spark, scratch):
     assert [r.lines for r in rows.orderBy("argument").collect()] == [3, 0, 3]
     with pytest.raises(ValueError):
         files.line_counts_for_files(spark, [])
+
+
+def test_json_strict_documents_reject_text_after_the_value(spark, scratch):
+    write(f"{scratch}/t/a.json", '[{"cpf": "1"}]\n  trailing')
+    with pytest.raises(Exception, match="malformed JSON"):
+        files.json_strict_documents(spark, f"{scratch}/t").collect()

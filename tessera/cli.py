@@ -4,7 +4,7 @@
     python -m tessera.cli votes-batch --documents DIR --parties TABLE --voters-table DIR [--seed-voters TABLE]
     python -m tessera.cli votes-stream --parties TABLE --state DIR (--kafka SERVERS | --files DIR)
                                        [--topic votos] [--group carga-votos] [--seed-voters TABLE]
-                                       [--trigger-seconds 5] [--max-per-trigger N]
+                                       [--trigger-seconds 5] [--max-per-trigger N] [--resume-from-store]
 
 Tables are Parquet paths. The session comes from ``spark-submit`` or the
 environment; stateful commands need ``spark.checkpoint.dir`` on a cluster.
@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 
 from tessera.plans import votes
 from tessera.sources.files import line_counts_for_files, whole_text_files
+from tessera.sources.offsets import OffsetStore
 from tessera.streaming.jobs import run_votes_stream
 from tessera.streaming.sources import message_stream
 
@@ -48,6 +49,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--seed-voters")
     stream.add_argument("--trigger-seconds", type=float)
     stream.add_argument("--max-per-trigger", type=int)
+    stream.add_argument(
+        "--resume-from-store",
+        action="store_true",
+        help="with --kafka and no checkpoint yet, start from the offsets saved for the group",
+    )
     return parser
 
 
@@ -67,7 +73,12 @@ def main(argv: list[str] | None = None) -> int:
         votes.load_vote_documents(table, whole_text_files(spark, args.documents), parties)
         return 0
     if args.kafka:
-        msgs = message_stream(spark, args.topic, args.kafka, max_per_trigger=args.max_per_trigger)
+        starting = None
+        if args.resume_from_store:
+            starting = OffsetStore(spark, f"{args.state}/offsets").starting_offsets(args.group, args.topic)
+        msgs = message_stream(
+            spark, args.topic, args.kafka, max_per_trigger=args.max_per_trigger, starting_offsets=starting or "earliest"
+        )
     else:
         msgs = message_stream(
             spark, args.topic, args.files, format="parquet", schema=MESSAGE_FILE_SCHEMA, max_per_trigger=args.max_per_trigger

@@ -57,7 +57,8 @@ def with_position(
     order (a unique key as the last tie-breaker) so positions are stable."""
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    n = partitions or (int(configured) if configured.isdigit() else 200)
     ordered = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)

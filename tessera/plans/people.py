@@ -91,7 +91,7 @@ def people_oldest_female(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_people_lines(lines: DataFrame) -> DataFrame:
-    """(file_name, line_no, reason) for non-blank lines that are not valid
+    """(file_name, line_no, reason, value) for non-blank lines that are not valid
     records: 'malformed' when not JSON or not an object or array of objects,
     else 'bad_age' when some age is present and not a 32-bit JSON integer."""
     doc = as_variant("value")
@@ -102,17 +102,18 @@ def classify_people_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.where(~is_blank("value"))
-        .select("file_name", "line_no", reason.alias("reason"))
+        .select("file_name", "line_no", reason.alias("reason"), "value")
         .where(F.col("reason").isNotNull())
     )
 
 
 def people_rejected_lines(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Rejected lines with their reason, written to a quarantine folder
-    (a new folder under the checkpoint directory unless given) and read back."""
+    """Rejected lines with their reason. The quarantine folder (a new folder
+    under the checkpoint directory unless given) also keeps each raw line so
+    it can be repaired and loaded again."""
     target = quarantine or scratch_path(spark, "people-quarantine")
     classify_people_lines(read_table(spark, data_dir, "people_lines")).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(target).select("file_name", "line_no", "reason")
 
 
 # Reference SQL (DuckDB dialect) stating each query's result; the tests

@@ -167,7 +167,8 @@ def message_votes(msgs: DataFrame, strict: bool = True, keep: tuple[str, ...] =
 def with_vote_count(msgs: DataFrame, name: str = "votes") -> DataFrame:
     """Add the number of vote objects in each body: 1 for an object, the
     element count for an array, 0 for a null, blank or undecodable body."""
-    count = F.coalesce(F.size(variant_elements(as_variant("value"))), F.lit(0))
+    elements = variant_elements(as_variant("value"))
+    count = F.when(elements.isNotNull(), F.size(elements)).otherwise(F.lit(0))
     return msgs.withColumn(name, F.when(is_blank("value"), F.lit(0)).otherwise(count))
 
 

@@ -16,6 +16,7 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
 from tessera.plans import votes
 from tessera.sources.files import line_counts_for_files, whole_text_files
@@ -25,6 +26,11 @@ from tessera.streaming.sources import message_stream
 
 MESSAGE_FILE_SCHEMA = "topic string, partition int, offset long, msg_key string, value string, produced_at timestamp"
 
+# Order of a streamed vote: rank (0 for copied voters), offset, position.
+STREAM_ORDER = T.StructType(
+    [T.StructField("rank", T.IntegerType()), T.StructField("offset", T.LongType()), T.StructField("position", T.IntegerType())]
+)
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tessera")
@@ -83,8 +89,11 @@ def main(argv: list[str] | None = None) -> int:
         msgs = message_stream(
             spark, args.topic, args.files, format="parquet", schema=MESSAGE_FILE_SCHEMA, max_per_trigger=args.max_per_trigger
         )
+    table = votes.voters_table(spark, f"{args.state}/voters")
+    if seed is not None and not table.exists():
+        votes.seed_voters(table, seed, STREAM_ORDER)
     job = run_votes_stream(
-        spark, msgs, parties, seed, args.state, group=args.group, topic=args.topic, trigger_seconds=args.trigger_seconds
+        spark, msgs, parties, None, args.state, group=args.group, topic=args.topic, trigger_seconds=args.trigger_seconds
     )
     if job.query is not None and args.trigger_seconds is not None:
         job.query.awaitTermination()

@@ -27,7 +27,7 @@ from tessera.functions.json import (
 from tessera.operators.lookup import bounded_broadcast, latest_per_key, strict_lookup
 from tessera.operators.ranking import top_k
 from tessera.session import scratch_path
-from tessera.sources.keyed import KeyedTable
+from tessera.sources.keyed import ORDER, KeyedTable
 from tessera.sources.tables import read_table
 
 VOTER_KEYS = ["cpf"]
@@ -79,20 +79,30 @@ def enrich_votes(votes: DataFrame, names: DataFrame, names_are_small: bool | Non
     return named.withColumn("idade", F.coalesce("idade", F.lit(0)))
 
 
-def voters_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, VOTER_KEYS, VOTER_VALUES)
+def voters_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> KeyedTable:
+    """The keyed voters table at ``path``; ``initial`` (see ``initial_voters``)
+    is an existing voters table read in place as the starting state."""
+    return KeyedTable(spark, path, VOTER_KEYS, VOTER_VALUES, initial)
 
 
-def seed_voters(table: KeyedTable, voters: DataFrame, order_type: T.StructType) -> str:
-    """Write existing voters as the table's first change set, ranked below
-    every vote."""
-    base_order = F.struct(
+def _base_order(order_type: T.StructType):
+    return F.struct(
         *[
             (F.lit(0) if f.name == "rank" else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in order_type.fields
         ]
     )
-    return table.upsert(voters.select(*VOTER_COLUMNS), base_order, "base")
+
+
+def initial_voters(voters: DataFrame, order_type: T.StructType) -> DataFrame:
+    """Existing voters with an order that loses to every vote."""
+    return voters.select(*VOTER_COLUMNS, _base_order(order_type).alias(ORDER))
+
+
+def seed_voters(table: KeyedTable, voters: DataFrame, order_type: T.StructType) -> str:
+    """Copy existing voters into the table as its first change set, ranked
+    below every vote (for a table that must outlive its source)."""
+    return table.upsert(voters.select(*VOTER_COLUMNS), _base_order(order_type), "base")
 
 
 def load_vote_documents(table: KeyedTable, docs: DataFrame, parties: DataFrame, label: str = "load") -> str:
@@ -110,9 +120,10 @@ def load_vote_documents(table: KeyedTable, docs: DataFrame, parties: DataFrame,
 
 
 def votes_batch_table(spark: SparkSession, data_dir: str) -> KeyedTable:
-    """Seed a fresh voters table from ``voters`` and load ``vote_documents``."""
-    table = voters_table(spark, scratch_path(spark, "voters"))
-    seed_voters(table, read_table(spark, data_dir, "voters"), DOCUMENT_ORDER)
+    """Load ``vote_documents`` into a voters table that starts from
+    ``voters``, read in place; only the loaded changes are written."""
+    initial = initial_voters(read_table(spark, data_dir, "voters"), DOCUMENT_ORDER)
+    table = voters_table(spark, scratch_path(spark, "voters"), initial)
     load_vote_documents(table, read_table(spark, data_dir, "vote_documents"), read_table(spark, data_dir, "parties"))
     return table
 

@@ -10,6 +10,7 @@ row with the greatest ordering value. Consequences:
 * resolution is an aggregation by key with map-side partial aggregation, so a
   key updated millions of times is reduced inside each task before the
   shuffle;
+* an existing table can serve as the initial state in place (``initial``);
 * ``compact`` writes the resolved table as a new base; later reads take the
   newest base plus only the change sets written after it (a partition filter
   on the change-set sequence), so reads stay cheap on long-running streams.
@@ -42,11 +43,23 @@ def _now_seq() -> int:
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]):
+    """A keyed table at ``path``. ``initial`` is an existing table (keys,
+    values and an ``_order`` column that loses to every change) read in place
+    as the starting state, so loading into it never copies it."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        values: Sequence[str],
+        initial: DataFrame | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.values = list(values)
+        self.initial = initial
         self.query = None
 
     @property
@@ -82,15 +95,28 @@ class KeyedTable:
         return (row["covers"], row["base"]) if row is not None else None
 
     def _stored(self) -> DataFrame:
-        """Rows of the newest base plus every later change set, unresolved."""
+        """Rows of the newest base (or the initial table) plus every later
+        change set, unresolved."""
         columns = [*self.keys, *self.values, ORDER]
-        changes = self.spark.read.parquet(self.changes_path)
+        changes = self._read_or_none(self.changes_path)
         newest = self._newest_base()
+        parts = []
         if newest is None:
-            return changes.select(*columns)
-        covers, folder = newest
-        base = self.spark.read.parquet(folder).select(*columns)
-        return base.unionByName(changes.where(F.col("seq") > F.lit(covers)).select(*columns))
+            if self.initial is not None:
+                parts.append(self.initial.select(*columns))
+            if changes is not None:
+                parts.append(changes.select(*columns))
+        else:
+            covers, folder = newest
+            parts.append(self.spark.read.parquet(folder).select(*columns))
+            if changes is not None:
+                parts.append(changes.where(F.col("seq") > F.lit(covers)).select(*columns))
+        if not parts:
+            raise ValueError(f"keyed table {self.path} has no rows yet")
+        stored = parts[0]
+        for part in parts[1:]:
+            stored = stored.unionByName(part)
+        return stored
 
     def read(self) -> DataFrame:
         """The current table: one row per key."""
@@ -109,6 +135,8 @@ class KeyedTable:
         changes = changes.where(F.col("seq") <= F.lit(upto))
         if newest is None:
             stored = changes.select(*columns)
+            if self.initial is not None:
+                stored = self.initial.select(*columns).unionByName(stored)
         else:
             base = self.spark.read.parquet(newest[1]).select(*columns)
             stored = base.unionByName(changes.where(F.col("seq") > F.lit(newest[0])).select(*columns))

@@ -29,7 +29,7 @@ from tessera.operators.lookup import fits_broadcast
 from tessera.plans import pageviews as pv
 from tessera.plans import text_search, votes
 from tessera.session import scratch_path
-from tessera.sources.keyed import KeyedTable
+from tessera.sources.keyed import ORDER, KeyedTable
 from tessera.sources.offsets import OffsetStore, batch_ranges
 from tessera.sources.tables import read_table, table_stream_glob
 from tessera.streaming.sources import file_stream, message_stream
@@ -193,18 +193,19 @@ def run_votes_stream(
     """Consume ``msgs`` (a message stream) to the end of the available input.
 
     ``path`` holds the voters table, the offset store and the checkpoint; run
-    again with the same path to resume. ``voters`` seeds the table on the
-    first run. ``fail_after_write`` raises after the given batch id has been
+    again with the same path (and the same ``voters``) to resume. ``voters``
+    is the existing voters table, read in place as the starting state. ``fail_after_write`` raises after the given batch id has been
     written, to exercise recovery. ``trigger_seconds`` runs it continuously
     (see ``start``). With ``quarantine``, messages that fail validation
     (empty, malformed, bad_type, unknown_party) are written to
     ``<path>/quarantine`` with their status and the rest are loaded, instead
     of the first bad message stopping the stream. ``compact_every`` compacts
     the voters table after every that many micro-batches."""
-    voters_table = votes.voters_table(spark, f"{path}/voters")
+    initial = None
+    if voters is not None:
+        initial = voters.select(*votes.VOTER_COLUMNS, _stream_order(0, with_position=False).alias(ORDER))
+    voters_table = votes.voters_table(spark, f"{path}/voters", initial)
     job = VoteStream(voters_table, OffsetStore(spark, f"{path}/offsets"), f"{path}/checkpoint", group, topic)
-    if voters is not None and not voters_table.exists():
-        voters_table.upsert(voters.select(*votes.VOTER_COLUMNS), _stream_order(0, with_position=False), "base")
     # Party names are read once, on the first start, and pinned as a written
     # snapshot that later restarts reuse.
     snapshot_path = f"{path}/parties-snapshot"

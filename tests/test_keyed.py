@@ -32,3 +32,14 @@ def test_reads_after_compaction_skip_older_change_sets(spark, scratch):
     upto = table.compact()
     plan = table._stored()._jdf.queryExecution().executedPlan().toString()
     assert "seq#" in plan and str(upto) in plan
+
+
+def test_initial_table_is_read_in_place_and_loses_to_changes(spark, scratch):
+    initial = spark.createDataFrame([("a", 1, 0), ("z", 26, 0)], "k string, v int, _order int")
+    table = KeyedTable(spark, f"{scratch}/t", ["k"], ["v"], initial=initial)
+    assert rows(table) == [("a", 1), ("z", 26)]
+    assert not table.exists()
+    table.upsert(spark.createDataFrame([("a", 2, 1)], "k string, v int, o int"), F.col("o"), "one")
+    assert rows(table) == [("a", 2), ("z", 26)]
+    table.compact()
+    assert rows(KeyedTable(spark, f"{scratch}/t", ["k"], ["v"])) == [("a", 2), ("z", 26)]

@@ -59,14 +59,15 @@ SELECT actor.login AS login, count(*) AS entryCount
 FROM activity
 GROUP BY actor.login
 ORDER BY entryCount DESC, login ASC NULLS FIRST
-LIMIT 20
+LIMIT :k
 """
 
 
-def top_contributors_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same ranking as SQL text over a temporary view named activity."""
+def top_contributors_sql(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The same ranking as SQL text over a temporary view named activity,
+    with the row count bound as a SQL parameter."""
     events(spark, data_dir).createOrReplaceTempView("activity")
-    return spark.sql(TOP_CONTRIBUTORS_SQL)
+    return spark.sql(TOP_CONTRIBUTORS_SQL, args={"k": k})
 
 
 def distinct_logins(spark: SparkSession, data_dir: str) -> DataFrame:

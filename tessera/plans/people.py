@@ -77,17 +77,18 @@ def people_count_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return people_address_read(spark, data_dir).groupBy("state").count()
 
 
-OLDEST_FEMALE_SQL = """
+OLDEST_OF_GENDER_SQL = """
 SELECT name, age FROM people
-WHERE gender = 'F' AND age = (SELECT max(age) FROM people WHERE gender = 'F')
+WHERE gender = :gender AND age = (SELECT max(age) FROM people WHERE gender = :gender)
 """
 
 
-def people_oldest_female(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every F row at the greatest F age, ties kept: an uncorrelated scalar
-    subquery, computed once and compared in every task."""
+def people_oldest_female(spark: SparkSession, data_dir: str, gender: str = "F") -> DataFrame:
+    """Every row of ``gender`` at that gender's greatest age, ties kept: an
+    uncorrelated scalar subquery, computed once and compared in every task.
+    The gender is bound as a SQL parameter."""
     people(spark, data_dir).createOrReplaceTempView("people")
-    return spark.sql(OLDEST_FEMALE_SQL)
+    return spark.sql(OLDEST_OF_GENDER_SQL, args={"gender": gender})
 
 
 def classify_people_lines(lines: DataFrame) -> DataFrame:

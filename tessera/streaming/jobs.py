@@ -231,7 +231,8 @@ def run_votes_stream(
             voters_table.upsert(enriched, _stream_order(1), f"batch-{batch_id}")
             if fail_after_write is not None and batch_id == fail_after_write:
                 raise RuntimeError(f"stopping after batch {batch_id} for a recovery check")
-            job.offsets.save(group, topic, batch_ranges(distinct), batch_id)
+            # First and last offsets need no de-duplication.
+            job.offsets.save(group, topic, batch_ranges(batch), batch_id)
             if compact_every and (batch_id + 1) % compact_every == 0:
                 voters_table.compact()
         finally:

@@ -16,13 +16,13 @@ by (offset, position in message), then the batch's offset ranges are saved.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from tessera.operators.lookup import fits_broadcast
@@ -36,6 +36,8 @@ from tessera.streaming.sources import file_stream, message_stream
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A named table of ``data_dir`` read as a file stream (its schema taken
+    from the files); new files added to the table are new input."""
     schema = read_table(spark, data_dir, name).schema
     return file_stream(spark, table_stream_glob(data_dir, name), schema, max_files_per_trigger)
 
@@ -87,12 +89,15 @@ def login_counts_stream(events: DataFrame) -> DataFrame:
 
 
 def activity_stream_login_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final distinct-event counts per login of activity events read as a
+    stream, redelivered ids counted once across micro-batches."""
     stream = table_stream(spark, data_dir, "activity_events")
     table = run_keyed_aggregation(spark, login_counts_stream(stream), ["login"], ["events"], name="login-counts")
     return table.read()
 
 
 def pageview_stream_domain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final lines, views and bytes per domain of page-view lines read as a stream."""
     stream = pv.parse_pageviews(table_stream(spark, data_dir, "pageview_lines"))
     table = run_keyed_aggregation(
         spark, pv.domain_totals(stream), ["domain"], ["lines", "views", "total_size"], name="domain-totals"
@@ -101,6 +106,7 @@ def pageview_stream_domain_totals(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def streaming_line_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final per-file line and match counts of text lines read as a stream."""
     stream = table_stream(spark, data_dir, "text_lines")
     table = run_keyed_aggregation(
         spark, text_search.file_matches(stream), ["file_name"], ["lines", "matching"], name="line-search"
@@ -117,6 +123,8 @@ def hourly_votes(msgs: DataFrame) -> DataFrame:
 
 
 def votes_per_hour(spark: SparkSession, data_dir: str, topic: str = "votos") -> DataFrame:
+    """Final messages and votes per hour of producer time on a topic read as
+    a stream; late messages count in their own hour however late they come."""
     schema = read_table(spark, data_dir, "vote_messages").schema
     msgs = message_stream(spark, topic, table_stream_glob(data_dir, "vote_messages"), format="parquet", schema=schema)
     table = run_keyed_aggregation(
@@ -168,6 +176,12 @@ class VoteStream:
     topic: str
     query: StreamingQuery | None = None
 
+    def quarantined(self) -> DataFrame:
+        """Messages held back by validation, once each: a batch replayed
+        after a crash appends its folder again, so copies are dropped here."""
+        path = self.checkpoint.rsplit("/", 1)[0] + "/quarantine"
+        return self.table.spark.read.parquet(path).dropDuplicates(["topic", "partition", "offset"])
+
 
 def _stream_order(rank: int, with_position: bool = True) -> F.Column:
     if not with_position:
@@ -194,13 +208,16 @@ def run_votes_stream(
 
     ``path`` holds the voters table, the offset store and the checkpoint; run
     again with the same path (and the same ``voters``) to resume. ``voters``
-    is the existing voters table, read in place as the starting state. ``fail_after_write`` raises after the given batch id has been
-    written, to exercise recovery. ``trigger_seconds`` runs it continuously
-    (see ``start``). With ``quarantine``, messages that fail validation
-    (empty, malformed, bad_type, unknown_party) are written to
-    ``<path>/quarantine`` with their status and the rest are loaded, instead
-    of the first bad message stopping the stream. ``compact_every`` compacts
-    the voters table after every that many micro-batches."""
+    is the existing voters table, read in place as the starting state.
+
+    ``fail_after_write`` raises after the given batch id has been written, to
+    exercise recovery. ``trigger_seconds`` runs the stream continuously (see
+    ``start``). With ``quarantine``, messages that fail validation (empty,
+    malformed, bad_type, unknown_party) are written to ``<path>/quarantine``
+    with their status and the rest are loaded, instead of the first bad
+    message stopping the stream; read them with ``VoteStream.quarantined``.
+    ``compact_every`` compacts the voters table after every that many
+    micro-batches."""
     initial = None
     if voters is not None:
         initial = voters.select(*votes.VOTER_COLUMNS, _stream_order(0, with_position=False).alias(ORDER))

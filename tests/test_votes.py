@@ -141,6 +141,6 @@ def test_stream_with_quarantine_loads_good_and_holds_bad(spark, scratch):
     ])
     job = run_votes_stream(spark, stream_of(spark, src), parties(spark), None, state, quarantine=True)
     assert table_rows(job.table) == [("00000000001", None, 50, "One")]
-    held = sorted((r.offset, r.status) for r in spark.read.parquet(f"{state}/quarantine").collect())
+    held = sorted((r.offset, r.status) for r in job.quarantined().collect())
     assert held == [(2, "unknown_party"), (3, "malformed"), (4, "bad_type")]
     assert sorted(tuple(r) for r in job.offsets.current("carga-votos", "votos").collect()) == [(0, 1, 4), (1, 4, 5)]

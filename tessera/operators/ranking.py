@@ -54,11 +54,17 @@ def with_position(
     partitions: int | None = None,
 ) -> DataFrame:
     """Add the 1-based place of every row in ``order``, which must be a total
-    order (a unique key as the last tie-breaker) so positions are stable."""
+    order (a unique key as the last tie-breaker) so positions are stable.
+    Range bounds come from Spark's sampling (at most a million sampled keys
+    reach the driver), so a value shared by a third of the rows is still
+    split by the remaining sort columns."""
     spark = df.sparkSession
     checkpoint_root(spark)
+    # At least as many range partitions as input splits, so partitions stay
+    # near the scan's split size however large the input is (adaptive
+    # execution does not split range partitions).
     configured = spark.conf.get("spark.sql.shuffle.partitions")
-    n = partitions or (int(configured) if configured.isdigit() else 200)
+    n = partitions or max(int(configured) if configured.isdigit() else 200, df.rdd.getNumPartitions())
     ordered = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)

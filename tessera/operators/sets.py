@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 
 def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Every row of both inputs, duplicates kept (columns matched by name)."""
     return a.unionByName(b)
 
 
 def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows of either input, each once; null is one value."""
     return a.unionByName(b).distinct()
 
 

@@ -22,6 +22,7 @@ def _login():
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity_events table."""
     return read_table(spark, data_dir, "activity_events")
 
 
@@ -36,6 +37,7 @@ def actor_structs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def login_counts(df: DataFrame) -> DataFrame:
+    """Rows per actor login (a null login is one group)."""
     return df.groupBy(_login().alias("login")).count()
 
 
@@ -45,6 +47,7 @@ def login_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_contributors(df: DataFrame, k: int = 20, count_col: str = "count") -> DataFrame:
+    """The k logins with most rows, ties by login with null first."""
     counted = login_counts(df).withColumnRenamed("count", count_col)
     return top_k(counted, [F.desc(count_col), F.asc_nulls_first("login")], k)
 

@@ -11,6 +11,7 @@ from tessera.sources.tables import read_table
 
 
 def attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attendance table."""
     return read_table(spark, data_dir, "attendance")
 
 
@@ -21,21 +22,25 @@ def items_of(df: DataFrame, user: int) -> DataFrame:
 
 
 def attendance_union_all(spark: SparkSession, data_dir: str, user_a: int = 1, user_b: int = 2) -> DataFrame:
+    """Every item row of users A and B, repeats and nulls kept."""
     df = attendance(spark, data_dir)
     return sets.union_all(items_of(df, user_a), items_of(df, user_b))
 
 
 def attendance_union_distinct(spark: SparkSession, data_dir: str, user_a: int = 1, user_b: int = 2) -> DataFrame:
+    """Items held by A or B, each once."""
     df = attendance(spark, data_dir)
     return sets.union_distinct(items_of(df, user_a), items_of(df, user_b))
 
 
 def attendance_intersect(spark: SparkSession, data_dir: str, user_a: int = 1, user_b: int = 2) -> DataFrame:
+    """Items held by both A and B, each once (null matches null)."""
     df = attendance(spark, data_dir)
     return sets.intersect(items_of(df, user_a), items_of(df, user_b))
 
 
 def attendance_subtract(spark: SparkSession, data_dir: str, user_a: int = 1, user_b: int = 2) -> DataFrame:
+    """Rows of A whose item B lacks; A's duplicates of those stay."""
     df = attendance(spark, data_dir)
     return sets.subtract(items_of(df, user_a), items_of(df, user_b), "item")
 

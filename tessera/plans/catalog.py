@@ -23,10 +23,13 @@ CATALOG_RECORD = T.StructType(
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog table."""
     return read_table(spark, data_dir, "catalog")
 
 
 def min_price_by(df: DataFrame, key: str = "category", key_name: str | None = None) -> DataFrame:
+    """Smallest non-null price per exact ``key`` (null is one group), the key
+    column named ``key_name``."""
     return df.groupBy(F.col(key).alias(key_name or key)).agg(F.min("price").alias("min_price"))
 
 

@@ -20,10 +20,12 @@ POSITION = ["topic", "partition", "offset"]
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vote_messages table."""
     return read_table(spark, data_dir, "vote_messages")
 
 
 def offset_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offset_log table."""
     return read_table(spark, data_dir, "offset_log")
 
 
@@ -52,6 +54,7 @@ def resume_points_of(log: DataFrame) -> DataFrame:
 
 
 def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resume offset per (group, topic, partition) of the stored offsets."""
     return resume_points_of(offset_log(spark, data_dir))
 
 
@@ -82,6 +85,7 @@ def replay_from_resume(spark: SparkSession, data_dir: str, group: str = "carga-v
 
 
 def distinct_positions(msgs: DataFrame) -> DataFrame:
+    """Each (topic, partition, offset) once; repeated deliveries collapse."""
     return msgs.select(*POSITION).distinct()
 
 

@@ -21,6 +21,8 @@ PARSED_COLUMNS = ["domain", "pageName", "viewCount", "size"]
 
 
 def parse_pageviews(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    """Parse raw lines (column ``value``) into domain, pageName, viewCount and
+    size, keeping the ``keep`` columns."""
     parts = split_whitespace("value")
     return lines.select(
         *keep,
@@ -32,6 +34,7 @@ def parse_pageviews(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "lin
 
 
 def pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pageview_lines table, parsed."""
     return parse_pageviews(read_table(spark, data_dir, "pageview_lines"))
 
 
@@ -74,6 +77,7 @@ def en_pages_over_500_views(spark: SparkSession, data_dir: str, domain: str = "e
 
 
 def top_order() -> list:
+    """Most views first (nulls last), then page name and size."""
     return [F.desc_nulls_last("viewCount"), F.asc_nulls_first("pageName"), F.asc_nulls_first("size")]
 
 

@@ -42,6 +42,7 @@ def parse_people(lines: DataFrame, schema: T.StructType = PERSON_SCHEMA) -> Data
 
 
 def people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people_lines table, read with the declared schema."""
     return parse_people(read_table(spark, data_dir, "people_lines"))
 
 
@@ -57,6 +58,7 @@ def people_address_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def people_over_25(spark: SparkSession, data_dir: str, age: int = 25) -> DataFrame:
+    """People with age above ``age`` (null ages dropped)."""
     return people(spark, data_dir).where(F.col("age") > age).select(*PEOPLE_COLUMNS)
 
 
@@ -66,14 +68,17 @@ def people_aged_26_to_49(spark: SparkSession, data_dir: str, low: int = 25, high
 
 
 def people_female(spark: SparkSession, data_dir: str, gender: str = "F") -> DataFrame:
+    """People whose gender equals ``gender`` exactly."""
     return people(spark, data_dir).where(F.col("gender") == gender).select(*PEOPLE_COLUMNS)
 
 
 def people_count_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per exact gender value; null is one group."""
     return people(spark, data_dir).groupBy("gender").count()
 
 
 def people_count_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per address state; no address is the null group."""
     return people_address_read(spark, data_dir).groupBy("state").count()
 
 

@@ -16,22 +16,27 @@ WORD = "diamond"
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text_lines table."""
     return read_table(spark, data_dir, "text_lines")
 
 
 def count_rows(df: DataFrame, name: str = "lines") -> DataFrame:
+    """One row holding the row count of ``df``."""
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
 def text_line_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of all text files, empty and repeated lines included."""
     return count_rows(lines(spark, data_dir))
 
 
 def diamond_line_count(spark: SparkSession, data_dir: str, word: str = WORD) -> DataFrame:
+    """Lines containing ``word`` (case-sensitive substring)."""
     return count_rows(lines(spark, data_dir).where(contains_literal("value", word)))
 
 
 def lines_without_diamond(spark: SparkSession, data_dir: str, word: str = WORD) -> DataFrame:
+    """Lines not containing ``word``."""
     return count_rows(lines(spark, data_dir).where(~contains_literal("value", word)))
 
 
@@ -78,6 +83,7 @@ def file_matches(df: DataFrame, word: str = WORD) -> DataFrame:
 
 
 def diamond_lines_per_file(spark: SparkSession, data_dir: str, word: str = WORD) -> DataFrame:
+    """Lines and matching lines per file."""
     return file_matches(lines(spark, data_dir), word)
 
 

@@ -52,6 +52,7 @@ def party_names(parties: DataFrame) -> DataFrame:
 
 
 def party_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One party name per exact party code."""
     return party_names(read_table(spark, data_dir, "parties"))
 
 
@@ -65,6 +66,7 @@ def parse_vote_documents(docs: DataFrame) -> DataFrame:
 
 
 def vote_documents_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per vote of each vote file, with its 0-based position; strict."""
     parsed = parse_vote_documents(read_table(spark, data_dir, "vote_documents"))
     return parsed.select("file_name", "position", "cpf", "genero", "idade", "sigla")
 

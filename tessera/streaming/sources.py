@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 def file_stream(
     spark: SparkSession, path: str, schema: T.StructType | str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Parquet files under ``path`` (a folder or glob) as a stream with
+    ``schema``; ``max_files_per_trigger`` caps each micro-batch."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -81,10 +81,20 @@ def enrich_votes(votes: DataFrame, names: DataFrame, names_are_small: bool | Non
     return named.withColumn("idade", F.coalesce("idade", F.lit(0)))
 
 
+VOTER_SCHEMA = T.StructType(
+    [
+        T.StructField("cpf", T.StringType()),
+        T.StructField("genero", T.StringType()),
+        T.StructField("idade", T.IntegerType()),
+        T.StructField("partido", T.StringType()),
+    ]
+)
+
+
 def voters_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> KeyedTable:
     """The keyed voters table at ``path``; ``initial`` (see ``initial_voters``)
     is an existing voters table read in place as the starting state."""
-    return KeyedTable(spark, path, VOTER_KEYS, VOTER_VALUES, initial)
+    return KeyedTable(spark, path, VOTER_KEYS, VOTER_VALUES, initial, schema=VOTER_SCHEMA)
 
 
 def _base_order(order_type: T.StructType):

@@ -33,6 +33,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 ORDER = "_order"
@@ -54,12 +55,15 @@ class KeyedTable:
         keys: Sequence[str],
         values: Sequence[str],
         initial: DataFrame | None = None,
+        schema: StructType | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.values = list(values)
         self.initial = initial
+        # Key and value types, used to return an empty table before any write.
+        self.schema = schema
         self.query = None
 
     @property
@@ -119,7 +123,10 @@ class KeyedTable:
         return stored
 
     def read(self) -> DataFrame:
-        """The current table: one row per key."""
+        """The current table: one row per key (empty, with ``schema``, before
+        anything has been written)."""
+        if self.schema is not None and self.initial is None and not self.exists():
+            return self.spark.createDataFrame([], self.schema).select(*self.keys, *self.values)
         return _latest(self._stored(), self.keys, self.values).select(*self.keys, *self.values)
 
     def compact(self) -> int:

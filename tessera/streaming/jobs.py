@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from tessera.operators.lookup import fits_broadcast
@@ -68,7 +69,8 @@ def run_keyed_aggregation(
     pass the same paths again to resume. The running query, if any, is the
     table's ``query`` attribute. ``compact_every`` folds the change sets into
     a new base after every that many micro-batches."""
-    table = KeyedTable(spark, table_path or scratch_path(spark, f"{name}-table"), keys, values)
+    schema = StructType([updates.schema[c] for c in [*keys, *values]])
+    table = KeyedTable(spark, table_path or scratch_path(spark, f"{name}-table"), keys, values, schema=schema)
     checkpoint = checkpoint or scratch_path(spark, f"{name}-checkpoint")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -284,7 +286,10 @@ def votes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def votes_stream_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved position per partition once topic votos is consumed."""
     job = _votes_stream_job(spark, data_dir)
-    return job.offsets.current(job.group, job.topic).select("partition", "from_offset", "until_offset")
+    current = job.offsets.current(job.group, job.topic)
+    if current is None:
+        return spark.createDataFrame([], "partition int, from_offset long, until_offset long")
+    return current.select("partition", "from_offset", "until_offset")
 
 
 def votes_stream_quarantined(spark: SparkSession, data_dir: str, topic: str = "votos-legado") -> DataFrame:

@@ -44,3 +44,13 @@ def test_domain_totals_stream_equals_batch(spark, sf001):
 
     streamed = sorted(tuple(r) for r in pageview_stream_domain_totals(spark, sf001).collect())
     assert streamed == batch
+
+
+def test_stream_over_empty_input_gives_an_empty_table(spark, scratch):
+    src = f"{scratch}/in"
+    schema = "file_name string, line_no long, value string"
+    spark.createDataFrame([], schema).write.parquet(f"{src}/1")
+    stream = file_stream(spark, f"{src}/*", spark.read.parquet(f"{src}/1").schema, 1)
+    table = run_keyed_aggregation(spark, text_search.file_matches(stream), ["file_name"], ["lines", "matching"], table_path=f"{scratch}/t", checkpoint=f"{scratch}/ck")
+    got = table.read()
+    assert got.count() == 0 and got.columns == ["file_name", "lines", "matching"]

@@ -257,7 +257,10 @@ def vote_message_validation(spark: SparkSession, data_dir: str, quarantine: str
     target = quarantine or scratch_path(spark, "vote-messages-checked")
     classified = classify_messages(read_table(spark, data_dir, "vote_messages"), read_table(spark, data_dir, "parties"))
     classified.write.partitionBy("status").mode("errorifexists").parquet(target)
-    return spark.read.parquet(target).select("topic", "partition", "offset", "status", "votes")
+    # The schema is given so that a run with no messages (no partition
+    # folders) still reads back as an empty table.
+    stored = T.StructType([f for f in classified.schema.fields if f.name != "status"] + [classified.schema["status"]])
+    return spark.read.schema(stored).parquet(target).select("topic", "partition", "offset", "status", "votes")
 
 
 def quarantined_messages(spark: SparkSession, checked_path: str) -> DataFrame:

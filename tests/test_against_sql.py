@@ -97,3 +97,26 @@ def test_matches_reference_sql(spark, sf001, query, sql):
 def test_matches_reference_sql_on_odd_rows(spark, data_root, query, sql):
     odd = os.path.join(data_root, "odd")
     assert_same(query(spark, odd), odd, sql)
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, sf001, tmp_path_factory):
+    """Zero-row copies of every table, with the same schemas."""
+    folder = str(tmp_path_factory.mktemp("empty-tables"))
+    for name in os.listdir(sf001):
+        if name.endswith(".parquet"):
+            spark.read.parquet(os.path.join(sf001, name)).limit(0).coalesce(1).write.parquet(os.path.join(folder, name))
+    return folder
+
+
+EMPTY_CASES = [c for c in CASES if c[0] is not text_search.line_counts_per_file]
+
+
+@pytest.mark.parametrize("query,sql", EMPTY_CASES, ids=[q.__name__ for q, _ in EMPTY_CASES])
+def test_matches_reference_sql_on_empty_tables(spark, empty_dir, query, sql):
+    assert_same(query(spark, empty_dir), empty_dir, sql)
+
+
+def test_line_counts_fail_without_paths(spark, empty_dir):
+    with pytest.raises(ValueError):
+        text_search.line_counts_per_file(spark, empty_dir)

@@ -5,8 +5,8 @@ Each save is one row (group_name, topic_name, ranges, saved_at, seq) whose
 group has reached; a save replaces the whole set before it. Partitions that
 received nothing in a batch keep their earlier range, so they never vanish
 from the store. Saves are appended, one folder each, and the current one is
-the greatest ``seq`` (the micro-batch id), so a replayed batch writes an equal
-save and changes nothing.
+the newest by save time (then by ``seq``, the micro-batch id), so a replayed
+batch writes an equal save and changes nothing.
 """
 
 from __future__ import annotations
@@ -42,8 +42,10 @@ class OffsetStore:
         if log is None:
             return None
         mine = log.where((F.col("group_name") == group) & (F.col("topic_name") == topic))
-        latest = mine.agg(F.max("seq").alias("seq"))
-        return mine.join(latest, "seq", "left_semi").select(F.inline("ranges")).distinct()
+        # Newest by save time, then batch id: a stream restarted with a new
+        # checkpoint numbers its batches from 0 again.
+        latest = mine.agg(F.max(F.struct("saved_at", "seq")).alias("m")).select("m.saved_at", "m.seq")
+        return mine.join(latest, ["saved_at", "seq"], "left_semi").select(F.inline("ranges")).distinct()
 
     def save(self, group: str, topic: str, ranges: DataFrame, seq: int) -> str:
         """Save the ranges of one batch (rows of RANGE_FIELDS), carrying over

@@ -144,3 +144,14 @@ def test_stream_with_quarantine_loads_good_and_holds_bad(spark, scratch):
     held = sorted((r.offset, r.status) for r in job.quarantined().collect())
     assert held == [(2, "unknown_party"), (3, "malformed"), (4, "bad_type")]
     assert sorted(tuple(r) for r in job.offsets.current("carga-votos", "votos").collect()) == [(0, 1, 4), (1, 4, 5)]
+
+
+def test_offset_store_prefers_the_newest_save(spark, scratch):
+    store = OffsetStore(spark, f"{scratch}/offsets")
+    ranges = "partition int, from_offset long, until_offset long"
+    store.save("g", "t", spark.createDataFrame([(0, 10, 20), (1, 5, 9)], ranges), 7)
+    # A restart with a new checkpoint numbers batches from 0 again.
+    fresh = OffsetStore(spark, f"{scratch}/offsets")
+    fresh.save("g", "t", spark.createDataFrame([(0, 20, 25)], ranges), 0)
+    assert sorted(tuple(r) for r in OffsetStore(spark, f"{scratch}/offsets").current("g", "t").collect()) == [(0, 20, 25), (1, 5, 9)]
+    assert OffsetStore(spark, f"{scratch}/offsets").current("other", "t").count() == 0

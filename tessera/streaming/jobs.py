@@ -64,17 +64,21 @@ def run_keyed_aggregation(
     name: str = "stream",
     trigger_seconds: float | None = None,
     compact_every: int | None = None,
+    fail_after_write: int | None = None,
 ) -> KeyedTable:
     """Run a streaming aggregation and keep its results in a keyed table;
     pass the same paths again to resume. The running query, if any, is the
     table's ``query`` attribute. ``compact_every`` folds the change sets into
-    a new base after every that many micro-batches."""
+    a new base after every that many micro-batches. ``fail_after_write``
+    raises after the given batch id has been written, to exercise recovery."""
     schema = StructType([updates.schema[c] for c in [*keys, *values]])
     table = KeyedTable(spark, table_path or scratch_path(spark, f"{name}-table"), keys, values, schema=schema)
     checkpoint = checkpoint or scratch_path(spark, f"{name}-checkpoint")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, F.lit(batch_id).cast("bigint"), f"batch-{batch_id}")
+        if fail_after_write is not None and batch_id == fail_after_write:
+            raise RuntimeError(f"stopping after batch {batch_id} for a recovery check")
         if compact_every and (batch_id + 1) % compact_every == 0:
             table.compact()
 

@@ -54,3 +54,23 @@ def test_stream_over_empty_input_gives_an_empty_table(spark, scratch):
     table = run_keyed_aggregation(spark, text_search.file_matches(stream), ["file_name"], ["lines", "matching"], table_path=f"{scratch}/t", checkpoint=f"{scratch}/ck")
     got = table.read()
     assert got.count() == 0 and got.columns == ["file_name", "lines", "matching"]
+
+
+def test_aggregation_recovers_from_a_crash_after_writing(spark, scratch):
+    import pytest
+
+    src = f"{scratch}/in"
+    schema = "file_name string, line_no long, value string"
+    for i in range(3):
+        rows = [("a", 10 * i + j, "diamond" if j % 2 else "x") for j in range(4)] + [(f"f{i}", 1, "diamonds")]
+        spark.createDataFrame(rows, schema).write.parquet(f"{src}/{i}")
+
+    def stream():
+        return file_stream(spark, f"{src}/*", spark.read.parquet(f"{src}/0").schema, 1)
+
+    paths = dict(table_path=f"{scratch}/t", checkpoint=f"{scratch}/ck")
+    with pytest.raises(Exception):
+        run_keyed_aggregation(spark, text_search.file_matches(stream()), ["file_name"], ["lines", "matching"], fail_after_write=1, **paths)
+    table = run_keyed_aggregation(spark, text_search.file_matches(stream()), ["file_name"], ["lines", "matching"], **paths)
+    got = sorted(tuple(r) for r in table.read().collect())
+    assert got == [("a", 12, 6), ("f0", 1, 1), ("f1", 1, 1), ("f2", 1, 1)]

@@ -74,3 +74,14 @@ def test_aggregation_recovers_from_a_crash_after_writing(spark, scratch):
     table = run_keyed_aggregation(spark, text_search.file_matches(stream()), ["file_name"], ["lines", "matching"], **paths)
     got = sorted(tuple(r) for r in table.read().collect())
     assert got == [("a", 12, 6), ("f0", 1, 1), ("f1", 1, 1), ("f2", 1, 1)]
+
+
+def test_table_stream_reads_a_folder_table(spark, scratch):
+    from tessera.streaming.jobs import table_stream
+
+    spark.createDataFrame([("a", 1, "diamond"), ("b", 2, "x")], "file_name string, line_no long, value string").repartition(2).write.parquet(
+        f"{scratch}/data/text_lines.parquet"
+    )
+    stream = table_stream(spark, f"{scratch}/data", "text_lines")
+    table = run_keyed_aggregation(spark, text_search.file_matches(stream), ["file_name"], ["lines", "matching"], table_path=f"{scratch}/t", checkpoint=f"{scratch}/ck")
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1, 1), ("b", 1, 0)]

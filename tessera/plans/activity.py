@@ -123,40 +123,51 @@ def daily_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_repos(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k repositories with most distinct events; the name comes from the
-    repo's event with the largest id."""
-    per_event = (
-        events(spark, data_dir)
-        .groupBy(F.col("repo.id").alias("repo_id"), F.col("id"))
-        .agg(F.max(F.col("repo.name")).alias("name"))
+    repo's event with the largest id. Counting uses hash aggregates only
+    (per (repo, id), then per repo); names are picked up afterwards by
+    joining the events to the k winners, a broadcast of k rows."""
+    df = events(spark, data_dir)
+    per_repo = (
+        df.select(F.col("repo.id").alias("repo_id"), "id")
+        .distinct()
+        .groupBy("repo_id")
+        .agg(F.count(F.lit(1)).alias("events"), F.max("id").alias("_last_id"))
     )
-    per_repo = per_event.groupBy("repo_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.max(F.struct("id", "name"))["name"].alias("name"),
+    winners = top_k(per_repo, [F.desc("events"), F.asc("repo_id")], k, rank_col="rank")
+    last_events = df.select(F.col("repo.id").alias("repo_id"), F.col("id").alias("_last_id"), F.col("repo.name").alias("name"))
+    named = last_events.join(F.broadcast(winners), ["repo_id", "_last_id"])
+    # Copies of the last event carry the same name; keep one row per repo.
+    return named.groupBy("rank", "repo_id", "events").agg(F.max("name").alias("name")).select(
+        F.col("rank").cast("int"), "repo_id", "name", "events"
     )
-    ranked = top_k(per_repo, [F.desc("events"), F.asc("repo_id")], k, rank_col="rank")
-    return ranked.select(F.col("rank").cast("int"), "repo_id", "name", "events")
 
 
 def org_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per organization id: its login on the event with the largest id,
-    distinct events and distinct actors. Events are reduced to one row per
-    (org, actor, id), then to one row per (org, actor), then per org, so no
-    step duplicates rows for the two distinct counts."""
-    per_event = (
-        events(spark, data_dir)
-        .where(F.col("org").isNotNull())
-        .groupBy(F.col("org.id").alias("org_id"), F.col("actor.id").alias("actor_id"), F.col("id"))
-        .agg(F.max(F.col("org.login")).alias("login"))
-    )
-    per_actor = per_event.groupBy("org_id", "actor_id").agg(
-        F.count(F.lit(1)).alias("events"), F.max(F.struct("id", "login")).alias("latest")
+    distinct events and distinct actors. Counts come from hash aggregates
+    (per (org, actor, id), per (org, actor), per org); the login is then
+    picked up by joining the events on (org, largest id), so no step sorts
+    all events."""
+    with_org = events(spark, data_dir).where(F.col("org").isNotNull())
+    per_actor = (
+        with_org.select(F.col("org.id").alias("org_id"), F.col("actor.id").alias("actor_id"), "id")
+        .distinct()
+        .groupBy("org_id", "actor_id")
+        .agg(F.count(F.lit(1)).alias("events"), F.max("id").alias("_last_id"))
     )
-    return per_actor.groupBy("org_id").agg(
-        F.max("latest")["login"].alias("login"),
+    per_org = per_actor.groupBy("org_id").agg(
         F.sum("events").cast("bigint").alias("events"),
         F.count("actor_id").alias("actors"),
+        F.max("_last_id").alias("_last_id"),
+    )
+    last_events = with_org.select(
+        F.col("org.id").alias("org_id"), F.col("id").alias("_last_id"), F.col("org.login").alias("login")
+    )
+    named = last_events.join(per_org, ["org_id", "_last_id"])
+    # Copies of the last event carry the same login; keep one row per org.
+    return named.groupBy("org_id", "events", "actors").agg(F.max("login").alias("login")).select(
+        "org_id", "login", "events", "actors"
     )
-
 
 
 def org_top_contributors(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

@@ -23,7 +23,19 @@ def latest_per_key(
     df: DataFrame, key: str, value: str, order: Sequence[str]
 ) -> DataFrame:
     """One row per ``key`` with the ``value`` of its greatest ``order``; among
-    rows tied on ``order`` the greatest value wins."""
+    rows tied on ``order`` the greatest value wins.
+
+    With a single order column the latest order per key is a hash aggregate,
+    joined back to keep only the latest rows, whose ties are then resolved;
+    the whole dimension is never sorted. Several order columns are compared
+    as one struct."""
+    if len(order) == 1:
+        (o,) = order
+        latest = df.groupBy(key).agg(F.max(o).alias("_latest")).withColumnRenamed(key, "_key")
+        rows = df.select(key, o, value)
+        # Null-safe: a null key is one group, and an all-null order keeps its rows.
+        match = rows[key].eqNullSafe(latest["_key"]) & rows[o].eqNullSafe(latest["_latest"])
+        return rows.join(latest, match, "left_semi").groupBy(key).agg(F.max(value).alias(value))
     best = F.max(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v")))
     return df.groupBy(key).agg(best["_v"].alias(value))
 

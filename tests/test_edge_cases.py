@@ -162,3 +162,12 @@ def test_text_after_a_json_value_is_not_valid(spark):
     assert people == [(None, None), (None, None), (None, None), ("F", 2)]
     rejected = {r.line_no: r.reason for r in classify_people_lines(lines(spark, raw)).collect()}
     assert rejected == {0: "malformed", 1: "malformed", 2: "malformed"}
+
+
+def test_latest_per_key_keeps_null_keys_and_null_orders(spark):
+    df = spark.createDataFrame(
+        [(None, "a", 1), (None, "b", 2), ("K", "x", None), ("K", "y", None), ("J", "p", 1)],
+        "sigla string, partido string, updated_at int",
+    )
+    got = sorted((r.sigla or "", r.partido) for r in latest_per_key(df, "sigla", "partido", ["updated_at"]).collect())
+    assert got == [("", "b"), ("J", "p"), ("K", "y")]

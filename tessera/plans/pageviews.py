@@ -157,6 +157,26 @@ def approx_view_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
 
 
 
+
+def file_hour(file_name: str = "file_name"):
+    """Hour of an hourly dump, from a name such as
+    ``pageviews-20261003-140000-00017.txt``, as written (no time zone); null
+    when the name carries no valid stamp."""
+    stamp = F.regexp_extract(F.col(file_name), r"^pageviews-([0-9]{8}-[0-9]{6})", 1)
+    parsed = F.try_to_timestamp(stamp, F.lit("yyyyMMdd-HHmmss")).cast("timestamp_ntz")
+    return F.when(stamp != "", parsed)
+
+
+def pageview_hourly_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and views per (hour of the dump, domain): the views time series
+    of each domain. One partial aggregation; the hour is computed from the
+    file name in the scan's codegen stage."""
+    rows = pageviews(spark, data_dir)
+    return rows.groupBy(file_hour().alias("hour"), "domain").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum(F.col("viewCount").cast("bigint")), F.lit(0)).cast("bigint").alias("views"),
+    )
+
 # Reference SQL (DuckDB dialect) stating each query's result; the tests
 # compare the Spark jobs with it. PAGEVIEWS_PARSED_SQL is the shared parse.
 
@@ -235,3 +255,9 @@ SELECT CASE WHEN contains(pageName, ':') THEN split_part(pageName, ':', 1) ELSE
        count(*) AS lines, CAST(coalesce(sum(viewCount), 0) AS BIGINT) AS views
 FROM ({PAGEVIEWS_PARSED_SQL}) WHERE pageName IS NOT NULL GROUP BY 1
 """
+
+PAGEVIEW_HOURLY_VIEWS_SQL = f"""
+SELECT try_strptime(regexp_extract(file_name, '^pageviews-([0-9]{{8}}-[0-9]{{6}})', 1), '%Y%m%d-%H%M%S') AS hour,
+       domain, count(*) AS lines, CAST(coalesce(sum(viewCount), 0) AS BIGINT) AS views
+FROM ({PAGEVIEWS_PARSED_SQL}) GROUP BY 1, 2
+"""

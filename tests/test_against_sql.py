@@ -42,6 +42,7 @@ CASES = [
     (pageviews.views_by_domain, pageviews.VIEWS_BY_DOMAIN_SQL),
     (pageviews.top_pages_per_domain, pageviews.TOP_PAGES_PER_DOMAIN_SQL),
     (pageviews.namespace_counts, pageviews.NAMESPACE_COUNTS_SQL),
+    (pageviews.pageview_hourly_views, pageviews.PAGEVIEW_HOURLY_VIEWS_SQL),
     (streaming.pageview_stream_domain_totals, pageviews.PAGEVIEW_STREAM_DOMAIN_TOTALS_SQL),
     (people.people_declared_read, people.PEOPLE_DECLARED_READ_SQL),
     (people.people_address_read, people.PEOPLE_ADDRESS_READ_SQL),

@@ -171,3 +171,18 @@ def test_latest_per_key_keeps_null_keys_and_null_orders(spark):
     )
     got = sorted((r.sigla or "", r.partido) for r in latest_per_key(df, "sigla", "partido", ["updated_at"]).collect())
     assert got == [("", "b"), ("J", "p"), ("K", "y")]
+
+
+def test_file_hour_is_wall_clock_in_any_session_time_zone(spark):
+    import datetime as dt
+
+    from tessera.plans.pageviews import file_hour
+
+    names = spark.createDataFrame([("pageviews-20261003-140000-00017.txt",), ("pageviews-20261399-000000-1.txt",), ("other.txt",)], "file_name string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/Sao_Paulo", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            assert [r[0] for r in names.select(file_hour()).collect()] == [dt.datetime(2026, 10, 3, 14, 0), None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -81,7 +81,8 @@ def replay_from_resume(spark: SparkSession, data_dir: str, group: str = "carga-v
         .where(F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset")))
         .drop("resume_offset")
     )
-    return wanted.dropDuplicates(POSITION).select(*POSITION, "msg_key", "value", "produced_at")
+    # Repeated deliveries are copies in every column: distinct is exact.
+    return wanted.select(*POSITION, "msg_key", "value", "produced_at").distinct()
 
 
 def distinct_positions(msgs: DataFrame) -> DataFrame:

@@ -173,10 +173,17 @@ def voter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated(msgs: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); repeated deliveries are copies."""
+    """One row per (topic, partition, offset); repeated deliveries are copies.
+    Partitioned by that position, which later per-message folds reuse."""
     return msgs.dropDuplicates(["topic", "partition", "offset"])
 
 
+def distinct_bodies(msgs: DataFrame) -> DataFrame:
+    """(topic, partition, offset, value) once per message. Copies are equal in
+    every column, so a plain distinct is exact and runs as a hash aggregate."""
+    return msgs.select("topic", "partition", "offset", "value").distinct()
+
+
 def message_votes(msgs: DataFrame, strict: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Votes in message bodies with their (partition, offset, position) and
     the ``keep`` columns; null or blank bodies hold no vote."""
@@ -199,7 +206,7 @@ def hot_voters(spark: SparkSession, data_dir: str, topic: str = "votos", k: int
     """The k cpfs with most votes on ``topic``, each delivery counted once.
     Counting is a partial aggregation, so the hot voter is summed inside each
     task before the shuffle."""
-    msgs = deduplicated(read_table(spark, data_dir, "vote_messages").where(F.col("topic") == topic))
+    msgs = distinct_bodies(read_table(spark, data_dir, "vote_messages").where(F.col("topic") == topic))
     counts = message_votes(msgs).where(F.col("cpf").isNotNull()).groupBy("cpf").agg(F.count(F.lit(1)).alias("votes"))
     ranked = top_k(counts, [F.desc("votes"), F.asc("cpf")], k, rank_col="rank")
     return ranked.select(F.col("rank").cast("int"), "cpf", "votes")

@@ -243,7 +243,7 @@ def run_votes_stream(
         batch = batch.persist()
         checked = None
         try:
-            distinct = votes.deduplicated(batch)
+            distinct = votes.deduplicated(batch) if quarantine else votes.distinct_bodies(batch)
             loadable = distinct
             if quarantine:
                 checked = votes.classify_messages(distinct, snapshot).persist()

@@ -78,7 +78,7 @@ def parse_records(text: Column | str, schema: T.StructType, strict: bool) -> Col
     if not strict:
         return parsed
     return F.when(is_single_json_value(text) | text.isNull(), parsed).otherwise(
-        F.raise_error(F.concat(F.lit("malformed JSON: text after the value in "), F.substring(text, 1, 200)))
+        F.raise_error(F.concat(F.lit("malformed JSON (not exactly one JSON value): "), F.substring(text, 1, 200)))
     )
 
 

@@ -153,10 +153,16 @@ def party_tally(spark: SparkSession, data_dir: str) -> DataFrame:
 def voter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Voters the batch load inserted or altered (null equals null), with
     their values after the load."""
-    before = read_table(spark, data_dir, "voters").select(
+    return changes_between(read_table(spark, data_dir, "voters"), votes_batch(spark, data_dir))
+
+
+def changes_between(before_table: DataFrame, after: DataFrame) -> DataFrame:
+    """(cpf, change, values after) for each cpf of ``after`` that is new or
+    whose values differ from ``before_table`` (null equals null). Both sides
+    hold one row per cpf, so the join has no hot key."""
+    before = before_table.select(
         "cpf", *[F.col(c).alias(f"_old_{c}") for c in VOTER_VALUES], F.lit(True).alias("_existed")
     )
-    after = votes_batch(spark, data_dir)
     same = F.lit(True)
     for c in VOTER_VALUES:
         same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
@@ -420,3 +426,10 @@ FROM v JOIN t ON t."partition" = v."partition" AND t."offset" = v."offset"
 JOIN names n ON n.sigla = v.sigla
 GROUP BY 1, 2
 """
+
+STREAM_VOTER_CHANGES_SQL = f"""
+SELECT a.cpf, CASE WHEN b.cpf IS NULL THEN 'insert' ELSE 'update' END AS change, a.genero, a.idade, a.partido
+FROM ({VOTES_STREAM_SQL}) a LEFT JOIN voters b ON a.cpf = b.cpf
+WHERE b.cpf IS NULL OR a.genero IS DISTINCT FROM b.genero OR a.idade IS DISTINCT FROM b.idade
+   OR a.partido IS DISTINCT FROM b.partido
+"""

@@ -6,6 +6,7 @@ available input has been consumed."""
 from tessera.streaming.jobs import (
     activity_stream_login_counts,
     pageview_stream_domain_totals,
+    stream_voter_changes,
     streaming_line_search,
     votes_by_party_and_hour,
     votes_per_hour,
@@ -17,6 +18,7 @@ from tessera.streaming.jobs import (
 __all__ = [
     "activity_stream_login_counts",
     "pageview_stream_domain_totals",
+    "stream_voter_changes",
     "streaming_line_search",
     "votes_by_party_and_hour",
     "votes_per_hour",

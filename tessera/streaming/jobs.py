@@ -302,3 +302,10 @@ def votes_stream_quarantined(spark: SparkSession, data_dir: str, topic: str = "v
     quarantine folder with their status, so one bad message does not stop the
     load."""
     return _votes_stream_job(spark, data_dir, topic, quarantine=True).table.read()
+
+
+def stream_voter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voters the stream load of topic votos inserted or altered, against the
+    voters table before the load, with their values after it."""
+    after = _votes_stream_job(spark, data_dir).table.read()
+    return votes.changes_between(read_table(spark, data_dir, "voters"), after)

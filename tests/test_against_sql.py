@@ -80,6 +80,7 @@ CASES = [
     (votes.votes_batch, votes.VOTES_BATCH_SQL),
     (votes.party_tally, votes.PARTY_TALLY_SQL),
     (votes.voter_changes, votes.VOTER_CHANGES_SQL),
+    (streaming.stream_voter_changes, votes.STREAM_VOTER_CHANGES_SQL),
     (votes.hot_voters, votes.HOT_VOTERS_SQL),
     (votes.vote_message_validation, votes.VOTE_MESSAGE_VALIDATION_SQL),
     (streaming.votes_stream, votes.VOTES_STREAM_SQL),

@@ -93,3 +93,12 @@ def test_json_strict_documents_reject_text_after_the_value(spark, scratch):
     write(f"{scratch}/t/a.json", '[{"cpf": "1"}]\n  trailing')
     with pytest.raises(Exception, match="malformed JSON"):
         files.json_strict_documents(spark, f"{scratch}/t").collect()
+
+
+def test_table_scan_works_for_other_formats(spark, scratch):
+    df = spark.createDataFrame([("g1", 1), ("g2", 2)], "nom_grpo string, n long")
+    df.write.json(f"{scratch}/j")
+    df.write.orc(f"{scratch}/o")
+    for fmt, path in (("json", f"{scratch}/j"), ("orc", f"{scratch}/o")):
+        rows = files.table_key_scan(spark, fmt, ["n"], "nom_grpo", "g1", path=path).collect()
+        assert [r.n for r in rows] == [1]

@@ -18,6 +18,7 @@ def lines(spark, values, name="value"):
 
 
 def test_pageview_fields_missing_extra_tabs_and_leading_space(spark):
+    # Made-up log lines, ragged on purpose.
     df = parse_pageviews(lines(spark, ["aa Main_Page 3 0", "en\tA  7 9 extra", " en B 1 2", "en", "", "en C 5 \t"]))
     got = [tuple(r)[2:] for r in df.orderBy("line_no").collect()]
     assert got == [

@@ -18,6 +18,7 @@ def test_approx_distinct_on_small_rows(spark, scratch):
 
 
 def test_quantiles_and_first_five_on_ragged_lines(spark, scratch):
+    # Made-up log lines, some ragged or junk on purpose.
     lines = ["en A 1 1", "en B 2 1", "en C 3 1", "en D x 1", "en", "", " en E 9 9", "de A 5 1", "de B 3.7 1", "# comment line"]
     write_table(spark, scratch, "pageview_lines", [("f", i, v) for i, v in enumerate(lines)], "file_name string, line_no long, value string")
     got = {r.domain: (r.p50, r.p95) for r in pageviews.approx_view_quantiles(spark, scratch).collect()}

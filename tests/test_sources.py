@@ -42,6 +42,7 @@ def test_json_inferred_sorts_fields_and_uses_long(spark, scratch):
 
 
 def test_json_declared_keeps_order_and_nests_address(spark, scratch):
+    # Made-up people records.
     write(
         f"{scratch}/p.json",
         "\n".join(
@@ -59,6 +60,7 @@ def test_json_declared_keeps_order_and_nests_address(spark, scratch):
 
 
 def test_json_strict_documents_positions_and_failure(spark, scratch):
+    # Made-up vote files, the last two broken on purpose.
     write(f"{scratch}/ok/a.json", '[\r\n {"cpf": "1", "idade": 30, "sigla": "P1"},\r\n {"cpf": "2", "idade": null}\r\n]')
     write(f"{scratch}/ok/b.json", '{"cpf": "3", "genero": "F", "extra": {"x": 1}}')
     write(f"{scratch}/ok/c.json", "[]")
@@ -90,6 +92,7 @@ def test_line_counts_for_files_keeps_every_argument(spark, scratch):
 
 
 def test_json_strict_documents_reject_text_after_the_value(spark, scratch):
+    # A made-up vote file with junk after the document.
     write(f"{scratch}/t/a.json", '[{"cpf": "1"}]\n  trailing')
     with pytest.raises(Exception, match="malformed JSON"):
         files.json_strict_documents(spark, f"{scratch}/t").collect()

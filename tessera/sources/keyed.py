@@ -134,9 +134,11 @@ class KeyedTable:
         returns the sequence number the base covers. Rows keep their own
         ordering values, so later change sets still win over them."""
         columns = [*self.keys, *self.values, ORDER]
-        changes = self.spark.read.parquet(self.changes_path)
-        upto = changes.agg(F.max("seq")).first()[0]
+        changes = self._read_or_none(self.changes_path)
         newest = self._newest_base()
+        if changes is None:
+            return newest[0] if newest is not None else 0
+        upto = changes.agg(F.max("seq")).first()[0]
         if upto is None or (newest is not None and upto <= newest[0]):
             return newest[0] if newest is not None else 0
         changes = changes.where(F.col("seq") <= F.lit(upto))

@@ -43,3 +43,10 @@ def test_initial_table_is_read_in_place_and_loses_to_changes(spark, scratch):
     assert rows(table) == [("a", 2), ("z", 26)]
     table.compact()
     assert rows(KeyedTable(spark, f"{scratch}/t", ["k"], ["v"])) == [("a", 2), ("z", 26)]
+
+
+def test_compacting_an_unwritten_table_changes_nothing(spark, scratch):
+    initial = spark.createDataFrame([("a", 1, 0)], "k string, v int, _order int")
+    table = KeyedTable(spark, f"{scratch}/t", ["k"], ["v"], initial=initial)
+    assert table.compact() == 0
+    assert rows(table) == [("a", 1)]

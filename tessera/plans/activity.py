@@ -134,8 +134,10 @@ def top_repos(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("events"), F.max("id").alias("_last_id"))
     )
     winners = top_k(per_repo, [F.desc("events"), F.asc("repo_id")], k, rank_col="rank")
-    last_events = df.select(F.col("repo.id").alias("repo_id"), F.col("id").alias("_last_id"), F.col("repo.name").alias("name"))
-    named = last_events.join(F.broadcast(winners), ["repo_id", "_last_id"])
+    last_events = df.select(F.col("repo.id").alias("_rid"), F.col("id").alias("_eid"), F.col("repo.name").alias("name"))
+    # Null-safe, so a null repo id is a group like any other.
+    match = last_events["_rid"].eqNullSafe(winners["repo_id"]) & (last_events["_eid"] == winners["_last_id"])
+    named = last_events.join(F.broadcast(winners), match)
     # Copies of the last event carry the same name; keep one row per repo.
     return named.groupBy("rank", "repo_id", "events").agg(F.max("name").alias("name")).select(
         F.col("rank").cast("int"), "repo_id", "name", "events"
@@ -160,10 +162,10 @@ def org_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("actor_id").alias("actors"),
         F.max("_last_id").alias("_last_id"),
     )
-    last_events = with_org.select(
-        F.col("org.id").alias("org_id"), F.col("id").alias("_last_id"), F.col("org.login").alias("login")
-    )
-    named = last_events.join(per_org, ["org_id", "_last_id"])
+    last_events = with_org.select(F.col("org.id").alias("_oid"), F.col("id").alias("_eid"), F.col("org.login").alias("login"))
+    # Null-safe, so a null org id is a group like any other.
+    match = last_events["_oid"].eqNullSafe(per_org["org_id"]) & (last_events["_eid"] == per_org["_last_id"])
+    named = last_events.join(per_org, match)
     # Copies of the last event carry the same login; keep one row per org.
     return named.groupBy("org_id", "events", "actors").agg(F.max("login").alias("login")).select(
         "org_id", "login", "events", "actors"

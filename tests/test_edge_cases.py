@@ -187,3 +187,22 @@ def test_file_hour_is_wall_clock_in_any_session_time_zone(spark):
             assert [r[0] for r in names.select(file_hour()).collect()] == [dt.datetime(2026, 10, 3, 14, 0), None, None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_repo_and_org_rankings_keep_null_ids(spark, scratch):
+    import os
+
+    from tessera.plans import activity
+
+    schema = "id long, repo struct<id:long,name:string>, org struct<id:long,login:string>, actor struct<id:long,login:string>"
+    rows = [
+        (1, (None, "ghost/old"), (None, "nobody"), (1, "a")),
+        (2, (None, "ghost/new"), (None, "nobody2"), (2, "b")),
+        (2, (None, "ghost/new"), (None, "nobody2"), (2, "b")),
+        (3, (7, "r/seven"), (5, "five"), (1, "a")),
+    ]
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch, "activity_events.parquet"))
+    repos = [tuple(r) for r in activity.top_repos(spark, scratch).orderBy("rank").collect()]
+    assert repos == [(1, None, "ghost/new", 2), (2, 7, "r/seven", 1)]
+    orgs = sorted((r.org_id or 0, r.login, r.events, r.actors) for r in activity.org_event_counts(spark, scratch).collect())
+    assert orgs == [(0, "nobody2", 2, 2), (5, "five", 1, 1)]

@@ -155,3 +155,26 @@ def test_offset_store_prefers_the_newest_save(spark, scratch):
     fresh.save("g", "t", spark.createDataFrame([(0, 20, 25)], ranges), 0)
     assert sorted(tuple(r) for r in OffsetStore(spark, f"{scratch}/offsets").current("g", "t").collect()) == [(0, 20, 25), (1, 5, 9)]
     assert OffsetStore(spark, f"{scratch}/offsets").current("other", "t").count() == 0
+
+
+def test_stream_with_crash_equals_batch_load(spark, sf001, scratch):
+    from pyspark.sql import Window
+
+    docs = spark.read.parquet(os.path.join(sf001, "vote_documents.parquet"))
+    parties_t = spark.read.parquet(os.path.join(sf001, "parties.parquet"))
+    voters_t = spark.read.parquet(os.path.join(sf001, "voters.parquet"))
+    batch = votes.voters_table(spark, f"{scratch}/batch", votes.initial_voters(voters_t, votes.DOCUMENT_ORDER))
+    votes.load_vote_documents(batch, docs, parties_t)
+    # The same documents as messages of one partition, offsets in load order.
+    ordered = docs.withColumn("offset", F.row_number().over(Window.orderBy("modified_at", "file_name")).cast("long"))
+    msgs = ordered.select(
+        F.lit("votos").alias("topic"), F.lit(0).alias("partition"), "offset",
+        F.lit(None).cast("string").alias("msg_key"), F.col("content").alias("value"),
+    )
+    for i in range(3):
+        msgs.where(F.col("offset") % 3 == i).coalesce(1).write.parquet(f"{scratch}/in/{i}")
+    src, state = f"{scratch}/in", f"{scratch}/state"
+    with pytest.raises(Exception):
+        run_votes_stream(spark, stream_of(spark, src), parties_t, voters_t, state, fail_after_write=1)
+    job = run_votes_stream(spark, stream_of(spark, src), parties_t, voters_t, state)
+    assert table_rows(job.table) == table_rows(batch)

@@ -18,7 +18,14 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's checkpoint directory, configuring it from
     ``spark.checkpoint.dir`` when the context has none yet."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session has no context: use the setting.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current

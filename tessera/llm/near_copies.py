@@ -229,6 +229,12 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, text: str = "text", id:
     return out.select(F.col("id").alias(id), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def drop_near_copies(docs: DataFrame, percent: int = 75, text: str = "text", id: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` that ``near_copy_groups`` keeps, with all columns."""
+    dropped = near_copy_groups(docs, percent, text, id).where("not kept").select(F.col(id).alias("_dropped"))
+    return docs.join(dropped, docs[id] == F.col("_dropped"), "left_anti")
+
+
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near copies among all documents."""
     return near_copy_groups(read_table(spark, data_dir, "documents"))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import ragged
+from tessera.operators.lookup import bounded_broadcast
 from tessera.sources.tables import read_table
 
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -86,10 +87,12 @@ def text_counts(block: ragged.Texts) -> dict[str, np.ndarray]:
 
 def document_statistics(docs: DataFrame, text: str = "text", keys: tuple[str, ...] = ("doc_id", "lang", "source")) -> DataFrame:
     """The counts of every whole text and ``shares``, its transformed
-    statistics. Null, empty and blank texts have counts of 0."""
+    statistics. Null, empty and blank texts have counts of 0. The columns
+    ``keys`` come with an underscore before their names."""
+    at = keys.index(text) if text in keys else len(keys)
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        c = text_counts(ragged.texts(batch.column(len(keys))))
+        c = text_counts(ragged.texts(batch.column(at)))
         chars, n = np.maximum(c["word_chars"], 1), np.maximum(c["n_words"], 1)
         share = [np.log(chars / n)] + [np.arcsin(np.sqrt(np.minimum(c[k] / chars, 1))) for k in ("n_symbols", "capitals", "digits", "marks")]
         share.append(np.arcsin(np.sqrt(c["n_repeat_words"] / n)))
@@ -98,8 +101,8 @@ def document_statistics(docs: DataFrame, text: str = "text", keys: tuple[str, ..
         return pa.RecordBatch.from_arrays([*batch.columns[: len(keys)], *[pa.array(c[k].astype(np.int64)) for k in COUNTS], shares], [*[f"_{k}" for k in keys], *COUNTS, "shares"])
 
     kinds = ", ".join(f"`_{k}` {docs.schema[k].dataType.simpleString()}" for k in keys)
-    rows = docs.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col(text).alias("_text"))
-    return ragged.map_blocks(rows, "_text", count, f"{kinds}, {', '.join(f'{c} bigint' for c in COUNTS)}, shares array<double>")
+    rows = docs.select(*[docs[k].alias(f"_{k}") for k in dict.fromkeys((*keys, text))])
+    return ragged.map_blocks(rows, f"_{text}", count, f"{kinds}, {', '.join(f'{c} bigint' for c in COUNTS)}, shares array<double>")
 
 
 def _distance(shares: Column, centre: Column, inverse: Column) -> Column:
@@ -149,11 +152,12 @@ def robust_centres(stats: DataFrame, groups: tuple[str, ...], core: float = 0.75
 
 
 def _with_centres(stats: DataFrame, centres: DataFrame, groups: tuple[str, ...]) -> DataFrame:
+    """Every row with its group's centre; null where the group has none."""
     own = centres.select(*[F.col(g).alias(f"_of_{g}") for g in groups], "centre", "inverse")
     same = F.lit(True)
     for g in groups:
         same &= stats[g].eqNullSafe(own[f"_of_{g}"])
-    return stats.join(own, same).drop(*[f"_of_{g}" for g in groups])
+    return stats.join(own, same, "left").drop(*[f"_of_{g}" for g in groups])
 
 
 def judge_quality(docs: DataFrame, text: str = "text", id: str = "doc_id", lang: str = "lang", source: str = "source", limit: float = 5.0) -> DataFrame:
@@ -168,14 +172,25 @@ def judge_quality(docs: DataFrame, text: str = "text", id: str = "doc_id", lang:
     stats = document_statistics(docs, text, keys).withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).checkpoint()
     groups = (f"_{lang}", f"_{source}")
     centres = robust_centres(stats.where("not base_failed"), groups)
-    own = centres.select(*[F.col(g).alias(f"_of{g}") for g in groups], "centre", "inverse")
-    same = stats[groups[0]].eqNullSafe(own[f"_of{groups[0]}"]) & stats[groups[1]].eqNullSafe(own[f"_of{groups[1]}"])
     far = F.sqrt(_distance(F.col("shares"), F.col("centre"), F.col("inverse")))
-    return stats.join(own, same, "left").select(
+    return _with_centres(stats, centres, groups).select(
         F.col(f"_{id}").alias(id), *COUNTS, "base_failed", (~F.col("base_failed") & (F.coalesce(far, F.lit(0.0)) <= limit)).alias("kept"), far.alias("distance"), *[F.col("shares")[i].alias(s) for i, s in enumerate(SHARES)]
     )
 
 
+def keep_quality(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", limit: float = 5.0) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their
+    columns. Statistics are taken once to find the centres and once more to
+    judge each row where it is read, so no text is shuffled."""
+    groups = (f"_{lang}", f"_{source}")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    stats = document_statistics(docs, text, (lang, source)).where(~failed).select(*groups, "shares").checkpoint()
+    centres = robust_centres(stats, groups)
+    rows = document_statistics(docs, text, tuple(docs.columns)).where(~failed)
+    near = F.sqrt(_distance(F.col("shares"), F.col("centre"), F.col("inverse"))) <= limit
+    return _with_centres(rows, bounded_broadcast(centres), groups).where(near).select(*[F.col(f"_{c}").alias(c) for c in docs.columns])
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every document and whether it is kept."""
     return judge_quality(read_table(spark, data_dir, "documents"))

@@ -144,10 +144,18 @@ def confirm(pairs: DataFrame, docs: DataFrame, percent: int, text: str, id: str,
     return rows.mapInArrow(run, "a bigint, b bigint")
 
 
-def _cross_pairs(buckets: DataFrame, cut: float, block: int = 2048) -> DataFrame:
+def _leader_pairs(buckets: DataFrame, bytes_of: DataFrame, cut: float) -> DataFrame:
+    """Every class with its buckets' leaders that are not of its component."""
+    rows = buckets.withColumn("b", -F.col("lead.col2"))
+    own = rows.where("id = b").select("band", F.col("component").alias("other"))
+    return rows.join(own, "band").where("component <> other").select(F.col("id").alias("a"), "b").distinct()
+
+
+def _cross_pairs(buckets: DataFrame, bytes_of: DataFrame, cut: float, block: int = 2048) -> DataFrame:
     """Pairs of different components with like signatures, from buckets
-    (``band``, ``n``, ``id``, ``component``, ``bytes``) of any size: a large
-    one is dealt into parts, and every two parts meet in one group."""
+    (``band``, ``n``, ``id``, ``component``) of any size: a large one is dealt
+    into parts, and every two parts meet in one group."""
+    buckets = buckets.where("n > 2").join(bytes_of, "id")
     parts = F.ceil(F.col("n") / block).cast("int")
     own = buckets.withColumn("own", F.pmod(F.xxhash64("id"), parts).cast("int"))
     meet = own.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
@@ -210,18 +218,26 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, text: str = "text", id:
     buckets = entries.join(shared, "band").checkpoint()
     # A text that others were made from shares the most buckets with the most texts.
     central = buckets.groupBy("id").agg(F.sum("n").alias("weight"))
-    leaders = buckets.join(central, "id").groupBy("band").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("b"))
-    tried = buckets.join(leaders, "band").where("id <> b").select(F.col("id").alias("a"), "b").distinct().checkpoint()
+    leaders = buckets.join(central, "id").groupBy("band").agg(F.max(F.struct("weight", -F.col("id"))).alias("lead")).checkpoint()
+    met = buckets.join(leaders, "band").where(F.col("id") != -F.col("lead.col2"))
+    # At first each class tries the most central one that it meets.
+    tried = met.groupBy(F.col("id").alias("a")).agg((-F.max("lead")["col2"]).alias("b")).checkpoint()
     links = confirm(_likely(tried, bytes_of, cut).checkpoint(), docs, percent, text, id).checkpoint()
     groups = connected_components(links)
 
-    labelled = buckets.where("n > 2").join(groups, F.col("id") == F.col("node"), "left").select("band", "n", "id", F.coalesce("component", "id").alias("component"))
-    split = labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("band")
-    rest = _cross_pairs(labelled.join(split, "band").join(bytes_of, "id"), cut)
-    known = tried.select("a", "b").unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    more = confirm(rest.join(known, ["a", "b"], "left_anti").checkpoint(), docs, percent, text, id).checkpoint()
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    # Then it tries the leaders of buckets that are not of one component yet,
+    # and at last every class there.
+    for search in (_leader_pairs, _cross_pairs):
+        labelled = buckets.join(groups, F.col("id") == F.col("node"), "left").select("band", "n", "id", F.coalesce("component", "id").alias("component"))
+        split = labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("band")
+        pairs = search(labelled.join(split, "band").join(leaders, "band"), bytes_of, cut)
+        known = tried.unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        new = pairs.join(known, ["a", "b"], "left_anti").checkpoint()
+        if new.isEmpty():
+            continue
+        tried = tried.unionByName(new)
+        links = links.unionByName(confirm(_likely(new, bytes_of, cut).checkpoint(), docs, percent, text, id)).checkpoint()
+        groups = connected_components(links)
 
     of_class = classes.join(groups, F.col("id") == F.col("node"), "left").select(*[F.col(c).alias(f"_{c}") for c in own], F.coalesce("component", "id").alias("component_id"))
     same = (F.col("id").isNotNull()) & (F.col("n_shingles") == F.col("_n_shingles")) & (F.col("set_a") == F.col("_set_a")) & (F.col("set_b") == F.col("_set_b"))

@@ -58,7 +58,7 @@ def document_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_
 
     kind = docs.schema[id].dataType.simpleString()
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    return ragged.map_blocks(rows, "text", cut, f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint").withColumnRenamed("id", id)
+    return ragged.map_blocks(rows, "text", cut, f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint", Encoder.BLOCK_BYTES).withColumnRenamed("id", id)
 
 
 def place_best(items: list[int], lengths: list[int], bins: Bins, capacity: int) -> Bins:

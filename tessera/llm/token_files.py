@@ -46,7 +46,7 @@ def write_token_ids(docs: DataFrame, path: str, vocabulary: str, end_id: int = 2
             return pa.RecordBatch.from_pylist([row | {"planes": [p.bits.tobytes() for p in matrix.planes], "ones": [p.ones.tobytes() for p in matrix.planes]}], _SHARD)
 
         for batch in batches:
-            for block in ragged.blocks(batch, "text"):
+            for block in ragged.blocks(batch, "text", encoder.BLOCK_BYTES):
                 ids, first = encoder.encode(block.column(1))
                 kept.append(np.insert(ids, first[1:], end_id))
                 names += block.column(0).to_pylist()

@@ -95,6 +95,8 @@ class Encoder(Splitter):
 
     #: Pieces whose ids are remembered between the blocks of a task.
     REMEMBERED = 400_000
+    #: Bytes of text to encode together: the more, the fewer words are repeated.
+    BLOCK_BYTES = 16 << 20
     #: Below this character Unicode versions agree on letters and their case;
     #: words beyond it, and added tokens, go to the library undivided.
     SETTLED = "\u0250"
@@ -131,12 +133,16 @@ class Encoder(Splitter):
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the offsets of each text among them."""
-        found, kind, _, kinds = self.spans(ragged.texts(column))
+        block = ragged.texts(column)
+        if self.lowers and (self.mark is None or self.mark.encode() not in block.data.tobytes()):
+            block = block._replace(data=ragged.LOWER[block.data])
+        found, kind, _, kinds = self.spans(block)
         if len(self.known) > self.REMEMBERED:
             self._forget()
+        settled = [*map(self._settled, kinds)]
         if self.lowers:
-            kinds = [x.lower() if self._settled(x) else x for x in kinds]
-        split = [self.pieces(x) if self._settled(x) else [x] for x in kinds]
+            kinds = [x.lower() if s else x for x, s in zip(kinds, settled, strict=True)]
+        split = [self.pieces(x) if s else [x] for x, s in zip(kinds, settled, strict=True)]
         pieces = [p for own in split for p in own]
         known = self.known
         self._learn([*dict.fromkeys(p for p in pieces if p not in known)])

@@ -5,7 +5,7 @@
     python -m tessera.cli votes-stream --parties TABLE --state DIR (--kafka SERVERS | --files DIR)
                                        [--topic votos] [--group carga-votos] [--seed-voters TABLE]
                                        [--trigger-seconds 5] [--max-per-trigger N] [--resume-from-store]
-                                       [--quarantine] [--compact-every N]
+                                       [--quarantine]
 
 Tables are Parquet paths. The session comes from ``spark-submit`` or the
 environment; stateful commands need ``spark.checkpoint.dir`` on a cluster.
@@ -57,7 +57,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--trigger-seconds", type=float)
     stream.add_argument("--max-per-trigger", type=int)
     stream.add_argument("--quarantine", action="store_true", help="hold invalid messages instead of stopping")
-    stream.add_argument("--compact-every", type=int, help="compact the voters table every N micro-batches")
     stream.add_argument(
         "--resume-from-store",
         action="store_true",
@@ -106,7 +105,6 @@ def main(argv: list[str] | None = None) -> int:
         topic=args.topic,
         trigger_seconds=args.trigger_seconds,
         quarantine=args.quarantine,
-        compact_every=args.compact_every,
     )
     if job.query is not None and args.trigger_seconds is not None:
         job.query.awaitTermination()

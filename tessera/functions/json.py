@@ -12,8 +12,9 @@ Documents and messages may hold one object or an array of objects, so they are
 always decoded as ``array<struct>``: Spark wraps a lone object in a one-element
 array. Single quotes and NaN-style tokens are not JSON and are rejected.
 
-For validation the text is also decoded to a VARIANT, whose
-``schema_of_variant`` tells apart an integer, a decimal, a string and a null.
+Validation decodes a document with all fields as text, which any value fits, and
+compares that with the declared types: a value that is there as text but not as
+a number has the wrong type.
 """
 
 from __future__ import annotations
@@ -64,9 +65,13 @@ def _col(c: Column | str) -> Column:
 
 def is_single_json_value(text: Column | str) -> Column:
     """True when the text holds exactly one JSON value and nothing after it.
-    JSON parsers stop after the first value, so the text is wrapped in
-    brackets and must form a one-element array."""
-    return F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]"))) == 1
+    JSON parsers stop after the first value, so the text must be the only
+    element of an array and the only value of an object that are put around it;
+    a stray bracket can close one of them early, but not both."""
+    text = _col(text)
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
+    return F.coalesce(in_array & in_object, F.lit(False))
 
 
 def parse_records(text: Column | str, schema: T.StructType, strict: bool) -> Column:
@@ -88,40 +93,31 @@ def is_blank(text: Column | str) -> Column:
     return text.isNull() | ~text.rlike(r"\S")
 
 
-def as_variant(text: Column | str) -> Column:
-    """Strict JSON to VARIANT; null when the text is not one valid JSON value."""
+def objects_in(text: Column | str, schema: T.StructType) -> Column:
+    """The objects of a document, leniently decoded: a lone object, or those
+    elements of an array that are objects. Null for text that is not JSON."""
     text = _col(text)
-    return F.when(is_single_json_value(text), F.try_parse_json(text))
-
-
-def json_kind(variant: Column) -> Column:
-    """Type name of a VARIANT value such as 'OBJECT<...>', 'ARRAY<...>',
-    'BIGINT', 'DECIMAL(3,1)', 'STRING' or 'VOID'."""
-    return F.schema_of_variant(variant)
-
-
-def variant_elements(variant: Column) -> Column:
-    """The records of a document: the elements of a top-level array, or a
-    one-element array holding a top-level object. Null for anything else."""
-    kind = json_kind(variant)
-    return (
-        F.when(kind.startswith("ARRAY"), F.try_variant_get(variant, "$", "array<variant>"))
-        .when(kind.startswith("OBJECT"), F.array(variant))
-    )
-
-
-def all_objects(elements: Column) -> Column:
-    """True when every element of an ``array<variant>`` is a JSON object."""
-    return F.forall(elements, lambda e: json_kind(e).startswith("OBJECT"))
-
-
-def integer_field_ok(element: Column, field: str) -> Column:
-    """True when ``field`` is absent, JSON null, or a JSON integer that fits
-    in 32 bits; false for text, fractions, exponents or larger integers."""
-    value = F.try_variant_get(element, f"$.{field}", "variant")
-    kind = json_kind(value)
-    return (
-        value.isNull()
-        | (kind == F.lit("VOID"))
-        | ((kind == F.lit("BIGINT")) & F.try_variant_get(element, f"$.{field}", "int").isNotNull())
-    )
+    all_ = F.from_json(text, T.ArrayType(schema), LENIENT)
+    # An element of another kind voids the whole array, which is then read
+    # element by element.
+    texts = F.filter(F.from_json(text, "array<string>", LENIENT), lambda e: F.json_object_keys(e).isNotNull())
+    each = F.transform(texts, lambda e: F.get(F.from_json(e, T.ArrayType(schema), LENIENT), F.lit(0)))
+    found = F.when(text.rlike(r"\A\s*\["), F.when(all_.isNull() | F.exists(all_, lambda e: e.isNull()), each).otherwise(all_)).otherwise(all_)
+    return F.when(is_single_json_value(text), found)
+
+
+def text_records(text: Column | str, *fields: str) -> Column:
+    """The records of a document with ``fields`` as text. Null unless it is one
+    valid JSON value, an object or an array of objects only."""
+    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    found = F.from_json(_col(text), T.ArrayType(schema), LENIENT)
+    return F.when(is_single_json_value(text) & ~F.exists(found, lambda e: e.isNull()), found)
+
+
+def integers_ok(text: Column | str, field: str) -> Column:
+    """True when ``field`` is, in every record of a document, absent, JSON null
+    or a JSON integer that fits in 32 bits; false for text, fractions,
+    exponents or larger integers."""
+    numbers = F.from_json(_col(text), T.ArrayType(T.StructType([T.StructField(field, T.IntegerType())])), LENIENT)
+    pairs = F.arrays_zip(text_records(text, field).alias("as_text"), numbers.alias("as_number"))
+    return F.forall(pairs, lambda p: p["as_text"][field].isNull() | p["as_number"][field].isNotNull())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 WHITESPACE = r"\s+"
 
 # A plain decimal number: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -19,7 +19,7 @@ def _col(c: Column | str) -> Column:
 def split_whitespace(c: Column | str) -> Column:
     """Split at every run of whitespace. A leading run yields an empty first
     field; trailing whitespace yields no field; an empty string gives ['']."""
-    return F.split(F.regexp_replace(_col(c), r"\s+$", ""), WHITESPACE)
+    return F.split(F.regexp_replace(_col(c), r"\s+\z", ""), WHITESPACE)
 
 
 def array_item(arr: Column | str, index: int) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import top_k, top_k_per_group
+from tessera.operators.lookup import bounded_broadcast
 from tessera.sources.tables import read_table
 
 
@@ -96,11 +97,10 @@ def create_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_event_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per type, the event with the smallest id. The minimum id per type is a
-    hash aggregate; the kept rows are then found with a join on (type, id),
-    which adaptive execution turns into a broadcast once the small side is
-    measured, so the large side is never sorted."""
+    hash aggregate, broadcast after a size check, so events are neither
+    shuffled nor sorted to find the kept rows."""
     df = events(spark, data_dir)
-    firsts = df.groupBy("type").agg(F.min("id").alias("id"))
+    firsts = bounded_broadcast(df.groupBy("type").agg(F.min("id").alias("id")))
     kept = df.join(firsts, [df["type"].eqNullSafe(firsts["type"]), df["id"] == firsts["id"]], "left_semi")
     return kept.groupBy("type").agg(
         F.min(F.struct("id", "created_at", _login().alias("login"))).alias("e")
@@ -162,6 +162,7 @@ def org_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("actor_id").alias("actors"),
         F.max("_last_id").alias("_last_id"),
     )
+    per_org = bounded_broadcast(per_org)
     last_events = with_org.select(F.col("org.id").alias("_oid"), F.col("id").alias("_eid"), F.col("org.login").alias("login"))
     # Null-safe, so a null org id is a group like any other.
     match = last_events["_oid"].eqNullSafe(per_org["org_id"]) & (last_events["_eid"] == per_org["_last_id"])

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.lookup import bounded_broadcast
 from tessera.sources.tables import read_table
 
 POSITION = ["topic", "partition", "offset"]
@@ -70,10 +71,11 @@ def replay_from_resume(spark: SparkSession, data_dir: str, group: str = "carga-v
     each distinct message at or after its partition's resume point; a
     partition without one is read from the start."""
     log = offset_log(spark, data_dir).where(F.col("group_name") == group)
-    topics = log.select(F.col("topic_name").alias("topic")).distinct()
+    topics = bounded_broadcast(log.select(F.col("topic_name").alias("topic")).distinct())
     resume = resume_points_of(log).select(
         F.col("topic_name").alias("topic"), "partition", "resume_offset"
     )
+    resume = bounded_broadcast(resume)
     wanted = (
         messages(spark, data_dir)
         .join(topics, "topic", "left_semi")
@@ -132,12 +134,12 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("group_name", "topic_name", "partition")
         .agg(F.max("until_offset").alias("committed_offset"))
     )
-    positions = distinct_positions(messages(spark, data_dir))
-    pending = positions.join(
-        committed,
-        (positions["topic"] == committed["topic_name"]) & (positions["partition"] == committed["partition"]),
-    ).where(F.col("offset") >= F.col("committed_offset"))
-    lag = pending.groupBy("group_name", "topic_name", committed["partition"]).agg(F.count(F.lit(1)).alias("lag"))
+    # Most of the log lies before every committed offset and is dropped first.
+    lowest = committed.groupBy(F.col("topic_name").alias("topic"), "partition").agg(F.min("committed_offset").alias("_lowest"))
+    tail = messages(spark, data_dir).select(*POSITION).join(bounded_broadcast(lowest), ["topic", "partition"]).where(F.col("offset") >= F.col("_lowest"))
+    positions = distinct_positions(tail)
+    pending = positions.join(committed.withColumnRenamed("topic_name", "topic"), ["topic", "partition"]).where(F.col("offset") >= F.col("committed_offset"))
+    lag = pending.groupBy("group_name", F.col("topic").alias("topic_name"), "partition").agg(F.count(F.lit(1)).alias("lag"))
     return committed.join(lag, ["group_name", "topic_name", "partition"], "left").select(
         "group_name", "topic_name", "partition", "committed_offset", F.coalesce("lag", F.lit(0)).cast("bigint").alias("lag")
     )

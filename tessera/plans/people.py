@@ -11,13 +11,10 @@ from pyspark.sql import types as T
 from tessera.functions.json import (
     PERSON_SCHEMA,
     PERSON_WITH_ADDRESS_SCHEMA,
-    all_objects,
-    as_variant,
-    integer_field_ok,
+    integers_ok,
     is_blank,
-    is_single_json_value,
-    parse_records,
-    variant_elements,
+    objects_in,
+    text_records,
 )
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
@@ -27,12 +24,9 @@ PEOPLE_COLUMNS = ["name", "gender", "age"]
 
 def parse_people(lines: DataFrame, schema: T.StructType = PERSON_SCHEMA) -> DataFrame:
     """One row per person in each non-blank line: an object is one person,
-    an array one per element, text that is not JSON one all-null row. Fields
-    that do not fit their declared type are null; others are kept."""
-    # Partial results can fill leading fields of a truncated nested record,
-    # and parsers ignore text after the first value, so a line must first be
-    # exactly one JSON value.
-    records = F.when(is_single_json_value("value"), parse_records("value", schema, strict=False))
+    an array one per object in it, text that is not JSON one all-null row.
+    Fields that do not fit their declared type are null; others are kept."""
+    records = objects_in("value", schema)
     none = F.array(F.lit(None).cast(schema))
     return (
         lines.where(~is_blank("value"))
@@ -100,12 +94,7 @@ def classify_people_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, reason, value) for non-blank lines that are not valid
     records: 'malformed' when not JSON or not an object or array of objects,
     else 'bad_age' when some age is present and not a 32-bit JSON integer."""
-    doc = as_variant("value")
-    elements = variant_elements(doc)
-    reason = (
-        F.when(elements.isNull() | ~all_objects(elements), F.lit("malformed"))
-        .when(~F.forall(elements, lambda e: integer_field_ok(e, "age")), F.lit("bad_age"))
-    )
+    reason = F.when(text_records("value", "age").isNull(), F.lit("malformed")).when(~integers_ok("value", "age"), F.lit("bad_age"))
     return (
         lines.where(~is_blank("value"))
         .select("file_name", "line_no", reason.alias("reason"), "value")

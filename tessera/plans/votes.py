@@ -16,13 +16,10 @@ from pyspark.sql import types as T
 
 from tessera.functions.json import (
     VOTE_SCHEMA,
-    all_objects,
-    as_variant,
-    integer_field_ok,
+    integers_ok,
     is_blank,
-    json_kind,
     parse_records,
-    variant_elements,
+    text_records,
 )
 from tessera.operators.lookup import bounded_broadcast, latest_per_key, strict_lookup
 from tessera.operators.ranking import top_k
@@ -117,6 +114,14 @@ def seed_voters(table: KeyedTable, voters: DataFrame, order_type: T.StructType)
     return table.upsert(voters.select(*VOTER_COLUMNS), _base_order(order_type), "base")
 
 
+def append_voters(docs: DataFrame, parties: DataFrame, format: str, options: dict[str, str]) -> None:
+    """The batch load into a keyed store that Spark writes to through a data
+    source and that replaces rows by key: each voter's last vote is appended."""
+    votes = enrich_votes(parse_vote_documents(docs), party_names(parties))
+    last = F.max(F.struct("modified_at", "file_name", "position", *VOTER_VALUES)).alias("v")
+    votes.groupBy("cpf").agg(last).select("cpf", *[f"v.{c}" for c in VOTER_VALUES]).write.format(format).options(**options).mode("append").save()
+
+
 def load_vote_documents(table: KeyedTable, docs: DataFrame, parties: DataFrame, label: str = "load") -> str:
     """The batch load: parse every file whole and strictly, look up party
     names, and upsert each voter's last vote (by modified_at, file_name,
@@ -203,8 +208,8 @@ def message_votes(msgs: DataFrame, strict: bool = True, keep: tuple[str, ...] =
 def with_vote_count(msgs: DataFrame, name: str = "votes") -> DataFrame:
     """Add the number of vote objects in each body: 1 for an object, the
     element count for an array, 0 for a null, blank or undecodable body."""
-    elements = variant_elements(as_variant("value"))
-    count = F.when(elements.isNotNull(), F.size(elements)).otherwise(F.lit(0))
+    records = text_records("value", "cpf")
+    count = F.when(records.isNotNull(), F.size(records)).otherwise(F.lit(0))
     return msgs.withColumn(name, F.when(is_blank("value"), F.lit(0)).otherwise(count))
 
 
@@ -212,8 +217,10 @@ def hot_voters(spark: SparkSession, data_dir: str, topic: str = "votos", k: int
     """The k cpfs with most votes on ``topic``, each delivery counted once.
     Counting is a partial aggregation, so the hot voter is summed inside each
     task before the shuffle."""
-    msgs = distinct_bodies(read_table(spark, data_dir, "vote_messages").where(F.col("topic") == topic))
-    counts = message_votes(msgs).where(F.col("cpf").isNotNull()).groupBy("cpf").agg(F.count(F.lit(1)).alias("votes"))
+    msgs = read_table(spark, data_dir, "vote_messages").where(F.col("topic") == topic)
+    # Bodies are parsed where they are read; only positions and cpfs are shuffled.
+    cast = message_votes(msgs).where(F.col("cpf").isNotNull()).select("partition", "offset", "position", "cpf").distinct()
+    counts = cast.groupBy("cpf").agg(F.count(F.lit(1)).alias("votes"))
     ranked = top_k(counts, [F.desc("votes"), F.asc("cpf")], k, rank_col="rank")
     return ranked.select(F.col("rank").cast("int"), "cpf", "votes")
 
@@ -222,40 +229,34 @@ def classify_messages(msgs: DataFrame, parties: DataFrame) -> DataFrame:
     """Status of each distinct message: 'empty', 'malformed', 'bad_type',
     'unknown_party' or 'ok' (first rule that applies), and its vote count.
 
-    Bodies are decoded once to VARIANT. The party check explodes the votes,
+    The party check explodes the votes,
     left-joins the known codes (broadcast after a size check) and folds back by
     message position; the fold reuses the partitioning of the de-duplication,
     so it adds no shuffle."""
     known = bounded_broadcast(
         parties.select(F.col("sigla").alias("_known")).where(F.col("_known").isNotNull()).distinct()
     )
-    doc = as_variant("value")
-    elements = variant_elements(doc)
     base = (
         deduplicated(msgs)
-        .select("topic", "partition", "offset", "value", elements.alias("_votes"))
+        .select("topic", "partition", "offset", "value", text_records("value", "idade", "sigla").alias("_votes"))
         .withColumn(
             "_shape",
             F.when(is_blank("value"), F.lit("empty"))
-            .when(F.col("_votes").isNull() | ~all_objects(F.col("_votes")), F.lit("malformed"))
-            .when(~F.forall("_votes", lambda e: integer_field_ok(e, "idade")), F.lit("bad_type")),
+            .when(F.col("_votes").isNull(), F.lit("malformed"))
+            .when(~integers_ok("value", "idade"), F.lit("bad_type")),
         )
         .withColumn("_n", F.when(F.col("_shape").isin("empty", "malformed"), F.lit(0)).otherwise(F.size("_votes")))
     )
-    sigla = F.when(
-        json_kind(F.try_variant_get(F.col("_vote"), "$.sigla", "variant")) == F.lit("STRING"),
-        F.try_variant_get(F.col("_vote"), "$.sigla", "string"),
-    )
     exploded = base.select(
         "topic", "partition", "offset", "value", "_shape", "_n",
         F.explode_outer(F.when(F.col("_shape").isNull(), F.col("_votes"))).alias("_vote"),
-    ).withColumn("_sigla", sigla)
-    checked = exploded.join(known, exploded["_sigla"] == known["_known"], "left")
+    )
+    checked = exploded.join(known, exploded["_vote"]["sigla"] == known["_known"], "left")
     folded = checked.groupBy("topic", "partition", "offset").agg(
         F.first("value").alias("value"),
         F.first("_shape").alias("_shape"),
         F.first("_n").alias("_n"),
-        F.max(F.when(F.col("_vote").isNotNull() & F.col("_known").isNull(), 1).otherwise(0)).alias("_unknown"),
+        F.max(F.when(F.col("_shape").isNull() & F.col("_vote").isNotNull() & F.col("_known").isNull(), 1).otherwise(0)).alias("_unknown"),
     )
     status = F.coalesce(
         F.col("_shape"), F.when(F.col("_unknown") == 1, F.lit("unknown_party")), F.lit("ok")
@@ -264,21 +265,13 @@ def classify_messages(msgs: DataFrame, parties: DataFrame) -> DataFrame:
 
 
 def vote_message_validation(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Classify every delivered message. The result is written once,
-    partitioned by status, so the quarantine (every status but 'ok', with
-    the body) is a partition-pruned read of the same folder."""
-    target = quarantine or scratch_path(spark, "vote-messages-checked")
+    """Classify every delivered message. Those whose status is not 'ok' are
+    written with their body and status to ``quarantine`` (a new folder under
+    the checkpoint directory unless given), to be repaired and sent again."""
+    target = quarantine or scratch_path(spark, "vote-messages-rejected")
     classified = classify_messages(read_table(spark, data_dir, "vote_messages"), read_table(spark, data_dir, "parties"))
-    classified.write.partitionBy("status").mode("errorifexists").parquet(target)
-    # The schema is given so that a run with no messages (no partition
-    # folders) still reads back as an empty table.
-    stored = T.StructType([f for f in classified.schema.fields if f.name != "status"] + [classified.schema["status"]])
-    return spark.read.schema(stored).parquet(target).select("topic", "partition", "offset", "status", "votes")
-
-
-def quarantined_messages(spark: SparkSession, checked_path: str) -> DataFrame:
-    """Messages held back by ``vote_message_validation``: every status but ok."""
-    return spark.read.parquet(checked_path).where(F.col("status") != "ok")
+    classified.where(F.col("status") != "ok").write.mode("errorifexists").parquet(target)
+    return classified.select("topic", "partition", "offset", "status", "votes")
 
 
 # Reference SQL (DuckDB dialect) stating each query's result; the tests
@@ -433,3 +426,16 @@ FROM ({VOTES_STREAM_SQL}) a LEFT JOIN voters b ON a.cpf = b.cpf
 WHERE b.cpf IS NULL OR a.genero IS DISTINCT FROM b.genero OR a.idade IS DISTINCT FROM b.idade
    OR a.partido IS DISTINCT FROM b.partido
 """
+
+#: The voters table after the vote files and then the stream.
+VOTES_BATCH_THEN_STREAM_SQL = VOTES_STREAM_SQL.replace("FROM voters o", f"FROM ({VOTES_BATCH_SQL}) o")
+
+#: The stream from the stored offsets of a group on.
+VOTES_STREAM_RESTART_SQL = VOTES_STREAM_SQL.replace(
+    f"WITH v AS ({MESSAGE_VOTES_SQL})",
+    f"""WITH saves AS (
+  SELECT unnest(ranges) AS r FROM offset_log WHERE group_name = 'carga-votos' AND topic_name = 'votos'
+    AND saved_at = (SELECT max(saved_at) FROM offset_log WHERE group_name = 'carga-votos' AND topic_name = 'votos')),
+starts AS (SELECT r.partition AS p, min(r.from_offset) AS first FROM saves GROUP BY 1),
+v AS (SELECT m.* FROM ({MESSAGE_VOTES_SQL}) m LEFT JOIN starts ON m."partition" = p WHERE first IS NULL OR "offset" >= first)""",
+)

@@ -7,46 +7,45 @@ row with the greatest ordering value. Consequences:
 * a change set written twice (a rerun, or a micro-batch replayed after a
   crash) changes nothing, because equal rows resolve to the same winner;
 * a failed write leaves no committed change set, so the table is unchanged;
-* resolution is an aggregation by key with map-side partial aggregation, so a
-  key updated millions of times is reduced inside each task before the
-  shuffle;
-* an existing table can serve as the initial state in place (``initial``);
-* ``compact`` writes the resolved table as a new base; later reads take the
-  newest base plus only the change sets written after it (a partition filter
-  on the change-set sequence), so reads stay cheap on long-running streams.
-
-Layout::
-
-    <path>/changes/seq=<n>/label=<label>-<unique>/part-*.parquet
-    <path>/bases/<n>-<unique>/part-*.parquet   resolved table up to seq n
-    <path>/manifest/entry=<n>-<unique>/part-*.parquet   one row (covers, base) per finished base
-
-Sequence numbers are microsecond timestamps taken when a write starts.
-Compaction assumes no writer runs at the same time.
+* when a change was written does not matter, only its ordering value does;
+* an existing table can serve as the initial state in place (``initial``). It
+  is joined to the changes, not sorted or shuffled, while these are few.
+
+Change sets stay until the table is rewritten: while no load runs, write
+``resolved()`` to a Parquet table and give that as ``initial`` of a table at a
+new path. The old folder is then no longer needed.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
+
+from tessera.operators.lookup import BROADCAST_ROW_LIMIT
 
 ORDER = "_order"
 
 
-def _now_seq() -> int:
-    return time.time_ns() // 1000
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder, or None where nothing has been written yet. Any other
+    failure to read it is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 class KeyedTable:
-    """A keyed table at ``path``. ``initial`` is an existing table (keys,
-    values and an ``_order`` column that loses to every change) read in place
-    as the starting state, so loading into it never copies it."""
+    """A keyed table at ``path``. ``initial`` is an existing table (one row per
+    key, with the values and an ``_order`` column that loses to every change)
+    read in place as the starting state, so loading into it never copies it."""
 
     def __init__(
         self,
@@ -66,98 +65,68 @@ class KeyedTable:
         self.schema = schema
         self.query = None
 
-    @property
-    def changes_path(self) -> str:
-        return f"{self.path}/changes"
-
-    def _read_or_none(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
+    def _changes(self) -> DataFrame | None:
+        return read_if_written(self.spark, f"{self.path}/changes")
 
     def exists(self) -> bool:
         """True once a change set has been written."""
-        return self._read_or_none(self.changes_path) is not None
+        return self._changes() is not None
 
     def upsert(self, rows: DataFrame, order: Column, label: str) -> str:
         """Append ``rows`` (keys and values) as one change set ordered by
         ``order``; rows of one key are reduced to their latest first. Returns
-        the folder written."""
-        target = f"{self.changes_path}/seq={_now_seq()}/label={label}-{uuid.uuid4().hex[:8]}"
+        the folder written. An order of another type than the stored one could
+        not be compared with it and is an error."""
         latest = _latest(rows.select(*self.keys, *self.values, order.alias(ORDER)), self.keys, self.values)
+        own = latest.schema[ORDER].dataType.simpleString()
+        for stored in (self._changes(), self.initial):
+            if stored is not None and stored.schema[ORDER].dataType.simpleString() != own:
+                raise ValueError(
+                    f"keyed table {self.path} is ordered by {stored.schema[ORDER].dataType.simpleString()}, not by {own}; "
+                    "to load in another order, start a new table with this one's rows as its initial state"
+                )
+        target = f"{self.path}/changes/label={label}-{uuid.uuid4().hex[:8]}"
         latest.write.mode("errorifexists").parquet(target)
         return target
 
-    def _newest_base(self) -> tuple[int, str] | None:
-        """(covered sequence, folder) of the newest finished base: one row
-        reaches the driver."""
-        manifest = self._read_or_none(f"{self.path}/manifest")
-        if manifest is None:
-            return None
-        row = manifest.agg(F.max(F.struct("covers", "base")).alias("m")).first()["m"]
-        return (row["covers"], row["base"]) if row is not None else None
-
-    def _stored(self) -> DataFrame:
-        """Rows of the newest base (or the initial table) plus every later
-        change set, unresolved."""
+    def resolved(self) -> DataFrame:
+        """The current table with the ``_order`` of each row."""
         columns = [*self.keys, *self.values, ORDER]
-        changes = self._read_or_none(self.changes_path)
-        newest = self._newest_base()
-        parts = []
-        if newest is None:
-            if self.initial is not None:
-                parts.append(self.initial.select(*columns))
-            if changes is not None:
-                parts.append(changes.select(*columns))
-        else:
-            covers, folder = newest
-            parts.append(self.spark.read.parquet(folder).select(*columns))
-            if changes is not None:
-                parts.append(changes.where(F.col("seq") > F.lit(covers)).select(*columns))
-        if not parts:
-            raise ValueError(f"keyed table {self.path} has no rows yet")
-        stored = parts[0]
-        for part in parts[1:]:
-            stored = stored.unionByName(part)
-        return stored
+        changes = self._changes()
+        if changes is None:
+            if self.initial is None:
+                raise ValueError(f"keyed table {self.path} has no rows yet")
+            return self.initial.select(*columns)
+        latest = _latest(changes.select(*columns), self.keys, self.values)
+        if self.initial is None:
+            return latest
+        # Counting Parquet rows reads no data, and keys are no more than rows.
+        if changes.count() > BROADCAST_ROW_LIMIT:
+            return _latest(self.initial.select(*columns).unionByName(latest), self.keys, self.values)
+        return self._overlay(self.initial.select(*columns), latest)
+
+    def _overlay(self, initial: DataFrame, latest: DataFrame) -> DataFrame:
+        new = latest.select(*[F.col(k).alias(f"_key_{k}") for k in self.keys], F.struct(ORDER, *self.values).alias("_new"))
+
+        def same(left: DataFrame, right: DataFrame) -> Column:
+            match = F.lit(True)
+            for k in self.keys:
+                match &= left[k].eqNullSafe(right[f"_key_{k}"])
+            return match
+
+        joined = initial.join(F.broadcast(new), same(initial, new), "left")
+        old = F.struct(ORDER, *self.values)
+        best = F.when(F.col("_new").isNotNull() & (F.col("_new") > old), F.col("_new")).otherwise(old)
+        kept = joined.select(*self.keys, best.alias("_best")).select(*self.keys, *[F.col("_best")[c].alias(c) for c in (*self.values, ORDER)])
+        present = initial.join(F.broadcast(new), same(initial, new), "left_semi").select(*[F.col(k).alias(f"_key_{k}") for k in self.keys])
+        return kept.unionByName(latest.join(present, same(latest, present), "left_anti").select(*kept.columns))
 
     def read(self) -> DataFrame:
         """The current table: one row per key (empty, with ``schema``, before
         anything has been written)."""
         if self.schema is not None and self.initial is None and not self.exists():
             return self.spark.createDataFrame([], self.schema).select(*self.keys, *self.values)
-        return _latest(self._stored(), self.keys, self.values).select(*self.keys, *self.values)
-
-    def compact(self) -> int:
-        """Resolve everything written so far into a new base and record it;
-        returns the sequence number the base covers. Rows keep their own
-        ordering values, so later change sets still win over them."""
-        columns = [*self.keys, *self.values, ORDER]
-        changes = self._read_or_none(self.changes_path)
-        newest = self._newest_base()
-        if changes is None:
-            return newest[0] if newest is not None else 0
-        upto = changes.agg(F.max("seq")).first()[0]
-        if upto is None or (newest is not None and upto <= newest[0]):
-            return newest[0] if newest is not None else 0
-        changes = changes.where(F.col("seq") <= F.lit(upto))
-        if newest is None:
-            stored = changes.select(*columns)
-            if self.initial is not None:
-                stored = self.initial.select(*columns).unionByName(stored)
-        else:
-            base = self.spark.read.parquet(newest[1]).select(*columns)
-            stored = base.unionByName(changes.where(F.col("seq") > F.lit(newest[0])).select(*columns))
-        unique = f"{upto}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self.path}/bases/{unique}"
-        _latest(stored, self.keys, self.values).write.mode("errorifexists").parquet(folder)
-        # The manifest row is written last: a crash before it leaves an
-        # unused base folder and the table as it was.
-        self.spark.createDataFrame([(upto, folder)], "covers long, base string").write.mode("errorifexists").parquet(
-            f"{self.path}/manifest/entry={unique}"
-        )
-        return upto
+        return self.resolved().select(*self.keys, *self.values)
 
 
 def _latest(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

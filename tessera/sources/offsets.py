@@ -70,18 +70,20 @@ class OffsetStore:
         self._last_save[(group, topic)] = target
         return target
 
-    def starting_offsets(self, group: str, topic: str) -> str | None:
+    def starting_offsets(self, group: str, topic: str, partitions: int = 0) -> str | None:
         """Kafka ``startingOffsets`` JSON that replays the last saved batch
         (its from-offsets), or None when the group has no save, meaning
         "start from the earliest offset". One number per partition reaches
-        the driver."""
+        the driver. Kafka wants every partition of the topic listed: of
+        ``partitions``, those without a save start at their earliest offset."""
         current = self.current(group, topic)
         if current is None:
             return None
         rows = current.groupBy("partition").agg(F.min("from_offset").alias("o")).collect()
         if not rows:
             return None
-        return json.dumps({topic: {str(r["partition"]): int(r["o"]) for r in rows}})
+        earliest = {str(p): -2 for p in range(partitions)}
+        return json.dumps({topic: earliest | {str(r["partition"]): int(r["o"]) for r in rows}})
 
 
 def batch_ranges(msgs: DataFrame) -> DataFrame:

@@ -8,11 +8,13 @@ from tessera.streaming.jobs import (
     pageview_stream_domain_totals,
     stream_voter_changes,
     streaming_line_search,
+    votes_batch_then_stream,
     votes_by_party_and_hour,
     votes_per_hour,
     votes_stream,
     votes_stream_offsets,
     votes_stream_quarantined,
+    votes_stream_restart,
 )
 
 __all__ = [
@@ -20,9 +22,11 @@ __all__ = [
     "pageview_stream_domain_totals",
     "stream_voter_changes",
     "streaming_line_search",
+    "votes_batch_then_stream",
     "votes_by_party_and_hour",
     "votes_per_hour",
     "votes_stream",
     "votes_stream_offsets",
     "votes_stream_quarantined",
+    "votes_stream_restart",
 ]

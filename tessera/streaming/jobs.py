@@ -17,20 +17,19 @@ by (offset, position in message), then the batch's offset ranges are saved.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from tessera.operators.lookup import fits_broadcast
 from tessera.plans import pageviews as pv
 from tessera.plans import text_search, votes
 from tessera.session import scratch_path
-from tessera.sources.keyed import ORDER, KeyedTable
+from tessera.sources.keyed import ORDER, KeyedTable, read_if_written
 from tessera.sources.offsets import OffsetStore, batch_ranges
 from tessera.sources.tables import read_table, table_stream_glob
 from tessera.streaming.sources import file_stream, message_stream
@@ -63,24 +62,16 @@ def run_keyed_aggregation(
     checkpoint: str | None = None,
     name: str = "stream",
     trigger_seconds: float | None = None,
-    compact_every: int | None = None,
-    fail_after_write: int | None = None,
 ) -> KeyedTable:
     """Run a streaming aggregation and keep its results in a keyed table;
     pass the same paths again to resume. The running query, if any, is the
-    table's ``query`` attribute. ``compact_every`` folds the change sets into
-    a new base after every that many micro-batches. ``fail_after_write``
-    raises after the given batch id has been written, to exercise recovery."""
+    table's ``query`` attribute."""
     schema = StructType([updates.schema[c] for c in [*keys, *values]])
     table = KeyedTable(spark, table_path or scratch_path(spark, f"{name}-table"), keys, values, schema=schema)
     checkpoint = checkpoint or scratch_path(spark, f"{name}-checkpoint")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, F.lit(batch_id).cast("bigint"), f"batch-{batch_id}")
-        if fail_after_write is not None and batch_id == fail_after_write:
-            raise RuntimeError(f"stopping after batch {batch_id} for a recovery check")
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            table.compact()
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     table.query = start(writer, trigger_seconds)
@@ -122,7 +113,8 @@ def streaming_line_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_votes(msgs: DataFrame) -> DataFrame:
     """Messages and votes per hour of producer time, each position once."""
-    distinct = votes.with_vote_count(msgs.dropDuplicates(["partition", "offset"]), "_votes")
+    counted = votes.with_vote_count(msgs, "_votes").select("partition", "offset", "produced_at", "_votes")
+    distinct = counted.dropDuplicates(["partition", "offset"])
     return distinct.groupBy(F.window("produced_at", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("messages"), F.sum("_votes").cast("bigint").alias("votes")
     )
@@ -143,9 +135,8 @@ def party_hour_votes(msgs: DataFrame, names: DataFrame, names_are_small: bool |
     """Running votes per (hour of producer time, party name); each message
     position counts once and party names come from a static snapshot joined
     to the stream (broadcast when small)."""
-    distinct = msgs.dropDuplicates(["partition", "offset"])
-    parsed = votes.message_votes(distinct, strict=True, keep=("produced_at",))
-    named = votes.enrich_votes(parsed, names, names_are_small)
+    parsed = votes.message_votes(msgs, strict=True, keep=("produced_at",)).select("partition", "offset", "position", "produced_at", "sigla", "idade")
+    named = votes.enrich_votes(parsed.dropDuplicates(["partition", "offset", "position"]), names, names_are_small)
     return named.groupBy(F.window("produced_at", "1 hour").start.alias("window_start"), "partido").agg(
         F.count(F.lit(1)).alias("votes")
     )
@@ -197,6 +188,20 @@ def _stream_order(rank: int, with_position: bool = True) -> F.Column:
     return F.struct(F.lit(rank).alias("rank"), F.col("offset").alias("offset"), F.col("position").alias("position"))
 
 
+def _pinned_parties(spark: SparkSession, parties: DataFrame, path: str) -> DataFrame:
+    """One name per party as of the first start. The names are written to a new
+    folder, and only then is that folder noted under ``path``; a start that
+    failed before leaves nothing that a later one would read."""
+    notes = f"{path}/parties-snapshot"
+    noted = read_if_written(spark, notes)
+    if noted is None:
+        folder = f"{path}/parties-{uuid.uuid4().hex[:12]}"
+        votes.party_names(parties).write.parquet(folder)
+        spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").parquet(notes)
+        noted = spark.read.parquet(notes)
+    return spark.read.parquet(noted.agg(F.min("folder")).first()[0])
+
+
 def run_votes_stream(
     spark: SparkSession,
     msgs: DataFrame,
@@ -205,59 +210,55 @@ def run_votes_stream(
     path: str,
     group: str = "carga-votos",
     topic: str = "votos",
-    fail_after_write: int | None = None,
     trigger_seconds: float | None = None,
     quarantine: bool = False,
-    compact_every: int | None = None,
+    table_path: str | None = None,
+    also_append: tuple[str, dict[str, str]] | None = None,
 ) -> VoteStream:
     """Consume ``msgs`` (a message stream) to the end of the available input.
 
     ``path`` holds the voters table, the offset store and the checkpoint; run
     again with the same path (and the same ``voters``) to resume. ``voters``
-    is the existing voters table, read in place as the starting state.
-
-    ``fail_after_write`` raises after the given batch id has been written, to
-    exercise recovery. ``trigger_seconds`` runs the stream continuously (see
+    is the existing voters table, read in place as the starting state; it may
+    be the result of another load, and every vote of the stream replaces it. An
+    ``_order`` column that it has from an earlier stream is kept, so votes older
+    than its rows lose to them. ``table_path`` puts the voters table elsewhere.
+    ``also_append`` is a Spark format with its options: each micro-batch's
+    voters are appended there too, for a store that replaces rows by key.
+
+    ``trigger_seconds`` runs the stream continuously (see
     ``start``). With ``quarantine``, messages that fail validation (empty,
     malformed, bad_type, unknown_party) are written to ``<path>/quarantine``
     with their status and the rest are loaded, instead of the first bad
-    message stopping the stream; read them with ``VoteStream.quarantined``.
-    ``compact_every`` compacts the voters table after every that many
-    micro-batches."""
+    message stopping the stream; read them with ``VoteStream.quarantined``."""
     initial = None
     if voters is not None:
-        initial = voters.select(*votes.VOTER_COLUMNS, _stream_order(0, with_position=False).alias(ORDER))
-    voters_table = votes.voters_table(spark, f"{path}/voters", initial)
+        order = F.col(ORDER) if ORDER in voters.columns else _stream_order(0, with_position=False).alias(ORDER)
+        initial = voters.select(*votes.VOTER_COLUMNS, order)
+    voters_table = votes.voters_table(spark, table_path or f"{path}/voters", initial)
     job = VoteStream(voters_table, OffsetStore(spark, f"{path}/offsets"), f"{path}/checkpoint", group, topic)
-    # Party names are read once, on the first start, and pinned as a written
-    # snapshot that later restarts reuse.
-    snapshot_path = f"{path}/parties-snapshot"
-    try:
-        snapshot = spark.read.parquet(snapshot_path)
-    except AnalysisException:
-        votes.party_names(parties).write.mode("errorifexists").parquet(snapshot_path)
-        snapshot = spark.read.parquet(snapshot_path)
+    snapshot = _pinned_parties(spark, parties, path)
     snapshot_is_small = fits_broadcast(snapshot)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         checked = None
         try:
-            distinct = votes.deduplicated(batch) if quarantine else votes.distinct_bodies(batch)
-            loadable = distinct
+            # Repeated deliveries carry the same order, so the upsert ignores them.
+            loadable = batch
             if quarantine:
-                checked = votes.classify_messages(distinct, snapshot).persist()
+                checked = votes.classify_messages(batch, snapshot).persist()
                 held = checked.where(F.col("status") != "ok")
                 held.write.mode("errorifexists").parquet(f"{path}/quarantine/batch={batch_id}-{uuid.uuid4().hex[:8]}")
                 loadable = checked.where(F.col("status") == "ok")
             enriched = votes.enrich_votes(votes.message_votes(loadable, strict=True), snapshot, snapshot_is_small)
             voters_table.upsert(enriched, _stream_order(1), f"batch-{batch_id}")
-            if fail_after_write is not None and batch_id == fail_after_write:
-                raise RuntimeError(f"stopping after batch {batch_id} for a recovery check")
+            if also_append:
+                last = F.max(F.struct("offset", "position", *votes.VOTER_VALUES)).alias("v")
+                rows = enriched.groupBy("cpf").agg(last).select("cpf", *[f"v.{c}" for c in votes.VOTER_VALUES])
+                rows.write.format(also_append[0]).options(**also_append[1]).mode("append").save()
             # First and last offsets need no de-duplication.
             job.offsets.save(group, topic, batch_ranges(batch), batch_id)
-            if compact_every and (batch_id + 1) % compact_every == 0:
-                voters_table.compact()
         finally:
             if checked is not None:
                 checked.unpersist()
@@ -268,14 +269,14 @@ def run_votes_stream(
     return job
 
 
-def _votes_stream_job(spark: SparkSession, data_dir: str, topic: str = "votos", quarantine: bool = False) -> VoteStream:
+def _votes_stream_job(spark: SparkSession, data_dir: str, topic: str = "votos", quarantine: bool = False, voters: DataFrame | None = None, select: Callable[[DataFrame], DataFrame] | None = None) -> VoteStream:
     schema = read_table(spark, data_dir, "vote_messages").schema
     msgs = message_stream(spark, topic, table_stream_glob(data_dir, "vote_messages"), format="parquet", schema=schema)
     return run_votes_stream(
         spark,
-        msgs,
+        select(msgs) if select else msgs,
         read_table(spark, data_dir, "parties"),
-        read_table(spark, data_dir, "voters"),
+        read_table(spark, data_dir, "voters") if voters is None else voters,
         scratch_path(spark, "votes-stream"),
         topic=topic,
         quarantine=quarantine,
@@ -287,6 +288,29 @@ def votes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _votes_stream_job(spark, data_dir).table.read()
 
 
+def votes_batch_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The voters table after loading the vote files and then topic votos into
+    what that leaves: a vote of the stream replaces any vote of a file."""
+    return _votes_stream_job(spark, data_dir, voters=votes.votes_batch(spark, data_dir)).table.read()
+
+
+def votes_stream_restart(spark: SparkSession, data_dir: str, group: str = "carga-votos", topic: str = "votos") -> DataFrame:
+    """The voters table after restarting the stream of ``group`` from its
+    stored offsets. Each partition begins at the lowest offset of the current
+    save, and at its first message where the save does not list it."""
+    log = read_table(spark, data_dir, "offset_log").where((F.col("group_name") == group) & (F.col("topic_name") == topic))
+    newest = log.agg(F.max("saved_at").alias("saved_at"))
+    ranges = log.join(F.broadcast(newest), "saved_at").select(F.inline("ranges"))
+    # One row for each partition of the topic.
+    starts = ranges.groupBy("partition").agg(F.min("from_offset").alias("_start"))
+
+    def missed(msgs: DataFrame) -> DataFrame:
+        joined = msgs.join(F.broadcast(starts), "partition", "left")
+        return joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).select(*msgs.columns)
+
+    return _votes_stream_job(spark, data_dir, topic, select=missed).table.read()
+
+
 def votes_stream_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved position per partition once topic votos is consumed."""
     job = _votes_stream_job(spark, data_dir)

@@ -11,6 +11,8 @@ from tessera.plans import activity, attendance, catalog, messages, pageviews, pe
 from tests.compare import assert_same
 
 CASES = [
+    (streaming.votes_batch_then_stream, votes.VOTES_BATCH_THEN_STREAM_SQL),
+    (streaming.votes_stream_restart, votes.VOTES_STREAM_RESTART_SQL),
     (activity.actor_logins, activity.ACTOR_LOGINS_SQL),
     (activity.actor_structs, activity.ACTOR_STRUCTS_SQL),
     (activity.login_event_counts, activity.LOGIN_EVENT_COUNTS_SQL),

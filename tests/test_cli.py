@@ -41,9 +41,9 @@ def test_vote_commands(spark, scratch):
     rows = sorted(tuple(r) for r in votes.voters_table(spark, f"{scratch}/state/voters").read().collect())
     assert rows == [("00000000003", None, 0, "One")]
 
-    # A made-up bad message is held back with --quarantine; --compact-every 1 compacts.
+    # A made-up bad message is held back with --quarantine.
     bad = [("votos", 0, 2, None, '{"cpf": "00000000004", "sigla": "XYZ"}', None)]
     spark.createDataFrame(bad, cli.MESSAGE_FILE_SCHEMA).write.parquet(f"{scratch}/msgs2/1")
     args = ["votes-stream", "--parties", f"{scratch}/parties", "--state", f"{scratch}/state2", "--files", f"{scratch}/msgs2/*"]
-    assert cli.main(args + ["--quarantine", "--compact-every", "1"]) == 0
+    assert cli.main(args + ["--quarantine"]) == 0
     assert [r.status for r in spark.read.parquet(f"{scratch}/state2/quarantine").collect()] == ["unknown_party"]

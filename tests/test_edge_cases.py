@@ -206,3 +206,34 @@ def test_repo_and_org_rankings_keep_null_ids(spark, scratch):
     assert repos == [(1, None, "ghost/new", 2), (2, 7, "r/seven", 1)]
     orgs = sorted((r.org_id or 0, r.login, r.events, r.actors) for r in activity.org_event_counts(spark, scratch).collect())
     assert orgs == [(0, "nobody2", 2, 2), (5, "five", 1, 1)]
+
+
+# Texts that are not one JSON value, broken on purpose for the test.
+BROKEN = ['{"cpf": "1", "sigla": "P"}]', '{"cpf": "1"}] x', '{"cpf": "1"}}', '{"cpf": "1"}],[{"cpf": "2"}]', '{"cpf": "1"},"w":{"cpf": "2"}']
+
+
+def test_text_after_a_json_value_is_never_ignored(spark):
+    import pytest
+
+    from tessera.plans.people import parse_people
+    from tessera.plans.votes import parse_vote_documents
+
+    assert [r.reason for r in classify_people_lines(lines(spark, BROKEN)).collect()] == ["malformed"] * len(BROKEN)
+    assert [tuple(r)[2:] for r in parse_people(lines(spark, BROKEN)).collect()] == [(None, None, None)] * len(BROKEN)
+    for text in BROKEN:
+        docs = spark.createDataFrame([("f", None, text)], "file_name string, modified_at timestamp, content string")
+        with pytest.raises(Exception, match="malformed JSON"):
+            parse_vote_documents(docs).collect()
+
+
+def test_people_arrays_keep_their_objects(spark):
+    # Made-up people records beside other values.
+    raw = ['[{"name": "d", "age": 4}, 5]', '[{"name": "e"}, null]', '[7]', '{"name": "f", "age": 1, "age": 2}']
+    got = sorted(tuple(r)[1:] for r in parse_people(lines(spark, raw)).collect())
+    assert [g[:2] for g in got] == [(0, "d"), (1, "e"), (3, "f")] and got[0][3] == 4
+    assert [r.line_no for r in classify_people_lines(lines(spark, raw)).orderBy("line_no").collect()] == [0, 1, 2]
+
+
+def test_only_the_six_whitespace_characters_end_a_field(spark):
+    df = spark.createDataFrame([(f"en A 5 {c}",) for c in "\x85\u2028\u2029"], "v string")
+    assert [r.n for r in df.select(lenient_integral(split_whitespace("v")[2], "int").alias("n")).collect()] == [5, 5, 5]

@@ -31,7 +31,7 @@ def test_login_counts_drop_redelivered_events_across_batches(spark, scratch):
     spark.createDataFrame([(2, ("x",)), (4, ("y",))], schema).write.parquet(f"{src}/2")
     stream = file_stream(spark, f"{src}/*", spark.read.parquet(f"{src}/1").schema, 1)
     table = run_keyed_aggregation(
-        spark, login_counts_stream(stream), ["login"], ["events"], table_path=f"{scratch}/t", checkpoint=f"{scratch}/ck", compact_every=1
+        spark, login_counts_stream(stream), ["login"], ["events"], table_path=f"{scratch}/t", checkpoint=f"{scratch}/ck"
     )
     got = sorted((r.login or "", r.events) for r in table.read().collect())
     assert got == [("", 1), ("x", 2), ("y", 1)]
@@ -56,9 +56,11 @@ def test_stream_over_empty_input_gives_an_empty_table(spark, scratch):
     assert got.count() == 0 and got.columns == ["file_name", "lines", "matching"]
 
 
-def test_aggregation_recovers_from_a_crash_after_writing(spark, scratch):
+def test_aggregation_recovers_from_a_crash_after_writing(spark, scratch, monkeypatch):
     import pytest
 
+    from tessera.sources.keyed import KeyedTable
+
     src = f"{scratch}/in"
     schema = "file_name string, line_no long, value string"
     for i in range(3):
@@ -69,8 +71,17 @@ def test_aggregation_recovers_from_a_crash_after_writing(spark, scratch):
         return file_stream(spark, f"{src}/*", spark.read.parquet(f"{src}/0").schema, 1)
 
     paths = dict(table_path=f"{scratch}/t", checkpoint=f"{scratch}/ck")
+    upsert = KeyedTable.upsert
+
+    def write_then_fail(self, rows, order, label):
+        upsert(self, rows, order, label)
+        if label == "batch-1":
+            raise RuntimeError("stopped after the write")
+
+    monkeypatch.setattr(KeyedTable, "upsert", write_then_fail)
     with pytest.raises(Exception):
-        run_keyed_aggregation(spark, text_search.file_matches(stream()), ["file_name"], ["lines", "matching"], fail_after_write=1, **paths)
+        run_keyed_aggregation(spark, text_search.file_matches(stream()), ["file_name"], ["lines", "matching"], **paths)
+    monkeypatch.undo()
     table = run_keyed_aggregation(spark, text_search.file_matches(stream()), ["file_name"], ["lines", "matching"], **paths)
     got = sorted(tuple(r) for r in table.read().collect())
     assert got == [("a", 12, 6), ("f0", 1, 1), ("f1", 1, 1), ("f2", 1, 1)]

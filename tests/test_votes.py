@@ -14,6 +14,20 @@ from tessera.streaming.sources import message_stream
 MESSAGE_SCHEMA = "topic string, partition int, offset long, msg_key string, value string"
 
 
+def fail_after_batch(patch, batch_id):
+    """Make the stream fail once the votes of a micro-batch are written."""
+    from tessera.sources.offsets import OffsetStore
+
+    save = OffsetStore.save
+
+    def failing(self, group, topic, batch, seq):
+        if seq == batch_id:
+            raise RuntimeError("stopped after the write")
+        return save(self, group, topic, batch, seq)
+
+    patch.setattr(OffsetStore, "save", failing)
+
+
 def parties(spark):
     return spark.createDataFrame(
         [("P1", "Old One", 1), ("P1", "One", 2), ("P2", "Two", 1)], "sigla string, partido string, updated_at int"
@@ -88,7 +102,7 @@ def stream_of(spark, folder):
     return message_stream(spark, "votos", f"{folder}/*", format="parquet", schema=schema, max_per_trigger=1)
 
 
-def test_stream_resumes_recovers_and_keeps_idle_partitions(spark, scratch):
+def test_stream_resumes_recovers_and_keeps_idle_partitions(spark, scratch, monkeypatch):
     src, state = f"{scratch}/in", f"{scratch}/state"
     # Made-up messages: partition 0 and 1, one redelivery, another topic ignored.
     write_batch(spark, src, "b1", [
@@ -101,8 +115,9 @@ def test_stream_resumes_recovers_and_keeps_idle_partitions(spark, scratch):
         ("votos", 0, 12, None, '{"cpf": "00000000001", "idade": 51, "sigla": "P2"}'),
         ("votos", 0, 13, None, "  "),
     ])
-    with pytest.raises(Exception):
-        run_votes_stream(spark, stream_of(spark, src), parties(spark), existing_voters(spark), state, fail_after_write=1)
+    with monkeypatch.context() as patch, pytest.raises(Exception):
+        fail_after_batch(patch, 1)
+        run_votes_stream(spark, stream_of(spark, src), parties(spark), existing_voters(spark), state)
     job = run_votes_stream(spark, stream_of(spark, src), parties(spark), existing_voters(spark), state)
     expected = [
         ("00000000001", None, 51, "Two"),
@@ -157,7 +172,7 @@ def test_offset_store_prefers_the_newest_save(spark, scratch):
     assert OffsetStore(spark, f"{scratch}/offsets").current("other", "t").count() == 0
 
 
-def test_stream_with_crash_equals_batch_load(spark, sf001, scratch):
+def test_stream_with_crash_equals_batch_load(spark, sf001, scratch, monkeypatch):
     from pyspark.sql import Window
 
     docs = spark.read.parquet(os.path.join(sf001, "vote_documents.parquet"))
@@ -174,7 +189,49 @@ def test_stream_with_crash_equals_batch_load(spark, sf001, scratch):
     for i in range(3):
         msgs.where(F.col("offset") % 3 == i).coalesce(1).write.parquet(f"{scratch}/in/{i}")
     src, state = f"{scratch}/in", f"{scratch}/state"
-    with pytest.raises(Exception):
-        run_votes_stream(spark, stream_of(spark, src), parties_t, voters_t, state, fail_after_write=1)
+    with monkeypatch.context() as patch, pytest.raises(Exception):
+        fail_after_batch(patch, 1)
+        run_votes_stream(spark, stream_of(spark, src), parties_t, voters_t, state)
     job = run_votes_stream(spark, stream_of(spark, src), parties_t, voters_t, state)
     assert table_rows(job.table) == table_rows(batch)
+
+
+def test_a_failed_first_start_does_not_block_the_next(spark, scratch):
+    import os
+
+    src, state = f"{scratch}/in", f"{scratch}/state"
+    write_batch(spark, src, "b1", [("votos", 0, 1, None, '{"cpf": "00000000001", "idade": 50, "sigla": "P1"}')])
+    os.makedirs(f"{state}/parties-snapshot/_temporary")
+    job = run_votes_stream(spark, stream_of(spark, src), parties(spark), existing_voters(spark), state)
+    assert ("00000000001", None, 50, "One") in table_rows(job.table)
+
+
+def test_a_stream_continues_a_batch_load_and_another_store_gets_its_voters(spark, scratch):
+    batch = votes.voters_table(spark, f"{scratch}/batch", votes.initial_voters(existing_voters(spark), votes.DOCUMENT_ORDER))
+    docs = spark.createDataFrame([("f", None, '{"cpf": "00000000001", "idade": 3, "sigla": "P2"}')], "file_name string, modified_at timestamp, content string")
+    votes.load_vote_documents(batch, docs, parties(spark))
+    assert ("00000000001", None, 3, "Two") in table_rows(batch)
+    src, state = f"{scratch}/in", f"{scratch}/state"
+    write_batch(spark, src, "b1", [("votos", 0, 1, None, '{"cpf": "00000000001", "idade": 9, "sigla": "P1"}')])
+    job = run_votes_stream(spark, stream_of(spark, src), parties(spark), batch.read(), state, also_append=("json", {"path": f"{scratch}/store"}))
+    assert ("00000000001", None, 9, "One") in table_rows(job.table)
+    assert [(r.cpf, r.idade, r.partido) for r in spark.read.json(f"{scratch}/store").collect()] == [("00000000001", 9, "One")]
+    votes.append_voters(docs, parties(spark), "orc", {"path": f"{scratch}/orc"})
+    assert [(r.cpf, r.idade, r.partido) for r in spark.read.orc(f"{scratch}/orc").collect()] == [("00000000001", 3, "Two")]
+
+
+def test_partitions_without_a_save_start_at_the_earliest_offset(spark, scratch):
+    import json
+
+    from tessera.sources.offsets import OffsetStore
+
+    store = OffsetStore(spark, f"{scratch}/offsets")
+    store.save("g", "t", spark.createDataFrame([(1, 5, 9)], "partition int, from_offset long, until_offset long"), 0)
+    assert json.loads(store.starting_offsets("g", "t", partitions=3)) == {"t": {"0": -2, "1": 5, "2": -2}}
+
+
+def test_only_rejected_messages_are_quarantined(spark, sf001, scratch):
+    checked = votes.vote_message_validation(spark, sf001, f"{scratch}/rejected")
+    held = spark.read.parquet(f"{scratch}/rejected")
+    assert held.where("status = 'ok'").isEmpty()
+    assert held.count() == checked.where("status <> 'ok'").count() > 0

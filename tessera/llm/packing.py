@@ -88,14 +88,15 @@ def place_best(items: list[int], lengths: list[int], bins: Bins, capacity: int)
 
 
 def cross(one: Bins, other: Bins, lengths: list[int], capacity: int, rng: random.Random) -> Bins:
-    """A child with about half of the well-filled bins of ``other``."""
+    """A child with about half of the well-filled bins of ``other``. A few
+    bins that could stay are dissolved too, so that the search goes on."""
     filled = [b for b in other if sum(lengths[i] for i in b) >= 0.99 * capacity] or other
     child = [[*b] for b in filled if rng.random() < 0.5]
     taken = {i for b in child for i in b}
     displaced = []
     for b in one:
         left = [i for i in b if i not in taken]
-        if len(left) == len(b):
+        if len(left) == len(b) and rng.random() < 0.9:
             child.append([*b])
         else:
             displaced += left

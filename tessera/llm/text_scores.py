@@ -67,10 +67,14 @@ def learn_bytes(words: DataFrame, texts: list[int], order: int, grams: int) -> l
         shorter = counts.withColumn("before", size).withColumn("gram", F.expr("gram & (shiftleft(1L, cast(8 * (before + 1) as int)) - 1)"))
         counts = shorter.groupBy(*by).agg(F.sum("n").alias("n")).checkpoint()
         least *= 2
-    table = counts.toPandas().astype(np.int64)
+    # Columns, not row objects, reach the driver.
+    table = counts.sort("class").toArrow()
+    columns = [table.column(c).to_numpy() for c in (*by, "n")]
+    del table
     models = []
     for k, ends in enumerate(texts):
-        before, gram, n = (table.loc[table["class"] == k, c].to_numpy() for c in ("before", "gram", "n"))
+        own = slice(*np.searchsorted(columns[0], (k, k + 1)))
+        before, gram, n = (c[own] for c in columns[1:])
         models.append(ByteModel(np.append(before, min(order, 1)), np.append(gram, 0x20 << 8 | END if order else END), np.append(n, ends)))
     return models
 
@@ -129,8 +133,8 @@ def score_texts(
         return pa.RecordBatch.from_arrays([pa.array(hashed), batch.column(1), *own], ["hash", "n", *logs])
 
     scored = ragged.map_blocks(words.select("word", n.alias("n")), "word", score, f"hash bigint, n bigint, {log_types}", 1 << 20).checkpoint()
-    top = scored.orderBy(F.desc("n"), "hash").limit(common).toPandas().sort_values("hash")
-    shared = spark.sparkContext.broadcast((top["hash"].to_numpy(), top["n"].to_numpy(), top[logs].to_numpy()))
+    top = scored.orderBy(F.desc("n"), "hash").limit(common).toArrow().sort_by("hash")
+    shared = spark.sparkContext.broadcast((top["hash"].to_numpy(), top["n"].to_numpy(), np.stack([top[x].to_numpy() for x in logs], 1)))
     end_base = float(np.log10(sum(texts) + 1))
 
     def look_up(batch: pa.RecordBatch) -> pa.RecordBatch:

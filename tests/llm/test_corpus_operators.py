@@ -200,7 +200,7 @@ def test_every_pair_of_a_split_bucket_is_searched(spark):
     own = [rng.integers(0, 256, 128, np.uint8) for _ in range(3)]
     rows = [(7, 40, i, i, bytes(own[i % 3])) for i in range(40)]
     buckets = spark.createDataFrame(rows, "band long, n long, id long, component long, bytes binary")
-    got = near_copies._cross_pairs(buckets.drop("bytes"), buckets.select("id", "bytes"), 0.9, block=8)
+    got = near_copies._cross_pairs(buckets, 0.9, block=8)
     assert {(min(r), max(r)) for r in got.collect()} == {(i, j) for j in range(40) for i in range(j) if (j - i) % 3 == 0}
 
 

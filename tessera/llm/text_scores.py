@@ -164,7 +164,7 @@ def score_texts(
 
     kind = docs.schema[id].dataType.simpleString()
     schema = f"id {kind}, learn boolean, n_tokens bigint, n_known bigint, base double, {', '.join(f'{x} double' for x in logs)}, hashes array<bigint>, times array<bigint>"
-    found = ragged.map_blocks(rows.select("id", "learn", "text"), "text", look_up, schema).withColumn("row", F.monotonically_increasing_id())
+    found = ragged.map_blocks(rows.select("id", "learn", "text"), "text", look_up, schema).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     own = ["id", "learn", "n_tokens", "n_known", "base", *logs]
     # One entry per text carries its own columns, the others only a word.
     head = F.array(F.struct(F.lit(None).cast("long").alias("hash"), F.lit(None).cast("long").alias("times"), F.struct(*own).alias("own")))

@@ -19,10 +19,10 @@ def lines(spark, values, name="value"):
 
 def test_pageview_fields_missing_extra_tabs_and_leading_space(spark):
     # Made-up log lines, ragged on purpose.
-    df = parse_pageviews(lines(spark, ["aa Main_Page 3 0", "en\tA  7 9 extra", " en B 1 2", "en", "", "en C 5 \t"]))
+    df = parse_pageviews(lines(spark, ["qq Front_Room 4 6", "en\tA  7 9 extra", " en B 1 2", "en", "", "en C 5 \t"]))
     got = [tuple(r)[2:] for r in df.orderBy("line_no").collect()]
     assert got == [
-        ("aa", "Main_Page", 3, 0),
+        ("qq", "Front_Room", 4, 6),
         ("en", "A", 7, 9),
         ("", "en", None, 1),
         ("en", None, None, None),
@@ -53,9 +53,9 @@ def test_multiply_by_text_is_null_and_discount_is_unrounded(spark):
 def test_people_lines_tolerate_bad_rows(spark):
     # Made-up people records, some deliberately broken.
     raw = [
-        '{"name": "John", "gender": "M", "age": 35}',
-        '{"name": "Jane", "gender": "F", "age": "40"}',
-        '{"name": "Sue", "gender": " F", "age": 52.5, "nickname": "S"}',
+        '{"name": "Ivo", "gender": "M", "age": 35}',
+        '{"name": "Mara", "gender": "F", "age": "40"}',
+        '{"name": "Tilda", "gender": " F", "age": 52.5, "nickname": "S"}',
         '[{"name": "A", "age": 1}, {"name": "B"}]',
         '{"name": "Trunc',
         "   ",
@@ -63,9 +63,9 @@ def test_people_lines_tolerate_bad_rows(spark):
     ]
     people = parse_people(lines(spark, raw)).orderBy("line_no").collect()
     assert [(p.name, p.gender, p.age) for p in people] == [
-        ("John", "M", 35),
-        ("Jane", "F", None),
-        ("Sue", " F", None),
+        ("Ivo", "M", 35),
+        ("Mara", "F", None),
+        ("Tilda", " F", None),
         ("A", None, 1),
         ("B", None, None),
         (None, None, None),

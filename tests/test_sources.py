@@ -35,7 +35,7 @@ def test_whole_text_files_one_row_per_file(spark, scratch):
 
 
 def test_json_inferred_sorts_fields_and_uses_long(spark, scratch):
-    write(f"{scratch}/p.json", '{"name": "John", "age": 35, "gender": "M"}\n')
+    write(f"{scratch}/p.json", '{"name": "Ivo", "age": 35, "gender": "M"}\n')
     df = files.json_inferred(spark, f"{scratch}/p.json")
     assert df.columns == ["age", "gender", "name"]
     assert isinstance(df.schema["age"].dataType, T.LongType)
@@ -47,8 +47,8 @@ def test_json_declared_keeps_order_and_nests_address(spark, scratch):
         f"{scratch}/p.json",
         "\n".join(
             [
-                json.dumps({"age": 35, "name": "John", "gender": "M", "address": {"zip": "01234", "city": "X"}}),
-                '{"name": "Sue", "age": "52"}',
+                json.dumps({"age": 35, "name": "Ivo", "gender": "M", "address": {"zip": "01234", "city": "X"}}),
+                '{"name": "Tilda", "age": "52"}',
             ]
         ),
     )
@@ -56,7 +56,7 @@ def test_json_declared_keeps_order_and_nests_address(spark, scratch):
     assert flat.columns == ["name", "gender", "age"]
     nested = files.json_declared(spark, f"{scratch}/p.json", PERSON_WITH_ADDRESS_SCHEMA).collect()
     assert nested[0].address.zip == "01234"
-    assert nested[1].age is None and nested[1].name == "Sue"
+    assert nested[1].age is None and nested[1].name == "Tilda"
 
 
 def test_json_strict_documents_positions_and_failure(spark, scratch):

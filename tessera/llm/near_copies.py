@@ -5,7 +5,7 @@ with equal sets are one class from the start. Classes that agree on a band of
 minima meet in a bucket, where each is compared with the bucket's most central
 class, first by signature and then by whole sets of shingles. Buckets whose
 classes are not yet connected by that are searched in full, in blocks of
-bounded size. Connected components of the confirmed links are the groups.
+bounded size, by samples that hold the whole set of all but long texts. Connected components of the confirmed links are the groups.
 """
 
 from __future__ import annotations
@@ -144,21 +144,54 @@ def confirm(pairs: DataFrame, docs: DataFrame, percent: int, text: str, id: str,
     return rows.mapInArrow(run, "a bigint, b bigint")
 
 
-def _cross_pairs(buckets: DataFrame, cut: float, block: int = 2048) -> DataFrame:
-    """Pairs of different components with like signatures, from buckets
-    (``band``, ``n``, ``id``, ``component``, ``bytes``) of any size: a large
-    one is dealt into parts, and every two parts meet in one group."""
+def samples(docs: DataFrame, text: str, id: str, most: int = 1024) -> DataFrame:
+    """``id`` and ``sample``: the shingles of each text in order, cut to four
+    bytes each; of a text with more than ``most`` only the least ones."""
+
+    def sample(batch: pa.RecordBatch) -> pa.RecordBatch:
+        key, first = shingles(batch.column(1))
+        least = [np.sort(key[a:b] >> np.uint64(32))[:most].astype(np.uint32).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(least, pa.binary())], ["id", "sample"])
+
+    return ragged.map_blocks(docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")), "text", sample, "id bigint, sample binary")
+
+
+def may_link(own: np.ndarray, others: list[np.ndarray], percent: int, most: int = 1024) -> np.ndarray:
+    """Whether each of the other samples can be of a text that agrees on
+    ``percent`` with the text of ``own``. Whole sets decide it; where a sample is
+    cut, the share may fall short by four standard errors."""
+    size = np.array([len(x) for x in others])
+    first = np.concatenate(([0], np.cumsum(size)))
+    theirs, of = np.concatenate(others), np.repeat(np.arange(len(others)), size)
+    # Both samples are complete up to the lower of their ends.
+    last = np.iinfo(np.uint32).max
+    until = np.array([x[-1] if len(x) == most else last for x in others])
+    until = np.minimum(until, own[-1] if len(own) == most else last)
+    inside = theirs <= until[of]
+    both = ragged.sums((inside & (own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs)).astype(np.int64), first)
+    union = np.searchsorted(own, until, "right") + ragged.sums(inside.astype(np.int64), first) - both
+    slack = np.where((size == most) | (len(own) == most), 4 * np.sqrt(percent * (100 - percent) * union), 0)
+    return 100 * both + slack >= percent * union
+
+
+def _cross_pairs(buckets: DataFrame, cut: float, percent: int, block: int = 2048) -> DataFrame:
+    """Pairs of different components that may be linked, from buckets
+    (``band``, ``n``, ``id``, ``component``, ``bytes``, ``sample``) of any size:
+    a large one is dealt into parts, and every two parts meet in one group.
+    Pairs are judged there, so those of texts that are merely alike go nowhere."""
     parts = F.ceil(F.col("n") / block).cast("int")
     own = buckets.withColumn("own", F.pmod(F.xxhash64("id"), parts).cast("int"))
     meet = own.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    rows = meet.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "component", "bytes")
+    rows = meet.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "component", "bytes", "sample")
     rows = rows.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j", "id")
 
-    def group(ids: np.ndarray, component: np.ndarray, bytes_: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def group(ids: np.ndarray, component: np.ndarray, bytes_: np.ndarray, sample: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         a, b = [], []
         for i in range(len(ids) - 1):
             rest = i + 1 + np.flatnonzero(component[i + 1 :] != component[i])
             near = rest[(bytes_[rest] == bytes_[i]).mean(1) >= cut] if len(rest) else rest
+            if len(near):
+                near = near[may_link(sample[i], [sample[k] for k in near], percent)]
             a.append(ids[near])
             b.append(np.full(len(near), ids[i]))
         return np.concatenate(a or [ids[:0]]), np.concatenate(b or [ids[:0]])
@@ -177,8 +210,9 @@ def _cross_pairs(buckets: DataFrame, cut: float, block: int = 2048) -> DataFrame
             ends = np.append(begins[1:], len(key)) if batch is None else begins[1:]
             ids, component = held.column(3).to_numpy(), held.column(4).to_numpy()
             bytes_ = np.frombuffer(b"".join(held.column(5).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+            sample = [np.frombuffer(x, np.uint32) for x in held.column(6).to_pylist()]
             for at, to in zip(begins, ends, strict=False):
-                a, b = group(ids[at:to], component[at:to], bytes_[at:to])
+                a, b = group(ids[at:to], component[at:to], bytes_[at:to], sample[at:to])
                 if len(a):
                     yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
             held = held.slice(begins[-1]) if batch is not None else None
@@ -217,7 +251,9 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, text: str = "text", id:
 
     labelled = buckets.where("n > 2").join(groups, F.col("id") == F.col("node"), "left").select("band", "n", "id", F.coalesce("component", "id").alias("component"))
     split = labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("band")
-    rest = _cross_pairs(labelled.join(split, "band").join(bytes_of, "id"), cut)
+    still = labelled.join(split, "band").join(bytes_of, "id").checkpoint()
+    sample = samples(docs.join(still.select(F.col("id").alias("_id")).distinct(), F.col(id) == F.col("_id"), "left_semi"), text, id).where("length(sample) > 0")
+    rest = _cross_pairs(still.join(sample, "id"), cut, percent)
     known = tried.select("a", "b").unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
     more = confirm(rest.join(known, ["a", "b"], "left_anti").checkpoint(), docs, percent, text, id).checkpoint()
     if not more.isEmpty():

@@ -198,10 +198,27 @@ def test_near_copies_equal_brute_force(docs, texts):
 def test_every_pair_of_a_split_bucket_is_searched(spark):
     rng = np.random.default_rng(3)
     own = [rng.integers(0, 256, 128, np.uint8) for _ in range(3)]
-    rows = [(7, 40, i, i, bytes(own[i % 3])) for i in range(40)]
-    buckets = spark.createDataFrame(rows, "band long, n long, id long, component long, bytes binary")
-    got = near_copies._cross_pairs(buckets, 0.9, block=8)
-    assert {(min(r), max(r)) for r in got.collect()} == {(i, j) for j in range(40) for i in range(j) if (j - i) % 3 == 0}
+    sample = [np.arange(i, i + 100, dtype=np.uint32).tobytes() for i in range(0, 80, 2)]
+    rows = [(7, 40, i, i, bytes(own[i % 3]), sample[i]) for i in range(40)]
+    buckets = spark.createDataFrame(rows, "band long, n long, id long, component long, bytes binary, sample binary")
+    got = near_copies._cross_pairs(buckets, 0.9, 75, block=8)
+    # Sets that are 2 (j - i) apart agree on 75 percent up to a distance of 14.
+    assert {(min(r), max(r)) for r in got.collect()} == {(i, j) for j in range(40) for i in range(j) if j - i in (3, 6)}
+
+
+def test_samples_rule_out_no_link():
+    rng = np.random.default_rng(8)
+    for size in (4, 60, 1500, 4000):
+        own = rng.choice(1 << 32, size, replace=False)
+        others = []
+        for changed in np.linspace(0, 0.4, 30):
+            new = int(size * changed)
+            others.append(np.concatenate((own[new:], rng.choice(1 << 32, new))))
+        share = np.array([len(np.intersect1d(own, x)) / len(np.union1d(own, x)) for x in others])
+        cut = [np.sort(x.astype(np.uint32))[:1024] for x in (own, *others)]
+        got = near_copies.may_link(cut[0], cut[1:], 75)
+        assert got[share >= 0.75].all()
+        assert not got[share < (0.75 if size < 1024 else 0.64)].any()
 
 
 def test_components_of_a_long_path_and_a_star(spark):

@@ -110,16 +110,15 @@ def _likely(pairs: DataFrame, bytes_of: DataFrame, cut: float) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "bytes_a", "bytes_b").mapInArrow(run, "a bigint, b bigint")
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, percent: int, text: str, id: str, together: int = 1000) -> DataFrame:
+def confirm(pairs: DataFrame, texts: DataFrame, percent: int, together: int = 1000) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets of shingles agree: 100 times the
-    intersection is at least ``percent`` times the union. The text of ``b``
-    is sent once for every ``together`` of its partners, so a text with very many
-    of them is spread over tasks."""
+    intersection is at least ``percent`` times the union. ``texts`` has ``id``
+    and ``text``. The text of ``b`` is sent once for every ``together`` of its
+    partners, so a text with very many of them is spread over tasks."""
     parts = pairs.groupBy("b").agg(F.ceil(F.count("*") / together).alias("parts"))
     dealt = pairs.join(parts, "b").select("a", "b", F.pmod(F.xxhash64("a"), F.col("parts")).alias("part"))
-    texts = docs.select(F.col(id).cast("long").alias("_id"), F.col(text).alias("text"))
-    wanted = dealt.select(F.lit(None).cast("long").alias("a"), "b", "part", F.col("b").alias("_id")).distinct().unionByName(dealt.withColumn("_id", F.col("a")))
-    rows = wanted.join(texts, "_id").select("b", "part", "a", "text").repartition("b", "part").sortWithinPartitions("b", "part", F.asc_nulls_first("a"))
+    wanted = dealt.select(F.lit(None).cast("long").alias("a"), "b", "part", F.col("b").alias("id")).distinct().unionByName(dealt.withColumn("id", F.col("a")))
+    rows = wanted.join(texts, "id").select("b", "part", "a", "text").repartition("b", "part").sortWithinPartitions("b", "part", F.asc_nulls_first("a"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centre, own = None, np.zeros(0, np.uint64)
@@ -144,16 +143,17 @@ def confirm(pairs: DataFrame, docs: DataFrame, percent: int, text: str, id: str,
     return rows.mapInArrow(run, "a bigint, b bigint")
 
 
-def samples(docs: DataFrame, text: str, id: str, most: int = 1024) -> DataFrame:
-    """``id`` and ``sample``: the shingles of each text in order, cut to four
-    bytes each; of a text with more than ``most`` only the least ones."""
+def samples(texts: DataFrame, most: int = 1024) -> DataFrame:
+    """``id`` and ``sample`` of ``texts`` (``id``, ``text``): the shingles in
+    order, cut to four bytes each; of a text with more than ``most`` only the
+    least ones."""
 
     def sample(batch: pa.RecordBatch) -> pa.RecordBatch:
         key, first = shingles(batch.column(1))
         least = [np.sort(key[a:b] >> np.uint64(32))[:most].astype(np.uint32).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(least, pa.binary())], ["id", "sample"])
 
-    return ragged.map_blocks(docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")), "text", sample, "id bigint, sample binary")
+    return ragged.map_blocks(texts.select("id", "text"), "text", sample, "id bigint, sample binary")
 
 
 def may_link(own: np.ndarray, others: list[np.ndarray], percent: int, most: int = 1024) -> np.ndarray:
@@ -242,20 +242,22 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, text: str = "text", id:
     entries = classes.select("id", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     buckets = entries.join(shared, "band").checkpoint()
+    # Texts that share no bucket are compared with nothing; the others are looked up once.
+    texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).join(buckets.select("id").distinct(), "id", "left_semi").checkpoint()
     # A text that others were made from shares the most buckets with the most texts.
     central = buckets.groupBy("id").agg(F.sum("n").alias("weight"))
     leaders = buckets.join(central, "id").groupBy("band").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("b"))
     tried = buckets.join(leaders, "band").where("id <> b").select(F.col("id").alias("a"), "b").distinct().checkpoint()
-    links = confirm(_likely(tried, bytes_of, cut).checkpoint(), docs, percent, text, id).checkpoint()
+    links = confirm(_likely(tried, bytes_of, cut).checkpoint(), texts, percent).checkpoint()
     groups = connected_components(links)
 
     labelled = buckets.where("n > 2").join(groups, F.col("id") == F.col("node"), "left").select("band", "n", "id", F.coalesce("component", "id").alias("component"))
     split = labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("band")
     still = labelled.join(split, "band").join(bytes_of, "id").checkpoint()
-    sample = samples(docs.join(still.select(F.col("id").alias("_id")).distinct(), F.col(id) == F.col("_id"), "left_semi"), text, id).where("length(sample) > 0")
+    sample = samples(texts.join(still.select("id").distinct(), "id", "left_semi")).where("length(sample) > 0")
     rest = _cross_pairs(still.join(sample, "id"), cut, percent)
     known = tried.select("a", "b").unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    more = confirm(rest.join(known, ["a", "b"], "left_anti").checkpoint(), docs, percent, text, id).checkpoint()
+    more = confirm(rest.join(known, ["a", "b"], "left_anti").checkpoint(), texts, percent).checkpoint()
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 

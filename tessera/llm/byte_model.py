@@ -1,11 +1,11 @@
-"""Prediction by partial matching over the bytes of words.
-
-A word is predicted byte by byte, up to the space after it. The context of a
-byte is what precedes it in the word, at most ``order`` bytes with the space in
-front. A trie holds how often each byte followed each context. A byte that the
-longest context has not seen is announced by an escape, whose weight is the
-number of different bytes seen there, and looked for in the next shorter
-context, where the bytes already ruled out are excluded from the counts.
+"""Prediction by partial matching over the bytes of texts.
+
+A text is predicted byte by byte, up to its end. The context of a byte is the
+``order`` bytes before it, over spaces and into earlier words; before a text
+stand marks of an end. A trie holds how often each byte followed each context. A
+byte that the longest context has not seen is announced by an escape, whose
+weight is the number of different bytes seen there, and looked for in the next
+shorter context, where the bytes already ruled out are excluded from the counts.
 """
 
 from __future__ import annotations
@@ -68,34 +68,45 @@ def frames(data: np.ndarray, start: np.ndarray, end: np.ndarray, order: int) ->
     return gram[seen], before[seen], first[:-1] - np.arange(len(start))
 
 
+def text_grams(block: ragged.Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of the texts and the end of each: the number made of the
+    ``order`` bytes before it (at most six) and itself; and the offsets of the
+    texts among them."""
+    size = np.diff(block.offsets)
+    text = np.arange(len(size))
+    flat = np.full(int(size.sum()) + len(size) * (order + 1) + 8, END, np.uint8)
+    flat[np.arange(size.sum()) + np.repeat(text * (order + 1) + order, size)] = block.data[: int(size.sum())]
+    eight = np.ndarray((len(flat) - 7,), ">u8", flat, strides=(1,))
+    at = np.arange(int(size.sum()) + len(size)) + np.repeat(text * order, size + 1)
+    return (eight[at].astype(np.uint64) >> np.uint64(8 * (7 - order))).view(np.int64), block.offsets + np.arange(len(block.offsets))
+
+
 class ByteModel:
-    def __init__(self, before: np.ndarray, gram: np.ndarray, count: np.ndarray):
-        """From counts of grams with as much context as they have (``before``)."""
+    def __init__(self, before: np.ndarray, gram: np.ndarray, count: np.ndarray, order: int | None = None, low: ByteModel | None = None):
+        """From counts of grams with as much context as they have (``before``),
+        at most ``order``. ``low`` has the levels of short contexts, if those
+        were counted apart."""
         self.levels: list[Level] = []
         left = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for order in range(int(before.max(initial=0)), -1, -1):
+        longest = int(before.max(initial=0)) if order is None else order
+        for order in range(longest, len(low.levels) - 1 if low else -1, -1):
             own = before == order
             longer = left[0] & ((1 << 8 * (order + 1)) - 1), left[1]
             left = _sum_by(np.concatenate((gram[own], longer[0])), np.concatenate((count[own], longer[1])))
             context, at = np.unique(left[0] >> 8, return_inverse=True)
             total = np.bincount(at, left[1], len(context))
             self.levels.append(Level(*left, context, total, np.bincount(at, minlength=len(context)).astype(float), total))
-        for i, (level, below) in enumerate(zip(self.levels, self.levels[1:])):
+        own = len(self.levels)
+        self.levels += low.levels if low else []
+        for i, (level, below) in enumerate(zip(self.levels[:own], self.levels[1:])):
             order = len(self.levels) - 1 - i
             counts = below.count[_find(below.gram, level.gram & ((1 << 8 * order) - 1))]
             at = np.searchsorted(level.context, level.gram >> 8)
             self.levels[i] = level._replace(covered=np.bincount(at, counts, len(level.context)))
 
-    def score(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """The log10 probability of each word with the space after it."""
-        gram, before, first = frames(data, start, end, len(self.levels) - 1)
-        return np.add.reduceat(self._bytes(gram, before), first) if len(start) else np.zeros(0)
-
-    def end(self) -> float:
-        """The log10 probability that a text ends here."""
-        order = min(1, len(self.levels) - 1)
-        gram = np.array([0x20 << 8 | END if order else END])
-        return float(self._bytes(gram, np.array([order]))[0])
+    def score(self, gram: np.ndarray) -> np.ndarray:
+        """The log10 probability of the last byte of each gram of full length."""
+        return self._bytes(gram, np.full(len(gram), len(self.levels) - 1))
 
     def _bytes(self, gram: np.ndarray, before: np.ndarray) -> np.ndarray:
         out = np.zeros(len(gram))

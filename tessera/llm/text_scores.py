@@ -1,16 +1,17 @@
 """Score texts by a language model that is learned from the corpus.
 
 A text is a mixture: it is of one language, which is not known, and each
-language has a byte model of its own. Every distinct word of the corpus is
-counted and scored once by each of them. Documents meet
-the scores of their words by a join on the word's hash; the commonest words,
-a fixed number, are broadcast instead, which resolves most words where they are
-read and leaves no hot key to the join.
+language has a byte model of its own. Every distinct gram of the corpus, a byte
+with the bytes before it, is counted and scored once by each of them, in a table
+that grows with the corpus. Documents meet the scores of their grams and the
+counts of their words by a join on a hash; the commonest, a fixed number, are
+broadcast instead, which resolves most of them where they are read and leaves no
+hot key to the join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,65 +19,118 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import ragged
-from tessera.llm.byte_model import END, ByteModel, frames
+from tessera.llm.byte_model import ByteModel, text_grams
 from tessera.sources.tables import read_table
 
+#: Every byte of a block has a gram, which takes some ten numbers of eight bytes.
+BLOCK_BYTES = 2 << 20
+
 
 def held_out(id: str, parts: int, part: int) -> Column:
     """True where the CRC-32 of the id as text leaves ``part`` over ``parts``."""
     return F.coalesce(F.crc32(F.col(id).cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
-def word_counts(docs: DataFrame, classes: int) -> DataFrame:
-    """``word`` and its counts ``n0``, ``n1``, ... in the rows (``text``,
-    ``class``) of each class; words of rows with a null class are listed too."""
-    names = [f"n{k}" for k in range(classes)]
-
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        block = ragged.texts(batch.column(0), lower=True)
-        word = ragged.words(block)
-        kind, first = ragged.distinct(ragged.hashes(block.data, word.start, word.end))
-        own = np.repeat(batch.column(1).fill_null(-1).to_numpy(), np.diff(word.first))
-        n = [pa.array(np.bincount(kind[own == k], minlength=len(first))) for k in range(classes)]
-        return pa.RecordBatch.from_arrays([pa.array(ragged.strings(block.data, word.start[first], word.end[first]), pa.string()), *n], ["word", *names])
-
-    counted = ragged.map_blocks(docs.select("text", "class"), "text", count, "word string, " + ", ".join(f"{n} bigint" for n in names))
-    return counted.groupBy("word").agg(*[F.sum(n).alias(n) for n in names])
-
-
-def learn_bytes(words: DataFrame, texts: list[int], order: int, grams: int) -> list[ByteModel]:
-    """The byte model of each class from a table of word counts. They are sent
-    to every task, so their size is bounded: while there are more than
-    ``grams`` contexts with a next byte, the rarest give up their first byte
-    and count for the shorter context. No count is lost."""
-
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        block = ragged.texts(batch.column(0))
-        gram, before, first = frames(block.data, block.offsets[:-1], block.offsets[1:], order)
-        kind, at = ragged.distinct(gram * (order + 1) + before)
-        word = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(gram))))
-        n = np.concatenate([np.bincount(kind, c.to_numpy()[word], len(at)) for c in batch.columns[1:]]).astype(np.int64)
-        of, seen = np.repeat(np.arange(len(texts)), len(at)), n > 0
-        return pa.RecordBatch.from_arrays([pa.array(x[seen]) for x in (of, np.tile(before[at], len(texts)), np.tile(gram[at], len(texts)), n)], ["class", "before", "gram", "n"])
-
-    by = ["class", "before", "gram"]
-    counts = ragged.map_blocks(words, "word", cut, "class bigint, before bigint, gram bigint, n bigint", 1 << 20).groupBy(*by).agg(F.sum("n").alias("n")).checkpoint()
-    least = 2
-    while counts.count() > grams:
-        size = F.when(F.col("n") < least, F.greatest(F.col("before") - 1, F.lit(0))).otherwise(F.col("before"))
-        shorter = counts.withColumn("before", size).withColumn("gram", F.expr("gram & (shiftleft(1L, cast(8 * (before + 1) as int)) - 1)"))
-        counts = shorter.groupBy(*by).agg(F.sum("n").alias("n")).checkpoint()
-        least *= 2
-    # Columns, not row objects, reach the driver.
-    table = counts.sort("class").toArrow()
-    columns = [table.column(c).to_numpy() for c in (*by, "n")]
-    del table
-    models = []
-    for k, ends in enumerate(texts):
-        own = slice(*np.searchsorted(columns[0], (k, k + 1)))
-        before, gram, n = (c[own] for c in columns[1:])
-        models.append(ByteModel(np.append(before, min(order, 1)), np.append(gram, 0x20 << 8 | END if order else END), np.append(n, ends)))
-    return models
+def count_keys(docs: DataFrame, cut: Callable[[ragged.Texts], tuple[np.ndarray, np.ndarray]], most: int = 1 << 21) -> DataFrame:
+    """``class``, ``key`` and ``n``: how often each key occurs in the rows
+    (``text``, ``class``) of each class, a null one being -1. ``cut`` gives the
+    keys of lower-cased texts and their offsets. A task adds up to ``most``
+    counts before it hands them on."""
+
+    def merged(held: dict[int, list]) -> dict[int, list]:
+        out = {}
+        for k, parts in held.items():
+            key, at = np.unique(np.concatenate([x for x, _ in parts]), return_inverse=True)
+            out[k] = [(key, np.bincount(at, np.concatenate([n for _, n in parts]), len(key)).astype(np.int64))]
+        return out
+
+    def rows(held: dict[int, list]) -> Iterator[pa.RecordBatch]:
+        for k, [(key, n)] in held.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), k)), pa.array(key), pa.array(n)], ["class", "key", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list] = {}
+        for batch in batches:
+            for block in ragged.blocks(batch, "text", BLOCK_BYTES):
+                key, first = cut(ragged.texts(block.column(0), lower=True))
+                of = block.column(1).fill_null(-1).to_numpy()
+                own = np.repeat(of, np.diff(first))
+                for k in np.unique(of).tolist():
+                    held.setdefault(k, []).append(np.unique(key[own == k], return_counts=True))
+                if sum(len(x) for parts in held.values() for x, _ in parts) > most:
+                    held = merged(held)
+                    if sum(len(x) for [(x, _)] in held.values()) > most // 2:
+                        yield from rows(held)
+                        held = {}
+        yield from rows(merged(held))
+
+    counted = docs.select("text", "class").mapInArrow(run, "class bigint, key bigint, n bigint")
+    return counted.groupBy("class", "key").agg(F.sum("n").alias("n"))
+
+
+def word_keys(block: ragged.Texts) -> tuple[np.ndarray, np.ndarray]:
+    word = ragged.words(block)
+    return ragged.hashes(block.data, word.start, word.end).view(np.int64), word.first
+
+
+def score_grams(grams: DataFrame, classes: int, order: int) -> DataFrame:
+    """``hash``, ``times`` and ``log0``, ``log1``, ... of each gram: its count in
+    all rows and its log10 probability in each class. ``grams`` is a table of
+    ``count_keys``. Grams whose contexts end alike meet in one task, where the
+    trie of the long contexts is whole. Contexts of up to two bytes, whose number
+    is bounded by the alphabet, are counted apart and sent to every task."""
+    short = min(order, 2)
+    last = F.expr(f"key & {(1 << 8 * (short + 1)) - 1}L")
+    table = grams.where("class >= 0").groupBy("class", last.alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    of, gram, n = (table[c].to_numpy() for c in ("class", "gram", "n"))
+    low = grams.sparkSession.sparkContext.broadcast([ByteModel(np.full((of == k).sum(), short), gram[of == k], n[of == k], short) for k in range(classes)])
+    logs = [f"log{k}" for k in range(classes)]
+
+    def score(part: pa.Table) -> pa.RecordBatch:
+        of, gram, n = (part[c].to_numpy() for c in ("class", "key", "n"))
+        each, at = np.unique(gram, return_inverse=True)
+        own = [of == k for k in range(classes)]
+        models = [ByteModel(np.full(x.sum(), order), gram[x], n[x], order, m) for x, m in zip(own, low.value, strict=True)]
+        times = np.bincount(at, n, len(each)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(gram_keys(each)), pa.array(times), *[pa.array(m.score(each).astype(np.float32)) for m in models]], ["hash", "times", *logs])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) < 1 << 20:
+                continue
+            part = pa.Table.from_batches(held)
+            ending = part["ending"].to_numpy()
+            # The last group may go on in the next batch.
+            whole = int(np.searchsorted(ending, ending[-1]))
+            if whole:
+                yield score(part.slice(0, whole))
+                held = part.slice(whole).to_batches()
+        if held:
+            yield score(pa.Table.from_batches(held))
+
+    ending = F.expr(f"shiftright(key, 8) & {(1 << 8 * min(order, 3)) - 1}L")
+    met = grams.withColumn("ending", ending).repartition("ending").sortWithinPartitions("ending")
+    return met.mapInArrow(run, f"hash bigint, times bigint, {', '.join(f'{x} float' for x in logs)}")
+
+
+def gram_keys(gram: np.ndarray) -> np.ndarray:
+    """Hashes of grams, for one table with those of words."""
+    return ragged.mix(gram.view(np.uint64)).view(np.int64)
+
+
+def commonest(scored: DataFrame, most: int) -> pa.Table:
+    """The rows with the largest ``times``, up to ``most``. Rows are chosen by
+    steps of an eighth of a power of two, so that no task has to sort them all."""
+    step = F.floor(F.log2(F.col("times") + 1) * 8)
+    left, least = most, None
+    for x in sorted(scored.groupBy(step.alias("step")).count().collect(), reverse=True):
+        left -= x["count"]
+        if left < 0:
+            break
+        least = x.step
+    return scored.where(step >= least if least is not None else F.lit(False)).toArrow().sort_by("hash")
 
 
 def score_texts(
@@ -84,8 +138,7 @@ def score_texts(
     parts: int = 7,
     part: int = 2,
     order: int = 5,
-    grams: int = 2_000_000,
-    common: int = 1 << 17,
+    common: int = 1 << 20,
     classes: int = 8,
     text: str = "text",
     id: str = "doc_id",
@@ -94,10 +147,11 @@ def score_texts(
     """``id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
     ``base_score`` and ``score`` of every row.
 
-    Words are lower-cased (A-Z), and the end of a text counts as a token. The
+    Texts are lower-cased (A-Z), and the end of a text counts as a token. The
     model learns from all rows but those for which ``held_out(id, parts, part)``
     holds. ``base_score`` takes each token by itself with one added to its
-    count; ``score`` is the log10 probability of the mixture. The most frequent
+    count; ``score`` is the log10 probability of the mixture for all bytes of the
+    text and its end, each after the ``order`` bytes before it. The most frequent
     languages of the rows learned from have a model each, and all others,
     null included, share one when there are more than ``classes``. A null text is
     empty and has only its end; repeated rows are scored each."""
@@ -113,60 +167,54 @@ def score_texts(
         of_lang = F.when(F.col(lang).eqNullSafe(F.lit(name)), k).otherwise(of_lang)
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), learn.alias("learn"), F.when(learn, of_lang).cast("long").alias("class"))
 
-    counts = [f"n{k}" for k in range(len(texts))]
-    words = word_counts(rows, len(texts)).checkpoint()
-    n = sum((F.col(c) for c in counts), F.lit(0))
-    known = words.where(n > 0).agg(F.sum(n), F.count("*")).first()
+    words = count_keys(rows, word_keys).groupBy(F.col("key").alias("hash")).agg(F.sum(F.when(F.col("class") >= 0, F.col("n")).otherwise(0)).alias("n"), F.sum("n").alias("times")).checkpoint()
+    known = words.where("n > 0").agg(F.sum("n"), F.count("*")).first()
     total, kinds = (known[0] or 0) + sum(texts), known[1] + (sum(texts) > 0)
     base = float(np.log10(total + kinds + 1))
-    models = learn_bytes(words, texts, order, grams)
-    ends, share = np.array([m.end() for m in models]), np.log10(np.maximum(texts, 1) / max(sum(texts), 1))
-    model = spark.sparkContext.broadcast(models)
+    grams = count_keys(rows, lambda block: text_grams(block, order)).checkpoint()
+    share = np.log10(np.maximum(texts, 1) / max(sum(texts), 1))
     logs = [f"log{k}" for k in range(len(texts))]
-    log_types = ", ".join(f"{x} float" for x in logs)
-
-    def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        block = ragged.texts(batch.column(0))
-        start, end = block.offsets[:-1], block.offsets[1:]
-        hashed = ragged.hashes(block.data, start, end).view(np.int64)
-        own = [pa.array(m.score(block.data, start, end).astype(np.float32)) for m in model.value]
-        return pa.RecordBatch.from_arrays([pa.array(hashed), batch.column(1), *own], ["hash", "n", *logs])
-
-    scored = ragged.map_blocks(words.select("word", n.alias("n")), "word", score, f"hash bigint, n bigint, {log_types}", 1 << 20).checkpoint()
-    top = scored.orderBy(F.desc("n"), "hash").limit(common).toArrow().sort_by("hash")
+    # Words add nothing to the byte models, and grams nothing to the counts of words.
+    of_words = words.select("hash", "n", "times", *[F.lit(0).cast("float").alias(x) for x in logs])
+    of_grams = score_grams(grams, len(texts), order).select("hash", F.lit(0).cast("long").alias("n"), "times", *logs)
+    scored = of_words.unionByName(of_grams).checkpoint()
+    top = commonest(scored, common)
     shared = spark.sparkContext.broadcast((top["hash"].to_numpy(), top["n"].to_numpy(), np.stack([top[x].to_numpy() for x in logs], 1)))
     end_base = float(np.log10(sum(texts) + 1))
 
     def look_up(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, seen, known_logs = shared.value
         block = ragged.texts(batch.column(2), lower=True)
-        word = ragged.words(block)
-        n = np.diff(word.first)
-        kind, first = ragged.distinct(ragged.hashes(block.data, word.start, word.end).view(np.int64))
-        wanted = ragged.hashes(block.data, word.start[first], word.end[first]).view(np.int64)
+        (words, first_word), (grams, first_gram) = word_keys(block), text_grams(block, order)
+        n = np.diff(first_word)
+        keys = np.concatenate((words, gram_keys(grams)))
+        kind, first = ragged.distinct(keys)
+        wanted = keys[first]
         at = np.minimum(np.searchsorted(hashes, wanted), max(len(hashes) - 1, 0))
         hit = hashes[at] == wanted if len(hashes) else np.zeros(len(wanted), bool)
         c = np.where(hit, seen[at], 0) if len(hashes) else np.zeros(len(wanted))
         each = [np.where(hit, x[at], 0).astype(float) if len(hashes) else np.zeros(len(wanted)) for x in known_logs.T]
-        of = [ragged.sums(x[kind], word.first) for x in (((c > 0) & hit).astype(np.int64), np.where(hit, np.log10(c + 1), 0), *each)]
-        # Other words wait for the join, each once with its number in the text.
+        of = [ragged.sums(x[kind[: len(words)]], first_word) for x in ((c > 0).astype(np.int64), np.log10(c + 1))]
+        of += [ragged.sums(x[kind[len(words) :]], first_gram) for x in each]
+        # Others wait for the join, each once with its number in the text.
         rest = np.flatnonzero(~hit[kind])
-        key = np.repeat(np.arange(len(n)), n)[rest] * max(len(first), 1) + kind[rest]
+        text = np.concatenate([np.repeat(np.arange(len(n)), np.diff(x)) for x in (first_word, first_gram)])
+        key = text[rest] * max(len(first), 1) + kind[rest]
         pair, at = ragged.distinct(key)
-        order = np.argsort(key[at], kind="stable")
-        own, times = key[at][order], np.bincount(pair, minlength=len(at))[order]
+        by_text = np.argsort(key[at], kind="stable")
+        own, times = key[at][by_text], np.bincount(pair, minlength=len(at))[by_text]
         offsets = np.searchsorted(own // max(len(first), 1), np.arange(len(n) + 1)).astype(np.int32)
         lists = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(x)) for x in (wanted[own % max(len(first), 1)], times.astype(np.int64))]
         return pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(n + 1), pa.array(of[0] + (sum(texts) > 0)), pa.array(of[1] + end_base), *[pa.array(x + e) for x, e in zip(of[2:], ends)], *lists],
+            [batch.column(0), batch.column(1), pa.array(n + 1), pa.array(of[0] + (sum(texts) > 0)), pa.array(of[1] + end_base), *map(pa.array, of[2:]), *lists],
             ["id", "learn", "n_tokens", "n_known", "base", *logs, "hashes", "times"],
         )
 
     kind = docs.schema[id].dataType.simpleString()
     schema = f"id {kind}, learn boolean, n_tokens bigint, n_known bigint, base double, {', '.join(f'{x} double' for x in logs)}, hashes array<bigint>, times array<bigint>"
-    found = ragged.map_blocks(rows.select("id", "learn", "text"), "text", look_up, schema).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    found = ragged.map_blocks(rows.select("id", "learn", "text"), "text", look_up, schema, BLOCK_BYTES).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     own = ["id", "learn", "n_tokens", "n_known", "base", *logs]
-    # One entry per text carries its own columns, the others only a word.
+    # One entry per text carries its own columns, the others only a hash.
     head = F.array(F.struct(F.lit(None).cast("long").alias("hash"), F.lit(None).cast("long").alias("times"), F.struct(*own).alias("own")))
     tail = F.transform(F.arrays_zip("hashes", "times"), lambda x: F.struct(x["hashes"].alias("hash"), x["times"].alias("times"), F.lit(None).cast(found.select(F.struct(*own).alias("o")).schema["o"].dataType).alias("own")))
     entries = found.select("row", F.inline(F.concat(head, tail)))

@@ -237,16 +237,28 @@ def test_byte_model_is_a_distribution():
         assert 0.95 < total.sum() <= 1 + 1e-9
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    ordered = "one two three four five six seven eight nine ten"
+    rows = [(i, ordered, "xx") for i in range(40)] + [(100 + i, " ".join(ordered.split()[::-1]), "xx") for i in range(40)]
+    scores = {r.doc_id: r.score for r in text_scores.score_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string").where("doc_id < 100 or crc32(cast(string(doc_id) as binary)) % 7 = 2")).where("held_out").collect()}
+    known, turned = ([s for i, s in scores.items() if (i < 100) == k] for k in (True, False))
+    assert known and turned and min(known) > max(turned) + 5
+
+
 def test_scores_equal_brute_force_and_beat_single_words(docs, texts):
     tokens = {i: [*WORD.findall((t or "").translate(LOWER)), None] for i, t in texts.items()}
     out = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in texts}
     count = collections.Counter(w for i, own in tokens.items() if not out[i] for w in own)
     total, kinds = sum(count.values()), len(count)
-    for r in text_scores.score_texts(docs, common=20).collect():
+    rows = text_scores.score_texts(docs, common=20).collect()
+    whole = {r.doc_id: r.score for r in text_scores.score_texts(docs).collect()}
+    for r in rows:
         own = tokens[r.doc_id]
         assert tuple(r)[1:5] == (out[r.doc_id], len(own), sum(w in count for w in own), total)
         assert r.base_score == pytest.approx(sum(math.log10((count[w] + 1) / (total + kinds + 1)) for w in own))
-        assert r.score < 0
+        assert r.score < 0 and r.score == pytest.approx(whole[r.doc_id], rel=1e-5)
+    held = [r for r in rows if r.held_out]
+    assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
 def test_languages_of_held_out_documents(spark, data_root):

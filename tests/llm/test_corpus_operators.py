@@ -9,13 +9,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tessera.llm import exact_copies, languages, mixing, near_copies, packing, quality, text_scores, token_counts, token_files, url_rules
-from tessera.llm.byte_model import ByteModel, frames
+from tessera.llm import exact_copies, languages, mixing, near_copies, packing, quality, ragged, text_scores, token_counts, token_files, url_rules
+from tessera.llm.byte_model import ByteModel, frames, text_grams
 from tessera.llm.components import connected_components
 from tessera.llm.vocabulary import read_vocabulary
 from tessera.llm.wavelet import WaveletMatrix
@@ -237,6 +238,18 @@ def test_byte_model_is_a_distribution():
         assert 0.95 < total.sum() <= 1 + 1e-9
 
 
+def test_split_contexts_score_like_a_whole_trie(spark):
+    rows = [("the cat sat on the mat", 0), ("the mat sat", 0), ("zü  the\ncat", 1), (None, 1), ("the bat", None)]
+    cut = text_grams(ragged.texts(pa.array([t for t, _ in rows])), 5)
+    of = np.repeat([0, 0, 1, 1, -1], np.diff(cut[1]))
+    each = np.unique(cut[0])
+    grams = text_scores.count_keys(spark.createDataFrame(rows, "text string, class long"), lambda block: text_grams(block, 5))
+    got = {r.hash: tuple(r)[2:] for r in text_scores.score_grams(grams, 2, 5).collect()}
+    whole = [ByteModel(np.full((of == k).sum(), 5), cut[0][of == k], np.ones((of == k).sum(), np.int64)).score(each) for k in (0, 1)]
+    assert len(got) == len(each)
+    assert np.allclose([got[h] for h in text_scores.gram_keys(each).tolist()], np.stack(whole, 1), atol=1e-5)
+
+
 def test_scores_depend_on_the_order_of_words(spark):
     ordered = "one two three four five six seven eight nine ten"
     rows = [(i, ordered, "xx") for i in range(40)] + [(100 + i, " ".join(ordered.split()[::-1]), "xx") for i in range(40)]

@@ -159,7 +159,7 @@ def samples(texts: DataFrame, most: int = 1024) -> DataFrame:
 def may_link(own: np.ndarray, others: list[np.ndarray], percent: int, most: int = 1024) -> np.ndarray:
     """Whether each of the other samples can be of a text that agrees on
     ``percent`` with the text of ``own``. Whole sets decide it; where a sample is
-    cut, the share may fall short by four standard errors."""
+    cut, the share may fall short by five standard errors."""
     size = np.array([len(x) for x in others])
     first = np.concatenate(([0], np.cumsum(size)))
     theirs, of = np.concatenate(others), np.repeat(np.arange(len(others)), size)
@@ -170,7 +170,7 @@ def may_link(own: np.ndarray, others: list[np.ndarray], percent: int, most: int
     inside = theirs <= until[of]
     both = ragged.sums((inside & (own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs)).astype(np.int64), first)
     union = np.searchsorted(own, until, "right") + ragged.sums(inside.astype(np.int64), first) - both
-    slack = np.where((size == most) | (len(own) == most), 4 * np.sqrt(percent * (100 - percent) * union), 0)
+    slack = np.where((size == most) | (len(own) == most), 5 * np.sqrt(percent * (100 - percent) * union), 0)
     return 100 * both + slack >= percent * union
 
 
@@ -232,8 +232,9 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, text: str = "text", id:
     Words are compared with A-Z in lower case. Texts without words are linked
     with nothing, and so are rows with a null id, whose component is null.
     Rows that repeat an id are one document with the shingles of either. The
-    bands miss a pair at 75 percent about once in 200,000 times."""
-    cut = percent / 100 - 0.13  # over three standard errors of a signature
+    bands and the signature together miss a pair at 75 percent about once in
+    180,000 times."""
+    cut = percent / 100 - 0.2  # over five standard errors of a signature
     sketch = sketches(docs, text, id).checkpoint()
     own = ["n_shingles", "set_a", "set_b"]
     classes = sketch.where("n_shingles > 0 and id is not null").groupBy(*own).agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("bytes").alias("bytes")).checkpoint()

@@ -196,6 +196,13 @@ def test_near_copies_equal_brute_force(docs, texts):
     assert {r.doc_id: tuple(r)[1:] for r in near_copies.near_copy_groups(docs).collect()} == want
 
 
+def test_a_link_with_an_unlucky_signature_is_found(spark):
+    # 100 of 133 shingles agree, but only 60 percent of the signature.
+    words = [f"w820x{k}" for k in range(137)]
+    docs = spark.createDataFrame([(1, " ".join(words[:104])), (2, " ".join(words))], "doc_id long, text string")
+    assert {r.component_id for r in near_copies.near_copy_groups(docs).collect()} == {1}
+
+
 def test_every_pair_of_a_split_bucket_is_searched(spark):
     rng = np.random.default_rng(3)
     own = [rng.integers(0, 256, 128, np.uint8) for _ in range(3)]

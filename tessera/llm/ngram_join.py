@@ -15,6 +15,7 @@ group that is already connected are never compared.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -179,21 +180,57 @@ def join_similar(docs: DataFrame, percent: int = 85, size: int = 4, common: int
 
 
 def _among_common(docs: DataFrame, sets: DataFrame, searched: DataFrame, percent: int, size: int, text: str, id: str) -> DataFrame:
-    """Links between different groups of documents that consist of common
-    shingles. Each is looked up by its very first shingles, of which two that
-    agree share at least one but for one pair in many millions. Whole sets are
-    compared where they meet, so that pairs that are merely alike go nowhere."""
+    """Links that join different groups of documents made of common shingles.
+    Each is looked up by its very first shingles, of which two that agree share
+    at least one but for one pair in many millions. Whole sets are compared
+    where they meet, so that pairs that are merely alike go nowhere."""
     first = _of(sets, searched.select("id")).select("id", F.explode(F.slice("least", 1, LOOKED_UP)).alias("token")).join(searched, "id")
-    split = first.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("token")
-    first = first.join(split, "token").checkpoint()
+    met = first.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n")).where("x <> y")
+    first = first.join(met.select("token", "n"), "token").select("token", "n", "id", "component").checkpoint()
     whole = whole_sets(docs, first.select("id").distinct().checkpoint(), size, text, id)
-    one = first.join(whole, "id").select("token", F.struct("id", "component", "shingles").alias("x"))
-    x, y = F.col("x"), F.col("y")
-    n, m = F.size(x["shingles"]), F.size(y["shingles"])
-    pairs = one.join(one.withColumnRenamed("x", "y"), "token").where(
-        (x["id"] < y["id"]) & (x["component"] != y["component"]) & (100 * F.least(n, m) >= percent * F.greatest(n, m)) & _agree(n, m, F.size(F.array_intersect(x["shingles"], y["shingles"])), percent)
-    )
-    return pairs.select(x["id"].alias("a"), y["id"].alias("b")).distinct().checkpoint()
+    return compare_groups(first.join(whole, "id"), percent).distinct().checkpoint()
+
+
+def compare_groups(rows: DataFrame, percent: int, block: int = 1024) -> DataFrame:
+    """Links ``a``, ``b`` that join the components of each ``token``'s rows
+    (``n`` of them, with ``id``, ``component`` and ``shingles``) as far as its
+    sets agree. Many rows are dealt into parts, and every two parts are compared
+    in a group of their own."""
+    parts = F.ceil(F.col("n") / block).cast("int")
+    own = rows.withColumn("own", F.pmod(F.xxhash64("id"), parts).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    dealt = own.select("token", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "component", "shingles")
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, label = group["id"].to_numpy(), pd.factorize(group["component"].to_numpy())[0]
+        sets = group["shingles"].combine_chunks()
+        size = sets.value_lengths().to_numpy()
+        agree = 100 * (shared := _shared(sets.flatten().to_numpy(), size)) >= percent * (size[:, None] + size - shared)
+        links = []
+        for i in range(len(ids)):
+            near = np.flatnonzero(agree[i] & (label != label[i]))
+            for k in near[np.unique(label[near], return_index=True)[1]]:
+                links.append((ids[i], ids[k]))
+                label[label == label[k]] = label[i]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return dealt.groupBy("token", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+
+
+def _shared(shingles: np.ndarray, size: np.ndarray, together: int = 4096) -> np.ndarray:
+    """How many shingles every two sets share, by products of matrices that say
+    which set has which shingle."""
+    code, kinds = pd.factorize(shingles)
+    often = np.bincount(code, minlength=len(kinds)) > 1
+    of, column = np.repeat(np.arange(len(size)), size)[often[code]], (np.cumsum(often) - 1)[code[often[code]]]
+    order = np.argsort(column, kind="stable")
+    of, column = of[order], column[order]
+    shared = np.zeros((len(size), len(size)), np.float32)
+    for start in range(0, int(often.sum()), together):
+        at, to = np.searchsorted(column, (start, start + together))
+        has = np.zeros((len(size), together), np.float32)
+        has[of[at:to], column[at:to] - start] = 1
+        shared += has @ has.T
+    return shared
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,15 @@ class Aligner:
         self.size_b = np.array([*map(len, self.bytes_b)])
         self.space = self.second.piece_to_id("▁")
 
-    def words(self, words: list[str]) -> tuple:
+    def align(self, words: list[str], together: int = 50_000) -> tuple:
+        """What ``_align`` says of all words; only so many are held as Python
+        objects at once."""
+        parts = [self._align(words[i : i + together]) for i in range(0, max(len(words), 1), together)]
+        kept, n_a, n_b, count, texts, link, first = zip(*parts, strict=True)
+        n_links = np.concatenate([np.diff(x) for x in first])
+        return *map(np.concatenate, (kept, n_a, n_b, count)), [t for x in texts for t in x], np.concatenate(link), np.concatenate(([0], np.cumsum(n_links)))
+
+    def _align(self, words: list[str]) -> tuple:
         """For words that begin with a space: whether both tokenizers keep their
         bytes, the numbers of tokens, the groups as text, and the links."""
         a, first_a = self.first.encode(pa.array(words, pa.string()))
@@ -154,7 +162,7 @@ def align_tokens(docs: DataFrame, vocabulary: str, pieces: bytes, text: str = "t
         block = ragged.texts(pc.if_else(pc.equal(pc.binary_length(column), 0), "", pc.binary_join_element_wise(" ", column, "")))
         found = _spans(block)
         kind, first = ragged.distinct(ragged.hashes(block.data, found.start, found.end))
-        kept, n_a, n_b, n_groups, groups, link, first_link = aligner.words(ragged.strings(block.data, found.start[first], found.end[first]))
+        kept, n_a, n_b, n_groups, groups, link, first_link = aligner.align(ragged.strings(block.data, found.start[first], found.end[first]))
         good = ragged.sums((~kept[kind]).astype(np.int64), found.first) == 0
         numbers = [pa.array(ragged.sums(x[kind], found.first) * good) for x in (n_a, n_b, n_groups)]
         of_text, bounds = kind.tolist(), found.first.tolist()

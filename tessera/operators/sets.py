@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.ranking import top_k_per_group
+
 
 def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
     """Every row of both inputs, duplicates kept (columns matched by name)."""
@@ -122,3 +124,32 @@ def pair_overlap(
             (F.coalesce("_own", F.lit(0)) - F.coalesce("shared", F.lit(0))).cast("bigint").alias("only_a"),
         )
     )
+
+
+def shared_members(df: DataFrame, item: str, member: str, together: int = 256) -> DataFrame:
+    """``item``, ``other`` and ``shared`` (members of both) for every two items
+    with a common member, in both directions. ``df`` has no nulls or repeats.
+
+    Members with the same items are counted as one with a weight. The items of a
+    member with more than ``together`` are dealt into parts, so that its pairs
+    are made and summed up by many tasks."""
+    own = df.groupBy(F.col(member).alias("m")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(F.xxhash64(F.lit(seed), item).cast("decimal(38,0)")).alias(f"_set{seed}") for seed in (1, 2)]
+    )
+    alike = own.groupBy("n", "_set1", "_set2").agg(F.min("m").alias("m"), F.count(F.lit(1)).alias("weight")).where("n > 1")
+    held = df.join(alike.select("m", "n", "weight"), F.col(member) == F.col("m")).select("m", "weight", F.ceil(F.col("n") / together).cast("int").alias("parts"), F.col(item).alias("item"))
+    dealt = held.withColumn("part", F.pmod(F.xxhash64("item"), "parts").cast("int"))
+    every = held.select("m", F.col("item").alias("other"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    pairs = dealt.join(every, ["m", "part"]).where(F.col("item") != F.col("other"))
+    return pairs.groupBy("item", "other").agg(F.sum("weight").alias("shared"))
+
+
+def most_similar(df: DataFrame, item: str, member: str, k: int) -> DataFrame:
+    """Per item the ``k`` others with the greatest ``similarity``: members of
+    both over members of either. Ties go to the lesser name. Null items are
+    ignored and repeated rows count once."""
+    held = df.where(F.col(item).isNotNull()).select(item, member).distinct()
+    sizes = held.groupBy(F.col(item).alias("item")).agg(F.count(F.lit(1)).alias("n"))
+    pairs = shared_members(held, item, member).join(sizes, "item").join(sizes.select(F.col("item").alias("other"), F.col("n").alias("m")), "other")
+    rated = pairs.withColumn("similarity", F.col("shared") / (F.col("n") + F.col("m") - F.col("shared")))
+    return top_k_per_group(rated, ["item"], [F.desc("similarity"), F.asc("other")], k).select("item", "rank", "other", "shared", "similarity")

@@ -190,6 +190,17 @@ def org_top_contributors(spark: SparkSession, data_dir: str, k: int = 3) -> Data
     return ranked.select("org_id", F.col("rank").cast("int"), "login", "events")
 
 
+def contributor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many contributors are active that were first seen on a given
+    day. Each contributor is reduced to their set of days, most of it within
+    the tasks that read them, so a very active one weighs little."""
+    day = F.substring("created_at", 1, 10)
+    events = read_table(spark, data_dir, "activity_events").where(F.col("actor.id").isNotNull())
+    days = events.groupBy(F.col("actor.id").alias("id")).agg(F.collect_set(day).alias("days"))
+    active = days.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
+    return active.groupBy("first_day", "day").agg(F.count(F.lit(1)).alias("contributors"))
+
+
 # Reference SQL (DuckDB dialect) stating each query's result over the table
 # of the same name; the tests compare the Spark jobs with it.
 
@@ -261,3 +272,9 @@ SELECT org_id, CAST(rank AS INTEGER) AS rank, login, events FROM (
         FROM activity_events WHERE org IS NOT NULL GROUP BY 1, 2))
 WHERE rank <= 3
 """
+
+CONTRIBUTOR_RETENTION_SQL = """
+WITH e AS (SELECT DISTINCT actor.id AS id, created_at[1:10] AS day FROM activity_events WHERE actor.id IS NOT NULL),
+f AS (SELECT id, min(day) AS first_day FROM e GROUP BY id)
+SELECT first_day, day, count(*) AS contributors FROM e JOIN f USING (id) GROUP BY 1, 2
+"""

@@ -64,6 +64,12 @@ def cohort_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return sets.pair_overlap(attendance(spark, data_dir), "cohort_id", "user_id", "item")
 
 
+def similar_items(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Per item, the k others whose attendees overlap most with its own."""
+    similar = sets.most_similar(attendance(spark, data_dir), "item", "user_id", k)
+    return similar.select("item", F.col("rank").cast("int"), F.col("other").alias("similar_item"), F.col("shared").alias("shared_users"), "similarity")
+
+
 # Reference SQL (DuckDB dialect) stating each query's result for users 1 and
 # 2; the tests compare the Spark jobs with it.
 
@@ -111,3 +117,13 @@ FROM members a JOIN members b ON a.cohort_id = b.cohort_id AND a.user_id <> b.us
 LEFT JOIN shared s ON s.cohort_id = a.cohort_id AND s.user_a = a.user_id AND s.user_b = b.user_id
 LEFT JOIN own o ON o.cohort_id = a.cohort_id AND o.user_id = a.user_id
 """
+
+SIMILAR_ITEMS_SQL = """
+WITH held AS (SELECT DISTINCT item, user_id FROM attendance WHERE item IS NOT NULL),
+n AS (SELECT item, count(*) AS n FROM held GROUP BY item),
+p AS (SELECT a.item, b.item AS similar_item, count(*) AS shared_users
+      FROM held a JOIN held b ON a.user_id = b.user_id AND a.item <> b.item GROUP BY 1, 2)
+SELECT p.item, CAST(row_number() OVER (PARTITION BY p.item ORDER BY shared_users / (x.n + y.n - shared_users) DESC, similar_item) AS INTEGER) AS rank,
+       similar_item, shared_users, shared_users / (x.n + y.n - shared_users) AS similarity
+FROM p JOIN n x ON x.item = p.item JOIN n y ON y.item = similar_item QUALIFY rank <= 5
+"""

@@ -10,11 +10,12 @@ and filters on its outputs still prune the scan's columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import array_item, lenient_integral, namespace_of, split_whitespace
 from tessera.operators.ranking import top_k, top_k_per_group, with_position
+from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
 PARSED_COLUMNS = ["domain", "pageName", "viewCount", "size"]
@@ -156,6 +157,75 @@ def approx_view_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
     )
 
 
+TYPED_SCHEMA = "file_name string, line_no bigint, domain string, pageName string, viewCount int, size bigint"
+REJECTED_SCHEMA = "file_name string, line_no bigint, value string"
+
+
+def load_pageviews(lines: DataFrame, path: str) -> None:
+    """Write raw lines to two tables in one pass: complete ones, typed, to
+    ``<path>/state=loaded``, and the others, unchanged, to ``<path>/state=rejected``.
+
+    A line is complete if it has a domain, a page name and both numbers. Each
+    is parsed once, and a failed load leaves neither table. Read them with
+    ``loaded_pageviews`` and ``rejected_pageviews``."""
+    parsed = parse_pageviews(lines, keep=("file_name", "line_no", "value"))
+    complete = F.lit(True)
+    for c in ("domain", "pageName"):
+        complete &= F.coalesce(F.col(c) != "", F.lit(False))
+    complete &= F.col("viewCount").isNotNull() & F.col("size").isNotNull()
+    columns = [F.when(F.col("_complete"), F.col(c)).alias(c) for c in PARSED_COLUMNS]
+    rows = parsed.withColumn("_complete", complete).select(
+        "file_name", "line_no", *columns, F.when(~F.col("_complete"), F.col("value")).alias("value"),
+        F.when(F.col("_complete"), "loaded").otherwise("rejected").alias("state"),
+    )
+    rows.write.partitionBy("state").parquet(path)
+
+
+def _state(spark: SparkSession, path: str, state: str, schema: str) -> DataFrame:
+    """One of the two tables; a state that no line had has no folder yet."""
+    whole = spark.read.schema(f"{schema}, state string").parquet(path)
+    return whole.where(F.col("state") == state).drop("state")
+
+
+def loaded_pageviews(spark: SparkSession, path: str) -> DataFrame:
+    """The typed table of ``load_pageviews``."""
+    return _state(spark, path, "loaded", TYPED_SCHEMA)
+
+
+def rejected_pageviews(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine table of ``load_pageviews``."""
+    return _state(spark, path, "rejected", REJECTED_SCHEMA)
+
+
+def pageview_table_load(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Load the raw log into a typed and a quarantine table under ``path`` (a new
+    folder under the checkpoint directory unless given) and report, as read
+    back, how many lines of each file went where."""
+    path = path or scratch_path(spark, "pageviews")
+    load_pageviews(read_table(spark, data_dir, "pageview_lines"), path)
+    loaded = loaded_pageviews(spark, path).select("file_name", F.lit(1).alias("loaded"), F.col("viewCount").cast("bigint").alias("views"))
+    rejected = rejected_pageviews(spark, path).select("file_name", F.lit(0).alias("loaded"), F.lit(0).cast("bigint").alias("views"))
+    return loaded.unionByName(rejected).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("loaded").alias("loaded"), F.sum(1 - F.col("loaded")).alias("rejected"), F.sum("views").alias("views")
+    )
+
+
+def trending_pages(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Per hour of the dump, the k pages that gained most views against the hour
+    before, in which a page without lines had none. Pages are summed up per
+    hour within each task, and ranked there before the best meet."""
+    stamp = F.regexp_extract("file_name", r"^pageviews-([0-9]{8}-[0-9]{2})", 1)
+    hour = F.when(stamp != "", F.try_to_timestamp(F.concat(stamp, F.lit("+0000")), F.lit("yyyyMMdd-HHXX")))
+    rows = pageviews(spark, data_dir).withColumn("hour", hour).where(
+        F.col("hour").isNotNull() & F.col("domain").isNotNull() & F.col("pageName").isNotNull() & F.col("viewCount").isNotNull()
+    )
+    per_hour = rows.groupBy("hour", "domain", "pageName").agg(F.sum(F.col("viewCount").cast("bigint")).alias("views"))
+    before = Window.partitionBy("domain", "pageName").orderBy("hour")
+    follows = F.lag("hour").over(before) + F.expr("interval 1 hour") == F.col("hour")
+    gains = per_hour.withColumn("previous_views", F.when(follows, F.lag("views").over(before)).otherwise(F.lit(0).cast("bigint")))
+    gains = gains.withColumn("gain", F.col("views") - F.col("previous_views")).where("gain > 0")
+    ranked = top_k_per_group(gains, ["hour"], [F.desc("gain"), F.asc("domain"), F.asc("pageName")], k)
+    return ranked.select("hour", F.col("rank").cast("int"), "domain", "pageName", "views", "previous_views", "gain")
 
 
 def file_hour(file_name: str = "file_name"):
@@ -261,3 +331,22 @@ SELECT try_strptime(regexp_extract(file_name, '^pageviews-([0-9]{{8}}-[0-9]{{6}}
        domain, count(*) AS lines, CAST(coalesce(sum(viewCount), 0) AS BIGINT) AS views
 FROM ({PAGEVIEWS_PARSED_SQL}) GROUP BY 1, 2
 """
+
+PAGEVIEW_TABLE_LOAD_SQL = f"""
+WITH p AS (SELECT *, coalesce(domain <> '' AND pageName <> '' AND viewCount IS NOT NULL AND size IS NOT NULL, false) AS ok
+           FROM ({PAGEVIEWS_PARSE_SQL}))
+SELECT file_name, count(*) AS lines, count(*) FILTER (ok) AS loaded, count(*) FILTER (NOT ok) AS rejected,
+       CAST(coalesce(sum(viewCount) FILTER (ok), 0) AS BIGINT) AS views
+FROM p GROUP BY file_name
+"""
+
+TRENDING_PAGES_SQL = rf"""
+WITH t AS (
+  SELECT strptime(regexp_extract(file_name, '^pageviews-(\d{{8}}-\d{{2}})', 1), '%Y%m%d-%H') AS hour, domain, pageName, sum(viewCount) AS views
+  FROM ({PAGEVIEWS_PARSE_SQL}) WHERE domain IS NOT NULL AND pageName IS NOT NULL AND viewCount IS NOT NULL GROUP BY 1, 2, 3),
+g AS (SELECT t.*, coalesce(b.views, 0) AS previous_views, t.views - coalesce(b.views, 0) AS gain
+      FROM t LEFT JOIN t b ON b.hour = t.hour - INTERVAL 1 HOUR AND b.domain = t.domain AND b.pageName = t.pageName)
+SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY gain DESC, domain, pageName) AS INTEGER) AS rank,
+       domain, pageName, views, previous_views, gain
+FROM g WHERE gain > 0 QUALIFY rank <= 5
+"""

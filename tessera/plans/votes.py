@@ -23,6 +23,7 @@ from tessera.functions.json import (
 )
 from tessera.operators.lookup import bounded_broadcast, latest_per_key, strict_lookup
 from tessera.operators.ranking import top_k
+from tessera.operators.sequence import with_previous
 from tessera.session import scratch_path
 from tessera.sources.keyed import ORDER, KeyedTable
 from tessera.sources.tables import read_table
@@ -225,6 +226,35 @@ def hot_voters(spark: SparkSession, data_dir: str, topic: str = "votos", k: int
     return ranked.select(F.col("rank").cast("int"), "cpf", "votes")
 
 
+def party_switches(spark: SparkSession, data_dir: str, topic: str = "votos") -> DataFrame:
+    """How often voters on ``topic`` move from one party code to another, and
+    how many of them. Each vote is compared with the one before it of the same
+    voter; the votes of a very busy voter are compared in many tasks."""
+    msgs = read_table(spark, data_dir, "vote_messages").where(F.col("topic") == topic)
+    cast = message_votes(msgs).where(F.col("cpf").isNotNull() & F.col("sigla").isNotNull())
+    cast = cast.select("partition", "offset", "position", "cpf", "sigla").distinct()
+    compared = with_previous(cast, "cpf", ["offset", "partition", "position"], ["sigla"])
+    moved = compared.where(F.col("previous.sigla") != F.col("sigla"))
+    per_voter = moved.groupBy(F.col("previous.sigla").alias("from_sigla"), F.col("sigla").alias("to_sigla"), "cpf").agg(F.count(F.lit(1)).alias("n"))
+    return per_voter.groupBy("from_sigla", "to_sigla").agg(F.sum("n").alias("switches"), F.count(F.lit(1)).alias("voters"))
+
+
+def vote_changes(votes: DataFrame, table: KeyedTable, order: Column) -> DataFrame:
+    """The votes that add a voter to the keyed table or alter one, compared with
+    the vote just before them or, for a voter's first, with the table as it was
+    before it. ``votes`` has partition, offset, position and the voter columns;
+    ``order`` is the one it is upserted by. Null equals null."""
+    rows = with_previous(votes.select("partition", "offset", "position", *VOTER_COLUMNS), "cpf", ["offset", "partition", "position"], VOTER_VALUES)
+    known = table.as_before(votes.groupBy("cpf").agg(F.min(order).alias("limit")))
+    known = known.select(F.col("cpf").alias("_cpf"), F.struct(*VOTER_VALUES).alias("_known"))
+    compared = rows.join(known, rows["cpf"].eqNullSafe(known["_cpf"]), "left").withColumn("previous", F.coalesce("previous", "_known"))
+    same = F.lit(True)
+    for c in VOTER_VALUES:
+        same &= F.col(c).eqNullSafe(F.col(f"previous.{c}"))
+    change = F.when(F.col("previous").isNull(), "insert").when(~same, "update")
+    return compared.withColumn("change", change).where("change is not null").select("partition", "offset", "position", "cpf", "change", *VOTER_VALUES)
+
+
 def classify_messages(msgs: DataFrame, parties: DataFrame) -> DataFrame:
     """Status of each distinct message: 'empty', 'malformed', 'bad_type',
     'unknown_party' or 'ok' (first rule that applies), and its vote count.
@@ -344,6 +374,29 @@ UNION ALL
 SELECT cpf, genero, idade, partido FROM voters o WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.cpf = o.cpf)
 """
 
+PARTY_SWITCHES_SQL = f"""
+WITH s AS (SELECT cpf, sigla, lag(sigla) OVER (PARTITION BY cpf ORDER BY "offset", position) AS before
+           FROM ({MESSAGE_VOTES_SQL}) WHERE cpf IS NOT NULL AND sigla IS NOT NULL)
+SELECT before AS from_sigla, sigla AS to_sigla, count(*) AS switches, count(DISTINCT cpf) AS voters
+FROM s WHERE before <> sigla GROUP BY 1, 2
+"""
+
+#: The changes of a stream that reads the whole topic in its first micro-batch.
+VOTER_CHANGES_STREAM_SQL = f"""
+WITH v AS ({MESSAGE_VOTES_SQL}),
+names AS ({PARTY_LOOKUP_SQL}),
+every AS (
+  SELECT 1 AS rank, "partition", "offset", position, cpf, genero, coalesce(idade, 0) AS idade, partido FROM v JOIN names USING (sigla)
+  UNION ALL SELECT 0, NULL, NULL, NULL, cpf, genero, idade, partido FROM voters),
+compared AS (
+  SELECT *, row_number() OVER w AS n, lag(genero) OVER w AS g, lag(idade) OVER w AS i, lag(partido) OVER w AS p
+  FROM every WINDOW w AS (PARTITION BY cpf ORDER BY rank, "offset", position))
+SELECT "partition", "offset", CAST(position AS INTEGER) AS position, cpf, CASE WHEN n = 1 THEN 'insert' ELSE 'update' END AS change,
+       genero, idade, partido, CAST(0 AS BIGINT) AS batch_id
+FROM compared
+WHERE rank = 1 AND (n = 1 OR genero IS DISTINCT FROM g OR idade IS DISTINCT FROM i OR partido IS DISTINCT FROM p)
+"""
+
 HOT_VOTERS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY votes DESC, cpf) AS INTEGER) AS rank, cpf, votes FROM (
   SELECT cpf, count(*) AS votes FROM ({MESSAGE_VOTES_SQL}) WHERE cpf IS NOT NULL GROUP BY cpf)

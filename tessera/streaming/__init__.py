@@ -3,6 +3,7 @@ in a checkpoint under the session's checkpoint directory, writes every
 micro-batch to a keyed table, and returns the table's final state once the
 available input has been consumed."""
 
+from tessera.streaming.changes import voter_changes_stream
 from tessera.streaming.jobs import (
     activity_stream_login_counts,
     pageview_stream_domain_totals,
@@ -22,6 +23,7 @@ __all__ = [
     "pageview_stream_domain_totals",
     "stream_voter_changes",
     "streaming_line_search",
+    "voter_changes_stream",
     "votes_batch_then_stream",
     "votes_by_party_and_hour",
     "votes_per_hour",

@@ -180,7 +180,7 @@ class VoteStream:
         return self.table.spark.read.parquet(path).dropDuplicates(["topic", "partition", "offset"])
 
 
-def _stream_order(rank: int, with_position: bool = True) -> F.Column:
+def stream_order(rank: int, with_position: bool = True) -> F.Column:
     if not with_position:
         return F.struct(
             F.lit(rank).alias("rank"), F.lit(None).cast("bigint").alias("offset"), F.lit(None).cast("int").alias("position")
@@ -188,7 +188,7 @@ def _stream_order(rank: int, with_position: bool = True) -> F.Column:
     return F.struct(F.lit(rank).alias("rank"), F.col("offset").alias("offset"), F.col("position").alias("position"))
 
 
-def _pinned_parties(spark: SparkSession, parties: DataFrame, path: str) -> DataFrame:
+def pinned_parties(spark: SparkSession, parties: DataFrame, path: str) -> DataFrame:
     """One name per party as of the first start. The names are written to a new
     folder, and only then is that folder noted under ``path``; a start that
     failed before leaves nothing that a later one would read."""
@@ -233,11 +233,11 @@ def run_votes_stream(
     message stopping the stream; read them with ``VoteStream.quarantined``."""
     initial = None
     if voters is not None:
-        order = F.col(ORDER) if ORDER in voters.columns else _stream_order(0, with_position=False).alias(ORDER)
+        order = F.col(ORDER) if ORDER in voters.columns else stream_order(0, with_position=False).alias(ORDER)
         initial = voters.select(*votes.VOTER_COLUMNS, order)
     voters_table = votes.voters_table(spark, table_path or f"{path}/voters", initial)
     job = VoteStream(voters_table, OffsetStore(spark, f"{path}/offsets"), f"{path}/checkpoint", group, topic)
-    snapshot = _pinned_parties(spark, parties, path)
+    snapshot = pinned_parties(spark, parties, path)
     snapshot_is_small = fits_broadcast(snapshot)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -252,7 +252,7 @@ def run_votes_stream(
                 held.write.mode("errorifexists").parquet(f"{path}/quarantine/batch={batch_id}-{uuid.uuid4().hex[:8]}")
                 loadable = checked.where(F.col("status") == "ok")
             enriched = votes.enrich_votes(votes.message_votes(loadable, strict=True), snapshot, snapshot_is_small)
-            voters_table.upsert(enriched, _stream_order(1), f"batch-{batch_id}")
+            voters_table.upsert(enriched, stream_order(1), f"batch-{batch_id}")
             if also_append:
                 last = F.max(F.struct("offset", "position", *votes.VOTER_VALUES)).alias("v")
                 rows = enriched.groupBy("cpf").agg(last).select("cpf", *[f"v.{c}" for c in votes.VOTER_VALUES])

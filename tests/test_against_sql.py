@@ -11,6 +11,12 @@ from tessera.plans import activity, attendance, catalog, messages, pageviews, pe
 from tests.compare import assert_same
 
 CASES = [
+    (activity.contributor_retention, activity.CONTRIBUTOR_RETENTION_SQL),
+    (attendance.similar_items, attendance.SIMILAR_ITEMS_SQL),
+    (pageviews.pageview_table_load, pageviews.PAGEVIEW_TABLE_LOAD_SQL),
+    (pageviews.trending_pages, pageviews.TRENDING_PAGES_SQL),
+    (votes.party_switches, votes.PARTY_SWITCHES_SQL),
+    (streaming.voter_changes_stream, votes.VOTER_CHANGES_STREAM_SQL),
     (streaming.votes_batch_then_stream, votes.VOTES_BATCH_THEN_STREAM_SQL),
     (streaming.votes_stream_restart, votes.VOTES_STREAM_RESTART_SQL),
     (activity.actor_logins, activity.ACTOR_LOGINS_SQL),

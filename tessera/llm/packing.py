@@ -7,10 +7,12 @@ are whole packings. A child takes well-filled sequences of one parent, drops
 those of the other parent that share a document with them, and places the
 displaced documents where they fit best.
 
-The search runs on islands: documents are dealt into blocks of bounded size,
-several islands evolve a population for each block, and after every epoch the
-best packing of an island moves on to the next one. What stays in sequences
-with room to spare is dealt again over fewer blocks.
+The search starts from one best fit over all documents, which needs only the
+number of documents of each length. Its sequences are dealt into blocks of
+bounded size. Several islands evolve a population for each block, and after
+every epoch the best packing of an island moves on to the next one. No block
+gives up its part of the best fit for more sequences, so the whole never needs
+more than that.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import ragged
+from tessera.llm.manifest import numbered
 from tessera.llm.vocabulary import Encoder, read_vocabulary
 from tessera.sources.tables import read_table
 
@@ -87,6 +90,51 @@ def place_best(items: list[int], lengths: list[int], bins: Bins, capacity: int)
     return bins
 
 
+def best_fit_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, tuple[tuple[int, int], ...]]]:
+    """The best fit of all items, longest first, from the number of items of each
+    length: how many sequences hold which lengths how often. Sequences that are
+    filled alike are one entry, so the plan does not grow with the items."""
+    rooms: dict[int, list[tuple[int, tuple[tuple[int, int], ...]]]] = {}
+    for size in sorted(counts, reverse=True):
+        left = counts[size]
+        while left:
+            room = min((r for r in rooms if r >= size), default=capacity)
+            if rooms.get(room):
+                n, held = rooms[room].pop()
+                if not rooms[room]:
+                    del rooms[room]
+            else:
+                n, held = left, ()
+            # The one just added to has the least room, so each is filled up in turn.
+            times = room // size
+            full = min(n, left // times)
+            for some, each in ((full, times), (int(full < n and 0 < left - full * times < times), left - full * times)):
+                if some:
+                    rooms.setdefault(room - each * size, []).append((some, (*held, (size, each))))
+                    left, n = left - some * each, n - some
+            if n and held:
+                rooms.setdefault(room, []).append((n, held))
+    return [entry for entries in rooms.values() for entry in entries]
+
+
+def best_fit_all(items: DataFrame, capacity: int) -> DataFrame:
+    """``item``, ``length`` and ``sequence`` (numbered from 0) of one best fit over
+    all items. At most ``capacity`` counts reach the driver. Items of one length
+    are numbered, and the plan says which numbers go to which sequences."""
+    counts = {r["length"]: r["n"] for r in items.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    rows, taken, sequence = [], dict.fromkeys(counts, 0), 0
+    for n, held in best_fit_plan(counts, capacity):
+        for size, times in held:
+            rows.append((size, taken[size], taken[size] + n * times, times, sequence))
+            taken[size] += n * times
+        sequence += n
+    plan = items.sparkSession.createDataFrame(rows, "size long, since long, until long, times long, sequence long")
+    ranked = numbered(items.select(F.col("length").alias("tree"), "item"), ["item"]).drop("size")
+    own = (F.col("tree") == F.col("size")) & (F.col("place") >= F.col("since")) & (F.col("place") < F.col("until"))
+    placed = ranked.join(F.broadcast(plan), own)
+    return placed.select("item", F.col("tree").alias("length"), (F.col("sequence") + F.floor((F.col("place") - F.col("since")) / F.col("times"))).alias("sequence"))
+
+
 def cross(one: Bins, other: Bins, lengths: list[int], capacity: int, rng: random.Random) -> Bins:
     """A child with about half of the well-filled bins of ``other``. A few
     bins that could stay are dissolved too, so that the search goes on."""
@@ -109,17 +157,20 @@ def fitness(bins: Bins, lengths: list[int]) -> tuple[int, int]:
 
 
 def evolve(lengths: list[int], capacity: int, seeds: list[Bins], rng: random.Random, population: int = 4, generations: int = 12) -> Bins:
-    """The best packing found. It ends early when no packing can be smaller."""
+    """The best packing found. The search ends when no packing can be smaller, or
+    after ``generations`` in a row without a gain."""
     least = -(-sum(lengths) // capacity)
     people = [*seeds] or [place_best([*range(len(lengths))], lengths, [], capacity)]
     while len(people) < population and len(people[0]) > least:
         some = [i for i in range(len(lengths)) if rng.random() < 0.3]
         chosen = {*some}
         people.append(place_best([i for i in range(len(lengths)) if i not in chosen], lengths, place_best(some, lengths, [], capacity), capacity))
-    for _ in range(generations):
+    idle, fewest = 0, len(people[0])
+    while idle < generations:
         people.sort(key=lambda b: fitness(b, lengths), reverse=True)
         if len(people[0]) <= least:
             break
+        idle, fewest = (0, len(people[0])) if len(people[0]) < fewest else (idle + 1, fewest)
         one, other = rng.sample(people, 2)
         people[-1] = cross(one, other, lengths, capacity, rng)
     return max(people, key=lambda b: fitness(b, lengths))
@@ -134,10 +185,10 @@ def _numbered(bins: Bins, n: int) -> list[int]:
 
 
 def _grouped(of: list[int]) -> Bins:
-    bins: Bins = [[] for _ in range(max(of, default=-1) + 1)]
+    bins: dict[int, list[int]] = {}
     for i, b in enumerate(of):
-        bins[b].append(i)
-    return [b for b in bins if b]
+        bins.setdefault(b, []).append(i)
+    return [*bins.values()]
 
 
 def _search(capacity: int, epoch: int):
@@ -165,12 +216,13 @@ def pack_items(items: DataFrame, capacity: int = 1024, block_items: int = 4096,
     """``item``, ``sequence_id`` and ``offset`` for rows of ``item`` (unique)
     and ``length`` (1 to ``capacity``). A sequence's number is its least item.
     ``items`` is read several times and must give the same rows each time."""
-    count = items.count()
-    blocks = max(1, math.ceil(count / block_items))
-    dealt = items.groupBy(F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block")).agg(F.sort_array(F.collect_list(F.struct("length", "item")), asc=False).alias("own"))
+    blocks = max(1, math.ceil(items.count() / block_items))
+    fitted = best_fit_all(items, capacity)
+    own = F.struct("length", "item", F.floor(F.col("sequence") / blocks).cast("int").alias("best"))
+    dealt = fitted.groupBy((F.col("sequence") % blocks).alias("block")).agg(F.sort_array(F.collect_list(own), asc=False).alias("own"))
     state = dealt.select(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island"), F.col("own.item").alias("items"), F.col("own.length").alias("lengths"), F.lit(None).cast("array<int>").alias("best")
-    ).withColumn("guest", F.col("best"))
+        "block", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island"), F.col("own.item").alias("items"), F.col("own.length").alias("lengths"), F.col("own.best").alias("best")
+    ).withColumn("guest", F.lit(None).cast("array<int>"))
     for epoch in range(epochs):
         spread = state.repartition(max(1, min(blocks * islands, 4096)), "block", "island")
         state = spread.mapInArrow(_search(capacity, epoch), _STATE_SQL).checkpoint()
@@ -181,13 +233,7 @@ def pack_items(items: DataFrame, capacity: int = 1024, block_items: int = 4096,
     flat = best.select("block", F.explode(F.arrays_zip("b.items", "b.lengths", "b.best")).alias("x"))
     placed = flat.select("block", F.col("x.best").alias("bin"), F.col("x.items").alias("item"), F.col("x.lengths").alias("length"))
     # At most ``capacity`` documents share a sequence.
-    whole = placed.groupBy("block", "bin").agg(F.sort_array(F.collect_list(F.struct("item", "length"))).alias("own"), F.sum("length").alias("filled")).checkpoint()
-    if blocks > 1:
-        loose = whole.where(F.col("filled") < 0.98 * capacity)
-        again = loose.select(F.inline("own"))
-        if again.count() * 2 <= count:
-            done = _in_sequence(whole.where(F.col("filled") >= 0.98 * capacity))
-            return done.unionByName(pack_items(again, capacity, block_items, islands, epochs))
+    whole = placed.groupBy("block", "bin").agg(F.sort_array(F.collect_list(F.struct("item", "length"))).alias("own"))
     return _in_sequence(whole)
 
 

@@ -2,6 +2,7 @@
 trips and held-out accuracy, on small tables with odd rows."""
 
 import collections
+import itertools
 import math
 import os
 import random
@@ -96,12 +97,14 @@ def test_token_files_round_trip_and_search(spark, docs, texts, scratch):
 
 def test_packing_places_every_token_once(docs, texts):
     tokenizer = library("byte_bpe_50k.json")
-    size = {i: len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for i, t in texts.items()}
+    ids = {i: np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 2], "<u4") for i, t in texts.items()}
+    size = {i: len(own) for i, own in ids.items()}
     packed = packing.pack_documents(docs, read_vocabulary("byte_bpe_50k.json"), capacity=512).collect()
     sequences, pieces = collections.defaultdict(list), collections.defaultdict(list)
     for r in packed:
         sequences[r.sequence_id].append((r.offset, r.length))
         pieces[r.doc_id].append((r.piece, r.start, r.length))
+        assert r.ids_crc32 == zlib.crc32(ids[r.doc_id][r.start : r.start + r.length].tobytes())
     for own in sequences.values():
         end = 0
         for offset, length in sorted(own):
@@ -116,6 +119,32 @@ def test_packing_places_every_token_once(docs, texts):
     assert len(sequences) <= len(packing.place_best([*range(len(lengths))], lengths, [], 512))
 
 
+def test_packing_needs_no_more_sequences_than_one_best_fit(spark):
+    rng = random.Random(3)
+    for most in (1023, 120):  # any length, and one that a third of all pieces have
+        lengths = [1 if most < 1000 and i % 3 == 0 else rng.randint(1, most) for i in range(9000)]
+        items = spark.createDataFrame([*enumerate(lengths)], "item long, length long").repartition(4)
+        packed = packing.pack_items(items, block_items=1000).collect()
+        filled = collections.Counter()
+        for r in packed:
+            filled[r.sequence_id] += lengths[r.item]
+        assert sorted(r.item for r in packed) == [*range(9000)] and max(filled.values()) <= 1024
+        assert len(filled) <= len(packing.place_best([*range(9000)], lengths, [], 1024))
+
+
+def test_a_plan_from_counts_is_the_best_fit_of_all_items():
+    rng = random.Random(6)
+    for capacity in (10, 50, 1024) * 30:
+        lengths = [rng.randint(1, rng.choice((capacity, 1 + capacity // 8))) for _ in range(rng.randint(0, 300))]
+        plan = packing.best_fit_plan(collections.Counter(lengths), capacity)
+        held = collections.Counter()
+        for n, entry in plan:
+            assert n > 0 and sum(size * times for size, times in entry) <= capacity
+            held.update({size: n * times for size, times in entry})
+        assert held == collections.Counter(lengths)
+        assert sum(n for n, _ in plan) == len(packing.place_best([*range(len(lengths))], lengths, [], capacity))
+
+
 def test_islands_find_a_perfect_packing_that_best_fit_misses():
     lengths = [7, 6, 5, 5, 4, 3] * 4
     islands = [packing.evolve(lengths, 15, [], random.Random(seed), population=8, generations=300) for seed in range(4)]
@@ -170,6 +199,35 @@ def test_quality_agrees_with_labels(spark, data_root):
     assert right.get((1, False), 0) == 0 and right.get((0, True), 0) <= 0.1 * right[(0, False)]
 
 
+def made_up_shares(spark, rows):
+    shares = [(i, "g", [float(x) for x in row], [1e-6] * 6) for i, row in enumerate(rows)]
+    return spark.createDataFrame(shares, "id int, g string, shares array<double>, noise array<double>")
+
+
+def test_centres_equal_the_least_determinant_of_all_subsets(spark):
+    rng = np.random.default_rng(4)
+    rows = np.concatenate((rng.normal(0.5, 0.05, (11, 6)), rng.normal(2, 0.3, (3, 6))))
+    subsets = [[*own] for own in itertools.combinations(range(14), 11)]
+    best = min(subsets, key=lambda own: np.linalg.det(np.cov(rows[own].T)))
+    (found,) = quality.robust_centres(made_up_shares(spark, rows), ("g",)).collect()
+    assert np.allclose(found.centre, rows[best].mean(0))
+    assert np.allclose(np.reshape(found.covariance, (6, 6)), np.cov(rows[best].T, bias=True) / quality.CONSISTENCY)
+
+
+def test_the_covariance_of_a_group_rejects_what_each_share_allows(spark):
+    rng = np.random.default_rng(5)
+    rows = rng.normal(0.5, 0.05, (400, 6))
+    rows[:, 1] = rows[:, 0] + rng.normal(0, 0.004, 400)  # two shares that go together
+    rows[0, :2] = 0.6, 0.4  # each is two deviations off, in opposite directions
+    table = made_up_shares(spark, rows)
+    centres = quality.robust_centres(table, ("g",))
+    far = quality._with_centres(table, centres, ("g",)).select("id", quality._far().alias("far"), "covariance")
+    distance = {r.id: r.far for r in far.collect()}
+    alone = np.sqrt(np.diag(np.reshape(far.first().covariance, (6, 6))))
+    assert distance[0] > 5.8 and (abs(rows[0] - 0.5) / alone < 4).all()
+    assert sum(d > 5.8 for d in distance.values()) <= 3
+
+
 def shingle_groups(texts):
     sets = {}
     for i, text in texts.items():

@@ -3,9 +3,11 @@
 Every text is reduced to a few shares, such as that of symbols or of repeated
 words. For each language and source the minimum covariance determinant gives
 the centre and spread of the most regular documents, however odd the others
-are: starting from medians, each step keeps the share ``core`` of documents
-that lie closest and takes mean and covariance of those. A document further
-from the centre than ``limit`` is rejected.
+are: each step keeps the share ``core`` of documents that lie closest and takes
+mean and covariance of those. Of several starts the one that ends with the least
+determinant counts. To the covariance comes the chance error that the shares of
+a text of its length have, so a short text may differ more than a long one. A
+document further from the centre than ``limit`` is rejected.
 
 A step is one aggregation: documents are summed up by group and by distance
 class, and the closest classes that hold the core are combined. So a source
@@ -19,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tessera.llm import ragged
 from tessera.operators.lookup import bounded_broadcast
@@ -27,9 +30,12 @@ from tessera.sources.tables import read_table
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SHARES = ["letters_per_word", "symbols", "capitals", "digits", "marks", "repeats"]
-#: Smallest spread of each share that counts as one: differences below it are
-#: no sign of bad text, even where all other documents agree exactly.
-RESOLUTION = [0.1, 0.05, 0.08, 0.12, 0.06, 0.16]
+#: How many characters (for repeats: words) of a kind usually come together: a
+#: number has many digits, a repeated line many words. A share is as uncertain as
+#: that of a text so many times shorter whose characters come one by one.
+RUNS = [1, 2, 2, 16, 2, 32]
+#: Variance of the logarithm of a word's length.
+WORD_LENGTH = 0.35
 #: Variance that the closest three quarters of a normal sample keep in six dimensions.
 CONSISTENCY = 0.68
 
@@ -86,8 +92,8 @@ def text_counts(block: ragged.Texts) -> dict[str, np.ndarray]:
 
 
 def document_statistics(docs: DataFrame, text: str = "text", keys: tuple[str, ...] = ("doc_id", "lang", "source")) -> DataFrame:
-    """The counts of every whole text and ``shares``, its transformed
-    statistics. Null, empty and blank texts have counts of 0. The columns
+    """The counts of every whole text, ``shares``, its transformed statistics, and
+    ``noise``, the variance of their chance error. Null, empty and blank texts have counts of 0. The columns
     ``keys`` come with an underscore before their names."""
     at = keys.index(text) if text in keys else len(keys)
 
@@ -96,71 +102,85 @@ def document_statistics(docs: DataFrame, text: str = "text", keys: tuple[str, ..
         chars, n = np.maximum(c["word_chars"], 1), np.maximum(c["n_words"], 1)
         share = [np.log(chars / n)] + [np.arcsin(np.sqrt(np.minimum(c[k] / chars, 1))) for k in ("n_symbols", "capitals", "digits", "marks")]
         share.append(np.arcsin(np.sqrt(c["n_repeat_words"] / n)))
-        flat = pa.array(np.stack(share, 1).ravel())
-        shares = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * len(share)), flat)
-        return pa.RecordBatch.from_arrays([*batch.columns[: len(keys)], *[pa.array(c[k].astype(np.int64)) for k in COUNTS], shares], [*[f"_{k}" for k in keys], *COUNTS, "shares"])
+        # The arcsine of a share's root varies by 1 / (4 n), whatever the share is.
+        noise = np.stack([WORD_LENGTH / n, *[0.25 / chars] * 4, 0.25 / n], 1) * RUNS
+        each = pa.array(np.arange(len(n) + 1, dtype=np.int32) * len(share))
+        shares, noise = (pa.ListArray.from_arrays(each, pa.array(x.ravel())) for x in (np.stack(share, 1), noise))
+        return pa.RecordBatch.from_arrays([*batch.columns[: len(keys)], *[pa.array(c[k].astype(np.int64)) for k in COUNTS], shares, noise], [*[f"_{k}" for k in keys], *COUNTS, "shares", "noise"])
 
     kinds = ", ".join(f"`_{k}` {docs.schema[k].dataType.simpleString()}" for k in keys)
     rows = docs.select(*[docs[k].alias(f"_{k}") for k in dict.fromkeys((*keys, text))])
-    return ragged.map_blocks(rows, f"_{text}", count, f"{kinds}, {', '.join(f'{c} bigint' for c in COUNTS)}, shares array<double>")
+    return ragged.map_blocks(rows, f"_{text}", count, f"{kinds}, {', '.join(f'{c} bigint' for c in COUNTS)}, shares array<double>, noise array<double>")
 
 
-def _distance(shares: Column, centre: Column, inverse: Column) -> Column:
-    """Squared Mahalanobis distance; ``inverse`` is a matrix, row by row."""
-    p = len(SHARES)
-    off = [shares[i] - centre[i] for i in range(p)]
-    return sum((off[i] * off[j] * inverse[i * p + j] * (1 if i == j else 2) for i in range(p) for j in range(i, p)), F.lit(0.0))
-
-
-def _spread(covariance: np.ndarray) -> np.ndarray:
-    return np.linalg.inv(covariance + np.diag(np.square(RESOLUTION))).ravel()
+@F.pandas_udf(DoubleType())
+def _distance(shares: pd.Series, noise: pd.Series, centre: pd.Series, covariance: pd.Series) -> pd.Series:
+    """Mahalanobis distance of each row from its centre."""
+    if not len(shares):
+        return pd.Series(dtype=float)
+    off = np.stack(shares) - np.stack(centre)
+    spread = np.stack(covariance).reshape(-1, len(SHARES), len(SHARES)) + np.stack(noise)[:, :, None] * np.eye(len(SHARES))
+    return pd.Series(np.sqrt((off * np.linalg.solve(spread, off[..., None])[..., 0]).sum(1)))
 
 
 def robust_centres(stats: DataFrame, groups: tuple[str, ...], core: float = 0.75, steps: int = 4) -> DataFrame:
-    """``centre`` and ``inverse`` (of the covariance) of each group. ``stats``
-    has the group columns and ``shares``. A group of any size has a result: a
-    single document is its own centre, with the resolution as its spread."""
+    """``centre`` and ``covariance`` (row by row) of each group. ``stats`` has
+    the group columns, ``shares`` and ``noise``. A group of any size has a
+    result: a single document is its own centre, without a spread."""
     p = len(SHARES)
-    middle = stats.groupBy(*groups).agg(F.array(*[F.percentile_approx(F.col("shares")[i], 0.5) for i in range(p)]).alias("centre"))
-    first = _spread(np.zeros((p, p)))
-    centres = middle.withColumn("inverse", F.lit([float(x) for x in first]))
-    schema = ", ".join(f"`{g}` {stats.schema[g].dataType.simpleString()}" for g in groups) + ", centre array<double>, inverse array<double>"
+    schema = ", ".join(f"`{g}` {stats.schema[g].dataType.simpleString()}" for g in groups) + ", start int, centre array<double>, covariance array<double>, size double"
     pairs = [(i, j) for i in range(p) for j in range(i, p)]
 
-    def combine(classes: pd.DataFrame) -> pd.DataFrame:
-        classes = classes.sort_values("near")
-        n = classes["n"].to_numpy(float).cumsum()
-        last = int(np.searchsorted(n, core * n[-1]))
-        total = classes[[f"s{i}" for i in range(p)]].to_numpy()[: last + 1].sum(0) / n[last]
-        square = np.zeros((p, p))
-        for (i, j), x in zip(pairs, classes[[f"q{i}_{j}" for i, j in pairs]].to_numpy()[: last + 1].sum(0) / n[last], strict=True):
-            square[i, j] = square[j, i] = x - total[i] * total[j]
-        # The core of a normal sample spreads less than the sample.
-        row = classes.iloc[[0]][[*groups]].copy()
-        row["centre"], row["inverse"] = [total.tolist()], [_spread(square / CONSISTENCY).tolist()]
-        return row
-
+    def moments(rows: DataFrame, core: float) -> DataFrame:
+        """Mean and covariance of the closest rows of each group and start."""
+
+        def combine(classes: pd.DataFrame) -> pd.DataFrame:
+            classes = classes.sort_values("near")
+            n = classes["n"].to_numpy(float).cumsum()
+            last = min(int(np.searchsorted(n, core * n[-1])), len(n) - 1)
+            sums = classes.iloc[: last + 1].filter(regex="^[sqe][0-9]").sum() / n[last]
+            mean, square = sums[[f"s{i}" for i in range(p)]].to_numpy(), np.zeros((p, p))
+            for i, j in pairs:
+                square[i, j] = square[j, i] = sums[f"q{i}_{j}"] - mean[i] * mean[j]
+            # The core of a normal sample spreads less than the sample.
+            square = square / (CONSISTENCY if core < 1 else 1)
+            row = classes.iloc[[0]][[*groups, "start"]].copy()
+            size = np.linalg.slogdet(square + np.diag(sums[[f"e{i}" for i in range(p)]]))[1]
+            row["centre"], row["covariance"], row["size"] = [mean.tolist()], [square.ravel().tolist()], size
+            return row
+
+        x, e = F.col("shares"), F.col("noise")
+        sums = [F.sum(x[i]).alias(f"s{i}") for i in range(p)] + [F.sum(x[i] * x[j]).alias(f"q{i}_{j}") for i, j in pairs] + [F.sum(e[i]).alias(f"e{i}") for i in range(p)]
+        return rows.groupBy(*groups, "start", "near").agg(F.count("*").alias("n"), *sums).groupBy(*groups, "start").applyInPandas(combine, schema).checkpoint()
+
+    # One search starts from the medians, the other from mean and covariance of all.
+    middle = stats.groupBy(*groups).agg(F.lit(0).alias("start"), F.array(*[F.percentile_approx(F.col("shares")[i], 0.5) for i in range(p)]).alias("centre"))
+    middle = middle.withColumn("covariance", F.array_repeat(F.lit(0.0), p * p)).withColumn("size", F.lit(0.0))
+    centres = middle.unionByName(moments(stats.withColumn("start", F.lit(1)).withColumn("near", F.lit(0)), 1.0)).checkpoint()
     for _ in range(steps):
-        near = F.floor(F.log2(_distance(F.col("shares"), F.col("centre"), F.col("inverse")) + 1e-3) * 8)
-        moved = _with_centres(stats, centres, groups).withColumn("near", near)
-        x = F.col("shares")
-        classes = moved.groupBy(*groups, "near").agg(
-            F.count("*").alias("n"), *[F.sum(x[i]).alias(f"s{i}") for i in range(p)], *[F.sum(x[i] * x[j]).alias(f"q{i}_{j}") for i, j in pairs]
-        )
-        centres = classes.groupBy(*groups).applyInPandas(combine, schema).checkpoint()
-    return centres
+        far = _distance("shares", "noise", "centre", "covariance")
+        centres = moments(_with_centres(stats, centres, groups).withColumn("near", F.floor(F.log2(far * far + 1e-3) * 8)), core)
+    least = F.min_by(F.struct("centre", "covariance"), F.struct("size", "start")).alias("best")
+    return centres.groupBy(*groups).agg(least).select(*groups, "best.*").checkpoint()
 
 
 def _with_centres(stats: DataFrame, centres: DataFrame, groups: tuple[str, ...]) -> DataFrame:
-    """Every row with its group's centre; null where the group has none."""
-    own = centres.select(*[F.col(g).alias(f"_of_{g}") for g in groups], "centre", "inverse")
+    """Every row with its group's centre, or with each start's; null where the
+    group has none."""
+    own = bounded_broadcast(centres.select(*[F.col(g).alias(f"_of_{g}") for g in groups], *[c for c in centres.columns if c not in (*groups, "size")]))
     same = F.lit(True)
     for g in groups:
         same &= stats[g].eqNullSafe(own[f"_of_{g}"])
     return stats.join(own, same, "left").drop(*[f"_of_{g}" for g in groups])
 
 
-def judge_quality(docs: DataFrame, text: str = "text", id: str = "doc_id", lang: str = "lang", source: str = "source", limit: float = 5.0) -> DataFrame:
+def _far() -> Column:
+    """The distance from the centre; 0 for rows of a group without one."""
+    none = F.array_repeat(F.lit(0.0), len(SHARES) ** 2)
+    return _distance("shares", "noise", F.coalesce("centre", "shares"), F.coalesce("covariance", none))
+
+
+def judge_quality(docs: DataFrame, text: str = "text", id: str = "doc_id", lang: str = "lang", source: str = "source", limit: float = 5.8) -> DataFrame:
     """``id``, the counts, ``base_failed``, ``kept`` and ``distance`` of every row.
 
     ``base_failed`` is true for fewer than 50 words, so for null and empty
@@ -172,23 +192,22 @@ def judge_quality(docs: DataFrame, text: str = "text", id: str = "doc_id", lang:
     stats = document_statistics(docs, text, keys).withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).checkpoint()
     groups = (f"_{lang}", f"_{source}")
     centres = robust_centres(stats.where("not base_failed"), groups)
-    far = F.sqrt(_distance(F.col("shares"), F.col("centre"), F.col("inverse")))
-    return _with_centres(stats, centres, groups).select(
-        F.col(f"_{id}").alias(id), *COUNTS, "base_failed", (~F.col("base_failed") & (F.coalesce(far, F.lit(0.0)) <= limit)).alias("kept"), far.alias("distance"), *[F.col("shares")[i].alias(s) for i, s in enumerate(SHARES)]
+    far = F.col("distance")
+    return _with_centres(stats, centres, groups).withColumn("distance", _far()).select(
+        F.col(f"_{id}").alias(id), *COUNTS, "base_failed", (~F.col("base_failed") & (far <= limit)).alias("kept"), far, *[F.col("shares")[i].alias(s) for i, s in enumerate(SHARES)]
     )
 
 
-def keep_quality(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", limit: float = 5.0) -> DataFrame:
+def keep_quality(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", limit: float = 5.8) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, with all their
     columns. Statistics are taken once to find the centres and once more to
     judge each row where it is read, so no text is shuffled."""
     groups = (f"_{lang}", f"_{source}")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    stats = document_statistics(docs, text, (lang, source)).where(~failed).select(*groups, "shares").checkpoint()
+    stats = document_statistics(docs, text, (lang, source)).where(~failed).select(*groups, "shares", "noise").checkpoint()
     centres = robust_centres(stats, groups)
     rows = document_statistics(docs, text, tuple(docs.columns)).where(~failed)
-    near = F.sqrt(_distance(F.col("shares"), F.col("centre"), F.col("inverse"))) <= limit
-    return _with_centres(rows, bounded_broadcast(centres), groups).where(near).select(*[F.col(f"_{c}").alias(c) for c in docs.columns])
+    return _with_centres(rows, centres, groups).where(_far() <= limit).select(*[F.col(f"_{c}").alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

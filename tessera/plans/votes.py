@@ -32,13 +32,16 @@ VOTER_KEYS = ["cpf"]
 VOTER_VALUES = ["genero", "idade", "partido"]
 VOTER_COLUMNS = VOTER_KEYS + VOTER_VALUES
 
-# Order of a document vote: file time, file name, place in the file. Rows
-# already in the table carry rank 0 and lose to any vote.
-DOCUMENT_ORDER = T.StructType(
+# Order of a vote, the same for all loads, so that they can share a table: the
+# rank of its load, then file time and name or message offset, then its place.
+# Rows already in the table carry rank 0 and lose to any vote; votes of files
+# have rank 1 and lose to those of messages, which have rank 2.
+VOTE_ORDER = T.StructType(
     [
         T.StructField("rank", T.IntegerType()),
         T.StructField("modified_at", T.TimestampType()),
         T.StructField("file_name", T.StringType()),
+        T.StructField("offset", T.LongType()),
         T.StructField("position", T.IntegerType()),
     ]
 )
@@ -132,6 +135,7 @@ def load_vote_documents(table: KeyedTable, docs: DataFrame, parties: DataFrame,
         F.lit(1).alias("rank"),
         F.col("modified_at").cast("timestamp").alias("modified_at"),
         "file_name",
+        F.lit(None).cast("bigint").alias("offset"),
         "position",
     )
     return table.upsert(votes, order, label)
@@ -140,7 +144,7 @@ def load_vote_documents(table: KeyedTable, docs: DataFrame, parties: DataFrame,
 def votes_batch_table(spark: SparkSession, data_dir: str) -> KeyedTable:
     """Load ``vote_documents`` into a voters table that starts from
     ``voters``, read in place; only the loaded changes are written."""
-    initial = initial_voters(read_table(spark, data_dir, "voters"), DOCUMENT_ORDER)
+    initial = initial_voters(read_table(spark, data_dir, "voters"), VOTE_ORDER)
     table = voters_table(spark, scratch_path(spark, "voters"), initial)
     load_vote_documents(table, read_table(spark, data_dir, "vote_documents"), read_table(spark, data_dir, "parties"))
     return table

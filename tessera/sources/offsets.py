@@ -16,7 +16,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from tessera.sources.keyed import read_if_written
 
 RANGE_FIELDS = ["partition", "from_offset", "until_offset"]
 
@@ -30,11 +31,9 @@ class OffsetStore:
         self._last_save: dict[tuple[str, str], str] = {}
 
     def log(self) -> DataFrame | None:
-        """Every save, in the offset-log layout; None before the first save."""
-        try:
-            return self.spark.read.parquet(f"{self.path}/saves")
-        except AnalysisException:
-            return None
+        """Every save, in the offset-log layout; None before the first save. A
+        store that cannot be read is an error, not an empty one."""
+        return read_if_written(self.spark, f"{self.path}/saves")
 
     def current(self, group: str, topic: str) -> DataFrame | None:
         """The current ranges of (group, topic) as rows of RANGE_FIELDS."""

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.operators.lookup import fits_broadcast
 from tessera.plans import votes
 from tessera.session import scratch_path
-from tessera.sources.keyed import ORDER, KeyedTable, read_if_written
+from tessera.sources.keyed import KeyedTable, read_if_written
 from tessera.sources.offsets import OffsetStore, batch_ranges
 from tessera.sources.tables import read_table, table_stream_glob
 from tessera.streaming.jobs import pinned_parties, start, stream_order
@@ -60,7 +60,7 @@ def run_voter_feed(
     ``voters``, and log every change. Each partition's offsets must rise from one
     micro-batch to the next, as a topic's do. Run again with the same arguments to
     resume. An invalid message stops the stream with an error."""
-    initial = voters.select(*votes.VOTER_COLUMNS, stream_order(0, with_position=False).alias(ORDER)) if voters is not None else None
+    initial = votes.initial_voters(voters, votes.VOTE_ORDER) if voters is not None else None
     table = votes.voters_table(spark, f"{path}/voters", initial)
     feed, offsets = VoterFeed(table, path), OffsetStore(spark, f"{path}/offsets")
     names = pinned_parties(spark, parties, path)
@@ -71,9 +71,9 @@ def run_voter_feed(
         try:
             new = votes.distinct_bodies(unread(batch, offsets, group, topic))
             cast = votes.enrich_votes(votes.message_votes(new), names, names_are_small)
-            changes = votes.vote_changes(cast, table, stream_order(1)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            changes = votes.vote_changes(cast, table, stream_order()).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             changes.write.mode("errorifexists").parquet(f"{path}/changes-log/batch={batch_id}-{uuid.uuid4().hex[:8]}")
-            table.upsert(cast, stream_order(1), f"batch-{batch_id}")
+            table.upsert(cast, stream_order(), f"batch-{batch_id}")
             offsets.save(group, topic, batch_ranges(batch), batch_id)
         finally:
             batch.unpersist()

@@ -180,12 +180,10 @@ class VoteStream:
         return self.table.spark.read.parquet(path).dropDuplicates(["topic", "partition", "offset"])
 
 
-def stream_order(rank: int, with_position: bool = True) -> F.Column:
-    if not with_position:
-        return F.struct(
-            F.lit(rank).alias("rank"), F.lit(None).cast("bigint").alias("offset"), F.lit(None).cast("int").alias("position")
-        )
-    return F.struct(F.lit(rank).alias("rank"), F.col("offset").alias("offset"), F.col("position").alias("position"))
+def stream_order() -> F.Column:
+    """The order of a message's vote (see ``votes.VOTE_ORDER``)."""
+    known = {"rank": F.lit(2), "offset": F.col("offset"), "position": F.col("position")}
+    return F.struct(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in votes.VOTE_ORDER])
 
 
 def pinned_parties(spark: SparkSession, parties: DataFrame, path: str) -> DataFrame:
@@ -222,7 +220,8 @@ def run_votes_stream(
     is the existing voters table, read in place as the starting state; it may
     be the result of another load, and every vote of the stream replaces it. An
     ``_order`` column that it has from an earlier stream is kept, so votes older
-    than its rows lose to them. ``table_path`` puts the voters table elsewhere.
+    than its rows lose to them. ``table_path`` is the voters table to load into,
+    such as one that vote files were loaded into before.
     ``also_append`` is a Spark format with its options: each micro-batch's
     voters are appended there too, for a store that replaces rows by key.
 
@@ -233,8 +232,7 @@ def run_votes_stream(
     message stopping the stream; read them with ``VoteStream.quarantined``."""
     initial = None
     if voters is not None:
-        order = F.col(ORDER) if ORDER in voters.columns else stream_order(0, with_position=False).alias(ORDER)
-        initial = voters.select(*votes.VOTER_COLUMNS, order)
+        initial = voters.select(*votes.VOTER_COLUMNS, ORDER) if ORDER in voters.columns else votes.initial_voters(voters, votes.VOTE_ORDER)
     voters_table = votes.voters_table(spark, table_path or f"{path}/voters", initial)
     job = VoteStream(voters_table, OffsetStore(spark, f"{path}/offsets"), f"{path}/checkpoint", group, topic)
     snapshot = pinned_parties(spark, parties, path)
@@ -252,7 +250,7 @@ def run_votes_stream(
                 held.write.mode("errorifexists").parquet(f"{path}/quarantine/batch={batch_id}-{uuid.uuid4().hex[:8]}")
                 loadable = checked.where(F.col("status") == "ok")
             enriched = votes.enrich_votes(votes.message_votes(loadable, strict=True), snapshot, snapshot_is_small)
-            voters_table.upsert(enriched, stream_order(1), f"batch-{batch_id}")
+            voters_table.upsert(enriched, stream_order(), f"batch-{batch_id}")
             if also_append:
                 last = F.max(F.struct("offset", "position", *votes.VOTER_VALUES)).alias("v")
                 rows = enriched.groupBy("cpf").agg(last).select("cpf", *[f"v.{c}" for c in votes.VOTER_VALUES])
@@ -269,17 +267,20 @@ def run_votes_stream(
     return job
 
 
-def _votes_stream_job(spark: SparkSession, data_dir: str, topic: str = "votos", quarantine: bool = False, voters: DataFrame | None = None, select: Callable[[DataFrame], DataFrame] | None = None) -> VoteStream:
+def _votes_stream_job(
+    spark: SparkSession, data_dir: str, topic: str = "votos", quarantine: bool = False, select: Callable[[DataFrame], DataFrame] | None = None, **target
+) -> VoteStream:
     schema = read_table(spark, data_dir, "vote_messages").schema
     msgs = message_stream(spark, topic, table_stream_glob(data_dir, "vote_messages"), format="parquet", schema=schema)
     return run_votes_stream(
         spark,
         select(msgs) if select else msgs,
         read_table(spark, data_dir, "parties"),
-        read_table(spark, data_dir, "voters") if voters is None else voters,
+        read_table(spark, data_dir, "voters"),
         scratch_path(spark, "votes-stream"),
         topic=topic,
         quarantine=quarantine,
+        **target,
     )
 
 
@@ -288,10 +289,15 @@ def votes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _votes_stream_job(spark, data_dir).table.read()
 
 
-def votes_batch_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def votes_batch_then_stream(spark: SparkSession, data_dir: str, store: tuple[str, dict[str, str]] | None = None) -> DataFrame:
     """The voters table after loading the vote files and then topic votos into
-    what that leaves: a vote of the stream replaces any vote of a file."""
-    return _votes_stream_job(spark, data_dir, voters=votes.votes_batch(spark, data_dir)).table.read()
+    it: a vote of the stream replaces any vote of a file. Both loads also append
+    their voters to ``store``, a Spark format with its options (Parquet files
+    under the checkpoint directory unless given)."""
+    store = store or ("parquet", {"path": scratch_path(spark, "voters-store")})
+    table = votes.votes_batch_table(spark, data_dir)
+    votes.append_voters(read_table(spark, data_dir, "vote_documents"), read_table(spark, data_dir, "parties"), *store)
+    return _votes_stream_job(spark, data_dir, table_path=table.path, also_append=store).table.read()
 
 
 def votes_stream_restart(spark: SparkSession, data_dir: str, group: str = "carga-votos", topic: str = "votos") -> DataFrame:

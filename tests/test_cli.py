@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from tessera import cli
 from tessera.plans import votes
 
@@ -47,3 +49,22 @@ def test_vote_commands(spark, scratch):
     args = ["votes-stream", "--parties", f"{scratch}/parties", "--state", f"{scratch}/state2", "--files", f"{scratch}/msgs2/*"]
     assert cli.main(args + ["--quarantine"]) == 0
     assert [r.status for r in spark.read.parquet(f"{scratch}/state2/quarantine").collect()] == ["unknown_party"]
+
+
+def test_both_vote_loads_share_a_table_and_a_store(spark, scratch):
+    # Made-up votes: the stream's vote of 1 replaces that of the file.
+    spark.createDataFrame([("P1", "One", 1), ("P2", "Two", 1)], "sigla string, partido string, updated_at int").write.parquet(f"{scratch}/parties")
+    write(f"{scratch}/docs/a.json", '[{"cpf": "1", "idade": 30, "sigla": "P1"}, {"cpf": "2", "sigla": "P1"}]')
+    spark.createDataFrame([("votos", 0, 1, None, '{"cpf": "1", "sigla": "P2"}', None)], cli.MESSAGE_FILE_SCHEMA).write.parquet(f"{scratch}/msgs/1")
+    shared = ["--parties", f"{scratch}/parties", "--voters-table", f"{scratch}/table", "--append-format", "json", "--append-option", f"path={scratch}/store"]
+    stream = ["votes-stream", "--state", f"{scratch}/state", "--files", f"{scratch}/msgs/*", *shared]
+    assert cli.main(["votes-batch", "--documents", f"{scratch}/docs", *shared]) == cli.main(stream) == 0
+    rows = sorted(tuple(r) for r in votes.voters_table(spark, f"{scratch}/table").read().collect())
+    assert rows == [("1", None, 0, "Two"), ("2", None, 0, "One")]
+    assert sorted((r.cpf, r.partido) for r in spark.read.json(f"{scratch}/store").collect()) == [("1", "One"), ("1", "Two"), ("2", "One")]
+
+
+def test_a_restart_from_stored_offsets_needs_the_partition_count(scratch):
+    args = ["votes-stream", "--parties", "p", "--state", scratch, "--kafka", "host:1", "--resume-from-store"]
+    with pytest.raises(SystemExit):
+        cli.main(args)

@@ -105,3 +105,15 @@ def test_table_scan_works_for_other_formats(spark, scratch):
     for fmt, path in (("json", f"{scratch}/j"), ("orc", f"{scratch}/o")):
         rows = files.table_key_scan(spark, fmt, ["n"], "nom_grpo", "g1", path=path).collect()
         assert [r.n for r in rows] == [1]
+
+
+def test_an_unreadable_offset_store_is_an_error(spark, scratch):
+    from tessera.sources.offsets import OffsetStore
+
+    store = OffsetStore(spark, f"{scratch}/offsets")
+    assert store.current("g", "t") is None
+    os.makedirs(f"{scratch}/offsets/saves")
+    with open(f"{scratch}/offsets/saves/part-0.parquet", "w") as file:
+        file.write("not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet|footer|read"):
+        store.current("g", "t")

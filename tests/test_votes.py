@@ -62,7 +62,7 @@ def test_batch_load_upserts_and_rerun_changes_nothing(spark, scratch):
         ],
     )
     table = votes.voters_table(spark, f"{scratch}/voters")
-    votes.seed_voters(table, existing_voters(spark), votes.DOCUMENT_ORDER)
+    votes.seed_voters(table, existing_voters(spark), votes.VOTE_ORDER)
     votes.load_vote_documents(table, docs, parties(spark))
     first = table_rows(table)
     assert first == [
@@ -83,7 +83,7 @@ def test_batch_load_failure_leaves_table_unchanged(spark, scratch, content):
     import datetime as dt
 
     table = votes.voters_table(spark, f"{scratch}/voters")
-    votes.seed_voters(table, existing_voters(spark), votes.DOCUMENT_ORDER)
+    votes.seed_voters(table, existing_voters(spark), votes.VOTE_ORDER)
     before = table_rows(table)
     docs = documents(spark, [("bad.json", dt.datetime(2026, 10, 1), content)])
     with pytest.raises(Exception):
@@ -178,7 +178,7 @@ def test_stream_with_crash_equals_batch_load(spark, sf001, scratch, monkeypatch)
     docs = spark.read.parquet(os.path.join(sf001, "vote_documents.parquet"))
     parties_t = spark.read.parquet(os.path.join(sf001, "parties.parquet"))
     voters_t = spark.read.parquet(os.path.join(sf001, "voters.parquet"))
-    batch = votes.voters_table(spark, f"{scratch}/batch", votes.initial_voters(voters_t, votes.DOCUMENT_ORDER))
+    batch = votes.voters_table(spark, f"{scratch}/batch", votes.initial_voters(voters_t, votes.VOTE_ORDER))
     votes.load_vote_documents(batch, docs, parties_t)
     # The same documents as messages of one partition, offsets in load order.
     ordered = docs.withColumn("offset", F.row_number().over(Window.orderBy("modified_at", "file_name")).cast("long"))
@@ -207,7 +207,7 @@ def test_a_failed_first_start_does_not_block_the_next(spark, scratch):
 
 
 def test_a_stream_continues_a_batch_load_and_another_store_gets_its_voters(spark, scratch):
-    batch = votes.voters_table(spark, f"{scratch}/batch", votes.initial_voters(existing_voters(spark), votes.DOCUMENT_ORDER))
+    batch = votes.voters_table(spark, f"{scratch}/batch", votes.initial_voters(existing_voters(spark), votes.VOTE_ORDER))
     docs = spark.createDataFrame([("f", None, '{"cpf": "00000000001", "idade": 3, "sigla": "P2"}')], "file_name string, modified_at timestamp, content string")
     votes.load_vote_documents(batch, docs, parties(spark))
     assert ("00000000001", None, 3, "Two") in table_rows(batch)

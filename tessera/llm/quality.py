@@ -91,6 +91,17 @@ def text_counts(block: ragged.Texts) -> dict[str, np.ndarray]:
     return out
 
 
+def measured(column: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """The counts of the texts, their transformed shares, and the variance of the
+    shares' chance error."""
+    c = text_counts(ragged.texts(column))
+    chars, n = np.maximum(c["word_chars"], 1), np.maximum(c["n_words"], 1)
+    share = [np.log(chars / n)] + [np.arcsin(np.sqrt(np.minimum(c[k] / chars, 1))) for k in ("n_symbols", "capitals", "digits", "marks")]
+    share.append(np.arcsin(np.sqrt(c["n_repeat_words"] / n)))
+    # The arcsine of a share's root varies by 1 / (4 n), whatever the share is.
+    return c, np.stack(share, 1), np.stack([WORD_LENGTH / n, *[0.25 / chars] * 4, 0.25 / n], 1) * RUNS
+
+
 def document_statistics(docs: DataFrame, text: str = "text", keys: tuple[str, ...] = ("doc_id", "lang", "source")) -> DataFrame:
     """The counts of every whole text, ``shares``, its transformed statistics, and
     ``noise``, the variance of their chance error. Null, empty and blank texts have counts of 0. The columns
@@ -98,14 +109,9 @@ def document_statistics(docs: DataFrame, text: str = "text", keys: tuple[str, ..
     at = keys.index(text) if text in keys else len(keys)
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        c = text_counts(ragged.texts(batch.column(at)))
-        chars, n = np.maximum(c["word_chars"], 1), np.maximum(c["n_words"], 1)
-        share = [np.log(chars / n)] + [np.arcsin(np.sqrt(np.minimum(c[k] / chars, 1))) for k in ("n_symbols", "capitals", "digits", "marks")]
-        share.append(np.arcsin(np.sqrt(c["n_repeat_words"] / n)))
-        # The arcsine of a share's root varies by 1 / (4 n), whatever the share is.
-        noise = np.stack([WORD_LENGTH / n, *[0.25 / chars] * 4, 0.25 / n], 1) * RUNS
-        each = pa.array(np.arange(len(n) + 1, dtype=np.int32) * len(share))
-        shares, noise = (pa.ListArray.from_arrays(each, pa.array(x.ravel())) for x in (np.stack(share, 1), noise))
+        c, *found = measured(batch.column(at))
+        each = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * len(SHARES))
+        shares, noise = (pa.ListArray.from_arrays(each, pa.array(x.ravel())) for x in found)
         return pa.RecordBatch.from_arrays([*batch.columns[: len(keys)], *[pa.array(c[k].astype(np.int64)) for k in COUNTS], shares, noise], [*[f"_{k}" for k in keys], *COUNTS, "shares", "noise"])
 
     kinds = ", ".join(f"`_{k}` {docs.schema[k].dataType.simpleString()}" for k in keys)
@@ -113,14 +119,16 @@ def document_statistics(docs: DataFrame, text: str = "text", keys: tuple[str, ..
     return ragged.map_blocks(rows, f"_{text}", count, f"{kinds}, {', '.join(f'{c} bigint' for c in COUNTS)}, shares array<double>, noise array<double>")
 
 
+def mahalanobis(shares: np.ndarray, noise: np.ndarray, centre: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+    """The distance of each row from its centre; covariances are row by row."""
+    off = shares - centre
+    spread = covariance.reshape(-1, len(SHARES), len(SHARES)) + noise[:, :, None] * np.eye(len(SHARES))
+    return np.sqrt((off * np.linalg.solve(spread, off[..., None])[..., 0]).sum(1))
+
+
 @F.pandas_udf(DoubleType())
 def _distance(shares: pd.Series, noise: pd.Series, centre: pd.Series, covariance: pd.Series) -> pd.Series:
-    """Mahalanobis distance of each row from its centre."""
-    if not len(shares):
-        return pd.Series(dtype=float)
-    off = np.stack(shares) - np.stack(centre)
-    spread = np.stack(covariance).reshape(-1, len(SHARES), len(SHARES)) + np.stack(noise)[:, :, None] * np.eye(len(SHARES))
-    return pd.Series(np.sqrt((off * np.linalg.solve(spread, off[..., None])[..., 0]).sum(1)))
+    return pd.Series(mahalanobis(*map(np.stack, (shares, noise, centre, covariance))) if len(shares) else [], dtype=float)
 
 
 def robust_centres(stats: DataFrame, groups: tuple[str, ...], core: float = 0.75, steps: int = 4) -> DataFrame:
@@ -206,8 +214,20 @@ def keep_quality(docs: DataFrame, text: str = "text", lang: str = "lang", source
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     stats = document_statistics(docs, text, (lang, source)).where(~failed).select(*groups, "shares", "noise").checkpoint()
     centres = robust_centres(stats, groups)
-    rows = document_statistics(docs, text, tuple(docs.columns)).where(~failed)
-    return _with_centres(rows, centres, groups).where(_far() <= limit).select(*[F.col(f"_{c}").alias(c) for c in docs.columns])
+    rows = _with_centres(docs.select(*[docs[c].alias(f"_{c}") for c in docs.columns]), centres, groups)
+    at, width = docs.columns.index(text), len(docs.columns)
+
+    def judge(batch: pa.RecordBatch) -> pa.RecordBatch:
+        c, shares, noise = measured(batch.column(at))
+        # Where every row fails the base rule, the group has no centre.
+        good = np.flatnonzero((c["n_words"] >= 50) & (100 * c["n_repeat_words"] <= 50 * c["n_words"]))
+        centre, covariance = (batch.column(width + i).take(pa.array(good)).flatten().to_numpy().reshape(len(good), -1) for i in (0, 1))
+        if len(good):
+            good = good[mahalanobis(shares[good], noise[good], centre, covariance) <= limit]
+        return pa.RecordBatch.from_arrays(batch.columns[:width], batch.schema.names[:width]).take(pa.array(good, pa.int64()))
+
+    schema = ", ".join(f"`_{c}` {docs.schema[c].dataType.simpleString()}" for c in docs.columns)
+    return ragged.map_blocks(rows, f"_{text}", judge, schema).select(*[F.col(f"_{c}").alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ it to the driver. ``strict_lookup`` enriches a fact table from such a
 dimension with a left join and fails the job on a missing or null key, instead
 of silently dropping (inner join) or multiplying (duplicate keys) rows.
 
+``value_as_of`` looks up the value that a key had at a given time.
+
 The dimension is broadcast only after its row count is checked against
 ``broadcast_limit``; a larger one goes through an ordinary shuffle join.
 """
@@ -13,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -75,3 +77,17 @@ def strict_lookup(
         F.raise_error(F.concat(F.lit(missing_message + ": "), F.coalesce(facts[key], F.lit("null")))),
     ).otherwise(F.col("_dim_value"))
     return joined.withColumn(value, checked).drop("_dim_key", "_dim_value", "_found")
+
+
+def value_as_of(facts: DataFrame, dim: DataFrame, key: str, time: str, value: str, since: str) -> DataFrame:
+    """Add the ``value`` that the ``key`` of each row had at its ``time``: the one
+    of the key's latest ``dim`` row whose ``since`` is not later. It is null where
+    the key is null or unknown, or its first value is later. Rows of ``dim`` that
+    agree in key and ``since`` are copies.
+
+    Each value gets the time at which the next one replaces it, so that a row of
+    ``facts`` meets one value at most and is neither sorted nor repeated."""
+    changes = dim.select(F.col(key).alias("_key"), F.col(since).alias("_since"), F.col(value).alias("_value")).dropDuplicates(["_key", "_since"])
+    spans = bounded_broadcast(changes.withColumn("_until", F.lead("_since").over(Window.partitionBy("_key").orderBy("_since"))))
+    held = (F.col(time) >= F.col("_since")) & (F.col("_until").isNull() | (F.col(time) < F.col("_until")))
+    return facts.join(spans, (F.col(key) == F.col("_key")) & held, "left").withColumn(value, F.col("_value")).drop("_key", "_since", "_until", "_value")

@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -153,3 +154,24 @@ def most_similar(df: DataFrame, item: str, member: str, k: int) -> DataFrame:
     pairs = shared_members(held, item, member).join(sizes, "item").join(sizes.select(F.col("item").alias("other"), F.col("n").alias("m")), "other")
     rated = pairs.withColumn("similarity", F.col("shared") / (F.col("n") + F.col("m") - F.col("shared")))
     return top_k_per_group(rated, ["item"], [F.desc("similarity"), F.asc("other")], k).select("item", "rank", "other", "shared", "similarity")
+
+
+def frequent_sets(df: DataFrame, item: str, member: str, percent: int, least: int = 2) -> DataFrame:
+    """``items`` (ascending), ``members`` and ``share`` of every set of items that
+    ``percent`` of all members, and at least ``least``, hold in full.
+
+    Members are all ids with a row, even with only null items. Items that too few
+    hold are left out before members are reduced to lists. Each of the others is
+    held by ``percent`` of the members, so there are at most 100 / ``percent``
+    times as many of them as a member holds on average, however large the table."""
+    people = df.select(member).distinct().count()
+    needed = max(least, -(-people * percent // 100))
+    held = df.where(F.col(item).isNotNull()).select(member, item).distinct()
+    common = held.groupBy(item).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= needed).select(item)
+    lists = held.join(common, item).groupBy(member).agg(F.collect_list(item).alias("items")).select("items").checkpoint()
+    listed = lists.count()
+    if listed < needed:
+        return df.sparkSession.createDataFrame([], f"items array<{df.schema[item].dataType.simpleString()}>, members bigint, share double")
+    # Half a member less than needed, so that rounding cannot ask for one more.
+    found = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / listed).fit(lists).freqItemsets
+    return found.select(F.array_sort("items").alias("items"), F.col("freq").alias("members"), (F.col("freq") / people).alias("share"))

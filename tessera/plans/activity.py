@@ -9,11 +9,12 @@ then by key, which spreads a hot key over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.operators.lookup import bounded_broadcast
+from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
 
@@ -201,6 +202,36 @@ def contributor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return active.groupBy("first_day", "day").agg(F.count(F.lit(1)).alias("contributors"))
 
 
+def daily_logins(df: DataFrame, precision: int = 14) -> DataFrame:
+    """``day`` and ``logins``, a sketch of the day's distinct logins that can be
+    merged with those of other days. It takes at most 2 to ``precision`` bytes,
+    however many logins there are; 14 gives a standard error of 0.8 percent."""
+    return df.groupBy(F.substring("created_at", 1, 10).alias("day")).agg(F.hll_sketch_agg(_login(), F.lit(precision)).alias("logins"))
+
+
+def logins_between(summaries: DataFrame, first: str, last: str) -> DataFrame:
+    """``estimate``: about how many logins were active from day ``first`` to
+    ``last``, from the summaries of ``daily_logins`` alone. A day may have
+    several, one from each load."""
+    merged = summaries.where(F.col("day").between(first, last)).agg(F.hll_union_agg("logins").alias("all"))
+    return merged.select(F.coalesce(F.hll_sketch_estimate("all"), F.lit(0)).cast("bigint").alias("estimate"))
+
+
+def logins_by_range(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """About how many distinct logins were active in every range of days. The
+    summary of each day is written to ``table`` (a new folder under the checkpoint
+    directory unless given); ranges are answered from there, each from the sketch
+    of the one that is a day shorter."""
+    path = table or scratch_path(spark, "daily-logins")
+    daily_logins(events(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    summaries = spark.read.parquet(path)
+    days = summaries.agg(F.collect_set("day").alias("days"))  # one short text per day
+    starts = summaries.join(F.broadcast(days)).select("day", "logins", F.explode(F.filter("days", lambda d: d <= F.col("day"))).alias("from_day"))
+    so_far = Window.partitionBy("from_day").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = starts.withColumn("all", F.hll_union_agg("logins").over(so_far))
+    return merged.select("from_day", F.col("day").alias("to_day"), F.hll_sketch_estimate("all").alias("estimate"))
+
+
 # Reference SQL (DuckDB dialect) stating each query's result over the table
 # of the same name; the tests compare the Spark jobs with it.
 
@@ -278,3 +309,19 @@ WITH e AS (SELECT DISTINCT actor.id AS id, created_at[1:10] AS day FROM activity
 f AS (SELECT id, min(day) AS first_day FROM e GROUP BY id)
 SELECT first_day, day, count(*) AS contributors FROM e JOIN f USING (id) GROUP BY 1, 2
 """
+
+#: The exact numbers that ``logins_by_range`` estimates.
+LOGINS_BY_RANGE_SQL = """
+WITH e AS (SELECT DISTINCT created_at[1:10] AS day, actor.login AS login FROM activity_events),
+d AS (SELECT DISTINCT day FROM e)
+SELECT a.day AS from_day, b.day AS to_day, count(DISTINCT login) AS logins
+FROM d a JOIN d b ON a.day <= b.day JOIN e ON e.day BETWEEN a.day AND b.day GROUP BY 1, 2
+"""
+
+CONTRIBUTOR_SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT actor.id AS actor_id, id, TRY_CAST(created_at AS TIMESTAMPTZ) AS t FROM activity_events WHERE actor.id IS NOT NULL),
+s AS (SELECT *, CASE WHEN t - lag(t) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new
+      FROM e WHERE t IS NOT NULL WINDOW w AS (PARTITION BY actor_id ORDER BY t, id)),
+g AS (SELECT *, sum(new) OVER (PARTITION BY actor_id ORDER BY t, id) AS n FROM s)
+SELECT actor_id, min(t) AS session_start, max(t) AS session_end, count(*) AS events FROM g GROUP BY actor_id, n
+"""

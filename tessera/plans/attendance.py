@@ -70,6 +70,13 @@ def similar_items(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return similar.select("item", F.col("rank").cast("int"), F.col("other").alias("similar_item"), F.col("shared").alias("shared_users"), "similarity")
 
 
+def item_bundles(spark: SparkSession, data_dir: str, percent: int = 5) -> DataFrame:
+    """Sets of three or more items that at least ``percent`` of all users, and no
+    fewer than two, attended in full."""
+    bundles = sets.frequent_sets(attendance(spark, data_dir), "item", "user_id", percent)
+    return bundles.where(F.size("items") >= 3).select("items", F.col("members").alias("users"), "share")
+
+
 # Reference SQL (DuckDB dialect) stating each query's result for users 1 and
 # 2; the tests compare the Spark jobs with it.
 

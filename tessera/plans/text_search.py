@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import contains_literal, split_whitespace
+from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
 WORD = "diamond"
@@ -87,6 +88,29 @@ def diamond_lines_per_file(spark: SparkSession, data_dir: str, word: str = WORD)
     return file_matches(lines(spark, data_dir), word)
 
 
+def word_index(lines_df: DataFrame) -> DataFrame:
+    """Per word and file: its occurrences and the numbers of the lines that have
+    it, in ascending order. Words are those of ``word_counts``."""
+    words = lines_df.select("file_name", "line_no", F.explode(split_whitespace("value")).alias("word")).where(F.col("word") != "")
+    per_line = words.groupBy("word", "file_name", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    return per_line.groupBy("word", "file_name").agg(F.sum("n").alias("occurrences"), F.sort_array(F.collect_list("line_no")).alias("lines"))
+
+
+def indexed_lines(index: DataFrame, part: str) -> DataFrame:
+    """``file_name`` and ``line_no`` of every line with a word that contains
+    ``part``, each once, from a ``word_index`` alone."""
+    return index.where(contains_literal("word", part)).select("file_name", F.explode("lines").alias("line_no")).distinct()
+
+
+def text_search_index(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The word index of all text files, written to ``table`` (a new folder under
+    the checkpoint directory unless given) for ``indexed_lines`` to search."""
+    path = table or scratch_path(spark, "word-index")
+    # Sorted files let a search for one word skip most of them.
+    word_index(lines(spark, data_dir)).sortWithinPartitions("word", "file_name").write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 # Reference SQL (DuckDB dialect) stating each query's result; the tests
 # compare the Spark jobs with it.
 
@@ -114,3 +138,9 @@ FROM text_lines GROUP BY file_name
 """
 
 STREAMING_LINE_SEARCH_SQL = DIAMOND_LINES_PER_FILE_SQL
+
+TEXT_SEARCH_INDEX_SQL = r"""
+SELECT word, file_name, count(*) AS occurrences, list_sort(list(DISTINCT line_no)) AS lines FROM (
+  SELECT file_name, line_no, unnest(regexp_split_to_array(value, '[ \t\n\v\f\r]+')) AS word FROM text_lines)
+WHERE word <> '' GROUP BY word, file_name
+"""

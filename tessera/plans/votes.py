@@ -10,7 +10,7 @@ read (``KeyedTable``), so a rerun or a replayed batch changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,7 @@ from tessera.functions.json import (
     parse_records,
     text_records,
 )
-from tessera.operators.lookup import bounded_broadcast, latest_per_key, strict_lookup
+from tessera.operators.lookup import bounded_broadcast, latest_per_key, strict_lookup, value_as_of
 from tessera.operators.ranking import top_k
 from tessera.operators.sequence import with_previous
 from tessera.session import scratch_path
@@ -243,6 +243,56 @@ def party_switches(spark: SparkSession, data_dir: str, topic: str = "votos") ->
     return per_voter.groupBy("from_sigla", "to_sigla").agg(F.sum("n").alias("switches"), F.count(F.lit(1)).alias("voters"))
 
 
+def votes_party_as_of(spark: SparkSession, data_dir: str, topic: str = "votos") -> DataFrame:
+    """Every vote on ``topic`` with the name that its party had when the vote was
+    cast, whenever its message arrived. A party without a name by then is null."""
+    msgs = read_table(spark, data_dir, "vote_messages").where(F.col("topic") == topic)
+    cast = message_votes(msgs, keep=("produced_at",)).select("partition", "offset", "position", "cpf", "sigla", "produced_at").distinct()
+    return value_as_of(cast, read_table(spark, data_dir, "party_names"), "sigla", "produced_at", "partido", "valid_from")
+
+
+def party_standings(spark: SparkSession, data_dir: str, topic: str = "votos") -> DataFrame:
+    """Voters of each party code at the end of every hour with a vote, where a
+    voter counts for their latest vote until then.
+
+    Votes are first reduced to the last one of each voter and hour. Voters then
+    only add to or take from a party when they move, and these changes are summed
+    up over the hours, so no hour looks at all voters again."""
+    msgs = read_table(spark, data_dir, "vote_messages").where(F.col("topic") == topic)
+    cast = message_votes(msgs, keep=("produced_at",)).where(F.col("cpf").isNotNull() & F.col("sigla").isNotNull())
+    hour = F.window("produced_at", "1 hour")["start"].alias("hour")
+    last = cast.groupBy("cpf", hour).agg(F.max(F.struct("offset", "position", "sigla")).alias("vote"))
+    by_hour = Window.partitionBy("cpf").orderBy("hour")
+    # A late message has a lower offset than votes of earlier hours may have.
+    standing = last.withColumn("now", F.max("vote").over(by_hour)).withColumn("before", F.lag("now").over(by_hour))
+    moved = F.when(F.col("before.sigla") == F.col("now.sigla"), 0).otherwise(1)
+    steps = F.array(F.struct(F.col("now.sigla").alias("sigla"), moved.alias("by")), F.struct(F.col("before.sigla").alias("sigla"), (-moved).alias("by")))
+    # Steps of 0 keep the hours in which nobody moved.
+    changes = standing.select("hour", F.inline(steps)).where("sigla is not null").groupBy("hour", "sigla").agg(F.sum("by").alias("by")).checkpoint()
+
+    # One row per hour: few enough to number in one task.
+    hours = changes.select("hour").distinct()
+    hours = hours.select("hour", F.row_number().over(Window.orderBy("hour")).alias("n"), F.count("*").over(Window.partitionBy(F.lit(0))).alias("hours"))
+    by_party = Window.partitionBy("sigla").orderBy("n")
+    totals = changes.join(hours, "hour").select("sigla", "n", F.sum("by").over(by_party).alias("voters"), (F.coalesce(F.lead("n").over(by_party), F.col("hours") + 1) - 1).cast("int").alias("last"))
+    return totals.where("voters > 0").select("sigla", "voters", F.explode(F.sequence("n", "last")).alias("n")).join(hours, "n").select("hour", "sigla", "voters")
+
+
+def overwritten_votes(spark: SparkSession, data_dir: str, topic: str = "votos") -> DataFrame:
+    """Voters whose last vote from a file is newer than their last one on
+    ``topic``, which replaces it when both are loaded into one table."""
+    docs = parse_vote_documents(read_table(spark, data_dir, "vote_documents")).where(F.col("cpf").isNotNull())
+    lost = docs.groupBy("cpf").agg(F.max(F.struct("modified_at", "file_name", "position", "sigla")).alias("lost"))
+    msgs = read_table(spark, data_dir, "vote_messages").where(F.col("topic") == topic)
+    cast = message_votes(msgs, keep=("produced_at",)).where(F.col("cpf").isNotNull())
+    kept = cast.groupBy("cpf").agg(F.max(F.struct("offset", "position", "partition", "produced_at", "sigla")).alias("kept"))
+    both = lost.join(kept, "cpf").where(F.col("lost.modified_at") > F.col("kept.produced_at"))
+    return both.select(
+        "cpf", F.col("lost.sigla").alias("lost_sigla"), "lost.file_name", "lost.modified_at",
+        F.col("kept.sigla").alias("kept_sigla"), "kept.partition", "kept.offset", "kept.produced_at",
+    )
+
+
 def vote_changes(votes: DataFrame, table: KeyedTable, order: Column) -> DataFrame:
     """The votes that add a voter to the keyed table or alter one, compared with
     the vote just before them or, for a voter's first, with the table as it was
@@ -496,3 +546,29 @@ VOTES_STREAM_RESTART_SQL = VOTES_STREAM_SQL.replace(
 starts AS (SELECT r.partition AS p, min(r.from_offset) AS first FROM saves GROUP BY 1),
 v AS (SELECT m.* FROM ({MESSAGE_VOTES_SQL}) m LEFT JOIN starts ON m."partition" = p WHERE first IS NULL OR "offset" >= first)""",
 )
+
+MESSAGE_TIMES_SQL = """SELECT DISTINCT "partition", "offset", produced_at FROM vote_messages WHERE topic = 'votos'"""
+
+VOTES_PARTY_AS_OF_SQL = f"""
+SELECT v."partition", v."offset", CAST(position AS INTEGER) AS position, cpf, v.sigla, produced_at,
+  (SELECT arg_max(n.partido, n.valid_from) FROM party_names n WHERE n.sigla = v.sigla AND n.valid_from <= produced_at) AS partido
+FROM ({MESSAGE_VOTES_SQL}) v JOIN ({MESSAGE_TIMES_SQL}) USING ("partition", "offset")
+"""
+
+#: For every hour, the last of all votes that each voter had cast by its end.
+PARTY_STANDINGS_SQL = f"""
+WITH c AS (SELECT to_timestamp(floor(epoch(produced_at) / 3600) * 3600) AS hour, v.*
+           FROM ({MESSAGE_VOTES_SQL}) v JOIN ({MESSAGE_TIMES_SQL}) USING ("partition", "offset") WHERE cpf IS NOT NULL AND sigla IS NOT NULL),
+s AS (SELECT h.hour, cpf, sigla FROM (SELECT DISTINCT hour FROM c) h JOIN c ON c.hour <= h.hour
+      QUALIFY row_number() OVER (PARTITION BY h.hour, cpf ORDER BY "offset" DESC, position DESC) = 1)
+SELECT hour, sigla, count(*) AS voters FROM s GROUP BY 1, 2
+"""
+
+OVERWRITTEN_VOTES_SQL = f"""
+WITH lost AS (SELECT * FROM ({DOCUMENT_VOTES_SQL}) WHERE cpf IS NOT NULL
+              QUALIFY row_number() OVER (PARTITION BY cpf ORDER BY modified_at DESC, file_name DESC, position DESC) = 1),
+kept AS (SELECT v.*, produced_at FROM ({MESSAGE_VOTES_SQL}) v JOIN ({MESSAGE_TIMES_SQL}) USING ("partition", "offset") WHERE cpf IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY cpf ORDER BY "offset" DESC, position DESC) = 1)
+SELECT cpf, l.sigla AS lost_sigla, file_name, modified_at, k.sigla AS kept_sigla, "partition", "offset", produced_at
+FROM lost l JOIN kept k USING (cpf) WHERE modified_at > produced_at
+"""

@@ -121,16 +121,18 @@ class KeyedTable:
         present = initial.join(F.broadcast(new), same(initial, new), "left_semi").select(*[F.col(k).alias(f"_key_{k}") for k in self.keys])
         return kept.unionByName(latest.join(present, same(latest, present), "left_anti").select(*kept.columns))
 
-    def as_before(self, limits: DataFrame) -> DataFrame:
+    def as_before(self, limits: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The rows of the keys in ``limits`` as they were before any change whose
         order is ``limit`` or greater. Changes of a load that is repeated after
-        a crash are left out that way."""
-        wanted = limits.select(*[F.col(k).alias(f"_key_{k}") for k in self.keys], "limit")
+        a crash are left out that way. ``limits`` may hold only the keys ``on``,
+        once each, and then means all rows that have them."""
+        on = self.keys if on is None else on
+        wanted = limits.select(*[F.col(k).alias(f"_key_{k}") for k in on], "limit")
         earlier = None
         for stored in (self.initial, self._changes()):
             if stored is not None:
                 match = F.col(ORDER) < F.col("limit")
-                for k in self.keys:
+                for k in on:
                     match &= stored[k].eqNullSafe(wanted[f"_key_{k}"])
                 rows = stored.join(wanted, match).select(*self.keys, *self.values, ORDER)
                 earlier = rows if earlier is None else earlier.unionByName(rows)

@@ -17,9 +17,11 @@ from tessera.streaming.jobs import (
     votes_stream_quarantined,
     votes_stream_restart,
 )
+from tessera.streaming.sessions import contributor_sessions
 
 __all__ = [
     "activity_stream_login_counts",
+    "contributor_sessions",
     "pageview_stream_domain_totals",
     "stream_voter_changes",
     "streaming_line_search",

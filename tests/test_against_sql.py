@@ -11,6 +11,11 @@ from tessera.plans import activity, attendance, catalog, messages, pageviews, pe
 from tests.compare import assert_same
 
 CASES = [
+    (streaming.contributor_sessions, activity.CONTRIBUTOR_SESSIONS_SQL),
+    (text_search.text_search_index, text_search.TEXT_SEARCH_INDEX_SQL),
+    (votes.overwritten_votes, votes.OVERWRITTEN_VOTES_SQL),
+    (votes.party_standings, votes.PARTY_STANDINGS_SQL),
+    (votes.votes_party_as_of, votes.VOTES_PARTY_AS_OF_SQL),
     (activity.contributor_retention, activity.CONTRIBUTOR_RETENTION_SQL),
     (attendance.similar_items, attendance.SIMILAR_ITEMS_SQL),
     (pageviews.pageview_table_load, pageviews.PAGEVIEW_TABLE_LOAD_SQL),

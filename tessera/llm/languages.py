@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from tessera.llm import ragged
 from tessera.llm.byte_model import frames
 from tessera.llm.text_scores import held_out
+from tessera.operators.lookup import bounded_broadcast
 from tessera.sources.tables import read_table
 
 #: Longest n-gram in bytes, and binary digits of the number of weights.
 GRAM, WEIGHTS = 4, 18
-#: Words that are decoded together; longer texts are read in such passages.
+#: Longest run of words that is decoded word by word.
 PASSAGE = 1024
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(65, 91), *range(97, 123)]] = True
@@ -59,40 +60,89 @@ def word_scores(field: Field, data: np.ndarray, start: np.ndarray, end: np.ndarr
     return np.stack([np.bincount(of, w[number], len(start)) * scale for w in field.weights], 1) if len(start) else np.zeros((0, len(field.weights)))
 
 
-def forward_backward(scores: np.ndarray, first: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """The probability of every label for every word. ``scores`` has a row per
-    word and the words of chain i are ``first[i]`` to ``first[i + 1]``. All
-    chains advance together, the longest ones first in order, so those still
-    running are always the leading ones."""
+def _ends(first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Passages of up to ``length`` words: their offsets, and whether each is the
+    first and the last of its chain."""
+    size = np.diff(first)
+    count = -(-size // length)
+    chain = np.repeat(np.arange(len(size)), count)
+    number = np.arange(len(chain)) - np.repeat(np.cumsum(count) - count, count)
+    return np.append(first[chain] + number * length, first[-1]), number == 0, number == count[chain] - 1
+
+
+def _links(local: np.ndarray, first: np.ndarray, step: np.ndarray, opens: np.ndarray, closes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the words before and after each passage say about its first and last
+    label. Long passages are summed up as one matrix each, all of them together,
+    so only the passages are gone through one after another."""
+    before, after = np.ones((len(opens), len(step))), np.ones((len(opens), len(step)))
+    long = np.flatnonzero(~(opens & closes))
+    if not len(long):
+        return before, after
+    size, through = np.diff(first)[long], np.repeat(np.eye(len(step))[None], len(long), 0)
+    for t in range(int(size.max())):
+        on = np.flatnonzero(size > t)
+        now = (through[on] if t == 0 else through[on] @ step) * local[first[long[on]] + t][:, None]
+        through[on] = now / now.sum((1, 2), keepdims=True)
+    whole = dict(zip(long.tolist(), through, strict=True))
+    for i in long[~opens[long]]:
+        now = before[i - 1] @ whole[i - 1] @ step
+        before[i] = now / now.sum()
+    for i in long[~closes[long]][::-1]:
+        now = step @ whole[i + 1] @ after[i + 1]
+        after[i] = now / now.sum()
+    return before, after
+
+
+def forward_backward(scores: np.ndarray, first: np.ndarray, moves: np.ndarray, length: int = PASSAGE) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of every label for every word, and a row for each word
+    from which ``expected_moves`` gets those of two neighbours. ``scores`` has a
+    row per word and the words of chain i are ``first[i]`` to ``first[i + 1]``.
+
+    Passages of ``length`` words advance together, the longest ones first in
+    order, so those still running are always the leading ones. The result is that
+    of whole chains, whatever the length."""
+    local, step = np.exp(scores - scores.max(1, keepdims=True)), np.exp(moves - moves.max())
+    first, opens, closes = _ends(first, length)
+    before, after = _links(local, first, step, opens, closes)
     size = np.diff(first)
     order = np.argsort(-size, kind="stable")
     begin, size = first[:-1][order], size[order]
     steps = int(size.max(initial=0))
-    running = np.searchsorted(-size, -np.arange(steps), "left")  # chains longer than t
-    local, step = np.exp(scores - scores.max(1, keepdims=True)), np.exp(moves - moves.max())
+    running = np.searchsorted(-size, -np.arange(steps), "left")  # passages longer than t
     ahead, behind = np.empty_like(local), np.empty_like(local)
     for t in range(steps):
         at = begin[: running[t]] + t
-        now = local[at] if t == 0 else (ahead[at - 1] @ step) * local[at]
+        now = (before[order[: len(at)]] if t == 0 else ahead[at - 1] @ step) * local[at]
         ahead[at] = now / now.sum(1, keepdims=True)
     for t in reversed(range(steps)):
         at = begin[: running[t]] + t
-        behind[at] = 1.0
         on = at[: running[t + 1]] if t + 1 < steps else at[:0]
+        behind[at[len(on) :]] = after[order[len(on) : len(at)]]
         if len(on):
             now = (behind[on + 1] * local[on + 1]) @ step.T
             behind[on] = now / now.sum(1, keepdims=True)
     both = ahead * behind
-    return both / both.sum(1, keepdims=True)
+    return both / both.sum(1, keepdims=True), np.stack((ahead, behind * local), 1)
+
+
+def expected_moves(passed: np.ndarray, at: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """How often each label is expected to follow each other one, over the words
+    ``at`` and their successors. ``passed`` comes from ``forward_backward``."""
+    pair = passed[at, 0][:, :, None] * np.exp(moves - moves.max()) * passed[at + 1, 1][:, None, :]
+    return (pair / pair.sum((1, 2), keepdims=True)).sum(0)
 
 
 def training_spans(docs: DataFrame, per_language: int, spans: int, words: int, text: str, id: str, lang: str) -> DataFrame:
     """``lang`` and ``span`` (``words`` words) from ``per_language`` documents of
     each language, taken evenly from all over their texts. The sample is the
-    same in every run."""
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("id", F.octet_length("text")), "id")
-    rows = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
-    few = rows.withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= per_language)
+    same in every run. Of a frequent language, only documents with a low draw are
+    ranked: some more than wanted, by a margin of six standard errors."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.col(id), F.octet_length(text)), 11) * F.lit(2.0**-53)
+    rows = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"), draw.alias("draw"))
+    enough = per_language + 6 * per_language**0.5 + 20
+    limits = bounded_broadcast(rows.groupBy("lang").agg((enough / F.count("*")).alias("limit")).checkpoint())
+    drawn = Window.partitionBy("lang").orderBy("draw", "id")
+    few = rows.join(limits, "lang").where("draw < limit").withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= per_language)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         block = ragged.texts(batch.column(1), lower=True)
@@ -129,14 +179,11 @@ def learn_field(spans: list[tuple[str, str]], rounds: int = 40, rate: float = 0.
     sums = [np.full_like(field.weights, 1e-3), np.full_like(field.moves, 1e-3)]
     for _ in range(rounds):
         scores = np.stack([np.bincount(of, w[number], len(at)) * scale for w in field.weights], 1)[kind]
-        found = forward_backward(scores, chain, field.moves)
+        found, passed = forward_backward(scores, chain, field.moves)
         missing = gold - found
         per_kind = np.stack([np.bincount(kind, missing[:, k], len(at)) * scale for k in range(n)], 1)
         up = np.stack([np.bincount(number, per_kind[of, k], 1 << WEIGHTS) for k in range(n)])
-        # Expected moves, with neighbours' probabilities tied by the move itself.
-        pair = found[inner][:, :, None] * found[inner + 1][:, None, :] * np.exp(field.moves - field.moves.max())
-        pair /= pair.sum((1, 2), keepdims=True)
-        move = gold[inner].T @ gold[inner + 1] - pair.sum(0)
+        move = gold[inner].T @ gold[inner + 1] - expected_moves(passed, inner, field.moves)
         for weights, gradient, total in zip((field.weights, field.moves), (up, move), sums, strict=True):
             total += gradient**2
             weights += rate * gradient / np.sqrt(total)
@@ -147,7 +194,8 @@ def predict_languages(docs: DataFrame, field: Field, text: str = "text", id: str
     """``id``, ``lang_pred``, ``score`` (mean probability of that language over
     words with letters) and ``n_switches`` (neighbouring words labelled
     differently) of every row. Null texts, texts without letters, and all texts
-    if no language was learned, are ``und`` with a score of 0."""
+    if no language was learned, are ``und`` with a score of 0. Repeated rows are
+    labelled each."""
     shared = docs.sparkSession.sparkContext.broadcast(field)
     names = [*field.languages, "und"]
 
@@ -163,8 +211,8 @@ def predict_languages(docs: DataFrame, field: Field, text: str = "text", id: str
             best, score, switches = np.full(len(count), n), np.zeros(len(count)), np.zeros(len(count), np.int64)
         else:
             inside = np.arange(len(kind)) - np.repeat(word.first[:-1], count)
-            chain = np.append(np.flatnonzero(inside % PASSAGE == 0), len(kind))
-            found = forward_backward(word_scores(shared.value, lower, word.start[at], word.end[at])[kind], chain, shared.value.moves)
+            scores = word_scores(shared.value, lower, word.start[at], word.end[at])[kind]
+            found, _ = forward_backward(scores, np.unique(word.first), shared.value.moves)
             held = np.stack([ragged.sums(found[:, k] * letters[kind], word.first) for k in range(n)], 1)
             lettered = ragged.sums(letters[kind].astype(np.int64), word.first)
             best = np.where(lettered > 0, held.argmax(1), n)

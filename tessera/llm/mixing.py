@@ -70,21 +70,23 @@ def mix_sources(
     copy: str | None = None,
 ) -> DataFrame:
     """The columns of ``docs``, each row as often as its draw says, in random
-    order. ``copy`` names an added column that numbers a row's copies from 0.
+    order. ``copy`` names an added column that numbers a row's copies from 0 and
+    replaces one of that name.
 
     Rates are those of ``source_rates``. Rows with a null id or text are drawn
     like others; rows that repeat id and text get the same count each. The
-    input's column names may be any but those that start with ``_mix``."""
+    input's columns may have any names."""
     rates = source_rates(docs, weights, power, text, source, epochs)
-    steps = bounded_broadcast(rates.select(F.col("_source").alias("_mix_source"), poisson_steps(F.col("rate")).alias("_mix_steps")))
-    who = [F.lit(seed), F.col(id), F.octet_length(text)]
-    drawn = docs.join(steps, docs[source].eqNullSafe(F.col("_mix_source")), "left")
-    drawn = drawn.withColumn("_mix_draw", _uniform(*who))
-    count = F.size(F.filter("_mix_steps", lambda s: s <= F.col("_mix_draw")))
-    copies = drawn.where(count > 0).withColumn("_mix_copy", F.explode(F.sequence(F.lit(0), count - 1)))
-    place = F.xxhash64(F.lit(seed + 1), F.col(id), F.octet_length(text), F.col("_mix_copy"))
-    dealt = copies.withColumn("_mix_place", place).repartition("_mix_place").sortWithinPartitions("_mix_place")
-    return dealt.select(*[docs[c] for c in docs.columns], *([F.col("_mix_copy").alias(copy)] if copy else []))
+    steps = bounded_broadcast(rates.select(F.col("_source").alias("of"), poisson_steps(F.col("rate")).alias("steps")))
+    # The row is one column, so that its names meet none of those used here.
+    who = [F.col(id), F.octet_length(text)]
+    rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), _uniform(F.lit(seed), *who).alias("draw"), F.xxhash64(F.lit(seed + 1), *who).alias("who"))
+    drawn = rows.join(steps, F.col("source").eqNullSafe(F.col("of")), "left")
+    count = F.size(F.filter("steps", lambda s: s <= F.col("draw")))
+    copies = drawn.where(count > 0).select("row", "who", F.explode(F.sequence(F.lit(0), count - 1)).alias("copy"))
+    dealt = copies.withColumn("place", F.xxhash64("who", "copy")).repartition("place").sortWithinPartitions("place")
+    own = [F.col("row")[c].alias(c) for c in docs.columns if c != copy]
+    return dealt.select(*own, *([F.col("copy").alias(copy)] if copy else []))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -269,9 +269,11 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, text: str = "text", id:
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 75, text: str = "text", id: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that ``near_copy_groups`` keeps, with all columns."""
-    dropped = near_copy_groups(docs, percent, text, id).where("not kept").select(F.col(id).alias("_dropped"))
-    return docs.join(dropped, docs[id] == F.col("_dropped"), "left_anti")
+    """The rows of ``docs`` that ``near_copy_groups`` keeps, with all columns,
+    whatever their names."""
+    dropped = near_copy_groups(docs, percent, text, id).where("not kept").select(F.col(id).alias("dropped"))
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(dropped, F.col("row")[id] == F.col("dropped"), "left_anti").select("row.*")
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

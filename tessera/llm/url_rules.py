@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.lookup import bounded_broadcast
 from tessera.sources.tables import read_table
 
 #: Site policy of ``judged_pages``: verdict, host and path of each rule.
@@ -26,11 +27,14 @@ SITE_RULES = (
 )
 
 
+def _lowered(text: Column) -> Column:
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def url_host(url: Column) -> Column:
     """From the first ``://`` up to ``/``, ``?``, ``#`` or the end, with A-Z in
     lower case; empty without ``://``."""
-    found = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)\A.*?://([^/?#]*)", 1)
-    return F.translate(found, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return _lowered(F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)\A.*?://([^/?#]*)", 1))
 
 
 def url_path(url: Column) -> Column:
@@ -54,11 +58,13 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", id: str = "p
     the longest host, then ``block``. A URL that no rule fits, and a null URL
     (empty host and path), gets a null rule and the verdict ``default``.
     Repeated rows and null ids are judged each; rules with a null are ignored.
-    ``prefix`` is the number of hexadecimal digits that the join compares."""
+    ``prefix`` is the number of hexadecimal digits that the join compares. Rules
+    up to a checked number are sent to all tasks, which then judge each URL where
+    it is read."""
     # A rule is found at the last slash of its path; what follows is compared.
     known = rules.where("verdict is not null and host is not null and path is not null").select(
         F.col("verdict").alias("_verdict"),
-        F.lower("host").alias("_host"),
+        _lowered(F.col("host")).alias("_host"),
         F.col("path").alias("_path"),
         F.regexp_extract("path", r"(?s)\A(.*/)?", 1).alias("_folder"),
     )
@@ -81,7 +87,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", id: str = "p
     fits = (F.col("_key") == F.col("_short")) & (F.col("_own") == F.col("_digest")) & F.col("path").startswith(F.col("_path"))
     text = F.concat("_host", "_path")
     rank = F.when(F.col("_host").isNotNull(), F.struct(F.length(text).alias("size"), F.length("_host").alias("host"), F.col("_verdict").alias("verdict"), text.alias("rule")))
-    best = expressions.join(known, fits, "left").groupBy("_row", "_id", "host", "path").agg(F.max(rank).alias("_best"))
+    best = expressions.join(bounded_broadcast(known), fits, "left").groupBy("_row", "_id", "host", "path").agg(F.max(rank).alias("_best"))
     return best.select(F.col("_id").alias(id), "host", "path", F.col("_best.rule").alias("rule"), F.coalesce("_best.verdict", F.lit(default)).alias("verdict"))
 
 

@@ -346,6 +346,35 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert held.where("lang = lang_pred").count() >= 0.98 * held.count() > 0
 
 
+def test_label_and_move_chances_equal_all_labellings():
+    rng = np.random.default_rng(9)
+    first, moves = np.array([0, 6, 7, 12]), rng.normal(0, 1.5, (3, 3))
+    scores = rng.normal(0, 2, (12, 3))
+    label, move = np.zeros((12, 3)), np.zeros((3, 3))
+    for a, b in itertools.pairwise(first):
+        weights = {own: math.exp(sum(scores[a + i, k] for i, k in enumerate(own)) + sum(moves[j, k] for j, k in itertools.pairwise(own))) for own in itertools.product(range(3), repeat=b - a)}
+        total = sum(weights.values())
+        for own, weight in weights.items():
+            for i, k in enumerate(own):
+                label[a + i, k] += weight / total
+            for j, k in itertools.pairwise(own):
+                move[j, k] += weight / total
+    inner = np.array([i for i in range(11) if i + 1 not in first])
+    for length in (1, 2, 4, 1024):  # also where chains are cut into passages
+        found, passed = languages.forward_backward(scores, first, moves, length)
+        assert np.allclose(found, label) and np.allclose(languages.expected_moves(passed, inner, moves), move)
+
+
+def test_training_samples_are_those_of_the_lowest_draws(spark):
+    rows = [(i, "xx" if i % 50 else "yy", f"word{i}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    draw = {r.doc_id: r.draw for r in docs.select("doc_id", F.expr("shiftrightunsigned(xxhash64(doc_id, octet_length(text)), 11)").alias("draw")).collect()}
+    got = languages.training_spans(docs, 100, 1, 4, "text", "doc_id", "lang").collect()
+    want = sorted((i for i, lang, _ in rows if lang == "xx"), key=draw.get)[:100]
+    assert {r.span for r in got if r.lang == "xx"} == {f"word{i}" for i in want}
+    assert {r.span for r in got if r.lang == "yy"} == {f"word{i}" for i in range(0, 3000, 50)}
+
+
 def test_languages_of_odd_texts(docs):
     got = {r.doc_id: r for r in languages.identify_languages(docs).collect()}
     for i, text in {r.doc_id: r.text for r in docs.collect()}.items():
@@ -362,6 +391,41 @@ def test_mix_follows_weights_and_repeats(spark):
     assert sorted(mix.collect()) == sorted(mixing.mix_sources(rows.repartition(5), weights).collect())
 
 
+def test_each_document_is_repeated_as_its_draw_says(spark):
+    rows = spark.range(900).selectExpr("id doc_id", "repeat('a', int(id % 40)) text", "if(id % 3 = 0, 'a', 'b') source")
+    size = {s: sum(i % 40 + 1 for i in range(900) if (i % 3 == 0) == (s == "a")) for s in "ab"}
+    copies = collections.Counter(r.doc_id for r in mixing.mix_sources(rows, epochs=2.0, copy="copy").collect())
+    for r in rows.select("*", F.expr("xxhash64(17, doc_id, octet_length(text))").alias("hash")).collect():
+        rate = 2 * sum(size.values()) * size[r.source] ** 0.5 / sum(n**0.5 for n in size.values()) / size[r.source]
+        draw, k, term = (r.hash % 2**64 >> 11) / 2**53, 0, math.exp(-rate)
+        below = term
+        while below <= draw:
+            k += 1
+            term *= rate / k
+            below += term
+        assert copies[r.doc_id] == k
+
+
+def test_columns_may_have_any_names(spark, docs):
+    named = docs.selectExpr("*", "1 copy", "2 _dropped", "3 row", "4 steps", "5 place", "6 who", "7 kept", "8 _row", "9 component_id").where("doc_id < 70")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, named, "")
+        assert got.columns == named.columns
+        assert {tuple(r) for r in got.select("copy", "_dropped", "row", "steps", "place", "who", "kept", "_row", "component_id").collect()} == {tuple(range(1, 10))}
+    numbered = mixing.mix_sources(named, copy="copy")
+    assert sorted(numbered.columns) == sorted(named.columns) and numbered.agg(F.min("copy")).first()[0] == 0
+
+
+def test_small_rule_tables_move_no_expressions(spark):
+    urls = spark.createDataFrame([(1, "http://É.com/x"), (2, "http://é.com/x")], "page_id long, url string")
+    judged = url_rules.judge_urls(urls, url_rules.rule_table(spark, [("block", "É.COM", "/")]))
+    assert {r.page_id: r.verdict for r in judged.collect()} == {1: "block", 2: "allow"}
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    none = judged.sparkSession.createDataFrame([], "page_id long, url string")
+    assert url_rules.judge_urls(none, url_rules.rule_table(spark, url_rules.SITE_RULES)).count() == 0
+
+
 def test_poisson_steps(spark):
     for mean in (0.0, 0.3, 4.0, 900.0):
         steps = spark.range(1).select(mixing.poisson_steps(F.lit(mean)).alias("s")).first().s

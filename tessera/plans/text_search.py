@@ -64,9 +64,11 @@ def line_counts(lines_df: DataFrame, paths: DataFrame | Sequence[str]) -> DataFr
 
 
 def line_counts_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line count of every file named in the table."""
+    """Line count of every file named in the table; no file is an error."""
     df = lines(spark, data_dir)
-    return line_counts(df, df.select("file_name").distinct())
+    if df.isEmpty():
+        raise ValueError("line counts need at least one path")
+    return df.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:

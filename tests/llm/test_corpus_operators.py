@@ -308,11 +308,11 @@ def test_split_contexts_score_like_a_whole_trie(spark):
     cut = text_grams(ragged.texts(pa.array([t for t, _ in rows])), 5)
     of = np.repeat([0, 0, 1, 1, -1], np.diff(cut[1]))
     each = np.unique(cut[0])
-    grams = text_scores.count_keys(spark.createDataFrame(rows, "text string, class long"), lambda block: text_grams(block, 5))
+    grams = text_scores.count_keys(spark.createDataFrame(rows, "text string, class long"), lambda block: text_scores.gram_keys(block, 5))
     got = {r.hash: tuple(r)[2:] for r in text_scores.score_grams(grams, 2, 5).collect()}
     whole = [ByteModel(np.full((of == k).sum(), 5), cut[0][of == k], np.ones((of == k).sum(), np.int64)).score(each) for k in (0, 1)]
     assert len(got) == len(each)
-    assert np.allclose([got[h] for h in text_scores.gram_keys(each).tolist()], np.stack(whole, 1), atol=1e-5)
+    assert np.allclose([got[h] for h in text_scores.gram_hashes(each).tolist()], np.stack(whole, 1), atol=1e-5)
 
 
 def test_scores_depend_on_the_order_of_words(spark):
@@ -339,6 +339,54 @@ def test_scores_equal_brute_force_and_beat_single_words(docs, texts):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def next_byte(counts, before, byte):
+    """The log10 probability of a byte: the longest context that knows it decides."""
+    out, ruled_out = 0.0, set()
+    for n in range(len(before), -1, -1):
+        found = counts.get(before[len(before) - n :], {})
+        open_ = {b: x for b, x in found.items() if b not in ruled_out}
+        if byte in open_:
+            return out + math.log10(open_[byte] / (sum(open_.values()) + len(open_)))
+        if open_:
+            out += math.log10(len(open_) / (sum(open_.values()) + len(open_)))
+        ruled_out |= set(found)
+    return out - math.log10(max(257 - len(ruled_out), 1))
+
+
+@pytest.mark.parametrize("passage", [7, 1 << 20])
+def test_scores_of_twelve_languages_equal_brute_force(spark, passage):
+    """Every language has its own model, and passages change nothing."""
+    rng = random.Random(8)
+    langs = [None, *(f"l{k}" for k in range(11))]
+    rows = []
+    for i in range(72):
+        letters = rng.sample("abcdefgHIJKLMNOPé ü", 6) if i % 6 else " A\nb"
+        rows.append((i, "".join(rng.choices([*letters, " "], k=rng.randint(0, 60))) if i != 30 else None, langs[i % 12]))
+    cut = {i: b"\xff" * 5 + (t or "").translate(LOWER).encode() + b"\xff" for i, t, _ in rows}
+    counts, texts = {k: {} for k in langs}, collections.Counter()
+    for i, _, k in rows:
+        if zlib.crc32(str(i).encode()) % 7 != 2:
+            texts[k] += 1
+            for at, n in itertools.product(range(5, len(cut[i])), range(6)):
+                counts[k].setdefault(cut[i][at - n : at], collections.Counter())[cut[i][at]] += 1
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(2)
+    got = {r.doc_id: r.score for r in text_scores.score_texts(docs, common=800, passage=passage).collect()}
+    for i, own in cut.items():
+        each = [math.log10(texts[k] / texts.total()) + sum(next_byte(counts[k], own[at - 5 : at], own[at]) for at in range(5, len(own))) for k in langs]
+        assert got[i] == pytest.approx(max(each) + math.log10(sum(10 ** (x - max(each)) for x in each)), rel=1e-5)
+
+
+def test_passages_have_the_keys_of_the_whole_text():
+    for text in ("One two  three\nfour ", "x" * 40, "", "é " * 9):
+        block = ragged.texts(pa.array([text]), lower=True)
+        for keys in (text_scores.word_keys, lambda block, most: text_scores.gram_keys(block, 5, most)):
+            [(whole, _)] = keys(block, 1 << 20)
+            for most in (1, 3, 8):
+                parts = list(keys(block, most))
+                assert np.array_equal(np.concatenate([x for x, _ in parts]), whole)
+                assert all(first.tolist() == [0, len(x)] for x, first in parts)
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     path = os.path.join(data_root, "sf0.01")
     told = languages.document_languages(spark, path).join(spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "lang"), "doc_id")

@@ -188,10 +188,12 @@ def changes_between(before_table: DataFrame, after: DataFrame) -> DataFrame:
 # Message-level checks on the vote topic
 
 
+POSITION = ["topic", "partition", "offset"]
+
+
 def deduplicated(msgs: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); repeated deliveries are copies.
-    Partitioned by that position, which later per-message folds reuse."""
-    return msgs.dropDuplicates(["topic", "partition", "offset"])
+    """One row per (topic, partition, offset); repeated deliveries are copies."""
+    return msgs.dropDuplicates(POSITION)
 
 
 def distinct_bodies(msgs: DataFrame) -> DataFrame:
@@ -309,43 +311,45 @@ def vote_changes(votes: DataFrame, table: KeyedTable, order: Column) -> DataFram
     return compared.withColumn("change", change).where("change is not null").select("partition", "offset", "position", "cpf", "change", *VOTER_VALUES)
 
 
-def classify_messages(msgs: DataFrame, parties: DataFrame) -> DataFrame:
-    """Status of each distinct message: 'empty', 'malformed', 'bad_type',
-    'unknown_party' or 'ok' (first rule that applies), and its vote count.
+#: What a message can be, by rising severity.
+STATUSES = ["ok", "unknown_party", "bad_type", "malformed", "empty"]
+
 
-    The party check explodes the votes,
-    left-joins the known codes (broadcast after a size check) and folds back by
-    message position; the fold reuses the partitioning of the de-duplication,
-    so it adds no shuffle."""
+def message_statuses(msgs: DataFrame, parties: DataFrame) -> DataFrame:
+    """One of ``STATUSES`` for each distinct message, the worst that applies, and
+    its vote count.
+
+    Bodies are parsed and their party codes looked up where they are read (the
+    known codes are broadcast after a size check), so only positions and numbers
+    are shuffled, to judge each message once."""
     known = bounded_broadcast(
         parties.select(F.col("sigla").alias("_known")).where(F.col("_known").isNotNull()).distinct()
     )
-    base = (
-        deduplicated(msgs)
-        .select("topic", "partition", "offset", "value", text_records("value", "idade", "sigla").alias("_votes"))
-        .withColumn(
-            "_shape",
-            F.when(is_blank("value"), F.lit("empty"))
-            .when(F.col("_votes").isNull(), F.lit("malformed"))
-            .when(~integers_ok("value", "idade"), F.lit("bad_type")),
-        )
-        .withColumn("_n", F.when(F.col("_shape").isin("empty", "malformed"), F.lit(0)).otherwise(F.size("_votes")))
-    )
-    exploded = base.select(
-        "topic", "partition", "offset", "value", "_shape", "_n",
-        F.explode_outer(F.when(F.col("_shape").isNull(), F.col("_votes"))).alias("_vote"),
+    level = {name: F.lit(i) for i, name in enumerate(STATUSES)}
+    parsed = msgs.select(*POSITION, "value", text_records("value", "idade", "sigla").alias("_votes")).select(
+        *POSITION,
+        F.when(is_blank("value"), level["empty"])
+        .when(F.col("_votes").isNull(), level["malformed"])
+        .when(~integers_ok("value", "idade"), level["bad_type"])
+        .otherwise(level["ok"])
+        .alias("_level"),
+        F.when(is_blank("value") | F.col("_votes").isNull(), F.lit(0)).otherwise(F.size("_votes")).alias("_n"),
+        F.array_distinct(F.transform("_votes", lambda v: F.struct(v["sigla"].alias("sigla")))).alias("_codes"),
     )
-    checked = exploded.join(known, exploded["_vote"]["sigla"] == known["_known"], "left")
-    folded = checked.groupBy("topic", "partition", "offset").agg(
-        F.first("value").alias("value"),
-        F.first("_shape").alias("_shape"),
-        F.first("_n").alias("_n"),
-        F.max(F.when(F.col("_shape").isNull() & F.col("_vote").isNotNull() & F.col("_known").isNull(), 1).otherwise(0)).alias("_unknown"),
-    )
-    status = F.coalesce(
-        F.col("_shape"), F.when(F.col("_unknown") == 1, F.lit("unknown_party")), F.lit("ok")
-    )
-    return folded.select("topic", "partition", "offset", "value", status.alias("status"), F.col("_n").cast("int").alias("votes"))
+    coded = parsed.select(*POSITION, "_level", "_n", F.explode_outer("_codes").alias("_code"))
+    checked = coded.join(known, coded["_code"]["sigla"] == known["_known"], "left")
+    unknown = F.when(F.col("_code").isNotNull() & F.col("_known").isNull(), level["unknown_party"]).otherwise(level["ok"])
+    judged = checked.groupBy(*POSITION).agg(F.max(F.greatest("_level", unknown)).alias("_level"), F.max("_n").alias("votes"))
+    return judged.select(*POSITION, F.get(F.array(*map(F.lit, STATUSES)), F.col("_level")).alias("status"), "votes")
+
+
+def split_messages(msgs: DataFrame, statuses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The messages whose status is 'ok', as they were delivered, and the others,
+    once each with status and vote count. ``statuses`` should be stored, as it
+    is read more than once. While few are rejected, no body is shuffled."""
+    rejected = bounded_broadcast(statuses.where(F.col("status") != "ok"))
+    held = deduplicated(msgs.select(*POSITION, "value").join(rejected, POSITION))
+    return msgs.join(rejected, POSITION, "left_anti"), held
 
 
 def vote_message_validation(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -353,9 +357,11 @@ def vote_message_validation(spark: SparkSession, data_dir: str, quarantine: str
     written with their body and status to ``quarantine`` (a new folder under
     the checkpoint directory unless given), to be repaired and sent again."""
     target = quarantine or scratch_path(spark, "vote-messages-rejected")
-    classified = classify_messages(read_table(spark, data_dir, "vote_messages"), read_table(spark, data_dir, "parties"))
-    classified.where(F.col("status") != "ok").write.mode("errorifexists").parquet(target)
-    return classified.select("topic", "partition", "offset", "status", "votes")
+    msgs = read_table(spark, data_dir, "vote_messages")
+    statuses = message_statuses(msgs, read_table(spark, data_dir, "parties")).checkpoint()
+    _, held = split_messages(msgs, statuses)
+    held.write.mode("errorifexists").parquet(target)
+    return statuses
 
 
 # Reference SQL (DuckDB dialect) stating each query's result; the tests

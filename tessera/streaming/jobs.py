@@ -245,10 +245,9 @@ def run_votes_stream(
             # Repeated deliveries carry the same order, so the upsert ignores them.
             loadable = batch
             if quarantine:
-                checked = votes.classify_messages(batch, snapshot).persist()
-                held = checked.where(F.col("status") != "ok")
+                checked = votes.message_statuses(batch, snapshot).persist()
+                loadable, held = votes.split_messages(batch, checked)
                 held.write.mode("errorifexists").parquet(f"{path}/quarantine/batch={batch_id}-{uuid.uuid4().hex[:8]}")
-                loadable = checked.where(F.col("status") == "ok")
             enriched = votes.enrich_votes(votes.message_votes(loadable, strict=True), snapshot, snapshot_is_small)
             voters_table.upsert(enriched, stream_order(), f"batch-{batch_id}")
             if also_append:

@@ -10,7 +10,7 @@ from tessera.operators.records import RecordBindingError, bind_record, row_filte
 from tessera.plans.catalog import CATALOG_RECORD
 from tessera.plans.pageviews import parse_pageviews
 from tessera.plans.people import classify_people_lines, parse_people
-from tessera.plans.votes import classify_messages, message_votes
+from tessera.plans.votes import message_statuses, message_votes
 
 
 def lines(spark, values, name="value"):
@@ -131,9 +131,11 @@ def test_message_classification(spark):
         '{"cpf": "1", "sigla": null}',
         "not json",
         "[1, 2]",
+        "[]",
+        '[{"idade": 1.5, "sigla": "XYZ"}]',
     ]
     parties = spark.createDataFrame([("P1", "Um", 1)], "sigla string, partido string, updated_at int")
-    got = {r.offset: (r.status, r.votes) for r in classify_messages(_messages(spark, bodies), parties).collect()}
+    got = {r.offset: (r.status, r.votes) for r in message_statuses(_messages(spark, bodies), parties).collect()}
     assert got == {
         0: ("ok", 1),
         1: ("empty", 0),
@@ -143,6 +145,8 @@ def test_message_classification(spark):
         5: ("unknown_party", 1),
         6: ("malformed", 0),
         7: ("malformed", 0),
+        8: ("ok", 0),
+        9: ("bad_type", 1),
     }
 
 

@@ -235,3 +235,14 @@ def test_only_rejected_messages_are_quarantined(spark, sf001, scratch):
     held = spark.read.parquet(f"{scratch}/rejected")
     assert held.where("status = 'ok'").isEmpty()
     assert held.count() == checked.where("status <> 'ok'").count() > 0
+    msgs = spark.read.parquet(f"{sf001}/vote_messages.parquet").select("topic", "partition", "offset", "value").distinct()
+    assert held.select(*msgs.columns).exceptAll(msgs).isEmpty()
+
+
+def test_validation_shuffles_no_bodies(spark, sf001):
+    msgs, parties = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("vote_messages", "parties"))
+    statuses = votes.message_statuses(msgs, parties)
+    plan = statuses._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(topic") == 1 and "SortAggregate" not in plan and "SortMergeJoin" not in plan
+    good, _ = votes.split_messages(msgs, statuses.checkpoint())
+    assert "Exchange hashpartitioning" not in good._jdf.queryExecution().executedPlan().toString()

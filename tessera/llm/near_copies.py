@@ -260,7 +260,9 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, text: str = "text", id:
     known = tried.select("a", "b").unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
     more = confirm(rest.join(known, ["a", "b"], "left_anti").checkpoint(), texts, percent).checkpoint()
     if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+        # A group stands for its links, so they are not followed once more.
+        found = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(found.unionByName(more))
 
     of_class = classes.join(groups, F.col("id") == F.col("node"), "left").select(*[F.col(c).alias(f"_{c}") for c in own], F.coalesce("component", "id").alias("component_id"))
     same = (F.col("id").isNotNull()) & (F.col("n_shingles") == F.col("_n_shingles")) & (F.col("set_a") == F.col("_set_a")) & (F.col("set_b") == F.col("_set_b"))

@@ -63,6 +63,9 @@ def map_blocks(
 
 
 def blocks(batch: pa.RecordBatch, text: str, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``block_bytes`` of text. Afterwards Arrow gives
+    back the memory it no longer uses: Python workers outlive their tasks, and
+    would keep it while other stages run."""
     total = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
     while at < batch.num_rows:
@@ -70,6 +73,7 @@ def blocks(batch: pa.RecordBatch, text: str, block_bytes: int = BLOCK_BYTES) ->
         to = max(at + 1, int(np.searchsorted(total, before + block_bytes, "right")))
         yield batch.slice(at, to - at)
         at = to
+    pa.default_memory_pool().release_unused()
 
 
 def texts(column: pa.Array, lower: bool = False) -> Texts:

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tessera.llm import exact_copies, languages, mixing, near_copies, packing, quality, ragged, text_scores, token_counts, token_files, url_rules
 from tessera.llm.byte_model import ByteModel, frames, text_grams
-from tessera.llm.components import connected_components
+from tessera.llm.components import _settled, connected_components
 from tessera.llm.vocabulary import read_vocabulary
 from tessera.llm.wavelet import WaveletMatrix
 from tests.compare import assert_same
@@ -70,6 +70,14 @@ def test_token_counts_equal_the_library(docs, texts):
         assert got[i] == (len((text or "").encode()), n, n > 1024)
 
 
+def test_blocks_give_back_unused_memory(monkeypatch):
+    released = []
+    pool = type("Pool", (), {"release_unused": lambda self: released.append(1)})()
+    monkeypatch.setattr(ragged.pa, "default_memory_pool", lambda: pool)
+    batch = pa.RecordBatch.from_pydict({"text": ["ab", None, "cd"]})
+    assert [b.num_rows for b in ragged.blocks(batch, "text", 2)] == [2, 1] and released == [1]
+
+
 def test_wavelet_matrix_looks_up_counts_and_finds():
     values = np.random.default_rng(1).integers(0, 40, 3000).astype(np.uint32)
     matrix = WaveletMatrix.of(values, 6)
@@ -293,6 +301,15 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
 
 
+def test_component_search_ends_at_stars(spark):
+    def settled(*edges):
+        return _settled(spark.createDataFrame(edges, "u long, v long"))
+
+    assert settled((2, 1), (3, 1), (9, 8))
+    assert not settled((2, 1), (3, 2))  # a chain
+    assert not settled((3, 1), (3, 2))  # a node that points to two
+
+
 def test_byte_model_is_a_distribution():
     data = np.frombuffer(b"abab abba cab" + bytes(8), np.uint8)
     start, end = np.array([0, 5, 10]), np.array([4, 9, 13])

@@ -5,6 +5,8 @@ Documents of a corpus share most of their words, so each distinct word of a
 block is encoded once. That is exact because no piece spans the white space
 between two words; the one exception, a word that ends in non-ASCII white
 space, makes ``whole`` true and its document is then treated as one word.
+A full stop or comma after a word is taken apart from it, so that a word at the
+end of a sentence is the same as elsewhere.
 """
 
 from __future__ import annotations
@@ -19,6 +21,10 @@ import regex
 
 from tessera.llm import ragged
 
+LETTER = np.zeros(256, bool)
+LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+STOP = np.isin(np.arange(256), [ord("."), ord(",")])
+
 #: The split pattern that byte-level tokenizer files imply but do not hold.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -38,6 +44,14 @@ def byte_alphabet() -> list[str]:
     return [chr(b if b in visible else next(hidden)) for b in range(256)]
 
 
+def without_stops(data: np.ndarray, found: ragged.Spans) -> ragged.Spans:
+    """The spans, with a full stop or comma after a last ASCII letter as a span of
+    its own. No piece holds both."""
+    last = found.end - 1
+    at = np.flatnonzero((found.end - found.start > 1) & STOP[data[last]] & LETTER[data[last - 1]])
+    return ragged.Spans(np.insert(found.start, at + 1, last[at]), np.insert(found.end, at, last[at]), found.first + np.searchsorted(at, found.first))
+
+
 class Splitter:
     """Cuts texts into the pieces within which symbols may merge."""
 
@@ -50,6 +64,7 @@ class Splitter:
         self.added = {x["content"]: x["id"] for x in self.spec["added_tokens"]}
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         self.mark = os.path.commonprefix([*self.added]) if self.added else None
+        self.cuts_stops = not any(regex.search("[A-Za-z][.,]", x) for x in self.added)
 
     def _parts(self, key: str, inner: str) -> list[dict]:
         part = self.spec[key]
@@ -69,11 +84,14 @@ class Splitter:
     def spans(self, block: ragged.Texts) -> tuple[ragged.Spans, np.ndarray, np.ndarray, list[str]]:
         """The words of a block, the kind of each, and the text of each kind."""
         found = ragged.chunks(block) if self.keeps_space else ragged.words(block)
+        if self.cuts_stops:
+            found = without_stops(block.data, found)
         kind, first = ragged.distinct(ragged.hashes(block.data, found.start, found.end))
         kinds = ragged.strings(block.data, found.start[first], found.end[first])
-        whole = np.array([not x.isascii() and x[-1:].isspace() or "\x1c" <= x[-1:] <= "\x1f" for x in kinds], bool)
-        if self.keeps_space and whole.any():
-            return self._spans_with_whole_texts(block, found, whole[kind])
+        if self.keeps_space:
+            whole = np.array([not x.isascii() and x[-1:].isspace() or "\x1c" <= x[-1:] <= "\x1f" for x in kinds], bool)
+            if whole.any():
+                return self._spans_with_whole_texts(block, found, whole[kind])
         return found, kind, first, kinds
 
     def _spans_with_whole_texts(self, block, found, whole):
@@ -122,9 +140,9 @@ class Encoder(Splitter):
         letters = "\n".join(pieces).encode().decode("latin-1").translate(self.alphabet).split(self.alphabet[0x0A])
         if len(letters) != len(pieces):  # some piece holds a line feed itself
             letters = [p.encode().decode("latin-1").translate(self.alphabet) for p in pieces]
-        tokenize, ids, ends = self.model.tokenize, self.ids, self.ends
+        tokenize, ids, ends, mark = self.model.tokenize, self.ids, self.ends, self.mark
         for piece, own in zip(pieces, letters, strict=True):
-            if self._settled(piece):
+            if piece.isascii() and (mark is None or mark not in piece) or self._settled(piece):
                 ids.extend([x.id for x in tokenize(own)])
             else:
                 ids.extend(self.tokenizer.encode(piece, add_special_tokens=False).ids)
@@ -134,15 +152,16 @@ class Encoder(Splitter):
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the offsets of each text among them."""
         block = ragged.texts(column)
-        if self.lowers and (self.mark is None or self.mark.encode() not in block.data.tobytes()):
+        clean = self.mark is None or self.mark.encode() not in block.data.tobytes()
+        if self.lowers and clean:
             block = block._replace(data=ragged.LOWER[block.data])
         found, kind, _, kinds = self.spans(block)
         if len(self.known) > self.REMEMBERED:
             self._forget()
-        settled = [*map(self._settled, kinds)]
+        settled = [x.isascii() or max(x) < self.SETTLED for x in kinds] if clean else [*map(self._settled, kinds)]
         if self.lowers:
-            kinds = [x.lower() if s else x for x, s in zip(kinds, settled, strict=True)]
-        split = [self.pieces(x) if s else [x] for x, s in zip(kinds, settled, strict=True)]
+            kinds = [x.lower() if s and not (clean and x.isascii()) else x for x, s in zip(kinds, settled, strict=True)]
+        split = [[x] if not s or x.isalpha() else self.pieces(x) for x, s in zip(kinds, settled, strict=True)]
         pieces = [p for own in split for p in own]
         known = self.known
         self._learn([*dict.fromkeys(p for p in pieces if p not in known)])

@@ -41,11 +41,11 @@ class WaveletMatrix:
     @classmethod
     def of(cls, values: np.ndarray, width: int) -> WaveletMatrix:
         """``values`` are unsigned and below 2 to ``width``."""
-        planes, now = [], values
+        planes, now = [], values.astype(np.min_scalar_type((1 << width) - 1))
         for level in reversed(range(width)):
-            one = (now >> level & 1).astype(bool)
+            one = (now & now.dtype.type(1 << level)) != 0
             planes.append(Plane.of(one))
-            now = np.concatenate((now[~one], now[one]))
+            now = np.concatenate((now.take(np.flatnonzero(~one)), now.take(np.flatnonzero(one))))
         return cls(len(values), planes)
 
     def values(self) -> np.ndarray:

@@ -19,7 +19,7 @@ import corpus_pipeline
 from tessera.llm import exact_copies, languages, mixing, near_copies, packing, quality, ragged, text_scores, token_counts, token_files, url_rules
 from tessera.llm.byte_model import ByteModel, frames, text_grams
 from tessera.llm.components import _settled, connected_components
-from tessera.llm.vocabulary import read_vocabulary
+from tessera.llm.vocabulary import Encoder, read_vocabulary
 from tessera.llm.wavelet import WaveletMatrix
 from tests.compare import assert_same
 
@@ -70,6 +70,19 @@ def test_token_counts_equal_the_library(docs, texts):
         assert got[i] == (len((text or "").encode()), n, n > 1024)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_a_word_before_a_stop_is_the_same_word(name):
+    spec = read_vocabulary(name)
+    encoder, library = Encoder(spec), Tokenizer.from_str(spec)
+    *_, kinds = encoder.spans(ragged.texts(pa.array([" word word. word,"])))
+    assert sorted(x.strip() for x in kinds) == [",", ".", "word"]
+    # Invented texts with stops in odd places.
+    texts = ["", "a.", ".", "a.b,c", "ghi.. x., y.", "é. è, 5. 5a,", "<|endoftext|>. abc.<|endoftext|>", "<|endoftext. a|>,", None, "x.\n\ny,\t z.  ", "don't.", "a\x1c. b.\x1f c,"]
+    ids, first = encoder.encode(pa.array(texts))
+    for text, a, b in zip(texts, first, first[1:]):
+        assert ids[a:b].tolist() == library.encode(text or "", add_special_tokens=False).ids
+
+
 def test_blocks_give_back_unused_memory(monkeypatch):
     released = []
     pool = type("Pool", (), {"release_unused": lambda self: released.append(1)})()

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import hold
+
 
 def _settled(edges: DataFrame) -> bool:
     """Whether each node is either pointed to or points to a single other one."""
@@ -20,13 +22,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its least reachable node, for every node of
     the links ``a``, ``b``. Links with a null and from a node to itself are
     ignored; a node without other links has no row."""
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
+    edges = hold(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = small.unionByName(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        edges = hold(small.unionByName(least.select("u", F.col("m").alias("v"))).distinct())
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots).checkpoint()

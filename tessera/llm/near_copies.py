@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 
 from tessera.llm import ragged
 from tessera.llm.components import connected_components
+from tessera.session import hold
 from tessera.sources.tables import read_table
 
 BANDS, ROWS = 32, 4
+#: Bytes of text to hash together: hashing takes several times as much memory.
+BLOCK_BYTES = 2 << 20
 _DRAW = np.random.default_rng(5)
 #: Universal hash functions x -> a x + b modulo 2**64.
 FACTORS = _DRAW.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -93,7 +96,7 @@ def sketches(docs: DataFrame, text: str, id: str) -> DataFrame:
         )
 
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    return ragged.map_blocks(rows, "text", sketch, "id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, bytes binary")
+    return ragged.map_blocks(rows, "text", sketch, "id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, bytes binary", BLOCK_BYTES)
 
 
 def _likely(pairs: DataFrame, bytes_of: DataFrame, cut: float) -> DataFrame:
@@ -123,7 +126,7 @@ def confirm(pairs: DataFrame, texts: DataFrame, percent: int, together: int = 10
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centre, own = None, np.zeros(0, np.uint64)
         for batch in batches:
-            for block in ragged.blocks(batch, "text"):
+            for block in ragged.blocks(batch, "text", BLOCK_BYTES):
                 key, first = shingles(block.column(3))
                 centres = np.stack([block.column(i).to_numpy() for i in (0, 1)], 1)
                 begins = np.flatnonzero(np.append(True, (centres[1:] != centres[:-1]).any(1)))
@@ -153,7 +156,7 @@ def samples(texts: DataFrame, most: int = 1024) -> DataFrame:
         least = [np.sort(key[a:b] >> np.uint64(32))[:most].astype(np.uint32).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(least, pa.binary())], ["id", "sample"])
 
-    return ragged.map_blocks(texts.select("id", "text"), "text", sample, "id bigint, sample binary")
+    return ragged.map_blocks(texts.select("id", "text"), "text", sample, "id bigint, sample binary", BLOCK_BYTES)
 
 
 def may_link(own: np.ndarray, others: list[np.ndarray], percent: int, most: int = 1024) -> np.ndarray:
@@ -242,23 +245,22 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, text: str = "text", id:
 
     entries = classes.select("id", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    buckets = entries.join(shared, "band").checkpoint()
+    buckets = hold(entries.join(shared, "band"))
     # Texts that share no bucket are compared with nothing; the others are looked up once.
     texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).join(buckets.select("id").distinct(), "id", "left_semi").checkpoint()
     # A text that others were made from shares the most buckets with the most texts.
     central = buckets.groupBy("id").agg(F.sum("n").alias("weight"))
     leaders = buckets.join(central, "id").groupBy("band").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("b"))
-    tried = buckets.join(leaders, "band").where("id <> b").select(F.col("id").alias("a"), "b").distinct().checkpoint()
-    links = confirm(_likely(tried, bytes_of, cut).checkpoint(), texts, percent).checkpoint()
-    groups = connected_components(links)
+    tried = hold(buckets.join(leaders, "band").where("id <> b").select(F.col("id").alias("a"), "b").distinct())
+    groups = connected_components(confirm(hold(_likely(tried, bytes_of, cut)), texts, percent))
 
     labelled = buckets.where("n > 2").join(groups, F.col("id") == F.col("node"), "left").select("band", "n", "id", F.coalesce("component", "id").alias("component"))
     split = labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("band")
-    still = labelled.join(split, "band").join(bytes_of, "id").checkpoint()
+    still = hold(labelled.join(split, "band").join(bytes_of, "id"))
     sample = samples(texts.join(still.select("id").distinct(), "id", "left_semi")).where("length(sample) > 0")
     rest = _cross_pairs(still.join(sample, "id"), cut, percent)
     known = tried.select("a", "b").unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    more = confirm(rest.join(known, ["a", "b"], "left_anti").checkpoint(), texts, percent).checkpoint()
+    more = hold(confirm(hold(rest.join(known, ["a", "b"], "left_anti")), texts, percent))
     if not more.isEmpty():
         # A group stands for its links, so they are not followed once more.
         found = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))

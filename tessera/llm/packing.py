@@ -33,6 +33,9 @@ from tessera.llm.vocabulary import Encoder, read_vocabulary
 from tessera.sources.tables import read_table
 
 Bins = list[list[int]]
+#: Bytes of text to encode together. Words of earlier blocks are remembered, so
+#: larger ones take more memory but hardly less time.
+BLOCK_BYTES = 4 << 20
 
 
 def document_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2, text: str = "text", id: str = "doc_id") -> DataFrame:
@@ -61,7 +64,7 @@ def document_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_
 
     kind = docs.schema[id].dataType.simpleString()
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    return ragged.map_blocks(rows, "text", cut, f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint", Encoder.BLOCK_BYTES).withColumnRenamed("id", id)
+    return ragged.map_blocks(rows, "text", cut, f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint", BLOCK_BYTES).withColumnRenamed("id", id)
 
 
 def place_best(items: list[int], lengths: list[int], bins: Bins, capacity: int) -> Bins:

@@ -25,8 +25,11 @@ from pyspark.sql.types import DoubleType
 
 from tessera.llm import ragged
 from tessera.operators.lookup import bounded_broadcast
+from tessera.session import hold
 from tessera.sources.tables import read_table
 
+#: Bytes of text to count together: counting takes many times as much memory.
+BLOCK_BYTES = 2 << 20
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SHARES = ["letters_per_word", "symbols", "capitals", "digits", "marks", "repeats"]
@@ -116,7 +119,7 @@ def document_statistics(docs: DataFrame, text: str = "text", keys: tuple[str, ..
 
     kinds = ", ".join(f"`_{k}` {docs.schema[k].dataType.simpleString()}" for k in keys)
     rows = docs.select(*[docs[k].alias(f"_{k}") for k in dict.fromkeys((*keys, text))])
-    return ragged.map_blocks(rows, f"_{text}", count, f"{kinds}, {', '.join(f'{c} bigint' for c in COUNTS)}, shares array<double>, noise array<double>")
+    return ragged.map_blocks(rows, f"_{text}", count, f"{kinds}, {', '.join(f'{c} bigint' for c in COUNTS)}, shares array<double>, noise array<double>", BLOCK_BYTES)
 
 
 def mahalanobis(shares: np.ndarray, noise: np.ndarray, centre: np.ndarray, covariance: np.ndarray) -> np.ndarray:
@@ -159,12 +162,12 @@ def robust_centres(stats: DataFrame, groups: tuple[str, ...], core: float = 0.75
 
         x, e = F.col("shares"), F.col("noise")
         sums = [F.sum(x[i]).alias(f"s{i}") for i in range(p)] + [F.sum(x[i] * x[j]).alias(f"q{i}_{j}") for i, j in pairs] + [F.sum(e[i]).alias(f"e{i}") for i in range(p)]
-        return rows.groupBy(*groups, "start", "near").agg(F.count("*").alias("n"), *sums).groupBy(*groups, "start").applyInPandas(combine, schema).checkpoint()
+        return hold(rows.groupBy(*groups, "start", "near").agg(F.count("*").alias("n"), *sums).groupBy(*groups, "start").applyInPandas(combine, schema))
 
     # One search starts from the medians, the other from mean and covariance of all.
     middle = stats.groupBy(*groups).agg(F.lit(0).alias("start"), F.array(*[F.percentile_approx(F.col("shares")[i], 0.5) for i in range(p)]).alias("centre"))
     middle = middle.withColumn("covariance", F.array_repeat(F.lit(0.0), p * p)).withColumn("size", F.lit(0.0))
-    centres = middle.unionByName(moments(stats.withColumn("start", F.lit(1)).withColumn("near", F.lit(0)), 1.0)).checkpoint()
+    centres = hold(middle.unionByName(moments(stats.withColumn("start", F.lit(1)).withColumn("near", F.lit(0)), 1.0)))
     for _ in range(steps):
         far = _distance("shares", "noise", "centre", "covariance")
         centres = moments(_with_centres(stats, centres, groups).withColumn("near", F.floor(F.log2(far * far + 1e-3) * 8)), core)
@@ -227,7 +230,7 @@ def keep_quality(docs: DataFrame, text: str = "text", lang: str = "lang", source
         return pa.RecordBatch.from_arrays(batch.columns[:width], batch.schema.names[:width]).take(pa.array(good, pa.int64()))
 
     schema = ", ".join(f"`_{c}` {docs.schema[c].dataType.simpleString()}" for c in docs.columns)
-    return ragged.map_blocks(rows, f"_{text}", judge, schema).select(*[F.col(f"_{c}").alias(c) for c in docs.columns])
+    return ragged.map_blocks(rows, f"_{text}", judge, schema, BLOCK_BYTES).select(*[F.col(f"_{c}").alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

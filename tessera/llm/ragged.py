@@ -8,7 +8,9 @@ batches are cut between documents, and one document is never cut.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
+import sys
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -31,6 +33,10 @@ _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np
 _LONG = 2048
 
 
+#: Gives freed memory back to the system, where the C library can (glibc).
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+
+
 class Texts(NamedTuple):
     """``data`` holds the texts one after another and eight spare bytes;
     text i is ``data[offsets[i]:offsets[i + 1]]``."""
@@ -63,9 +69,9 @@ def map_blocks(
 
 
 def blocks(batch: pa.RecordBatch, text: str, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of about ``block_bytes`` of text. Afterwards Arrow gives
-    back the memory it no longer uses: Python workers outlive their tasks, and
-    would keep it while other stages run."""
+    """The batch in parts of about ``block_bytes`` of text. Afterwards Arrow and the
+    C library give back the memory they no longer use: Python workers outlive
+    their tasks, and would keep it while other stages run."""
     total = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
     while at < batch.num_rows:
@@ -74,6 +80,8 @@ def blocks(batch: pa.RecordBatch, text: str, block_bytes: int = BLOCK_BYTES) ->
         yield batch.slice(at, to - at)
         at = to
     pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
 
 
 def texts(column: pa.Array, lower: bool = False) -> Texts:

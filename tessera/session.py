@@ -12,7 +12,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,3 +50,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     of one job. Nothing exists there yet."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def hold(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and held on the disks of two executors, so the
+    loss of one does no harm. For the small steps of a search: a checkpoint
+    writes a shared file for every partition, which on a local disk also starts
+    a process or more for each. What outlives the search needs a checkpoint."""
+    return rows.localCheckpoint(storageLevel=StorageLevel.DISK_ONLY_2)

@@ -7,7 +7,9 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +93,25 @@ def test_blocks_give_back_unused_memory(monkeypatch):
     assert [b.num_rows for b in ragged.blocks(batch, "text", 2)] == [2, 1] and released == [1]
 
 
+def test_blocks_give_back_freed_heap(monkeypatch):
+    trimmed = []
+    monkeypatch.setattr(ragged, "_trim", trimmed.append)
+    batch = pa.RecordBatch.from_pydict({"text": ["ab", None, "cd"]})
+    assert [b.num_rows for b in ragged.blocks(batch, "text", 2)] == [2, 1] and trimmed == [0]
+
+
+@pytest.mark.parametrize("operator, work", [(quality, quality.measured), (near_copies, near_copies.shingles)])
+def test_hashing_much_text_takes_little_memory(operator, work):
+    words = np.random.default_rng(3).integers(0, 9999, (2000, 900)).astype(str)
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(x) for x in words]})
+    tracemalloc.start()
+    for block in ragged.blocks(batch, "text", operator.BLOCK_BYTES):
+        work(block.column(0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80e6
+
+
 def test_wavelet_matrix_looks_up_counts_and_finds():
     values = np.random.default_rng(1).integers(0, 40, 3000).astype(np.uint32)
     matrix = WaveletMatrix.of(values, 6)
@@ -314,6 +335,15 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
 
 
+def test_component_search_writes_one_checkpoint(spark):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = {*folder.glob("rdd-*")}
+    path = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    found = connected_components(path)
+    assert len({*folder.glob("rdd-*")} - before) == 1
+    assert {(r.node, r.component) for r in found.collect()} == {(i, 0) for i in range(41)}
+
+
 def test_component_search_ends_at_stars(spark):
     def settled(*edges):
         return _settled(spark.createDataFrame(edges, "u long, v long"))
